@@ -30,7 +30,7 @@ def rounded_ratio(count: Column, base: Column, scale: int = 1, digits: int = 2)
     factor = 2 * scale * 10**digits
     largest_count = 2**62 // factor
     fits = count.between(-largest_count, largest_count) & base.between(1, 2**61)
-    units = _whole_quotient(F.abs(count) * factor + base, base * 2)
+    units = whole_quotient(F.abs(count) * factor + base, base * 2)
     in_decimals = rounded_quotient(count.cast("decimal(19,0)") * scale, base, digits)
     return F.when(fits, _sign(count) * units / 10**digits).otherwise(in_decimals)
 
@@ -40,7 +40,7 @@ def rounded_quotient(amount: Column, divisor: Column, digits: int = 2) -> Column
     estimate = F.try_divide(amount.cast("double"), divisor)
     step = Decimal(1).scaleb(-digits)
     size = F.abs(divisor.cast("decimal(19,0)"))
-    units = _whole_quotient(F.abs(amount) + size * F.lit(step / 2), size * F.lit(step))
+    units = whole_quotient(F.abs(amount) + size * F.lit(step / 2), size * F.lit(step))
     has_places = F.abs(estimate) < 10.0 ** (_DOUBLE_DIGITS - digits)
     return F.when(has_places, _sign(estimate) * units / 10**digits).otherwise(estimate)
 
@@ -70,7 +70,7 @@ def percentage(part: Column, whole: Column) -> Column:
 def count_reaching(rate_per_million: int, population: Column) -> Column:
     """Return the smallest count that reaches a rate, so that thresholds compare exactly."""
     scaled = population.cast("decimal(19,0)") * rate_per_million
-    return _whole_quotient(scaled + (MILLION - 1), F.lit(MILLION))
+    return whole_quotient(scaled + (MILLION - 1), F.lit(MILLION))
 
 
 def at_least_zero(value: Column) -> Column:
@@ -78,7 +78,8 @@ def at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0).otherwise(value)
 
 
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Return the exact quotient without its fraction, as a 64-bit integer."""
     return F.call_function("div", dividend, divisor)
 
 

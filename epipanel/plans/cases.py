@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start, season_code, week_start, weekend_flag
+from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import largest_per
 
 COUNTRY_DAY = ["country", "date"]
@@ -23,7 +24,7 @@ def country_days(cases: DataFrame) -> DataFrame:
     count are left out. The result has at most one row per calendar day for a country, which is
     what keeps per-country windows small even if one country holds most of the raw rows.
     """
-    reported = cases.dropna(subset=[*COUNTRY_DAY, "confirmed"])
+    reported = cases.where(all_known(*COUNTRY_DAY, "confirmed"))
     return reported.groupBy(COUNTRY_DAY).agg(F.sum_distinct("confirmed").alias("cases"))
 
 
@@ -42,5 +43,5 @@ def country_months(days: DataFrame) -> DataFrame:
 
 def largest_daily_tests(tests: DataFrame) -> DataFrame:
     """Return per country and date the largest test figure of any entity, where there is one."""
-    reported = tests.dropna(subset=[*COUNTRY_DAY, "tests_performed"])
+    reported = tests.where(all_known(*COUNTRY_DAY, "tests_performed"))
     return largest_per(reported, COUNTRY_DAY, ["tests_performed"])

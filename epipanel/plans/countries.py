@@ -16,6 +16,7 @@ from epipanel.functions.arithmetic import (
     rounded_per_head,
     rounded_ratio,
 )
+from epipanel.functions.predicates import all_known
 from epipanel.functions.text import recode
 from epipanel.operators.grouping import largest_per
 
@@ -46,12 +47,12 @@ def national_rows(lookup: DataFrame) -> DataFrame:
 
 def national_codes(lookup: DataFrame) -> DataFrame:
     """Return the distinct pairs of a named country and its code, null codes included."""
-    return national_rows(lookup).dropna(subset="country").select("country", "iso3").distinct()
+    return national_rows(lookup).where(all_known("country")).select("country", "iso3").distinct()
 
 
 def populations(lookup: DataFrame) -> DataFrame:
     """Return one population per country: the largest positive one among its national rows."""
-    usable = national_rows(lookup).where(F.col("country").isNotNull() & (F.col("population") > 0))
+    usable = national_rows(lookup).where(all_known("country") & (F.col("population") > 0))
     return largest_per(usable, ["country"], ["population"])
 
 

@@ -28,30 +28,13 @@ def country_day_facts(sources: Sources) -> DataFrame:
 
     Of several capitals the first by name stands for the country. Whatever is unknown is null.
     """
-    capitals = (
-        countries.capitals(sources.lookup, sources.countries)
-        .groupBy("country")
-        .agg(F.min("capital_city").alias("capital_city"))
-    )
-    places = capitals.join(countries.populations(sources.lookup), "country", "left")
-    weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
-    days = (
-        country_days(sources.cases)
-        .join(largest_daily_tests(sources.tests), COUNTRY_DAY, "left")
-        .join(places, "country", "left")
-        .join(weather, ["date", "capital_city"], "left")
-    )
-    return with_calendar(days).select(
-        *COUNTRY_DAY,
-        "cases",
-        "tests_performed",
-        "population",
-        per_million(F.col("cases"), F.col("population")).alias("incidence"),
-        "weekend",
-        "season",
-        "capital_city",
-        *DAILY_MEASURES,
-    )
+    tests = largest_daily_tests(sources.tests)
+    return _with_surroundings(country_days(sources.cases).join(tests, COUNTRY_DAY, "left"), sources)
+
+
+def days_with_weather(sources: Sources) -> DataFrame:
+    """Return ``country_day_facts`` without the tests, for jobs that don't need that table."""
+    return _with_surroundings(country_days(sources.cases), sources)
 
 
 def country_incidence(cases: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -97,6 +80,16 @@ def largest_under_case_names(
     return largest_per(renamed, ["country", *rest], [value])
 
 
+def country_wealth(sources: Sources) -> DataFrame:
+    """Return ``population`` and ``gdp_per_cap`` as in ``country_facts``, without summing cases."""
+    gdp = countries.gdp_per_capita(sources.economies)
+    return (
+        largest_under_case_names(gdp, "gdp_per_cap", sources.lookup, sources.countries)
+        .join(countries.populations(sources.lookup), "country")
+        .join(sources.cases.select("country").distinct(), "country", "left_semi")
+    )
+
+
 def country_believers(sources: Sources, year: int = countries.SNAPSHOT_YEAR) -> DataFrame:
     """Return one positive number of ``believers`` per case-table country and named religion."""
     counted = sources.religions.where(
@@ -105,6 +98,27 @@ def country_believers(sources: Sources, year: int = countries.SNAPSHOT_YEAR) ->
     return largest_under_case_names(counted, "believers", sources.lookup, sources.countries)
 
 
+def _with_surroundings(days: DataFrame, sources: Sources) -> DataFrame:
+    """Add population, incidence, calendar features and the capital's weather to country-days."""
+    capitals = (
+        countries.capitals(sources.lookup, sources.countries)
+        .groupBy("country")
+        .agg(F.min("capital_city").alias("capital_city"))
+    )
+    places = capitals.join(countries.populations(sources.lookup), "country", "left")
+    weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
+    located = days.join(places, "country", "left").join(weather, ["date", "capital_city"], "left")
+    return with_calendar(located).select(
+        *days.columns,
+        "population",
+        per_million(F.col("cases"), F.col("population")).alias("incidence"),
+        "weekend",
+        "season",
+        "capital_city",
+        *DAILY_MEASURES,
+    )
+
+
 def _life_indicators(life: DataFrame) -> DataFrame:
     """Return the life indicators per code; the largest gain is the highest end less lowest start."""
     starts = life.where(F.col("year") == countries.LIFE_START_YEAR)

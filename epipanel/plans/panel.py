@@ -7,6 +7,7 @@ and ``epipanel.plans.facts`` offers tables without it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,9 +145,9 @@ def country_attributes(sources: Sources) -> DataFrame:
     )
 
 
-def in_storage_order(rows: DataFrame) -> DataFrame:
-    """Sort panel rows by date and country, across files as well as within them."""
-    return rows.orderBy(*PANEL.key)
+def in_storage_order(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Sort panel rows by date and country, across files too, ``within`` any partition columns."""
+    return rows.orderBy(*within, *PANEL.key)
 
 
 def panel_table(spark: SparkSession, path: str) -> VersionedTable:

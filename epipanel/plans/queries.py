@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.predicates import all_known
 from epipanel.plans import cases, countries, facts, panel, reports, weather
 from epipanel.plans.publish import publish
 from epipanel.sources.catalog import Sources
@@ -138,13 +139,13 @@ def latest_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_gini(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the last known Gini coefficient of each country that has one."""
-    known = Sources(spark, source_dir).economies.dropna(subset="gini")
+    known = Sources(spark, source_dir).economies.where(all_known("gini"))
     return countries.latest_indicators(known).select("country", "gini", "last_gini")
 
 
 def latest_child_mortality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the last known child mortality of each country that has one."""
-    known = Sources(spark, source_dir).economies.dropna(subset="mortaliy_under5")
+    known = Sources(spark, source_dir).economies.where(all_known("mortaliy_under5"))
     latest = countries.latest_indicators(known)
     return latest.select("country", "mortality_under5", "last_mortality_u5")
 
