@@ -4,4 +4,12 @@ The library joins daily case and test counts with population, economy, health, r
 weather tables into one wide panel, keeps that panel current, and reports and models on it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors need numpy and
+# pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

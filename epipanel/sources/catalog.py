@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.session import run_side_by_side
 from epipanel.sources import schemas
 from epipanel.sources.schemas import PANEL_SOURCES, Table
-from epipanel.storage.folders import Folder
+from epipanel.storage.folders import Folder, fingerprint
+
+# A stream works off a backlog in batches of about this size, each of which is committed on its own.
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 class Sources:
@@ -33,10 +34,11 @@ class Sources:
             self._opened[table.name] = table.conform(self.spark.read.parquet(self.path(table)))
         return self._opened[table.name]
 
-    def stream(self, table: Table, max_batch_bytes: int) -> DataFrame:
+    def stream(self, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """Return a table as a stream of its files, oldest first, with its declared schema."""
         self.read(table)
-        reader = self.spark.readStream.schema(table.schema)
+        # By default a file would be skipped if it is dated a week before the newest one seen.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         # The file source takes a plain path for a folder; a pattern also matches a single file.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
@@ -47,8 +49,7 @@ class Sources:
 
     def fingerprint(self) -> str:
         """Return a short text that changes when the files of a panel source are replaced."""
-        stamps = [Folder(self.spark, self.path(table)).stamp() for table in PANEL_SOURCES]
-        return hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:32]
+        return fingerprint(Folder(self.spark, self.path(table)) for table in PANEL_SOURCES)
 
     @property
     def cases(self) -> DataFrame:

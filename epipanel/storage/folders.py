@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ class Folder:
         """Tell whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        """Make this an empty folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """Return the sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
@@ -46,7 +51,7 @@ class Folder:
         """Rename this folder in one step, refusing to replace anything."""
         if target.exists():
             raise FileExistsError(f"{target.path} exists already")
-        self._files.mkdirs(target.parent._path)
+        target.parent.create()
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -60,16 +65,22 @@ class Folder:
             self._files.delete(staged._path, True)
 
 
-def write_new(frame: DataFrame, target: Folder) -> None:
+def fingerprint(folders: Iterable[Folder]) -> str:
+    """Return a short text that changes when the content of any of the folders is replaced."""
+    stamps = "\n".join(folder.stamp() for folder in folders)
+    return hashlib.sha256(stamps.encode()).hexdigest()[:32]
+
+
+def write_new(frame: DataFrame, target: Folder, partition_by: Sequence[str] = ()) -> None:
     """Store a frame as a new Parquet folder that appears complete or not at all."""
     if target.exists():
         raise FileExistsError(f"{target.path} exists already")
     with target.parent.staging() as staged:
-        frame.write.parquet(staged.path)
+        frame.write.parquet(staged.path, partitionBy=list(partition_by))
         staged.move_to(target)
 
 
-def create_table(frame: DataFrame, path: str) -> DataFrame:
+def create_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a frame as a new Parquet table and return its rows as stored."""
-    write_new(frame, Folder(frame.sparkSession, path))
+    write_new(frame, Folder(frame.sparkSession, path), partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

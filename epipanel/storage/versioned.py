@@ -46,8 +46,8 @@ class VersionedTable:
     """A stored table whose rows are replaced by ``key``; a key may have many rows, or nulls.
 
     Writes take an optional ``label`` that ``has`` finds again, so that a retried batch can be
-    skipped. After ``max_changes`` changes the next one is folded into a new snapshot, which keeps
-    reads cheap.
+    skipped. More than ``max_changes`` changes are folded into a new snapshot, which keeps reads
+    cheap.
     """
 
     def __init__(
@@ -66,13 +66,20 @@ class VersionedTable:
         """Tell whether the write with this label has finished."""
         return any(version.label == label for version in self._versions())
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Later writes don't change the returned frame."""
+    def companion(self, name: str, key: Sequence[str]) -> VersionedTable:
+        """Return a table for bookkeeping that lives inside this one's folder."""
+        return VersionedTable(self.spark, (self.folder / f"_{name}").path, key, self.max_changes)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """Return the current rows. Later writes don't change the returned frame.
+
+        A caller who knows the ``schema`` spares Spark the job of looking it up.
+        """
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
         paths = [self._path_of(version) for version in versions]
-        snapshot = self.spark.read.parquet(paths[0])
+        snapshot = self.spark.read.load(paths[0], "parquet", schema)
         if len(versions) == 1:
             return snapshot
         bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, StringType())]
@@ -104,19 +111,19 @@ class VersionedTable:
         self, rows: DataFrame, cleared: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Drop the stored rows of every key in ``rows`` or ``cleared``, then add ``rows``."""
-        versions = self._current_versions()
-        if not versions:
+        if not self.exists():
             self._add(rows, _SNAPSHOT, label)
             return
-        change = rows
         if cleared is not None:
             markers = cleared.select(*self.key, F.lit(True).alias(_DELETED))
-            change = rows.unionByName(markers, allowMissingColumns=True)
-        if sum(version.kind == _CHANGE for version in versions) < self.max_changes:
-            self._add(change, _CHANGE, label)
-        else:
-            kept = join_null_safe(self.read(), change.select(self.key), self.key, "left_anti")
-            self._add(kept.unionByName(rows), _SNAPSHOT, label)
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        self._add(rows, _CHANGE, label)
+        if sum(version.kind == _CHANGE for version in self._current_versions()) > self.max_changes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all appends and changes into a new snapshot."""
+        self.replace_all(self.read())
 
     def superseded_paths(self) -> list[str]:
         """List the folders that new readers no longer need, for a retention policy to remove."""
