@@ -1,0 +1,141 @@
+"""Curves fitted to each country's own series.
+
+Spark reduces a country to one row per day or week before a task sees it, so a group is never longer
+than the calendar. The recurrences and the curve fitting, which no built-in function expresses, then
+run on Arrow batches.
+"""
+
+from __future__ import annotations
+
+import math
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epipanel.functions.arithmetic import at_least_zero
+from epipanel.functions.dates import DAYS_PER_WEEK, week_start
+
+_WAVE_PARAMETERS = 3
+# Fitting fourth roots evens out noise that grows with the counts.
+_ROOT = 0.25
+
+
+def smooth_case_trend(
+    days: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
+) -> DataFrame:
+    """Add the ``level`` and ``trend`` of Holt's linear smoothing, one step per reported day.
+
+    Negative counts enter as 0. A series starts at its first count, with no trend.
+    """
+
+    def advance(state: tuple[float, float], count: float) -> tuple[float, float]:
+        level, trend = state
+        new_level = level_weight * count + (1 - level_weight) * (level + trend)
+        return new_level, trend_weight * (new_level - level) + (1 - trend_weight) * trend
+
+    def smooth(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        first, *rest = np.maximum(series["cases"].to_numpy(), 0.0).tolist()
+        level, trend = zip(*accumulate(rest, advance, initial=(first, 0.0)), strict=True)
+        return series.append_column("level", [level]).append_column("trend", [trend])
+
+    schema = "country string, date date, cases bigint, level double, trend double"
+    return days.groupBy("country").applyInArrow(smooth, schema)
+
+
+def fit_wave_curves(days: DataFrame) -> DataFrame:
+    """Describe each country's series as a sum of bell-shaped waves, numbered in time order.
+
+    A wave has a ``peak_date``, ``peak_cases`` per day, a standard deviation ``width_days`` and a
+    ``size``, the cases under its whole curve. Waves are added while they improve the Bayesian
+    information criterion. ``explained_share`` is the share of the variance in the country's weekly
+    means that they explain together. A country needs cases and more than three weeks of reports.
+    """
+    weeks = days.groupBy("country", week_start("date").alias("week")).agg(
+        F.avg(F.unix_date("date")).alias("day"),
+        F.avg(at_least_zero(F.col("cases"))).alias("mean_cases"),
+        (F.count("*") / DAYS_PER_WEEK).alias("weight"),
+    )
+    waves = weeks.groupBy("country").applyInArrow(
+        _fit_waves,
+        "country string, wave int, height double, peak double, width double, explained_share double",
+    )
+    return waves.select(
+        "country",
+        "wave",
+        F.date_from_unix_date(F.round("peak").cast("int")).alias("peak_date"),
+        F.col("height").alias("peak_cases"),
+        F.col("width").alias("width_days"),
+        (F.col("height") * F.col("width") * math.sqrt(2 * math.pi)).alias("size"),
+        "explained_share",
+    )
+
+
+def _fit_waves(weeks: pa.Table) -> pa.Table:
+    """Add one wave at a time where most cases are unexplained, and refit all of them."""
+    weeks = weeks.sort_by("day")
+    day, cases, weight = (weeks[name].to_numpy() for name in ("day", "mean_cases", "weight"))
+    waves, loss = np.zeros((0, _WAVE_PARAMETERS)), math.inf
+    required_gain = len(day) ** (_WAVE_PARAMETERS / len(day))
+    while waves.size + _WAVE_PARAMETERS < len(day):
+        fitted = _bells(day, waves)[0].sum(axis=1)
+        # The median of three neighbouring weeks keeps a single backlog from seeding a wave.
+        spans = np.lib.stride_tricks.sliding_window_view(np.pad(cases - fitted, 1, "reflect"), 3)
+        missing = np.maximum(np.median(spans, axis=1) if len(waves) else spans.mean(axis=1), 0)
+        place = np.argmax((fitted + missing) ** _ROOT - fitted**_ROOT)
+        if missing[place] <= 0.01 * fitted.max():
+            break
+        seed = [math.log(missing[place]), day[place], math.log(3 * DAYS_PER_WEEK)]
+        trial, trial_loss = _refine(np.vstack([waves, seed]), day, cases, weight)
+        if trial_loss * required_gain >= loss:
+            break
+        waves, loss = trial[np.argsort(trial[:, 1])], trial_loss
+    errors = cases - _bells(day, waves)[0].sum(axis=1)
+    explained = 1 - np.mean(errors**2) / cases.var() if np.ptp(cases) else None
+    return pa.table(
+        {
+            "country": weeks["country"].slice(0, len(waves)),
+            "wave": np.arange(1, len(waves) + 1, dtype=np.int32),
+            "height": np.exp(waves[:, 0]),
+            "peak": waves[:, 1],
+            "width": np.exp(waves[:, 2]),
+            "explained_share": pa.array([explained] * len(waves), pa.float64()),
+        }
+    )
+
+
+def _bells(day: np.ndarray, waves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each wave's value and standard score by day; a wave is (ln height, peak, ln width)."""
+    score = (day[:, None] - waves[:, 1]) / np.exp(waves[:, 2])
+    return np.exp(waves[:, 0] - score**2 / 2), score
+
+
+def _refine(
+    waves: np.ndarray, day: np.ndarray, cases: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Improve all waves by Levenberg-Marquardt steps, keeping peaks within the reported weeks."""
+    top = math.log(cases.max())
+    lowest = [top - 20, day[0], math.log(DAYS_PER_WEEK)]
+    highest = [top + 1, day[-1], math.log(day[-1] - day[0])]
+    trial, loss, damping = waves, math.inf, 0.1
+    for _ in range(60):
+        bells, score = _bells(day, trial)
+        fitted = bells.sum(axis=1) + 1
+        errors = (cases + 1) ** _ROOT - fitted**_ROOT
+        trial_loss = weight @ errors**2
+        if trial_loss < loss:
+            waves, loss, settled = trial, trial_loss, trial_loss > 0.9995 * loss
+            if settled:
+                break
+            slopes = np.stack([bells, bells * score / np.exp(waves[:, 2]), bells * score**2], axis=2)
+            jacobian = slopes.reshape(len(day), -1).T * _ROOT * fitted ** (_ROOT - 1)
+            curvature, gradient = jacobian * weight @ jacobian.T, jacobian @ (weight * errors)
+            damping /= 3
+        else:
+            damping *= 5
+        step = np.linalg.solve(curvature + np.diag(damping * np.diag(curvature) + 1e-9), gradient)
+        trial = np.clip(waves + step.reshape(waves.shape), lowest, highest)
+    return waves, loss
