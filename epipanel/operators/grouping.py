@@ -34,3 +34,9 @@ def representative_row(frame: DataFrame, by: Sequence[str], columns: Sequence[st
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Return the rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def in_one_row(*totals: DataFrame) -> DataFrame:
+    """Set the columns of several one-row aggregates side by side, without a join."""
+    stacked = stack(totals)
+    return largest_per(stacked, [], stacked.columns)

@@ -28,6 +28,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def years_side_by_side(
+    yearly: DataFrame, keys: Sequence[str], value: str, start: int, end: int
+) -> DataFrame:
+    """Return the rows of year ``start`` with ``<value>_<start>`` and ``<value>_<end>``.
+
+    The years are matched by ``keys``. Repeated rows multiply, and a key that lacks the first year is
+    absent even if it has the second.
+    """
+    earlier = yearly.where(F.col("year") == start).drop("year")
+    later = yearly.where(F.col("year") == end).select(*keys, F.col(value).alias(f"{value}_{end}"))
+    paired = earlier.join(later, list(keys), "left")
+    return paired.withColumnRenamed(value, f"{value}_{start}")
+
+
 def prefilter(frame: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows that can't match any row of ``wanted`` on its columns, if that needs no shuffle.
 

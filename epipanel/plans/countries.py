@@ -19,6 +19,7 @@ from epipanel.functions.arithmetic import (
 from epipanel.functions.predicates import all_known
 from epipanel.functions.text import recode
 from epipanel.operators.grouping import largest_per
+from epipanel.operators.joins import years_side_by_side
 
 SNAPSHOT_YEAR = 2020
 LIFE_START_YEAR = 1965
@@ -107,13 +108,9 @@ def life_expectancy_change(
 
     The years are matched by country name. A country without a row for ``start`` is absent.
     """
-    first, last = f"life_expectancy_{start}", f"life_expectancy_{end}"
-    value = F.col("life_expectancy")
-    earlier = life.where(F.col("year") == start).select("country", "iso3", value.alias(first))
-    later = life.where(F.col("year") == end).select("country", value.alias(last))
-    return earlier.join(later, "country", "left").withColumn(
-        "life_expectancy_difference", rounded_difference(F.col(last), F.col(first))
-    )
+    years = years_side_by_side(life, ["country"], "life_expectancy", start, end)
+    gain = rounded_difference(F.col(f"life_expectancy_{end}"), F.col(f"life_expectancy_{start}"))
+    return years.withColumn("life_expectancy_difference", gain)
 
 
 def under_case_names(indicators: DataFrame, names: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import MILLION, PERCENT, rounded_ratio
 from epipanel.functions.text import starts_with_any_case
-from epipanel.operators.grouping import largest_per, stack, sum_once
+from epipanel.operators.grouping import in_one_row, largest_per, sum_once
 from epipanel.operators.ordering import top_k, with_row_number
 from epipanel.operators.series import by_day
 
@@ -112,9 +112,7 @@ def world_share(panel: DataFrame) -> DataFrame:
     """
     cases = sum_once(panel, [], ["date", "country"], ["confirmed"])
     people = sum_once(panel, [], ["country"], ["population"])
-    world = stack([cases, people]).agg(
-        F.max("confirmed").alias("world_confirmed"), F.max("population").alias("world_population")
-    )
+    world = in_one_row(cases.toDF("world_confirmed"), people.toDF("world_population"))
     share = rounded_ratio(F.col("world_confirmed"), F.col("world_population"), PERCENT)
     return world.withColumn("affected_perc", share)
 

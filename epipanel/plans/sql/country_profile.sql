@@ -1,19 +1,7 @@
--- Country attributes, with capitals respelled from the country table's form to the weather table's.
+-- Country attributes, with capitals spelled as in the weather table.
+-- uses: respelled_capitals
 SELECT
     country, coalesce(in_weather, capital_city) AS capital_city,
     life_expectancy, population_density, median_age_2018, iso3
 FROM countries
-LEFT JOIN (
-    VALUES
-        ('Athenai', 'Athens'),
-        ('Bruxelles [Brussel]', 'Brussels'),
-        ('Bucuresti', 'Bucharest'),
-        ('Helsinki [Helsingfors]', 'Helsinki'),
-        ('Kyiv', 'Kiev'),
-        ('Lisboa', 'Lisbon'),
-        ('Luxembourg [Luxemburg/L', 'Luxembourg'),
-        ('Praha', 'Prague'),
-        ('Roma', 'Rome'),
-        ('Wien', 'Vienna'),
-        ('Warszawa', 'Warsaw')
-) AS spellings (in_countries, in_weather) ON in_countries = capital_city
+LEFT JOIN respelled_capitals ON in_countries = capital_city

@@ -114,3 +114,4 @@ REVISIONS = Table(
 )
 
 PANEL_SOURCES = (CASES, TESTS, LOOKUP, COUNTRIES, ECONOMIES, LIFE_EXPECTANCY, RELIGIONS, WEATHER)
+TABLES = {table.name: table for table in (*PANEL_SOURCES, REVISIONS)}
