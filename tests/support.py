@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from epipanel.sources.schemas import PANEL_SOURCES, REVISIONS, Table
+from epipanel.sources.schemas import TABLES, Table
 from epipanel.specs import spec_sql
 
-ALL_TABLES = (*PANEL_SOURCES, REVISIONS)
 Rows = Sequence[tuple]
 Result = DataFrame | pa.Table
 
@@ -37,7 +38,7 @@ def add_file(folder: Path | str, table: Table, rows: Rows) -> None:
 
 def write_sources(folder: Path, rows_by_name: Mapping[str, Rows]) -> str:
     """Write all source tables, empty unless ``rows_by_name`` has rows for them."""
-    for table in ALL_TABLES:
+    for table in TABLES.values():
         add_file(folder, table, rows_by_name.get(table.name, []))
     return str(folder)
 
@@ -45,13 +46,18 @@ def write_sources(folder: Path, rows_by_name: Mapping[str, Rows]) -> str:
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
+        for table in TABLES.values():
             path = Path(source_dir) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
+def spec_frame(name: str, source_dir: str) -> pd.DataFrame:
+    """Return the result of a named SQL statement, as input for a brute-force check."""
+    return run_sql(spec_sql(name), source_dir).to_pandas()
+
+
 def rows_of(result: Result) -> list[tuple]:
     """Return a result as plain tuples."""
     return list(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True))
@@ -77,6 +83,27 @@ def assert_matches_spec(actual: DataFrame, name: str, source_dir: str) -> None:
     assert_same_rows(actual, run_sql(spec_sql(name), source_dir))
 
 
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """Return the Parquet files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution settled on."""
     frame.collect()
