@@ -79,7 +79,9 @@ def incidence_by_weather_band(spark: SparkSession, source_dir: str) -> DataFrame
 
 def lagged_weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate each country's cases with the weather of up to three weeks before."""
-    return weather.lagged_weather_correlation(facts.days_with_weather(Sources(spark, source_dir)))
+    sources = Sources(spark, source_dir)
+    days = country_days(sources.cases)
+    return weather.lagged_weather_correlation(days, facts.country_weather(sources))
 
 
 def monthly_city_climate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,3 +10,4 @@ FROM (
     FROM country_days
 )
 GROUP BY CUBE (country, season, weekend)
+HAVING count(*) > 0

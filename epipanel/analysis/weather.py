@@ -1,7 +1,4 @@
-"""Weather by city, and how daily cases go with it.
-
-``facts`` is the result of ``epipanel.plans.facts.days_with_weather``.
-"""
+"""Weather by city, and how daily cases go with it."""
 
 from __future__ import annotations
 
@@ -16,6 +13,7 @@ from epipanel.functions.dates import month_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.ordering import exact_median
 from epipanel.operators.series import by_day, to_date_so_far
+from epipanel.plans.cases import COUNTRY_DAY
 from epipanel.plans.weather import DAILY_MEASURES, HOURS_PER_READING, reading
 from epipanel.storage.workspace import checkpointed
 
@@ -23,7 +21,10 @@ SLOT_TIMES = [f"{hour:02d}:00" for hour in range(0, 24, HOURS_PER_READING)]
 
 
 def incidence_by_weather_band(facts: DataFrame, band_degrees: int = 5) -> DataFrame:
-    """Return pooled and exact median daily incidence per temperature band, wet days apart."""
+    """Return pooled and exact median daily incidence per temperature band, wet days apart.
+
+    ``facts`` is the result of ``epipanel.plans.facts.days_with_weather``.
+    """
     band = ["temp_from", "wet"]
     days = checkpointed(
         facts.where(all_known("population", "avg_temp")).select(
@@ -46,17 +47,19 @@ def incidence_by_weather_band(facts: DataFrame, band_degrees: int = 5) -> DataFr
 
 
 def lagged_weather_correlation(
-    facts: DataFrame, lags: Sequence[int] = (0, 7, 14, 21), fewest_pairs: int = 30
+    days: DataFrame, weather: DataFrame, lags: Sequence[int] = (0, 7, 14, 21), fewest_pairs: int = 30
 ) -> DataFrame:
-    """Correlate each country's cases with each weather measure of exactly ``lags`` days before."""
-    weather = F.when(F.col("hours_rain").isNotNull(), F.struct(*DAILY_MEASURES))
-    earlier = [F.first(weather).over(by_day("country").rangeBetween(-lag, -lag)) for lag in lags]
-    lagged = (
-        facts.select("country", "cases", F.array(*earlier).alias("earlier"))
-        .select("country", "cases", F.posexplode("earlier").alias("place", "weather"))
-        .where(F.col("weather").isNotNull())
-        .select("country", "cases", F.get(F.lit(list(lags)), "place").alias("lag_days"), "weather.*")
+    """Correlate each country's cases with each weather measure of exactly ``lags`` days before.
+
+    ``weather`` is keyed by country and date, and counts only on days that the country reported.
+    """
+    days = days.hint("merge")
+    shifted = (
+        weather.join(days, COUNTRY_DAY, "left_semi")
+        .select(*COUNTRY_DAY, *DAILY_MEASURES, F.explode(F.lit(list(lags))).alias("lag_days"))
+        .withColumn("date", F.date_add("date", "lag_days"))
     )
+    lagged = days.join(shifted, COUNTRY_DAY)
     pairs = lagged.unpivot(["country", "lag_days", "cases"], DAILY_MEASURES, "measure", "value")
     return (
         pairs.where(F.col("value").isNotNull())

@@ -40,7 +40,8 @@ def rounded_quotient(amount: Column, divisor: Column, digits: int = 2) -> Column
     estimate = F.try_divide(amount.cast("double"), divisor)
     step = Decimal(1).scaleb(-digits)
     size = F.abs(divisor.cast("decimal(19,0)"))
-    units = whole_quotient(F.abs(amount) + size * F.lit(step / 2), size * F.lit(step))
+    half_step = (size * F.lit(step / 2)).cast(f"decimal(20,{digits + 1})")
+    units = whole_quotient(F.abs(amount) + half_step, size * F.lit(step))
     has_places = F.abs(estimate) < 10.0 ** (_DOUBLE_DIGITS - digits)
     return F.when(has_places, _sign(estimate) * units / 10**digits).otherwise(estimate)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
-from epipanel.plans.panel import PANEL, Enrichment, in_storage_order, panel_table
+from epipanel.plans.panel import PANEL, Enrichment, panel_table
 from epipanel.sources.catalog import Sources
 from epipanel.storage.folders import Folder
 from epipanel.storage.versioned import VersionedTable
@@ -86,21 +86,21 @@ class MonthlyPanel:
     def _build(self, cases: DataFrame, enrichment: Enrichment, months: Sequence[Month]) -> None:
         log.info("building %s", ", ".join(map(month_name, months)))
         chosen = _dated_in(months)
-        rows = replace(
+        enrichment = replace(
             enrichment,
             tests=enrichment.tests.where(chosen),
             readings=enrichment.readings.where(chosen),
-        ).apply(cases.where(chosen))
+        )
+        piece = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(UNDATED))
+        rows = enrichment.apply_in_order(cases.where(chosen).withColumn("piece", piece), ["piece"])
         with self.folder.staging() as staged:
-            piece = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(UNDATED))
-            by_piece = in_storage_order(rows.withColumn("piece", piece), within=["piece"])
-            by_piece.write.partitionBy("piece").parquet(staged.path)
+            rows.write.partitionBy("piece").parquet(staged.path)
             for month in months:
                 written = staged / f"piece={month_name(month)}"
                 if written.exists():
                     self.piece(month).adopt(written)
                 else:
-                    self.piece(month).replace_all(rows.limit(0))
+                    self.piece(month).replace_all(rows.drop("piece").limit(0))
 
 
 def monthly_summary(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import datetime as dt
 from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,23 +102,25 @@ def predict_case_surge(
     ]
     # A total far above seven typical days holds a backlog, which next week won't repeat.
     backlog = F.col("total") - F.col("typical_day") - F.ln(F.lit(DAYS_PER_WEEK))
-    features = F.array(*map(_clipped, [*growths, backlog, F.col("coverage")]))
+    features = [_clipped(ratio) for ratio in (*growths, backlog, F.col("coverage"))]
     surged = _weeks_later("cases", 1).cast("decimal(19,0)") * 5 > cases.cast("decimal(19,0)") * 6
-    examples = checkpointed(
-        weeks.select(
-            "country", "week_start", "cases", surged.alias("surged"), features.alias("features")
-        ).where((cases >= fewest_cases) & all_known("surged"))
-    ).withColumns({"features": array_to_vector("features"), "label": F.col("surged").cast("double")})
+    described = weeks.select(
+        "country", "week_start", "cases", surged.alias("surged"), F.array(*features).alias("values")
+    )
+    examples = checkpointed(described.where((cases >= fewest_cases) & all_known("surged")))
 
     is_past = F.col("week_start") < first_scored
-    training, scored = examples.where(is_past), examples.where(~is_past)
-    size, surges = training.agg(F.count("*"), F.count_if("surged")).first()
+    training = examples.where(is_past).select(
+        array_to_vector("values").alias("features"), F.col("surged").cast("double").alias("label")
+    )
+    size, surges = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    score = F.lit((surges + 1) / (size + 2))
     if 0 < surges < size:
-        scored = LogisticRegression(regParam=1e-3, maxIter=30).fit(training).transform(scored)
-        score = F.round(vector_to_array("probability")[1], 6)
-    else:
-        score = F.lit((surges + 1) / (size + 2))
-    return scored.select("country", "week_start", "cases", "surged", score.alias("score"))
+        model = LogisticRegression(regParam=1e-3, maxIter=30).fit(training)
+        values = [F.col("values")[place] for place in range(len(features))]
+        log_odds = linear_combination(values, model.coefficients.toArray()) + model.intercept
+        score = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return examples.where(~is_past).withColumn("score", score).drop("values")
 
 
 def _states_at_origins(around_origins: DataFrame) -> DataFrame:

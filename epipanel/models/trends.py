@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import at_least_zero
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
+from epipanel.operators.grouping import spread
 
 _WAVE_PARAMETERS = 3
 # Fitting fourth roots evens out noise that grows with the counts.
@@ -59,7 +60,7 @@ def fit_wave_curves(days: DataFrame) -> DataFrame:
         F.avg(at_least_zero(F.col("cases"))).alias("mean_cases"),
         (F.count("*") / DAYS_PER_WEEK).alias("weight"),
     )
-    waves = weeks.groupBy("country").applyInArrow(
+    waves = spread(weeks, "country").groupBy("country").applyInArrow(
         _fit_waves,
         "country string, wave int, height double, peak double, width double, explained_share double",
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import attach
 from epipanel.storage.workspace import checkpointed
 
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
     Neither column may be null.
     """
     hubs = links.groupBy(via).agg(F.min(node).alias("b"))
-    spokes = checkpointed(links.join(hubs, via).select(F.col(node).alias("a"), "b").distinct())
+    spokes = checkpointed(attach(links, hubs, [via]).select(F.col(node).alias("a"), "b").distinct())
     edges = spokes.where(F.col("a") != F.col("b"))
     renamings = []
     while not edges.isEmpty():

@@ -40,3 +40,13 @@ def in_one_row(*totals: DataFrame) -> DataFrame:
     """Set the columns of several one-row aggregates side by side, without a join."""
     stacked = stack(totals)
     return largest_per(stacked, [], stacked.columns)
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, ahead of work that costs far more than its rows weigh.
+
+    Adaptive execution sizes tasks by bytes alone, and would leave such work to a few of them.
+    """
+    spark = frame.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *keys)

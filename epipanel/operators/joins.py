@@ -13,6 +13,15 @@ from epipanel.storage.workspace import checkpointed
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join an aggregated ``lookup`` to ``facts`` in which one key may hold many of the rows.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate on the join key doesn't. Rebalancing the small side gives it that shuffle.
+    """
+    return facts.join(lookup.hint("rebalance"), list(keys), how)
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

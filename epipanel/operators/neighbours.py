@@ -21,13 +21,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from epipanel.operators.grouping import spread
 from epipanel.storage.workspace import checkpointed
 
 CELL_SIZE = 1024
 
 _MAX_PIVOTS = 256
+_CHUNK = ("cell", "chunk")
 _CHUNK_ROWS = 4096
+_ROUNDING_ERROR = 1e-12
 _PLACED = "id string, vector array<double>, radius double, cell bigint"
 _FOUND = "id string, neighbour string, distance double"
 
@@ -104,8 +109,13 @@ def _by_cell(
         *(F.col(name).alias(name) for name in members.columns),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
     )
-    groups = chunked.groupBy("cell", "chunk").cogroup(repeated.groupBy("cell", "chunk"))
-    return groups.applyInArrow(lambda left, right: kernel(left.drop_columns("chunk"), right), schema)
+    left, right = (spread(side, *_CHUNK).groupBy(*_CHUNK) for side in (chunked, repeated))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(chunk: pa.Table, cell_members: pa.Table) -> pa.Table:
+        return kernel(chunk.drop_columns("chunk"), cell_members).cast(arrow_schema)
+
+    return left.cogroup(right).applyInArrow(apply, schema)
 
 
 def _descend(k: int, reach: float, rows: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -120,7 +130,8 @@ def _descend(k: int, reach: float, rows: pa.Table, pivots: pa.Table) -> pa.Table
     # A cell lies wholly beyond the plane halfway between its pivot and the nearest one.
     spacing = np.sqrt(_squared_distances(centres, centres))[nearest]
     excess = squared - squared.min(axis=1, keepdims=True)
-    visits = excess < 2 * reach * radius[:, None] * spacing
+    rounding = _ROUNDING_ERROR * squared.max(axis=1, keepdims=True)
+    visits = excess < reach * (2 * radius[:, None] * spacing + rounding)
     visits[np.arange(len(rows)), nearest] = True
     row, pivot = np.nonzero(visits)
     sent = rows.select(["id", "vector"]).take(row).append_column("radius", pa.array(radius[row]))

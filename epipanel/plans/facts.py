@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import per_million, rounded_difference
-from epipanel.operators.grouping import largest_per
+from epipanel.operators.grouping import largest_per, stack
+from epipanel.operators.joins import attach
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY, country_days, largest_daily_tests, with_calendar
 from epipanel.plans.reports import country_totals
@@ -26,15 +27,38 @@ INDICATORS = [*_PROFILE_INDICATORS, *_ECONOMY_INDICATORS, *_LIFE_INDICATORS]
 def country_day_facts(sources: Sources) -> DataFrame:
     """Return every country-day with its tests, incidence, calendar and the capital's weather.
 
-    Of several capitals the first by name stands for the country. Whatever is unknown is null.
+    Whatever is unknown is null. The three daily tables share one partitioning by country and date.
     """
-    tests = largest_daily_tests(sources.tests)
-    return _with_surroundings(country_days(sources.cases).join(tests, COUNTRY_DAY, "left"), sources)
+    weather = country_weather(sources).select(*COUNTRY_DAY, *DAILY_MEASURES)
+    days = (
+        country_days(sources.cases)
+        .join(largest_daily_tests(sources.tests), COUNTRY_DAY, "left")
+        .join(weather, COUNTRY_DAY, "left")
+    )
+    return _with_rate_and_calendar(attach(days, _places(sources), ["country"])).select(
+        *COUNTRY_DAY,
+        "cases",
+        "tests_performed",
+        "population",
+        "incidence",
+        "weekend",
+        "season",
+        "capital_city",
+        *DAILY_MEASURES,
+    )
+
+
+def country_weather(sources: Sources) -> DataFrame:
+    """Return the capital's daily weather by country and date, with the country's population."""
+    weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
+    return attach(weather, _places(sources), ["capital_city"], "inner")
 
 
 def days_with_weather(sources: Sources) -> DataFrame:
-    """Return ``country_day_facts`` without the tests, for jobs that don't need that table."""
-    return _with_surroundings(country_days(sources.cases), sources)
+    """Return the rows of ``country_day_facts`` that have weather, without reading the tests."""
+    # Both sides have a row per day, so neither should be broadcast however small its files are.
+    days = country_days(sources.cases).hint("merge").join(country_weather(sources), COUNTRY_DAY)
+    return _with_rate_and_calendar(days)
 
 
 def country_incidence(cases: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -51,16 +75,14 @@ def country_facts(sources: Sources) -> DataFrame:
 
 def country_indicators(sources: Sources) -> DataFrame:
     """Return per case-table country the largest value that each indicator takes in the panel."""
-    gdp = largest_per(countries.gdp_per_capita(sources.economies), ["country"], ["gdp_per_cap"])
-    profiles = sources.countries.join(gdp, "country", "left").join(
-        countries.latest_indicators(sources.economies), "country", "left"
-    )
-    by_code = largest_per(profiles, ["iso3"], [*_PROFILE_INDICATORS, *_ECONOMY_INDICATORS])
-    linked = (
-        countries.national_codes(sources.lookup)
-        .join(by_code, "iso3", "left")
-        .join(_life_indicators(sources.life_expectancy), "iso3", "left")
+    gdp = countries.gdp_per_capita(sources.economies)
+    profiles = largest_per(sources.countries, ["country", "iso3"], _PROFILE_INDICATORS)
+    economies = stack([gdp, countries.latest_indicators(sources.economies)])
+    described = attach(profiles, largest_per(economies, ["country"], _ECONOMY_INDICATORS), ["country"])
+    by_code = largest_per(
+        stack([described, _life_indicators(sources.life_expectancy)]), ["iso3"], INDICATORS
     )
+    linked = attach(countries.national_codes(sources.lookup), by_code, ["iso3"])
     return largest_per(linked, ["country"], INDICATORS)
 
 
@@ -98,25 +120,19 @@ def country_believers(sources: Sources, year: int = countries.SNAPSHOT_YEAR) ->
     return largest_under_case_names(counted, "believers", sources.lookup, sources.countries)
 
 
-def _with_surroundings(days: DataFrame, sources: Sources) -> DataFrame:
-    """Add population, incidence, calendar features and the capital's weather to country-days."""
+def _places(sources: Sources) -> DataFrame:
+    """Return each country's population and capital; of several capitals, the first by name."""
     capitals = (
         countries.capitals(sources.lookup, sources.countries)
         .groupBy("country")
         .agg(F.min("capital_city").alias("capital_city"))
     )
-    places = capitals.join(countries.populations(sources.lookup), "country", "left")
-    weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
-    located = days.join(places, "country", "left").join(weather, ["date", "capital_city"], "left")
-    return with_calendar(located).select(
-        *days.columns,
-        "population",
-        per_million(F.col("cases"), F.col("population")).alias("incidence"),
-        "weekend",
-        "season",
-        "capital_city",
-        *DAILY_MEASURES,
-    )
+    return capitals.join(countries.populations(sources.lookup), "country", "left")
+
+
+def _with_rate_and_calendar(days: DataFrame) -> DataFrame:
+    incidence = per_million(F.col("cases"), F.col("population"))
+    return with_calendar(days).withColumn("incidence", incidence)
 
 
 def _life_indicators(life: DataFrame) -> DataFrame:

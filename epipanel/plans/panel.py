@@ -7,6 +7,7 @@ and ``epipanel.plans.facts`` offers tables without it.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import MILLION, rounded_ratio
-from epipanel.operators.joins import prefilter
+from epipanel.operators.joins import attach, prefilter
 from epipanel.plans import countries
 from epipanel.plans.weather import daily_weather
 from epipanel.sources.catalog import Sources
@@ -53,12 +54,14 @@ PANEL = Table(
     key=("date", "country"),
 )
 
+_BUILD_LOCKS: dict[str, threading.RLock] = {}
+
 
 @dataclass(frozen=True)
 class Enrichment:
     """Everything that is joined to case rows to make panel rows.
 
-    Full builds, monthly backfills, refreshes and streams all go through ``apply``. No side carries
+    Full builds, monthly backfills, refreshes and streams all use it. No side carries
     a broadcast hint, because every source grows with the number of countries; Spark broadcasts a
     side only while its measured size allows.
     """
@@ -96,31 +99,31 @@ class Enrichment:
         )
 
     def apply(self, cases: DataFrame) -> DataFrame:
-        """Return the panel rows of the given case rows.
+        """Return the panel rows of the given case rows."""
+        return _panel_columns(self._joined(cases))
+
+    def apply_in_order(self, cases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """Return the panel rows sorted by date and country, ``within`` extra columns of ``cases``.
 
-        The daily tables are joined while rows are still narrow. The wide attributes, which also
-        multiply rows by religion, come last.
+        Ties stay in order of arrival, which also lets the sort split a day that holds very many
+        rows. For a repeated task to see the same order, ``cases`` must be read from storage.
         """
+        rows = self._joined(cases.withColumn("arrival", F.monotonically_increasing_id()))
+        return _panel_columns(rows.orderBy(*within, *PANEL.key, "arrival"), within)
+
+    def _joined(self, cases: DataFrame) -> DataFrame:
+        """Join the daily tables while rows are narrow, and the wide, multiplying attributes last."""
         # Everything hangs on ``known``, so a country without a national row gets no tests either.
         links = self.capitals.withColumn("known", F.col("country"))
         tests = self.tests.withColumnRenamed("country", "known")
         weather = daily_weather(self.readings).withColumnRenamed("city", "capital_city")
-        daily = (
-            cases.join(links, "country", "left")
-            .join(tests, ["known", "date"], "left")
-            .join(weather, ["capital_city", "date"], "left")
-        )
+        tested = cases.join(links, "country", "left").join(tests, ["known", "date"], "left")
+        daily = attach(tested, weather, ["capital_city", "date"])
         same_country_and_capital = [
             F.col("country") == F.col("country1"),
             F.col("capital_city").eqNullSafe(F.col("capital")),
         ]
-        population = F.col("population")
-        rates = {
-            "conf_per_mil": rounded_ratio(F.col("confirmed"), population, MILLION),
-            "test_per_mil": rounded_ratio(F.col("tests_performed"), population, MILLION),
-        }
-        wide = daily.join(self.attributes, same_country_and_capital, "left")
-        return wide.withColumns(rates).select(PANEL.schema.names)
+        return daily.join(self.attributes, same_country_and_capital, "left")
 
 
 def country_attributes(sources: Sources) -> DataFrame:
@@ -145,20 +148,24 @@ def country_attributes(sources: Sources) -> DataFrame:
     )
 
 
-def in_storage_order(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Sort panel rows by date and country, across files too, ``within`` any partition columns."""
-    return rows.orderBy(*within, *PANEL.key)
-
-
 def panel_table(spark: SparkSession, path: str) -> VersionedTable:
     """Return the stored panel at ``path``, whether or not it has been built."""
     return VersionedTable(spark, path, PANEL.key)
 
 
-def store_panel(sources: Sources, path: str) -> None:
-    """Build the panel as a new table; an existing one is refused and a stopped run leaves none."""
-    rows = Enrichment.of(sources).apply(sources.cases)
-    panel_table(sources.spark, path).create(in_storage_order(rows))
+def store_panel(sources: Sources, path: str | None = None) -> str:
+    """Build the panel as a new table and return its path.
+
+    An existing table is refused, and a stopped run leaves none. Without a path the panel goes where
+    the reports look for it, or to a new folder if one is there already.
+    """
+    spark = sources.spark
+    target = path or default_panel_path(sources)
+    with _build_lock(target):
+        if path is None and panel_table(spark, target).exists():
+            target = scratch_path(spark, "panel")
+        panel_table(spark, target).create(Enrichment.of(sources).apply_in_order(sources.cases))
+    return target
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -174,6 +181,21 @@ def default_panel_path(sources: Sources) -> str:
 def stored_panel(sources: Sources, path: str | None = None) -> DataFrame:
     """Return the stored panel, building it first if there is none."""
     path = path or default_panel_path(sources)
-    if not panel_table(sources.spark, path).exists():
-        store_panel(sources, path)
+    with _build_lock(path):
+        if not panel_table(sources.spark, path).exists():
+            store_panel(sources, path)
     return read_panel(sources.spark, path)
+
+
+def _build_lock(path: str) -> threading.RLock:
+    """Return the lock that makes jobs started at once in one application share a single build."""
+    return _BUILD_LOCKS.setdefault(path, threading.RLock())
+
+
+def _panel_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    population = F.col("population")
+    rates = {
+        "conf_per_mil": rounded_ratio(F.col("confirmed"), population, MILLION),
+        "test_per_mil": rounded_ratio(F.col("tests_performed"), population, MILLION),
+    }
+    return joined.withColumns(rates).select(*PANEL.schema.names, *extra)

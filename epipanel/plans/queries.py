@@ -18,13 +18,7 @@ from epipanel.storage.workspace import scratch_path
 
 def build_panel(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
     """Build the wide panel from the eight sources and store it as a new table."""
-    sources = Sources(spark, source_dir)
-    if panel_path is None:
-        panel_path = panel.default_panel_path(sources)
-        if panel.panel_table(spark, panel_path).exists():
-            panel_path = scratch_path(spark, "panel")
-    panel.store_panel(sources, panel_path)
-    return panel.read_panel(spark, panel_path)
+    return panel.read_panel(spark, panel.store_panel(Sources(spark, source_dir), panel_path))
 
 
 def panel_all(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:

@@ -19,10 +19,21 @@ DAILY_MEASURES = ["avg_temp", "max_gust", "hours_rain", "humidity"]
 
 _EXACT_READING = "decimal(27,18)"
 
+# Nearly all readings are a small whole number followed by exactly this text.
+_USUAL_SUFFIXES = {"temp": " °c", "gust": " km/h", "rain": ".0 mm", "humidity": "%"}
+_USUAL_NUMBERS = range(-30, 101)
 
-def reading(column: str) -> Column:
-    """Return the number in one of the four value columns; null for any other text."""
-    return _digits(column).cast("double")
+
+def reading(column: str, kind: str = "double") -> Column:
+    """Return the number in one of the four value columns, as ``kind``; null for any other text.
+
+    The usual texts are recognised by a hash lookup, several times cheaper than the general rule.
+    """
+    suffix = _USUAL_SUFFIXES[column]
+    usual_texts = ", ".join(f"'{number}{suffix}'" for number in _USUAL_NUMBERS)
+    usual = F.substring_index(column, suffix[0], 1).cast("int").cast(kind)
+    general = numeral(F.col(column), UNITS[column], whole=column == "humidity").try_cast(kind)
+    return F.when(F.expr(f"{column} IN ({usual_texts})"), usual).otherwise(general)
 
 
 def daily_weather(
@@ -36,30 +47,24 @@ def daily_weather(
     ``humidity`` use readings of any time. Every reading counts, repeats too, and a reading is rainy
     unless it says exactly ``0.0 mm``. Rows without a city are left out.
     """
+    by_day = F.col("time").between(*daytime)
     readings = weather.where(F.col("city").isNotNull()).select(
         "date",
         "city",
-        F.when(F.col("time").between(*daytime), _digits("temp")).alias("temp"),
+        F.when(by_day, reading("temp")).alias("temp"),
+        F.when(by_day, reading("temp", _EXACT_READING)).alias("exact_temp"),
         reading("gust").alias("gust"),
         "rain",
         reading("humidity").alias("humidity"),
     )
+    # Only a day with a number too long for the decimal type is averaged in doubles.
+    avg_temp = F.when(
+        F.count("exact_temp") == F.count("temp"),
+        rounded_quotient(F.sum("exact_temp"), F.count("temp")),
+    ).otherwise(F.round(F.avg("temp"), 2))
     return readings.groupBy("date", "city").agg(
-        _rounded_mean(F.col("temp")).alias("avg_temp"),
+        avg_temp.alias("avg_temp"),
         F.max("gust").alias("max_gust"),
         weight_unless(F.col("rain") == DRY, hours_per_reading).alias("hours_rain"),
         F.avg("humidity").alias("humidity"),
     )
-
-
-def _digits(column: str) -> Column:
-    return numeral(F.col(column), UNITS[column], whole=column == "humidity")
-
-
-def _rounded_mean(digits: Column) -> Column:
-    """Average numbers given as text in decimals, or in doubles if one is too large for that."""
-    exact, approximate = digits.try_cast(_EXACT_READING), digits.cast("double")
-    all_fit = F.count(exact) == F.count(digits)
-    return F.when(all_fit, rounded_quotient(F.sum(exact), F.count(digits))).otherwise(
-        F.round(F.avg(approximate), 2)
-    )

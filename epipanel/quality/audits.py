@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.arithmetic import PERCENT, rounded_ratio
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import largest_per, stack
+from epipanel.operators.joins import attach
 from epipanel.operators.series import gaps
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY
@@ -38,7 +39,9 @@ def panel_fanout(sources: Sources) -> DataFrame:
         )
     )
     entities = (
-        sources.tests.join(sources.cases.select(COUNTRY_DAY).distinct(), COUNTRY_DAY, "left_semi")
+        sources.tests.select(*COUNTRY_DAY, "entity")
+        .distinct()
+        .join(sources.cases.select(COUNTRY_DAY).distinct(), COUNTRY_DAY, "left_semi")
         .groupBy("country")
         .agg(F.count_distinct("entity").alias("entities"))
     )
@@ -68,20 +71,19 @@ def country_links(sources: Sources) -> DataFrame:
         return rows.select(column).distinct().withColumn(flag, F.lit(True))
 
     in_snapshot = F.col("year") == countries.SNAPSHOT_YEAR
-    cities = sources.weather.withColumnRenamed("city", "capital_city")
-    profiles = (
-        countries.profiles(sources.countries)
-        .withColumn("has_profile", F.lit(True))
-        .join(present(sources.economies.where(in_snapshot), "country", "has_economy"), "country", "left")
-        .join(present(sources.religions.where(in_snapshot), "country", "has_religions"), "country", "left")
-        .join(present(cities, "capital_city", "has_weather"), "capital_city", "left")
-    )
+    partners = [
+        (sources.economies.where(in_snapshot), "country", "has_economy"),
+        (sources.religions.where(in_snapshot), "country", "has_religions"),
+        (sources.weather.withColumnRenamed("city", "capital_city"), "capital_city", "has_weather"),
+    ]
+    profiles = countries.profiles(sources.countries).withColumn("has_profile", F.lit(True))
+    for rows, column, flag in partners:
+        profiles = attach(profiles, present(rows, column, flag), [column])
     life = sources.life_expectancy.where(F.col("year") == countries.LIFE_START_YEAR)
     flags = ["has_profile", "has_economy", "has_religions", "has_life_expectancy", "has_weather"]
     by_code = stack([profiles, present(life, "iso3", "has_life_expectancy")])
-    linked = countries.national_codes(sources.lookup).join(
-        largest_per(by_code, ["iso3"], flags), "iso3", "left"
-    )
+    codes = countries.national_codes(sources.lookup)
+    linked = attach(codes, largest_per(by_code, ["iso3"], flags), ["iso3"])
     by_country = largest_per(linked, ["country"], flags).withColumn("has_national_row", F.lit(True))
     test_rows = sources.tests.groupBy("country").agg(F.count("*").alias("test_rows"))
     lost_tests = F.when(F.col("has_national_row").isNull(), F.col("test_rows"))

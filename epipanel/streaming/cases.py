@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.analysis.series import HIGH_WEEKLY_INCIDENCE
 from epipanel.functions.arithmetic import count_reaching, per_million, percentage
-from epipanel.functions.dates import DAYS_PER_WEEK
+from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
 from epipanel.plans.panel import Enrichment, panel_table
 from epipanel.storage.versioned import VersionedTable
+from epipanel.streaming.repeats import without_repeats
 from epipanel.streaming.runner import Flow
 
 _REPORT = ["date", "country", "confirmed"]
@@ -31,7 +32,7 @@ def panel_append(cases: DataFrame, enrichment: Enrichment, path: str) -> Flow:
 def country_totals(cases: DataFrame, path: str) -> Flow:
     """Keep each country's distinct reports, total cases and latest date."""
     totals = (
-        cases.dropDuplicates()
+        without_repeats(cases)
         .groupBy("country")
         .agg(
             F.count("*").alias("reports"),
@@ -50,8 +51,8 @@ def cases_with_tests(cases: DataFrame, tests: DataFrame, path: str) -> Flow:
     is cleared when its first partner arrives.
     """
     table = VersionedTable(cases.sparkSession, path, [*_REPORT, "entity", "tests_performed"])
-    reports = cases.where(all_known(*_REPORT)).dropDuplicates()
-    figures = tests.where(all_known("date", "country", "tests_performed")).dropDuplicates()
+    reports = without_repeats(cases.where(all_known(*_REPORT)))
+    figures = without_repeats(tests.where(all_known("date", "country", "tests_performed")))
     events = stack([reports.join(figures, ["date", "country"]), reports]).withColumn(
         "positivity_perc", percentage(F.col("confirmed"), F.col("tests_performed"))
     )
@@ -71,30 +72,39 @@ def incidence_alerts(
 ) -> Flow:
     """Keep an alert for each date on which a country's 7-day cases per million become high.
 
-    A date's state holds its own 7-day sum and that of the day before, so it decides its alert alone.
-    A report, however late, updates the eight dates that it bears on, and these raise or clear theirs.
+    A week's state holds the daily cases of that week and the one before, which is all that its seven
+    dates need. A report, however late, updates two weeks, and these raise or clear their alerts.
     """
     table = VersionedTable(cases.sparkSession, path, ["country", "alert_date"])
-    age, confirmed = F.col("age"), F.col("confirmed")
-    sums = (
-        cases.where(all_known(*_REPORT) & (confirmed != 0))
-        .dropDuplicates()
-        .withColumn("age", F.explode(F.lit(list(range(DAYS_PER_WEEK + 1)))))
-        .groupBy("country", F.date_add("date", age).alias("alert_date"))
-        .agg(
-            F.sum(F.when(age < DAYS_PER_WEEK, confirmed).otherwise(0)).alias("cases_7"),
-            F.sum(F.when(age > 0, confirmed).otherwise(0)).alias("day_before"),
-        )
+    monday, offset = week_start("date"), F.datediff("date", "week")
+    daily_cases = [
+        F.sum(F.when(offset == day, F.col("confirmed")).otherwise(0))
+        for day in range(-DAYS_PER_WEEK, DAYS_PER_WEEK)
+    ]
+    fortnights = (
+        without_repeats(cases.where(all_known(*_REPORT) & (F.col("confirmed") != 0)))
+        .withColumn("week", F.explode(F.array(monday, F.date_add(monday, DAYS_PER_WEEK))))
+        .groupBy("country", "week")
+        .agg(F.array(*daily_cases).alias("fortnight"))
     )
 
+    def seven_days_from(first: Column) -> Column:
+        return sum(F.get("fortnight", first + later) for later in range(DAYS_PER_WEEK))
+
     def write(batch: DataFrame, label: str) -> None:
-        week, population = F.col("cases_7"), F.col("population")
+        weekday, cases_7, population = F.col("weekday"), F.col("cases_7"), F.col("population")
+        dates = batch.withColumn("weekday", F.explode(F.lit(list(range(DAYS_PER_WEEK))))).select(
+            "country",
+            F.date_add("week", weekday).alias("alert_date"),
+            seven_days_from(weekday + 1).alias("cases_7"),
+            seven_days_from(weekday).alias("day_before"),
+        )
         threshold = count_reaching(high_incidence, population)
         alerts = (
-            batch.join(populations, "country")
-            .where((week >= threshold) & (F.col("day_before") < threshold))
-            .select(*table.key, week, per_million(week, population).alias("incidence_7"))
+            dates.join(populations, "country")
+            .where((cases_7 >= threshold) & (F.col("day_before") < threshold))
+            .select(*table.key, cases_7, per_million(cases_7, population).alias("incidence_7"))
         )
-        table.upsert(alerts, batch, label)
+        table.upsert(alerts, dates, label)
 
-    return Flow(sums, table, "update", write)
+    return Flow(fortnights, table, "update", write)

@@ -17,6 +17,7 @@ from epipanel.maintenance.revisions import (
     valid_revisions,
 )
 from epipanel.storage.versioned import VersionedTable
+from epipanel.streaming.repeats import without_repeats
 from epipanel.streaming.runner import Flow
 
 BURST_GAP_MINUTES = 30
@@ -26,8 +27,7 @@ def latest_revisions(feed: DataFrame, path: str) -> Flow:
     """Keep for each revised day the revision in force and the number of distinct valid ones."""
     winner = F.max(F.struct(*PRECEDENCE, "confirmed", (F.col("kind") == WITHDRAW).alias("withdrawn")))
     states = (
-        valid_revisions(feed)
-        .dropDuplicates(["revision_id"])
+        without_repeats(valid_revisions(feed), ["revision_id"])
         .groupBy(DAY)
         .agg(winner.alias("winner"), F.count("*").alias("revisions"))
         .select(*DAY, "winner.revision_id", "winner.confirmed", "winner.withdrawn", "revisions")
@@ -61,7 +61,7 @@ def revision_bursts(feed: DataFrame, path: str, gap_minutes: int = BURST_GAP_MIN
             spans = spans.unionByName(table.read().join(touched, "country", "left_semi"))
         table.upsert(_united(spans, gap_minutes), label=label)
 
-    new_revisions = feed.where(all_known("country")).dropDuplicates(["revision_id"])
+    new_revisions = without_repeats(feed.where(all_known("country")), ["revision_id"])
     return Flow(new_revisions, table, "append", write)
 
 

@@ -16,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     day,
     run_sql,
+    settings,
     stored_files,
     write_sources,
 )
@@ -69,6 +70,12 @@ def test_stopped_refresh_is_finished_without_rewriting_the_panel(
     assert sorted(tmp_path.glob("version=*")) == versions
 
 
+def test_history_is_the_same_when_days_are_split_over_tasks(spark, awkward):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = revisions.value_history(Sources(spark, awkward).revisions, max_window_rows=3)
+        assert_matches_spec(history, "case_value_history", awkward)
+
+
 def test_stopped_backfill_builds_only_the_rest(spark, awkward, tmp_path, monkeypatch):
     panel, sources = MonthlyPanel(spark, str(tmp_path)), Sources(spark, awkward)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
