@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.grouping import in_one_row
-from epipanel.operators.joins import attach, years_side_by_side
+from epipanel.operators.joins import years_side_by_side
+from epipanel.operators.salting import salted_left_join
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY, country_days, largest_daily_tests
 from epipanel.sources.catalog import Sources
@@ -15,19 +16,19 @@ from epipanel.sources.catalog import Sources
 def cases_with_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add its country's population to every case row."""
     sources = Sources(spark, source_dir)
-    return attach(sources.cases, countries.populations(sources.lookup), ["country"])
+    return salted_left_join(sources.cases, countries.populations(sources.lookup), ["country"])
 
 
 def cases_with_daily_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the largest test figure of the same country and date to every case row."""
     sources = Sources(spark, source_dir)
-    return attach(sources.cases, largest_daily_tests(sources.tests), COUNTRY_DAY)
+    return salted_left_join(sources.cases, largest_daily_tests(sources.tests), COUNTRY_DAY)
 
 
 def cases_by_test_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat every case row for each test row of its country and date, as the panel does."""
     sources = Sources(spark, source_dir)
-    return sources.cases.join(sources.tests, COUNTRY_DAY, "left")
+    return salted_left_join(sources.cases, sources.tests, COUNTRY_DAY)
 
 
 def differing_spellings(spark: SparkSession, source_dir: str) -> DataFrame:

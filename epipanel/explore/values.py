@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.arithmetic import MILLION, rounded_ratio
 from epipanel.functions.dates import season_code, weekend_flag
 from epipanel.functions.text import recode, strip_unit
-from epipanel.operators.joins import attach
+from epipanel.operators.salting import salted_left_join
 from epipanel.plans.countries import CAPITAL_SPELLINGS, populations
 from epipanel.plans.weather import UNITS, reading
 from epipanel.sources.catalog import Sources
@@ -60,7 +60,7 @@ def daily_tests_per_million(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each test figure per million people, to 2 places."""
     sources = Sources(spark, source_dir)
     rate = rounded_ratio(F.col("tests_performed"), F.col("population"), MILLION)
-    rated = attach(sources.tests, populations(sources.lookup), ["country"])
+    rated = salted_left_join(sources.tests, populations(sources.lookup), ["country"])
     return rated.select(*sources.tests.columns, rate.alias("test_per_mil"))
 
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.session import shuffle_tasks
+
 
 def sum_once(
     frame: DataFrame, by: Sequence[str], grain: Sequence[str], measures: Sequence[str]
@@ -47,6 +49,4 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes alone, and would leave such work to a few of them.
     """
-    spark = frame.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)

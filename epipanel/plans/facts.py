@@ -51,7 +51,7 @@ def country_day_facts(sources: Sources) -> DataFrame:
 def country_weather(sources: Sources) -> DataFrame:
     """Return the capital's daily weather by country and date, with the country's population."""
     weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
-    return attach(weather, _places(sources), ["capital_city"], "inner")
+    return weather.join(_places(sources), "capital_city")
 
 
 def days_with_weather(sources: Sources) -> DataFrame:

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import MILLION, rounded_ratio
-from epipanel.operators.joins import attach, prefilter
+from epipanel.functions.predicates import all_known
+from epipanel.operators.grouping import stack
+from epipanel.operators.joins import join_null_safe, prefilter
+from epipanel.operators.salting import Salting
 from epipanel.plans import countries
 from epipanel.plans.weather import daily_weather
+from epipanel.session import run_side_by_side
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, Table, columns
 from epipanel.storage.versioned import VersionedTable
-from epipanel.storage.workspace import checkpointed, shared_folder
+from epipanel.storage.workspace import checkpointed, scratch_path, shared_folder
 
 PANEL = Table(
     "panel",
@@ -61,9 +65,12 @@ _BUILD_LOCKS: dict[str, threading.RLock] = {}
 class Enrichment:
     """Everything that is joined to case rows to make panel rows.
 
-    Full builds, monthly backfills, refreshes and streams all use it. No side carries
-    a broadcast hint, because every source grows with the number of countries; Spark broadcasts a
-    side only while its measured size allows.
+    Full builds, monthly backfills, refreshes and streams all use it. No side carries a broadcast
+    hint, because every source grows with the number of countries; Spark broadcasts a side only
+    while its measured size allows.
+
+    Case rows are numbered as they are read, to split a crowded country over several tasks. For a
+    repeated task to number them alike, they must come from storage rather than from a shuffle.
     """
 
     capitals: DataFrame
@@ -105,45 +112,55 @@ class Enrichment:
     def apply_in_order(self, cases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Return the panel rows sorted by date and country, ``within`` extra columns of ``cases``.
 
-        Ties stay in order of arrival, which also lets the sort split a day that holds very many
-        rows. For a repeated task to see the same order, ``cases`` must be read from storage.
+        Ties stay in order of arrival, which also lets the sort split a day with very many rows.
         """
-        rows = self._joined(cases.withColumn("arrival", F.monotonically_increasing_id()))
-        return _panel_columns(rows.orderBy(*within, *PANEL.key, "arrival"), within)
+        return _panel_columns(self._joined(cases).orderBy(*within, *PANEL.key, "arrival"), within)
 
     def _joined(self, cases: DataFrame) -> DataFrame:
-        """Join the daily tables while rows are narrow, and the wide, multiplying attributes last."""
-        # Everything hangs on ``known``, so a country without a national row gets no tests either.
-        links = self.capitals.withColumn("known", F.col("country"))
-        tests = self.tests.withColumnRenamed("country", "known")
+        """Join the daily tables while rows are narrow, and the wide attributes last."""
+        # Many test rows crowd a country too, but only after they have been joined.
+        by_cases, by_all = run_side_by_side(
+            cases.sparkSession,
+            lambda rows: Salting.measure(rows, "country"),
+            [cases, stack([cases, self.tests])],
+        )
+        # A country without a national row isn't ``known``, and so gets no tests either.
+        links = self.capitals.withColumn("known", F.lit(True))
+        tests = self.tests.withColumn("known", F.lit(True))
         weather = daily_weather(self.readings).withColumnRenamed("city", "capital_city")
-        tested = cases.join(links, "country", "left").join(tests, ["known", "date"], "left")
-        daily = attach(tested, weather, ["capital_city", "date"])
-        same_country_and_capital = [
-            F.col("country") == F.col("country1"),
-            F.col("capital_city").eqNullSafe(F.col("capital")),
-        ]
-        return daily.join(self.attributes, same_country_and_capital, "left")
+        by_capital = by_cases.carried_to("capital_city", self.capitals)
+        arrival = F.col("arrival")
+        daily = (
+            by_cases.scatter(cases.withColumn("arrival", F.monotonically_increasing_id()), arrival)
+            .join(by_cases.replicate(links), by_cases.keys, "left")
+            .join(by_cases.replicate(tests), [*by_cases.keys, "date", "known"], "left")
+            .join(by_capital.replicate(weather), [*by_capital.keys, "date"], "left")
+        )
+        return join_null_safe(
+            by_all.scatter(daily, arrival),
+            by_all.replicate(self.attributes),
+            [*by_all.keys, "capital_city"],
+            "left",
+        )
 
 
 def country_attributes(sources: Sources) -> DataFrame:
-    """Return the panel's columns that don't change by day, under the case name ``country1``."""
-    profiles = countries.profiles(sources.countries).select(
-        "iso3", F.col("capital_city").alias("capital"), "population_density", "median_age_2018"
-    )
+    """Return the panel's columns that don't change by day, by case-table name and capital."""
+    names = countries.crosswalk(sources.lookup, sources.countries).where(all_known("country1"))
+    profiles = countries.profiles(sources.countries).drop("country", "life_expectancy")
     life = countries.life_expectancy_change(sources.life_expectancy).drop("country")
     gdp = countries.gdp_per_capita(sources.economies)
     indicators = countries.latest_indicators(sources.economies)
     populations = countries.national_rows(sources.lookup).drop("iso3")
     religions = countries.religion_shares(sources.religions, sources.lookup, sources.countries)
     return (
-        countries.crosswalk(sources.lookup, sources.countries)
+        names.withColumnRenamed("country1", "country")
         .join(profiles, "iso3", "left")
         .join(life, "iso3", "left")
         .join(gdp.withColumnRenamed("country", "country2"), "country2", "left")
         .join(indicators.withColumnRenamed("country", "country2"), "country2", "left")
-        .join(populations.withColumnRenamed("country", "country1"), "country1", "left")
-        .join(religions.withColumnRenamed("country", "country1"), "country1", "left")
+        .join(populations, "country", "left")
+        .join(religions, "country", "left")
         .drop("iso3", "country2", "rel_pop", "total_pop")
     )
 

@@ -47,7 +47,7 @@ def panel_fanout(sources: Sources) -> DataFrame:
     )
     enriched = (
         country_attributes(sources)
-        .groupBy(F.col("country1").alias("country"))
+        .groupBy("country")
         .agg(F.count("*").alias("factor"), F.count_distinct("religion").alias("religions"))
         .join(entities, "country", "left")
     )

@@ -21,26 +21,21 @@ _OPTIONAL_KEY_COLUMNS = {"province"}
 def offending_rows(rows: DataFrame, table: Table) -> DataFrame:
     """Return each distinct row that breaks a rule, as JSON, with its ``copies`` and ``rules``.
 
-    Only the key columns of the whole table are counted. Full rows are compared just for the keys
-    that are incomplete or occur more than once. Nulls count as equal.
+    Copies are combined before anything is shuffled. Nulls count as equal.
     """
     null_key = ~all_known(*(name for name in table.key if name not in _OPTIONAL_KEY_COLUMNS))
+    variants = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     suspect_keys = (
-        rows.groupBy(*table.key)
-        .agg(F.count("*").alias("key_rows"))
+        variants.groupBy(*table.key)
+        .agg(F.sum("copies").alias("key_rows"))
         .where((F.col("key_rows") > 1) | null_key)
     )
-    variants = (
-        join_null_safe(rows, suspect_keys, table.key)
-        .groupBy(*rows.columns, "key_rows")
-        .agg(F.count("*").alias("copies"))
-    )
     rules = F.array(
         F.when(null_key, NULL_KEY),
         F.when(F.col("copies") > 1, REPEATED_ROW),
         F.when(F.col("copies") < F.col("key_rows"), CONFLICTING_KEY),
     )
-    return variants.select(
+    return join_null_safe(variants, suspect_keys, table.key).select(
         F.lit(table.name).alias("table_name"),
         F.to_json(F.struct(*table.key)).alias("key"),
         F.to_json(F.struct(*rows.columns)).alias("row"),

@@ -18,6 +18,9 @@ Result = TypeVar("Result")
 # These settings only tune the jobs. Results are the same in any session.
 TUNING = {
     "spark.ui.enabled": "false",
+    # Source files are small for their rows, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -33,6 +36,12 @@ def get_session(
     return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return how many tasks share a shuffle's rows, at least one for every core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def run_side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
@@ -43,7 +52,7 @@ def run_side_by_side(
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """Return a few computed rows, such as a model's coefficients, as a frame; numpy values are fine."""
+    """Return a few rows of Python or numpy values, such as a model's coefficients, as a frame."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

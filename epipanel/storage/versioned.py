@@ -78,15 +78,16 @@ class VersionedTable:
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        paths = [self._path_of(version) for version in versions]
-        snapshot = self.spark.read.load(paths[0], "parquet", schema)
+        snapshot = self.spark.read.load(self._path_of(versions[0]), "parquet", schema)
         if len(versions) == 1:
             return snapshot
-        bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, StringType())]
-        reader = self.spark.read.schema(StructType([*snapshot.schema, *bookkeeping]))
-        rows = reader.option("basePath", self.folder.path).parquet(*paths)
-        if any(version.kind == _CHANGE for version in versions):
-            rows = self._without_replaced(rows)
+        rows = self._scan(versions, snapshot.schema).where(F.col(_DELETED).isNull())
+        if changes := [version for version in versions if version.kind == _CHANGE]:
+            changed_keys = self._scan(changes, snapshot.schema).select(
+                *self.key, F.col(_VERSION).alias("_changed_in")
+            )
+            replaced = F.col(_VERSION) < F.col("_changed_in")
+            rows = join_null_safe(rows, changed_keys.distinct(), self.key, "left_anti", replaced)
         return rows.select(snapshot.columns)
 
     def create(self, rows: DataFrame) -> None:
@@ -130,12 +131,10 @@ class VersionedTable:
         current = self._current_versions()
         return [self._path_of(version) for version in self._versions() if version not in current]
 
-    def _without_replaced(self, rows: DataFrame) -> DataFrame:
-        changes = rows.where(F.split_part(_VERSION, F.lit("-"), F.lit(2)) == _CHANGE)
-        changed_keys = changes.select(*self.key, F.col(_VERSION).alias("_changed_in")).distinct()
-        replaced = F.col(_VERSION) < F.col("_changed_in")
-        live = rows.where(F.col(_DELETED).isNull())
-        return join_null_safe(live, changed_keys, self.key, "left_anti", replaced)
+    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
+        bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, StringType())]
+        reader = self.spark.read.schema(StructType([*schema, *bookkeeping]))
+        return reader.option("basePath", self.folder.path).parquet(*map(self._path_of, versions))
 
     def _add(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
         write_new(rows, self._next_folder(kind, label))

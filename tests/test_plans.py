@@ -4,21 +4,29 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from epipanel.jobs import JOBS
+from epipanel.operators.joins import attach
+from epipanel.plans.countries import populations
 from epipanel.plans.panel import Enrichment
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES
+from epipanel.storage.workspace import checkpointed
 from tests import datasets
-from tests.support import add_file, day, final_plan, settings, stored_files, write_sources
-
-# Nothing is small enough to broadcast, and a few kilobytes already count as a skewed partition.
+from tests.support import (
+    add_file,
+    assert_matches_spec,
+    final_plan,
+    settings,
+    stored_files,
+    write_sources,
+)
+
+# Nothing is small enough to broadcast or to leave to one task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -27,7 +35,7 @@ def crowded(tmp_path_factory):
     """Sources in which a single country-day holds most of the case rows."""
     source_dir = write_sources(tmp_path_factory.mktemp("crowded"), datasets.WORKED_EXAMPLE)
     for _ in range(8):
-        add_file(source_dir, CASES, [(day(0), "Austria", count) for count in range(4000)])
+        add_file(source_dir, CASES, [(datasets.MAR_28, "Austria", n) for n in range(4000)])
     return source_dir
 
 
@@ -40,20 +48,38 @@ def test_panel_reads_each_daily_table_once_and_stays_in_the_jvm(spark, worked):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-def test_panel_splits_a_crowded_day_in_every_join_and_in_the_sort(spark, crowded, tmp_path):
+def largest_task_share(frame):
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_panel_splits_a_crowded_day_in_its_joins_and_its_sort(spark, crowded, tmp_path):
     sources = Sources(spark, crowded)
     with settings(spark, AS_IF_LARGE):
-        plan = final_plan(Enrichment.of(sources).apply(sources.cases))
-        JOBS["build_panel"](spark, crowded, str(tmp_path))
-    assert "BroadcastExchange" not in plan
-    assert plan.count("skew=true") == 4
+        assert largest_task_share(Enrichment.of(sources).apply(sources.cases)) < 0.3
+        stored = JOBS["build_panel"](spark, crowded, str(tmp_path))
     sizes = [pq.read_metadata(file).num_rows for file in stored_files(tmp_path)]
-    assert max(sizes) < sum(sizes) / 4
+    assert max(sizes) / sum(sizes) < 0.3
+    assert_matches_spec(stored, "build_panel", crowded)
 
 
-def test_join_to_an_aggregate_splits_a_crowded_country(spark, crowded):
+@pytest.mark.parametrize("name", ["cases_with_population", "cases_by_test_entity"])
+def test_salted_join_spreads_a_crowded_day_and_keeps_its_rows(spark, crowded, name):
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(JOBS["cases_with_population"](spark, crowded))
+        joined = checkpointed(JOBS[name](spark, crowded))
+    assert largest_task_share(joined) < 0.3
+    assert_matches_spec(joined, name, crowded)
+
+
+def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, crowded):
+    sources = Sources(spark, crowded)
+    few_bytes_are_skewed = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, AS_IF_LARGE | few_bytes_are_skewed):
+        joined = attach(sources.cases, populations(sources.lookup), ["country"])
+        assert "skew=true" in final_plan(joined)
 
 
 @pytest.mark.parametrize("name", ["affected_share_ranking", "monthly_country_ranks", "world_daily_curve"])
