@@ -89,7 +89,7 @@ def religion_weighted_incidence(believers: DataFrame, incidence: DataFrame) -> D
 
 
 def yearly_indicator_history(economies: DataFrame) -> DataFrame:
-    """Return per country and year GDP per head, its growth, and the last known Gini and mortality."""
+    """Return each year's GDP per head, its growth, and the last known Gini and mortality."""
     per_head = F.when(F.col("population") > 0, F.col("gdp") / F.col("population"))
     years = (
         economies.where(all_known("country", "year"))

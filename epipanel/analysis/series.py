@@ -37,7 +37,7 @@ def cumulative_cases(
 
 
 def rolling_incidence(days: DataFrame, populations: DataFrame) -> DataFrame:
-    """Return the 7-day mean and the 14-day cases per million, over calendar days rather than rows."""
+    """Return the 7-day mean and 14-day cases per million, over calendar days and not rows."""
     week, fortnight = trailing_days(7, "country"), trailing_days(14, "country")
     sums = days.select(
         "country",

@@ -6,8 +6,8 @@ SELECT
 FROM (
     SELECT
         country, population AS heads,
-        (1 + 5 * (row_number() OVER (ORDER BY gdp_per_cap, country) - 1) // count(*) OVER ())::INTEGER
-            AS quintile
+        row_number() OVER (ORDER BY gdp_per_cap, country) - 1 AS place,
+        (1 + 5 * place // count(*) OVER ())::INTEGER AS quintile
     FROM country_facts
     WHERE gdp_per_cap IS NOT NULL
 )

@@ -5,7 +5,9 @@ WITH dated AS (
 ), spells AS (
     SELECT city, month, count(*) AS length
     FROM (
-        SELECT city, month, date - (row_number() OVER (PARTITION BY city ORDER BY date))::INTEGER AS run
+        SELECT
+            city, month,
+            date - (row_number() OVER (PARTITION BY city ORDER BY date))::INTEGER AS run
         FROM dated
         WHERE hours_rain > 0
     )

@@ -12,7 +12,7 @@ from epipanel.functions.arithmetic import per_million
 from epipanel.functions.dates import month_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.ordering import exact_median
-from epipanel.operators.series import by_day, to_date_so_far
+from epipanel.operators.series import to_date_so_far
 from epipanel.plans.cases import COUNTRY_DAY
 from epipanel.plans.weather import DAILY_MEASURES, HOURS_PER_READING, reading
 from epipanel.storage.workspace import checkpointed
@@ -47,7 +47,10 @@ def incidence_by_weather_band(facts: DataFrame, band_degrees: int = 5) -> DataFr
 
 
 def lagged_weather_correlation(
-    days: DataFrame, weather: DataFrame, lags: Sequence[int] = (0, 7, 14, 21), fewest_pairs: int = 30
+    days: DataFrame,
+    weather: DataFrame,
+    lags: Sequence[int] = (0, 7, 14, 21),
+    fewest_pairs: int = 30,
 ) -> DataFrame:
     """Correlate each country's cases with each weather measure of exactly ``lags`` days before.
 

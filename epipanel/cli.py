@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         _add_parameters(command, job)
-        command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as a new table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

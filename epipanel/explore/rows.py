@@ -79,8 +79,8 @@ def weekend_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def case_report_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label each case row as new cases, none or a correction; null without a figure."""
-    confirmed = F.col("confirmed")
-    kind = F.when(confirmed > 0, "new").when(confirmed == 0, "none").when(confirmed < 0, "correction")
+    count = F.col("confirmed")
+    kind = F.when(count > 0, "new").when(count == 0, "none").when(count < 0, "correction")
     return Sources(spark, source_dir).cases.withColumn("kind", kind)
 
 

@@ -46,8 +46,8 @@ def humidity_percentages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def capital_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each capital beside the name under which its weather is looked up."""
-    city = recode(F.col("capital_city"), CAPITAL_SPELLINGS)
-    return Sources(spark, source_dir).countries.select("country", "capital_city", city.alias("city"))
+    city = recode(F.col("capital_city"), CAPITAL_SPELLINGS).alias("city")
+    return Sources(spark, source_dir).countries.select("country", "capital_city", city)
 
 
 def rounded_densities(spark: SparkSession, source_dir: str) -> DataFrame:

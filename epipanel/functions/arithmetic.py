@@ -79,6 +79,11 @@ def at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0).otherwise(value)
 
 
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """Return a non-null value moved to the nearest end of a range if it lies outside."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Return the exact quotient without its fraction, as a 64-bit integer."""
     return F.call_function("div", dividend, divisor)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache, reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +14,10 @@ from pyspark.sql import functions as F
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
+_SPELLED_OUT_LETTERS = 3
+# Only the first two planes of Unicode have letters with case.
+_CASED_CODE_POINTS = range(0x20000)
+
 
 def strip_unit(text: Column, unit: str) -> Column:
     """Delete every occurrence of ``unit``, case counting, and trim the spaces around the rest."""
@@ -30,5 +37,20 @@ def recode(text: Column, spellings: Mapping[str, str]) -> Column:
 
 
 def starts_with_any_case(text: Column, prefix: str) -> Column:
-    """Tell whether the text starts with ``prefix`` in any case; ``%`` and ``_`` are literal."""
-    return F.lower(text).startswith(F.lower(F.lit(prefix)))
+    """Tell whether the text starts with ``prefix`` in any case; ``%`` and ``_`` are literal.
+
+    The first letters are compared in each of their spellings. Unlike a test on lowered text, that
+    reaches the Parquet reader, which can then skip most of a table that is sorted by the text.
+    """
+    spellings = product(*map(_in_every_case, prefix[:_SPELLED_OUT_LETTERS]))
+    opening = reduce(or_, (text.startswith("".join(letters)) for letters in spellings))
+    if len(prefix) <= _SPELLED_OUT_LETTERS:
+        return opening
+    return opening & F.lower(text).startswith(F.lower(F.lit(prefix)))
+
+
+@cache
+def _in_every_case(letter: str) -> tuple[str, ...]:
+    folded = letter.casefold()
+    others = (other for other in map(chr, _CASED_CODE_POINTS) if other.casefold() == folded)
+    return tuple(sorted({letter, *others}))

@@ -6,12 +6,15 @@ starts from nothing in a new folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.maintenance import revisions
+from epipanel.maintenance import history, revisions
 from epipanel.maintenance.backfill import MonthlyPanel, monthly_summary, parse_month
+from epipanel.plans.cases import country_days
 from epipanel.sources.catalog import Sources
-from epipanel.storage.folders import create_table
+from epipanel.storage.versioned import VersionedTable
 from epipanel.storage.workspace import scratch_path
 
 
@@ -35,8 +38,23 @@ def case_value_history(
     spark: SparkSession, source_dir: str, table_path: str | None = None
 ) -> DataFrame:
     """Store which count was in force when, for every revised day."""
-    history = revisions.value_history(Sources(spark, source_dir).revisions)
-    return create_table(history, table_path or scratch_path(spark, "case-history"))
+    table = VersionedTable(spark, table_path or scratch_path(spark, "history"), revisions.DAY)
+    table.replace_all(history.value_history(Sources(spark, source_dir).revisions))
+    return table.read()
+
+
+def cases_as_known_on(
+    spark: SparkSession, source_dir: str, date: dt.date = dt.date(2021, 5, 23)
+) -> DataFrame:
+    """Reproduce the daily case figures as they stood at the end of an earlier date."""
+    sources = Sources(spark, source_dir)
+    return history.days_as_known_on(country_days(sources.cases), sources.revisions, date)
+
+
+def revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how far and how late revisions change each country's figures."""
+    sources = Sources(spark, source_dir)
+    return history.revision_impact(country_days(sources.cases), sources.revisions)
 
 
 def backfill_panel_by_month(

@@ -74,7 +74,8 @@ def cluster_case_curves(days: DataFrame, clusters: int = 6) -> DataFrame:
     shares = F.transform("curve", lambda cases: cases / F.col("total_cases"))
     curves = checkpointed(case_curves(days, month_start("date")).withColumn("curve", shares))
     centres = [] if curves.isEmpty() else _best_centres(curves, clusters)
-    # MLlib may stop early or leave a cluster empty. Usually the first pass shows that it did neither.
+    # MLlib may stop early or leave a cluster empty; usually one pass shows that it did neither.
+    # Every further pass lowers the squared distances, so the loop ends.
     while True:
         labelled, centres = _assign(curves, centres)
         misplaced, farthest, outlier = labelled.agg(

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.arithmetic import clamped
 from epipanel.functions.predicates import all_known
 from epipanel.operators.moments import (
     Scaling,
@@ -35,7 +36,12 @@ INDEX_FEATURES = [
     "life_expectancy_2015",
     "life_expectancy_difference",
 ]
-PEER_FEATURES = ["ln_gdp_per_cap", "ln_population_density", "median_age_2018", "life_expectancy_2015"]
+PEER_FEATURES = [
+    "ln_gdp_per_cap",
+    "ln_population_density",
+    "median_age_2018",
+    "life_expectancy_2015",
+]
 GINI_FEATURES = [*PEER_FEATURES, "ln_mortality_under5", "life_expectancy_difference"]
 
 # Eigenvalues and weights closer than this are equal but for floating-point noise.
@@ -91,7 +97,9 @@ def development_index(facts: DataFrame) -> DataFrame:
         leading = weights[np.abs(weights) > _NOISE][0]
         score = linear_combination(features, weights * np.sign(leading))
         share = F.lit(float(variances[-1] / variances.sum()))
-    return complete.select("country", score.alias("score"), share.alias("explained_share"), "incidence")
+    return complete.select(
+        "country", score.alias("score"), share.alias("explained_share"), "incidence"
+    )
 
 
 def estimate_missing_gini(facts: DataFrame, folds: int = 10, penalty: float = 5.0) -> DataFrame:
@@ -102,13 +110,8 @@ def estimate_missing_gini(facts: DataFrame, folds: int = 10, penalty: float = 5.
     Folds go by the indicators, which keeps two names of one country together.
     """
     countries = checkpointed(_with_logarithms(facts))
-    standardised = Scaling.fit(countries, GINI_FEATURES).standardised()
-    scaled = countries.withColumns(
-        {
-            "fold": F.pmod(F.xxhash64(*GINI_FEATURES), F.lit(folds)).cast("int"),
-            **dict(zip(GINI_FEATURES, standardised, strict=True)),
-        }
-    )
+    folded = countries.withColumn("fold", F.pmod(F.hash(*GINI_FEATURES), F.lit(folds)))
+    scaled = Scaling.fit(countries, GINI_FEATURES).apply(folded)
     features = [F.lit(1.0), *map(F.col, GINI_FEATURES)]
     values = [*features, F.col("gini") - _GINI_MIDPOINT]
     products = np.zeros((folds, len(values), len(values)))
@@ -123,7 +126,7 @@ def estimate_missing_gini(facts: DataFrame, folds: int = 10, penalty: float = 5.
     ]
     weights = [F.get(F.lit(by_fold.tolist()), "fold") for by_fold in np.transpose(models)]
     raw = sum(feature * weight for feature, weight in zip(features, weights, strict=True))
-    estimate = F.least(F.greatest(raw + _GINI_MIDPOINT, F.lit(0.0)), F.lit(_GINI_MAXIMUM))
+    estimate = clamped(raw + _GINI_MIDPOINT, 0.0, _GINI_MAXIMUM)
     estimated = scaled.select("country", "gini", estimate.alias("estimate"))
     return estimated.withColumn("gini_filled", F.coalesce("gini", "estimate"))
 

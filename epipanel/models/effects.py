@@ -8,6 +8,7 @@ sums those equations; only vectors as long as the calendar leave the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,34 +36,19 @@ def country_and_day_effects(
     Returns e to the power of each effect as its ``factor``. The date effects sum to 0 within every
     set of dates that shared countries connect. Days with negative cases are left out.
     """
-    rate = F.log1p(per_million(F.col("cases"), F.col("population")))
-    observations = days.where(F.col("cases") >= 0).join(populations, "country")
+    y = F.log1p(per_million(F.col("cases"), F.col("population")))
+    observation = F.struct(F.unix_date("date").alias("day"), y.alias("y"))
+    # A country's list has at most one entry per calendar day.
     series = checkpointed(
-        observations.groupBy("country").agg(
-            F.collect_list(F.struct(F.unix_date("date").alias("day"), rate.alias("y"))).alias("seen"),
-            F.avg(rate).alias("mean"),
-        )
-    )
-    seen = series.select("country", "mean", F.inline("seen"))
-    by_day = sorted(seen.groupBy("day").agg(F.count("*"), F.sum(F.col("y") - F.col("mean"))).collect())
-    calendar, counts, excess = (np.array([row[place] for row in by_day]) for place in range(3))
-
-    if len(calendar) <= max_dense_dates:
-        overlap = _summed_country_means(series, calendar, np.eye(len(calendar))).dot
-    else:
-
-        def overlap(effects: np.ndarray) -> np.ndarray:
-            return _summed_country_means(series, calendar, effects[:, None])[:, 0]
-
-    tolerance = _TOLERANCE * counts.max(initial=1)
-    effects = _conjugate_gradients(lambda trial: counts * trial - overlap(trial), excess, tolerance)
-    dates = small_frame(
-        days.sparkSession,
-        zip(calendar, counts, effects, strict=True),
-        "day int, observations bigint, effect double",
+        days.where(F.col("cases") >= 0)
+        .join(populations, "country")
+        .groupBy("country")
+        .agg(F.collect_list(observation).alias("seen"), F.avg(y).alias("mean"))
     )
+    dates = _date_effects(series, max_dense_dates)
     countries = (
-        seen.join(dates.drop("observations"), "day")
+        series.select("country", F.inline("seen"))
+        .join(F.broadcast(dates.select("day", "effect")), "day")
         .groupBy(F.lit("country").alias("kind"), F.col("country").alias("label"))
         .agg(
             F.count("*").alias("observations"),
@@ -73,8 +59,31 @@ def country_and_day_effects(
     return countries.union(dates.select(F.lit("date"), label, "observations", F.exp("effect")))
 
 
-def _summed_country_means(series: DataFrame, calendar: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Average each column of ``values`` over every country's dates, and sum that by date again."""
+def _date_effects(series: DataFrame, max_dense_dates: int) -> DataFrame:
+    """Return one row per observed calendar day with its ``observations`` and ``effect``."""
+    by_day = (
+        series.select("mean", F.inline("seen"))
+        .groupBy("day")
+        .agg(F.count("*"), F.sum(F.col("y") - F.col("mean")))
+    )
+    calendar, counts, excess = (column.to_numpy() for column in by_day.toArrow().sort_by("day"))
+    if len(calendar) <= max_dense_dates:
+        country_means = _summed_country_means(series, calendar, np.eye(len(calendar))).dot
+    else:
+        country_means = partial(_summed_country_means, series, calendar)
+    effects = _conjugate_gradients(
+        lambda trial: counts * trial - country_means(trial),
+        target=excess,
+        tolerance=_TOLERANCE * counts.max(initial=1),
+    )
+    rows = zip(calendar, counts, effects, strict=True)
+    return small_frame(series.sparkSession, rows, "day int, observations bigint, effect double")
+
+
+def _summed_country_means(
+    series: DataFrame, calendar: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """Average ``values``, one row per date, over each country's dates, and sum that by date."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(values)
@@ -86,7 +95,7 @@ def _summed_country_means(series: DataFrame, calendar: np.ndarray, values: np.nd
                 reported = np.zeros((len(block), len(calendar)))
                 dates = np.searchsorted(calendar, block.flatten().to_numpy())
                 reported[np.repeat(np.arange(len(block)), lengths), dates] = 1
-                total += reported.T @ (reported @ values / lengths[:, None])
+                total += (reported.T / lengths) @ (reported @ values)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
@@ -102,8 +111,8 @@ def _conjugate_gradients(
 ) -> np.ndarray:
     """Solve ``apply(x) = target`` for a symmetric, positive semi-definite map.
 
-    Started from zero, the method finds the shortest solution. Here that is the one whose effects sum
-    to 0 in every connected set of dates, so those sets never have to be found.
+    Started from zero, the method finds the shortest solution. Here that is the one whose effects
+    sum to 0 in every connected set of dates, so those sets never have to be found.
     """
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(20 * len(target) + 1):

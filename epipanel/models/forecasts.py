@@ -6,6 +6,7 @@ Both models are pooled over all countries, so that short and noisy series borrow
 from __future__ import annotations
 
 import datetime as dt
+import math
 from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.arithmetic import at_least_zero
+from epipanel.functions.arithmetic import at_least_zero, clamped
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.moments import cross_product_matrix, linear_combination, ridge_coefficients
@@ -26,46 +27,31 @@ FIRST_SCORED_WEEK = dt.date(2021, 2, 1)
 _BACKTESTS = 4
 _RHYTHM_WEEKS = 8
 _TREND_WEEKS = 4
+_RIDGE_PENALTY = 10.0
 # Log growth beyond this is a reporting artefact, which a linear model shouldn't extrapolate.
 _LARGEST_GROWTH = 1.5
 
 
-def forecast_daily_cases(
-    days: DataFrame, last_known: dt.date = LAST_KNOWN_DAY, horizon: int = HORIZON_DAYS
-) -> DataFrame:
-    """Return the ``forecast`` of each reported day after ``last_known``, beside its ``actual``."""
-    actuals = days.where(F.col("date") > last_known).select(
-        "country", "date", at_least_zero(F.col("cases")).alias("actual")
-    )
-    return actuals.join(forecast(days, last_known, horizon), ["country", "date"])
-
-
 def forecast(days: DataFrame, last_known: dt.date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Predict each country's cases on the ``horizon`` days after ``last_known``, from no later day.
 
     The logarithm of a day's cases is the latest week's level plus the country's weekday rhythm,
-    corrected for recent growth. The correction is a ridge regression learned by forecasting from
-    several earlier origins. ``baseline`` is the last count, the forecast to beat.
+    corrected for recent growth. ``baseline`` is the last count: the forecast to beat, and the one
+    given to a country that has been silent for two months.
     """
-    history = days.where(F.col("date") <= last_known).withColumn("cases", at_least_zero(F.col("cases")))
+    history = days.where(F.col("date") <= last_known)
+    history = history.withColumn("cases", at_least_zero(F.col("cases")))
     origins = [last_known - dt.timedelta(days=horizon * back) for back in range(_BACKTESTS + 1)]
-    recent = checkpointed(
-        history.where(F.col("date") > min(origins) - dt.timedelta(weeks=_RHYTHM_WEEKS))
-    )
-    around_origins = recent.withColumn("origin", F.explode(F.lit(origins))).withColumns(
-        {"ahead": F.datediff("date", "origin"), "y": F.log1p("cases")}
+    first_needed = min(origins) - dt.timedelta(weeks=_RHYTHM_WEEKS)
+    around_origins = (
+        checkpointed(history.where(F.col("date") > first_needed))
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumns({"ahead": F.datediff("date", "origin"), "y": F.log1p("cases")})
     )
     states = checkpointed(_states_at_origins(around_origins))
-
-    ahead, level = F.col("ahead"), F.col("level")
-    rhythm = F.coalesce(F.get("rhythm", ahead % DAYS_PER_WEEK), F.lit(0.0))
-    growths = [F.col("growth")[week] for week in range(_TREND_WEEKS - 1)]
-    features = [F.lit(1.0), level, rhythm, *growths, *(growth * ahead / horizon for growth in growths)]
-    backtests = around_origins.where(ahead.between(1, horizon)).join(states, ["country", "origin"])
-    products = cross_product_matrix(backtests, [*features, F.col("y") - level - rhythm])
-    correction = linear_combination(features, ridge_coefficients(products, [10.0] * len(features)))
-
-    predicted = at_least_zero(F.round(F.expm1(level + rhythm + correction), 4))
+    outcomes = around_origins.where(F.col("ahead").between(1, horizon))
+    log_cases = _learn_from_backtests(outcomes.join(states, ["country", "origin"]), horizon)
+    predicted = at_least_zero(F.round(F.expm1(log_cases), 4))
     return (
         history.groupBy("country")
         .agg(F.max_by("cases", "date").alias("baseline"))
@@ -73,58 +59,49 @@ def forecast(days: DataFrame, last_known: dt.date, horizon: int = HORIZON_DAYS)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             "country",
-            F.date_add(F.lit(last_known), ahead).alias("date"),
+            F.date_add(F.lit(last_known), "ahead").alias("date"),
             "baseline",
-            F.coalesce(predicted, F.col("baseline")).alias("predicted"),
+            F.coalesce(predicted, "baseline").alias("predicted"),
         )
     )
 
 
+def forecast_daily_cases(
+    days: DataFrame, last_known: dt.date = LAST_KNOWN_DAY, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Return the ``forecast`` of each reported day after ``last_known``, beside its ``actual``."""
+    actuals = days.where(F.col("date") > last_known).select(
+        "country", "date", at_least_zero(F.col("cases")).alias("actual")
+    )
+    return actuals.join(forecast(days, last_known, horizon), ["country", "date"])
+
+
 def predict_case_surge(
     days: DataFrame, first_scored: dt.date = FIRST_SCORED_WEEK, fewest_cases: int = 50
 ) -> DataFrame:
     """Score the risk that next week's cases exceed this week's by more than a fifth.
 
     A logistic regression learns from the weeks before ``first_scored`` and scores the later ones,
-    each beside whether it ``surged``. A week's features use only that week and earlier ones.
+    each beside whether it ``surged``. Without past examples of both outcomes all scores are equal.
     """
-    cases = F.col("cases")
-    weeks = days.groupBy("country", week_start("date").alias("week_start")).agg(
-        F.sum(cases).alias("cases"),
-        F.log1p(at_least_zero(F.sum(cases))).alias("total"),
-        F.avg(F.when(cases > 0, F.log1p(cases))).alias("typical_day"),
-        F.ln(F.count("*") / DAYS_PER_WEEK).alias("coverage"),
-    )
-    growths = [
-        F.col(name) - _weeks_later(name, -back)
-        for name in ("total", "typical_day")
-        for back in range(1, _TREND_WEEKS + 1)
-    ]
-    # A total far above seven typical days holds a backlog, which next week won't repeat.
-    backlog = F.col("total") - F.col("typical_day") - F.ln(F.lit(DAYS_PER_WEEK))
-    features = [_clipped(ratio) for ratio in (*growths, backlog, F.col("coverage"))]
-    surged = _weeks_later("cases", 1).cast("decimal(19,0)") * 5 > cases.cast("decimal(19,0)") * 6
-    described = weeks.select(
-        "country", "week_start", "cases", surged.alias("surged"), F.array(*features).alias("values")
-    )
-    examples = checkpointed(described.where((cases >= fewest_cases) & all_known("surged")))
-
+    usable = (F.col("cases") >= fewest_cases) & all_known("surged")
+    examples = checkpointed(_surge_examples(days).where(usable))
     is_past = F.col("week_start") < first_scored
     training = examples.where(is_past).select(
-        array_to_vector("values").alias("features"), F.col("surged").cast("double").alias("label")
+        array_to_vector("signals").alias("features"), F.col("surged").cast("double").alias("label")
     )
     size, surges = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     score = F.lit((surges + 1) / (size + 2))
     if 0 < surges < size:
         model = LogisticRegression(regParam=1e-3, maxIter=30).fit(training)
-        values = [F.col("values")[place] for place in range(len(features))]
-        log_odds = linear_combination(values, model.coefficients.toArray()) + model.intercept
+        signals = [F.col("signals")[place] for place in range(model.numFeatures)]
+        log_odds = linear_combination(signals, model.coefficients.toArray()) + model.intercept
         score = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return examples.where(~is_past).withColumn("score", score).drop("values")
+    return examples.where(~is_past).withColumn("score", score).drop("signals")
 
 
 def _states_at_origins(around_origins: DataFrame) -> DataFrame:
-    """Summarise the weeks up to each origin as a ``level``, weekly ``growth`` and daily ``rhythm``."""
+    """Summarise the weeks up to each origin as ``level``, ``growth`` and weekday ``rhythm``."""
     ahead, y, mean, age = F.col("ahead"), F.col("y"), F.col("mean"), F.col("age")
     weekdays = range(DAYS_PER_WEEK)
     on_weekday = [F.max(F.when(F.pmod(ahead, F.lit(DAYS_PER_WEEK)) == day, y)) for day in weekdays]
@@ -135,13 +112,50 @@ def _states_at_origins(around_origins: DataFrame) -> DataFrame:
         .agg(F.avg(y).alias("mean"), F.array(*on_weekday).alias("days"))
     )
     means = [F.max(F.when(age == week, mean)) for week in range(_TREND_WEEKS)]
+    growth = [_believable(later - earlier) for later, earlier in pairwise(means)]
     return weeks.groupBy("country", "origin").agg(
         F.min_by(mean, age).alias("level"),
-        F.array(*(_clipped(later - earlier) for later, earlier in pairwise(means))).alias("growth"),
+        F.array(*growth).alias("growth"),
         F.array(*(F.avg(F.col("days")[day] - mean) for day in weekdays)).alias("rhythm"),
     )
 
 
+def _learn_from_backtests(backtests: DataFrame, horizon: int) -> Column:
+    """Return the expression for log cases, corrected by the outcomes of earlier origins."""
+    ahead, level = F.col("ahead"), F.col("level")
+    rhythm = F.coalesce(F.get("rhythm", ahead % DAYS_PER_WEEK), F.lit(0.0))
+    growth = [F.col("growth")[week] for week in range(_TREND_WEEKS - 1)]
+    continued_growth = [rate * ahead / horizon for rate in growth]
+    features = [F.lit(1.0), level, rhythm, *growth, *continued_growth]
+    products = cross_product_matrix(backtests, [*features, F.col("y") - level - rhythm])
+    correction = ridge_coefficients(products, [_RIDGE_PENALTY] * len(features))
+    return level + rhythm + linear_combination(features, correction)
+
+
+def _surge_examples(days: DataFrame) -> DataFrame:
+    """Return each country-week with ``signals`` from no later day, and whether it ``surged``."""
+    cases = F.col("cases")
+    weeks = days.groupBy("country", week_start("date").alias("week_start")).agg(
+        F.sum(cases).alias("cases"),
+        F.log1p(at_least_zero(F.sum(cases))).alias("total"),
+        F.avg(F.when(cases > 0, F.log1p(cases))).alias("typical_day"),
+        F.ln(F.count("*") / DAYS_PER_WEEK).alias("coverage"),
+    )
+    growth = [
+        F.col(name) - _weeks_later(name, -back)
+        for name in ("total", "typical_day")
+        for back in range(1, _TREND_WEEKS + 1)
+    ]
+    # A total far above seven typical days holds a backlog, which next week won't repeat.
+    backlog = F.col("total") - F.col("typical_day") - math.log(DAYS_PER_WEEK)
+    signals = F.array(*map(_believable, [*growth, backlog, F.col("coverage")]))
+    next_cases = _weeks_later("cases", 1)
+    surged = next_cases.cast("decimal(19,0)") * 5 > cases.cast("decimal(19,0)") * 6
+    return weeks.select(
+        "country", "week_start", "cases", surged.alias("surged"), signals.alias("signals")
+    )
+
+
 def _weeks_later(column: str, weeks: int) -> Column:
     """Return a country's value exactly that many calendar weeks later; null without such a week."""
     offset = weeks * DAYS_PER_WEEK
@@ -149,7 +163,6 @@ def _weeks_later(column: str, weeks: int) -> Column:
     return F.first(column).over(series.rangeBetween(offset, offset))
 
 
-def _clipped(growth: Column) -> Column:
+def _believable(log_ratio: Column) -> Column:
     """Limit a log ratio to the believable range; an unknown one counts as no change."""
-    known = F.coalesce(growth, F.lit(0.0))
-    return F.greatest(F.least(known, F.lit(_LARGEST_GROWTH)), F.lit(-_LARGEST_GROWTH))
+    return clamped(F.coalesce(log_ratio, F.lit(0.0)), -_LARGEST_GROWTH, _LARGEST_GROWTH)

@@ -6,7 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.models import curves, development, effects, factors, forecasts, rates, trends
+from epipanel.models import (
+    curves,
+    development,
+    effects,
+    factors,
+    forecasts,
+    rates,
+    smoothing,
+    waves,
+)
 from epipanel.plans.cases import country_days
 from epipanel.plans.countries import populations
 from epipanel.plans.facts import country_facts, days_with_weather
@@ -15,12 +24,12 @@ from epipanel.sources.catalog import Sources
 
 def smooth_case_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow the level and trend beneath each country's noisy daily counts."""
-    return trends.smooth_case_trend(_days(spark, source_dir))
+    return smoothing.smooth_case_trend(_days(spark, source_dir))
 
 
 def fit_wave_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split each country's series into overlapping bell-shaped waves."""
-    return trends.fit_wave_curves(_days(spark, source_dir))
+    return waves.fit_wave_curves(_days(spark, source_dir))
 
 
 def country_and_day_effects(spark: SparkSession, source_dir: str) -> DataFrame:

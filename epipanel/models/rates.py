@@ -54,13 +54,13 @@ def daily_case_rate_model(facts: DataFrame) -> DataFrame:
 def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
     """Fit ``count`` per ``exposure`` on the scaled columns, with one aggregate per Newton step.
 
-    Returns the intercept and slopes, or None if the terms are dependent or a coefficient runs off to
-    infinity. MLlib's solver returns some finite answer in both cases, which is why it isn't used.
+    Returns the intercept and slopes, or None if the terms are dependent or a coefficient runs off
+    to infinity. MLlib's solver doesn't tell these cases from a fit, which is why it isn't used.
     """
     count, exposure = observations.agg(F.sum("count"), F.sum("exposure")).first()
     if not count:
         return None
-    scaled = observations.withColumns(dict(zip(scaling.columns, scaling.standardised(), strict=True)))
+    scaled = scaling.apply(observations)
     accepted = np.array([math.log(count / exposure), *np.zeros(len(scaling.columns))])
     step, best = np.zeros_like(accepted), -math.inf
     for _ in range(_MAX_PASSES):

@@ -13,13 +13,13 @@ from epipanel.storage.workspace import checkpointed
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join an aggregated ``lookup`` to ``facts`` in which one key may hold many of the rows.
+def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregated ``lookup`` to ``facts`` in which one key may hold many of the rows.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
     aggregate on the join key doesn't. Rebalancing the small side gives it that shuffle.
     """
-    return facts.join(lookup.hint("rebalance"), list(keys), how)
+    return facts.join(lookup.hint("rebalance"), list(keys), "left")
 
 
 def join_null_safe(
@@ -42,8 +42,8 @@ def years_side_by_side(
 ) -> DataFrame:
     """Return the rows of year ``start`` with ``<value>_<start>`` and ``<value>_<end>``.
 
-    The years are matched by ``keys``. Repeated rows multiply, and a key that lacks the first year is
-    absent even if it has the second.
+    The years are matched by ``keys``. Repeated rows multiply, and a key that lacks the first year
+    is absent even if it has the second.
     """
     earlier = yearly.where(F.col("year") == start).drop("year")
     later = yearly.where(F.col("year") == end).select(*keys, F.col(value).alias(f"{value}_{end}"))

@@ -31,7 +31,8 @@ class Scaling:
         """Measure the columns in one pass, skipping nulls."""
         means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in columns]
         spreads = [
-            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0) for name in columns
+            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0)
+            for name in columns
         ]
         rows, means, spreads = frame.agg(F.count("*"), F.array(*means), F.array(*spreads)).first()
         return cls(columns, rows, np.array(means), np.array(spreads))
@@ -43,8 +44,12 @@ class Scaling:
             for name, mean, spread in zip(self.columns, self.means, self.spreads, strict=True)
         ]
 
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Replace the columns by their standardised values."""
+        return frame.withColumns(dict(zip(self.columns, self.standardised(), strict=True)))
+
     def to_own_units(self) -> np.ndarray:
-        """Return the matrix that takes an intercept and standardised slopes to the columns' units."""
+        """Return the matrix that converts an intercept and slopes back to the columns' units."""
         conversion = np.diag([1.0, *(1 / self.spreads)])
         conversion[0, 1:] = -self.means / self.spreads
         return conversion

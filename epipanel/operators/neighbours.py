@@ -36,6 +36,8 @@ _ROUNDING_ERROR = 1e-12
 _PLACED = "id string, vector array<double>, radius double, cell bigint"
 _FOUND = "id string, neighbour string, distance double"
 
+_Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def nearest_neighbours(
     points: DataFrame, k: int, reach: float = 1.0, cell_size: int = CELL_SIZE
@@ -50,7 +52,7 @@ def nearest_neighbours(
     points = checkpointed(points)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     searched = checkpointed(points.withColumn("copy", copy).where(F.col("copy") <= k + 1))
-    first_copies = searched.where(F.col("copy") <= k).select("vector", F.col("id").alias("neighbour"))
+    first_copies = searched.where(F.col("copy") <= k).withColumnRenamed("id", "neighbour")
     further_copies = (
         points.join(searched, "id", "left_anti")
         .join(first_copies, "vector")
@@ -97,9 +99,7 @@ def _pivots(placed: DataFrame, k: int, cell_size: int, seed: int) -> DataFrame:
     return checkpointed(drawn.select("cell", "child", "vector").distinct())
 
 
-def _by_cell(
-    rows: DataFrame, members: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
+def _by_cell(rows: DataFrame, members: DataFrame, kernel: _Kernel, schema: str) -> DataFrame:
     """Apply ``kernel`` to bounded chunks of each cell's rows together with that cell's members."""
     counts = rows.groupBy("cell").agg(F.ceil(F.count("*") / _CHUNK_ROWS).alias("chunks"))
     chunked = rows.join(counts, "cell").select(
@@ -119,7 +119,7 @@ def _by_cell(
 
 
 def _descend(k: int, reach: float, rows: pa.Table, pivots: pa.Table) -> pa.Table:
-    """Send each row to its nearest pivot's cell, and to others within ``reach`` times its radius."""
+    """Send each row to its nearest pivot's cell, and to those within ``reach`` of its radius."""
     if not len(rows) or not len(pivots):
         return rows
     centres = _vectors(pivots)

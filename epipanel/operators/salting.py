@@ -53,7 +53,7 @@ class Salting:
         return cls(column, F.broadcast(small_frame(spark, crowded, "_hash bigint, _parts int")))
 
     def carried_to(self, column: str, links: DataFrame) -> Salting:
-        """Return the salting that rows scattered by this one have on a column that ``links`` adds."""
+        """Return the salting that scattered rows have on a column that ``links`` gives them."""
         if self.parts is None:
             return Salting(column, None)
         linked = links.join(self.parts, F.xxhash64(self.column) == F.col("_hash"))

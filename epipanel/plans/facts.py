@@ -64,7 +64,8 @@ def days_with_weather(sources: Sources) -> DataFrame:
 def country_incidence(cases: DataFrame, lookup: DataFrame) -> DataFrame:
     """Return total cases and cases per million of each reporting country that has a population."""
     totals = countries.populations(lookup).join(country_totals(cases), "country")
-    return totals.withColumn("incidence", per_million(F.col("confirmed_total"), F.col("population")))
+    incidence = per_million(F.col("confirmed_total"), F.col("population"))
+    return totals.withColumn("incidence", incidence)
 
 
 def country_facts(sources: Sources) -> DataFrame:
@@ -78,7 +79,8 @@ def country_indicators(sources: Sources) -> DataFrame:
     gdp = countries.gdp_per_capita(sources.economies)
     profiles = largest_per(sources.countries, ["country", "iso3"], _PROFILE_INDICATORS)
     economies = stack([gdp, countries.latest_indicators(sources.economies)])
-    described = attach(profiles, largest_per(economies, ["country"], _ECONOMY_INDICATORS), ["country"])
+    by_name = largest_per(economies, ["country"], _ECONOMY_INDICATORS)
+    described = attach(profiles, by_name, ["country"])
     by_code = largest_per(
         stack([described, _life_indicators(sources.life_expectancy)]), ["iso3"], INDICATORS
     )
@@ -136,7 +138,7 @@ def _with_rate_and_calendar(days: DataFrame) -> DataFrame:
 
 
 def _life_indicators(life: DataFrame) -> DataFrame:
-    """Return the life indicators per code; the largest gain is the highest end less lowest start."""
+    """Return the life indicators per code; the largest gain is highest end less lowest start."""
     starts = life.where(F.col("year") == countries.LIFE_START_YEAR)
     ends = life.where(F.col("year") == countries.LIFE_END_YEAR)
     lowest = starts.groupBy("country", "iso3").agg(F.min("life_expectancy").alias("start"))

@@ -13,6 +13,7 @@ from epipanel.functions.predicates import all_known
 from epipanel.plans import cases, countries, facts, panel, reports, weather
 from epipanel.plans.publish import publish
 from epipanel.sources.catalog import Sources
+from epipanel.sources.schemas import PANEL_SOURCES
 from epipanel.storage.workspace import scratch_path
 
 
@@ -33,6 +34,17 @@ def publish_reports(
     return publish(Sources(spark, source_dir), output_dir or scratch_path(spark, "reports"))
 
 
+def run_sql(
+    spark: SparkSession, source_dir: str, statement: str, panel_path: str | None = None
+) -> DataFrame:
+    """Run a Spark SQL statement over the view "panel" and views of the sources by their names."""
+    sources = Sources(spark, source_dir)
+    panel.stored_panel(sources, panel_path).createOrReplaceTempView(panel.PANEL.name)
+    for table in PANEL_SOURCES:
+        sources.read(table).createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def cases_vs_weather(
     spark: SparkSession, source_dir: str, panel_path: str | None = None
 ) -> DataFrame:
@@ -77,7 +89,7 @@ def daily_change(
     panel_path: str | None = None,
     prefix: str = reports.DEFAULT_PREFIX,
 ) -> DataFrame:
-    """Report day-to-day changes in cases and tests for countries chosen by the start of the name."""
+    """Report day-to-day changes in cases and tests of the countries with a name prefix."""
     return reports.daily_change(panel_all(spark, source_dir, panel_path), prefix)
 
 

@@ -33,7 +33,7 @@ DEVELOPMENT_COLUMNS = [
 
 
 def cases_vs_weather(panel: DataFrame) -> DataFrame:
-    """Return distinct daily case rates beside the capital's weather, where that has a temperature."""
+    """Return distinct daily case rates beside the capital's weather, if that has a temperature."""
     return (
         panel.where(F.col("avg_temp").isNotNull())
         .select("date", "country", "conf_per_mil", "avg_temp", "max_gust", "hours_rain", "humidity")
@@ -75,8 +75,8 @@ def affected_share_ranking(panel: DataFrame) -> DataFrame:
         F.asc_nulls_last("country"),
         F.asc_nulls_last("population"),
     ]
-    ranked = with_row_number(shares, "affected_rank", order)
-    return ranked.select(F.col("affected_rank").cast("int"), *shares.columns).orderBy("affected_rank")
+    ranked = with_row_number(shares, "affected_rank", order).orderBy("affected_rank")
+    return ranked.select(F.col("affected_rank").cast("int"), *shares.columns)
 
 
 def top_countries(panel: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:

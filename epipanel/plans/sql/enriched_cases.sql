@@ -1,4 +1,4 @@
--- Panel rows of the case rows in the relation "cases_to_enrich", which the user of this statement names.
+-- Panel rows of "cases_to_enrich", which the statement that uses this one defines.
 -- uses: country_crosswalk, national_population, country_profile, life_expectancy_change
 -- uses: gdp_per_capita, latest_indicators, religion_share, daily_weather
 SELECT

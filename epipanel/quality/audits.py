@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.arithmetic import PERCENT, rounded_ratio
+from epipanel.functions.arithmetic import PERCENT, percentage, rounded_ratio
+from epipanel.functions.dates import month_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import largest_per, stack
 from epipanel.operators.joins import attach
@@ -20,8 +21,8 @@ from epipanel.sources.catalog import Sources
 def panel_fanout(sources: Sources) -> DataFrame:
     """Return per country how many panel rows its case rows become, and what a plain sum gives.
 
-    The figures come from multiplying row counts rather than rows, so the audit can warn of a blow-up
-    before a build pays for it.
+    The figures come from multiplying row counts rather than rows, so the audit can warn of a
+    blow-up before a build pays for it.
     """
     reports = sources.cases.groupBy(*COUNTRY_DAY, "confirmed").agg(F.count("*").alias("copies"))
     test_rows = sources.tests.groupBy(COUNTRY_DAY).agg(F.count("*").alias("test_rows"))
@@ -101,6 +102,19 @@ def country_links(sources: Sources) -> DataFrame:
     )
 
 
+def panel_completeness(panel: DataFrame) -> DataFrame:
+    """Return per month and panel column the share of country-days that have a value in it."""
+    columns = [name for name in panel.columns if name not in COUNTRY_DAY]
+    days = panel.groupBy(COUNTRY_DAY).agg(
+        *(F.bool_or(all_known(name)).alias(name) for name in columns)
+    )
+    months = days.groupBy(month_start("date").alias("month")).agg(
+        F.count("*").alias("country_days"), *(F.count_if(name).alias(name) for name in columns)
+    )
+    filled = months.unpivot(["month", "country_days"], columns, "column_name", "filled_days")
+    return filled.withColumn("filled_perc", percentage(F.col("filled_days"), F.col("country_days")))
+
+
 def province_populations(lookup: DataFrame) -> DataFrame:
     """Compare the summed provinces of each country that has any with its national population."""
     areas = largest_per(lookup.where(all_known("country")), ["country", "province"], ["population"])

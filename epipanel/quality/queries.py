@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.plans.panel import stored_panel
 from epipanel.quality import audits, keys, names, readings
 from epipanel.sources.catalog import Sources
 from epipanel.storage.workspace import scratch_path
@@ -25,6 +26,18 @@ def type_weather_readings(
     return readings.store_typed_readings(Sources(spark, source_dir).weather, output_dir)
 
 
+def trusted_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summarise each city's days without faulty readings and without counting stations twice."""
+    return readings.trusted_daily_weather(Sources(spark, source_dir).weather)
+
+
+def panel_completeness(
+    spark: SparkSession, source_dir: str, panel_path: str | None = None
+) -> DataFrame:
+    """Show month by month how well each column of the stored panel is filled."""
+    return audits.panel_completeness(stored_panel(Sources(spark, source_dir), panel_path))
+
+
 def panel_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show by how much the panel repeats each country's rows and inflates a plain sum."""
     return audits.panel_fanout(Sources(spark, source_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.predicates import all_known
-from epipanel.plans.weather import reading
+from epipanel.plans.weather import DAYTIME, HOURS_PER_READING, reading
 from epipanel.sources.schemas import WEATHER
 from epipanel.storage.folders import create_table
 
@@ -63,3 +63,32 @@ def store_typed_readings(weather: DataFrame, output_dir: str) -> DataFrame:
     )
     stored = create_table(routed.drop(*MEASURES), output_dir, partition_by=["table"])
     return stored.drop("original", "table")
+
+
+def trusted_daily_weather(weather: DataFrame) -> DataFrame:
+    """Return daily weather from the ``ok`` readings alone, each three-hour slot counting once.
+
+    The panel counts every reading, so impossible values enter its means and a city with many
+    stations gets more than 24 hours of rain. Here a slot has the mean of its stations, and is wet
+    if at least half of those with a rain figure saw rain. ``slots`` counts those with a reading.
+    """
+    hour = F.substring("time", 1, 2).cast("int")
+    slots = (
+        with_numbers_and_status(weather)
+        .where(F.col("status") == OK)
+        .groupBy("date", "city", (hour - hour % HOURS_PER_READING).alias("hour"))
+        .agg(
+            F.avg("temp_c").alias("temp"),
+            F.max("gust_kmh").alias("gust"),
+            F.avg((F.col("rain_mm") > 0).cast("int")).alias("wet_share"),
+            F.avg("humidity_pct").alias("humidity"),
+        )
+    )
+    by_day = F.col("hour").between(*(int(time[:2]) for time in DAYTIME))
+    return slots.groupBy("date", "city").agg(
+        F.count("*").alias("slots"),
+        F.avg(F.when(by_day, F.col("temp"))).alias("avg_temp"),
+        F.max("gust").alias("max_gust"),
+        (F.count_if(F.col("wet_share") >= 0.5) * HOURS_PER_READING).alias("hours_rain"),
+        F.avg("humidity").alias("humidity"),
+    )

@@ -26,7 +26,8 @@ WITH known AS (
     WHERE abs(length(a) - length(b)) <= 2
 )
 SELECT
-    kind, name, first(measured.suggestion ORDER BY edits, uses DESC, measured.suggestion) AS suggestion,
+    kind, name,
+    first(measured.suggestion ORDER BY edits, uses DESC, measured.suggestion) AS suggestion,
     min(edits)::INTEGER AS distance, count(*) AS candidates
 FROM measured
 WHERE edits <= 2

@@ -16,16 +16,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These settings only tune the jobs. Results are the same in any session.
-TUNING = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Source files are small for their rows, so even a few megabytes are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    # Source files are small for their rows, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def get_session(
@@ -33,7 +34,17 @@ def get_session(
 ) -> SparkSession:
     """Return the running session, or start one; ``settings`` override the library's tuning."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that neither the cluster nor the user has made, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

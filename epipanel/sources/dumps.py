@@ -1,7 +1,7 @@
 """Loading the sources from CSV dumps of a database.
 
-A dump is a folder with one ``<table>.csv`` per source, either a file or a folder of files. Files are
-UTF-8 with a header, and follow RFC 4180 quoting. An empty field is null and ``""`` is empty text.
+A dump is a folder with one ``<table>.csv`` per source, either a file or a folder of files. These
+are UTF-8 with a header and RFC 4180 quoting. An empty field is null and ``""`` is empty text.
 Values may hold line breaks, so a file can't be split: dump a large table as many files.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from epipanel.operators.grouping import stack
 from epipanel.session import run_side_by_side
 from epipanel.sources.catalog import Sources
-from epipanel.sources.schemas import PANEL_SOURCES, TEXT, Table
+from epipanel.sources.schemas import DOUBLE, PANEL_SOURCES, TEXT, Table
 from epipanel.storage.folders import Folder, fingerprint
 
 REJECTED = "_rejected"
@@ -106,6 +106,9 @@ def _write_typed(records: DataFrame, table: Table, target: Folder) -> None:
 
 
 def _cells(rows: DataFrame, table: Table) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which is the same value but not the same text.
+    doubles = [field.name for field in table.schema if field.dataType == DOUBLE]
+    rows = rows.withColumns({name: F.col(name) + 0.0 for name in doubles})
     as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
     table_name = F.lit(table.name).alias("table_name")
     return as_text.unpivot(table_name, rows.columns, "column_name", "value")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from epipanel.sources import dumps
 
 
-def load_dumps(spark: SparkSession, source_dir: str, output_dir: str, crlf: bool = False) -> DataFrame:
+def load_dumps(
+    spark: SparkSession, dump_dir: str, output_dir: str, crlf: bool = False
+) -> DataFrame:
     """Load a folder of CSV dumps into typed tables, and count their columns for reconciliation."""
-    loaded = dumps.load_dumps(spark, source_dir, output_dir, "\r\n" if crlf else "\n")
+    loaded = dumps.load_dumps(spark, dump_dir, output_dir, "\r\n" if crlf else "\n")
     return dumps.column_counts(loaded)

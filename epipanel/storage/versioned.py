@@ -3,9 +3,9 @@
 Overwriting Parquet in place loses data if the job stops halfway, and rewrites whole partitions to
 change a few rows. Here every write adds one numbered folder in a single rename instead::
 
-    version=00000000-snapshot/        all rows
-    version=00000001-append-batch7/   rows added
-    version=00000002-change/          new rows for some keys, and markers for deleted keys
+    v=00000000-snapshot/        all rows
+    v=00000001-append-batch7/   rows added
+    v=00000002-change/          new rows for some keys, and markers for deleted keys
 
 A write costs as much as the change, a reader never sees half of one, and nothing is ever deleted.
 A table has one writer at a time.
@@ -24,7 +24,7 @@ from epipanel.operators.joins import join_null_safe
 from epipanel.storage.folders import Folder, write_new
 
 _SNAPSHOT, _APPEND, _CHANGE = "snapshot", "append", "change"
-_VERSION, _DELETED = "version", "_deleted"
+_VERSION, _DELETED = "v", "_deleted"
 
 
 class _Version(NamedTuple):
@@ -45,9 +45,8 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A stored table whose rows are replaced by ``key``; a key may have many rows, or nulls.
 
-    Writes take an optional ``label`` that ``has`` finds again, so that a retried batch can be
-    skipped. More than ``max_changes`` changes are folded into a new snapshot, which keeps reads
-    cheap.
+    Writes take an optional ``label`` by which a retried batch is recognised. More than
+    ``max_changes`` changes are folded into a new snapshot, which keeps reads cheap.
     """
 
     def __init__(
@@ -62,9 +61,9 @@ class VersionedTable:
         """Tell whether any write has finished."""
         return bool(self._versions())
 
-    def has(self, label: str) -> bool:
-        """Tell whether the write with this label has finished."""
-        return any(version.label == label for version in self._versions())
+    def labels(self) -> list[str]:
+        """List the labels of the finished writes, oldest first."""
+        return list(dict.fromkeys(version.label for version in self._versions() if version.label))
 
     def companion(self, name: str, key: Sequence[str]) -> VersionedTable:
         """Return a table for bookkeeping that lives inside this one's folder."""
@@ -123,8 +122,8 @@ class VersionedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all appends and changes into a new snapshot."""
-        self.replace_all(self.read())
+        """Fold all appends and changes into a new snapshot, which keeps the latest label."""
+        self._add(self.read(), _SNAPSHOT, next(reversed(self.labels()), None))
 
     def superseded_paths(self) -> list[str]:
         """List the folders that new readers no longer need, for a retention policy to remove."""

@@ -72,7 +72,7 @@ def incidence_alerts(
 ) -> Flow:
     """Keep an alert for each date on which a country's 7-day cases per million become high.
 
-    A week's state holds the daily cases of that week and the one before, which is all that its seven
+    A week's state holds the daily cases of that week and the one before, which is all that its
     dates need. A report, however late, updates two weeks, and these raise or clear their alerts.
     """
     table = VersionedTable(cases.sparkSession, path, ["country", "alert_date"])

@@ -1,7 +1,7 @@
 """Entry points for the streaming jobs.
 
-Each reads the source files that it hasn't seen, updates the table at ``table_path`` and returns that
-table. Run it again with the same path to resume, or give ``poll_seconds`` to keep it running.
+Each reads the source files that it hasn't seen, updates the table at ``table_path`` and returns
+it. Run a job again with the same path to resume, or give ``poll_seconds`` to keep it running.
 Without a path it starts from nothing in a new folder.
 """
 

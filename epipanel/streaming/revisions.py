@@ -25,7 +25,8 @@ BURST_GAP_MINUTES = 30
 
 def latest_revisions(feed: DataFrame, path: str) -> Flow:
     """Keep for each revised day the revision in force and the number of distinct valid ones."""
-    winner = F.max(F.struct(*PRECEDENCE, "confirmed", (F.col("kind") == WITHDRAW).alias("withdrawn")))
+    withdrawn = F.col("kind") == WITHDRAW
+    winner = F.max(F.struct(*PRECEDENCE, "confirmed", withdrawn.alias("withdrawn")))
     states = (
         without_repeats(valid_revisions(feed), ["revision_id"])
         .groupBy(DAY)
@@ -88,7 +89,8 @@ def _united(spans: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy("country").orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("first_at") > reached + F.lit(dt.timedelta(minutes=gap_minutes))
-    numbered = spans.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_order))
+    marked = spans.withColumn("opens", opens)
+    numbered = marked.withColumn("burst", F.count_if("opens").over(in_order))
     return _combined(numbered, F.col("burst"))
 
 

@@ -7,13 +7,14 @@ table's folder, which keeps the two from drifting apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from epipanel.session import set_defaults
 from epipanel.storage.versioned import VersionedTable
 
 # Rows may be late without bound, so no job has a watermark and state is never dropped. RocksDB
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_START_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,19 @@ class Flow:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-        with _defaults(self.stream.sparkSession, _STATE_SETTINGS):
-            return writer.start()
+        # A stream copies the session's settings as it starts, so they needn't stay.
+        spark = self.stream.sparkSession
+        with _START_LOCK:
+            borrowed = set_defaults(spark, _STATE_SETTINGS)
+            try:
+                return writer.start()
+            finally:
+                for name in borrowed:
+                    spark.conf.unset(name)
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if self.table.has(label):
+        if label in self.table.labels():
             # The rows are stored, but the batch has to run again for its state to be committed.
             batch.write.format("noop").mode("append").save()
         elif self.write is None:
@@ -82,16 +91,3 @@ def run(main: Flow, *others: Flow, poll_seconds: int | None = None) -> DataFrame
         for query in queries:
             query.stop()
     return main.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, just while a stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

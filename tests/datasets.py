@@ -83,8 +83,9 @@ _UNLISTED = ["czelvania", "Czelvania ", " Czeb", "Abrenor", "Ship", "Lung " + "a
 _CAPITALS = ["Praha", "Wien", "Port Ash", "Port Ash", "port ash [old]", "Mirefeld", "", "Nowhere"]
 _CITIES = ["Prague", "Vienna", "Port Ash", "PORT ASH", "Mirefield", ""]
 _ODD_TIMES = ["9:00", "18:00:00", "24:00", "12:30", "06:00\n", ""]
-_ODD_NUMBERS = ["+7", "-0", "1.005", "-2.675", " 4 ", "007", "-99", "999", "12,5", ".5", "5.", "1e2"]
-_JUNK = ["", " ", "n/a", "NaN", "12 °C", "9 mph", "0 mm", "٣", "3\n", "\t3", "1%2%", "4 °c °c"]
+_ODD_NUMBERS = ["+7", "-0", "1.005", "-2.675", " 4 ", "007", "-99", "999", "12,5", ".5", "5."]
+_JUNK = ["", " ", "n/a", "NaN", "1e2", "2 °C", "9 mph", "0 mm", "٣", "3\n", "\t3"]
+_JUNK += ["1%2%", "4 °c °c"]
 _DAYS = [*range(-3, 62), 200, 201, 290]
 
 

@@ -64,7 +64,7 @@ def rows_of(result: Result) -> list[tuple]:
 
 
 def assert_same_rows(actual: Result, expected: Result | Iterable[tuple]) -> None:
-    """Compare two multisets of rows, allowing doubles only the noise of summing in another order."""
+    """Compare two multisets of rows, allowing doubles only the noise of reordered sums."""
     found = _as_table(actual)
     if not isinstance(expected, DataFrame | pa.Table):
         expected = _table_of(expected, found.schema)

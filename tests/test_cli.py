@@ -14,6 +14,11 @@ def test_job_runs_with_options_and_saves_its_result(spark, worked, tmp_path, cap
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), [(1, "Czechia", 246)])
 
 
+def test_sql_runs_over_the_panel_and_the_sources(spark, worked, capsys):
+    main(["run_sql", worked, "SELECT count(*) * 100 + (SELECT count(*) FROM weather) FROM panel"])
+    assert "1306" in capsys.readouterr().out
+
+
 def test_options_are_typed_like_the_parameters():
     parse = build_parser().parse_args
     forecast = parse(["forecast_daily_cases", "sources", "--last-known", "2021-01-31"])

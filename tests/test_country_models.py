@@ -55,7 +55,8 @@ def test_regression_without_a_unique_fit_is_null(spark, facts):
 
 
 def test_regression_of_a_constant_rate_explains_nothing(spark, facts):
-    found = development.development_regression(as_spark(spark, facts.assign(incidence=7.0))).toPandas()
+    constant_rate = as_spark(spark, facts.assign(incidence=7.0))
+    found = development.development_regression(constant_rate).toPandas()
     np.testing.assert_allclose(found.coefficient, [np.log(7), *[0] * 6], atol=1e-12)
     assert found.r_squared.isna().all()
 

@@ -31,11 +31,13 @@ def half_away_from_zero(value: Fraction, digits: int) -> float:
 def test_ratio_is_rounded_from_the_exact_quotient(spark, scale, digits):
     draw = random.Random(1)
     pairs = [(count, base) for count in range(-450, 450) for base in (20000, -20000, 2 * 10**8)]
-    pairs += [(draw.randrange(-LARGEST, LARGEST), draw.randrange(10**12, LARGEST)) for _ in range(300)]
+    for _ in range(300):
+        pairs.append((draw.randrange(-LARGEST, LARGEST), draw.randrange(10**12, LARGEST)))
     pairs += [(-LARGEST - 1, LARGEST), (201 * 10**14, 2 * 10**18), (5, -LARGEST - 1)]
     ratio = arithmetic.rounded_ratio(F.col(A), F.col(B), scale, digits)
     expected = [half_away_from_zero(Fraction(count * scale, base), digits) for count, base in pairs]
-    assert list(map(repr, evaluate(spark, pairs, "a long, b long", ratio))) == list(map(repr, expected))
+    found = evaluate(spark, pairs, "a long, b long", ratio)
+    assert list(map(repr, found)) == list(map(repr, expected))
 
 
 def test_ratio_is_null_without_operands_and_never_overflows(spark):
@@ -62,7 +64,8 @@ def test_threshold_count_is_the_smallest_that_reaches_the_rate(spark):
 def test_only_plain_numbers_are_read(spark):
     # The corrupted readings are made up.
     readable = {"-3 °c": "-3", " +4.50 °c ": "+4.50", "12": "12", "1 °c2 °c": "12"}
-    junk = ["12 °C", "12°c", "12,5 °c", "NaN", "1e3", ".5", "5.", "5\n", "\t5", "٣", "", "- 3", None]
+    junk = ["12 °C", "12°c", "12,5 °c", "NaN", "1e3", ".5", "5.", "5\n", "\t5", "٣", "- 3"]
+    junk += ["", None]
     texts = [(text,) for text in [*readable, *junk]]
     found = evaluate(spark, texts, "a string", numeral(F.col(A), " °c"))
     assert found == [*readable.values(), *[None] * len(junk)]
@@ -86,6 +89,15 @@ def test_mean_temperature_is_exact(spark, temperatures, mean):
     assert daily_weather(spark.createDataFrame(rows, WEATHER.schema)).first().avg_temp == mean
 
 
+@pytest.mark.parametrize(
+    ("prefix", "matching"), [("", 4), ("č", 3), ("ČEs", 3), ("česK", 2), ("česká", 1)]
+)
+def test_prefix_matches_in_any_case(spark, prefix, matching):
+    names = [("Česko",), ("čESKÁ",), ("Čest",), ("Cesko",)]
+    matches = starts_with_any_case(F.col(A), prefix)
+    assert sum(evaluate(spark, names, "a string", matches)) == matching
+
+
 def test_prefix_has_no_wildcards(spark):
     names = [("C_e",), ("c_E land",), ("Cze",), (" c_e",), (None,)]
     matches = starts_with_any_case(F.col(A), "C_e")
@@ -96,6 +108,8 @@ def test_aggregates_settle_ties_nulls_and_constants(spark):
     rows = [(2019, 3.0, "b"), (2019, 4.0, "c"), (None, 9.0, "e"), (2020, None, "a"), (1, 9.0, "d")]
     year, value = F.col("year"), F.col("value")
     result = spark.createDataFrame(rows, "year int, value double, label string").agg(
-        latest_known(value, year), label_of_largest(F.col("label"), value), pearson(year, F.lit(0.1))
+        latest_known(value, year),
+        label_of_largest(F.col("label"), value),
+        pearson(year, F.lit(0.1)),
     )
     assert tuple(result.first()) == ((2019, 4.0), "d", None)

@@ -1,14 +1,17 @@
-"""Merges, refreshes and backfills give the same tables however they are split, stopped or redone."""
+"""Merges, refreshes and backfills end the same however they are split, stopped or redone."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from epipanel.maintenance import revisions
 from epipanel.maintenance.backfill import MonthlyPanel, parse_month
+from epipanel.maintenance.history import value_history
 from epipanel.maintenance.queries import backfill_panel_by_month, refresh_panel
 from epipanel.plans.queries import build_panel, country_totals
 from epipanel.sources.catalog import Sources
-from epipanel.sources.schemas import CASES
+from epipanel.sources.schemas import CASES, REVISIONS
 from epipanel.storage.versioned import VersionedTable
 from tests.datasets import APR_1, MAR_28
 from tests.support import (
@@ -53,26 +56,38 @@ def test_feed_can_be_split_reordered_and_repeated(spark, awkward, tmp_path):
     assert stored_files(awkward) == source_files
 
 
+def test_older_feed_cannot_undo_a_withdrawal_whose_merge_stopped(spark, tmp_path, monkeypatch):
+    def feed(number, kind):
+        row = (number, dt.datetime(2020, 5, number), MAR_28, "A", kind, 9)
+        return spark.createDataFrame([row], REVISIONS.schema)
+
+    cases, path = spark.createDataFrame([(MAR_28, "A", 1)], CASES.schema), str(tmp_path / "cases")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before(patch, "upsert", "cases")
+        revisions.merge_into_cases(cases, feed(2, "withdraw"), path)
+    assert revisions.merge_into_cases(cases, feed(1, "set"), path).isEmpty()
+
+
 def test_stopped_refresh_is_finished_without_rewriting_the_panel(
     spark, awkward, tmp_path, monkeypatch
 ):
-    path = str(tmp_path)
+    path = str(tmp_path / "panel")
     build_panel(spark, awkward, path)
     built = stored_files(path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_before(patch, "upsert", "_applied")
+        stop_before(patch, "upsert", "panel")
         refresh_panel(spark, awkward, path)
     assert_matches_spec(refresh_panel(spark, awkward, path), "refresh_panel", awkward)
     assert built.items() <= stored_files(path).items()
 
-    versions = sorted(tmp_path.glob("version=*"))
+    versions = sorted(tmp_path.glob("panel/v=*"))
     assert_matches_spec(refresh_panel(spark, awkward, path), "refresh_panel", awkward)
-    assert sorted(tmp_path.glob("version=*")) == versions
+    assert sorted(tmp_path.glob("panel/v=*")) == versions and len(versions) == 2
 
 
 def test_history_is_the_same_when_days_are_split_over_tasks(spark, awkward):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        history = revisions.value_history(Sources(spark, awkward).revisions, max_window_rows=3)
+        history = value_history(Sources(spark, awkward).revisions, max_window_rows=3)
         assert_matches_spec(history, "case_value_history", awkward)
 
 

@@ -53,12 +53,12 @@ class TestOrdering:
         assert_same_rows(ranked, [(n, g, v, rank(g, v)) for n, g, v in grouped_rows])
 
     def test_median_is_exact(self, spark, grouped_rows):
-        medians = exact_median(small_frame(spark, grouped_rows, GROUPED), "median", "value", ["grp"])
-        expected = [
-            (group, statistics.median(v for _, g, v in grouped_rows if g == group and v is not None))
-            for group in {row[1] for row in grouped_rows}
-        ]
-        assert_same_rows(medians, expected)
+        def median(group):
+            return statistics.median(v for _, g, v in grouped_rows if g == group and v is not None)
+
+        frame = small_frame(spark, grouped_rows, GROUPED)
+        expected = {(group, median(group)) for _, group, _ in grouped_rows}
+        assert_same_rows(exact_median(frame, "median", "value", ["grp"]), expected)
 
 
 def test_prefilter_broadcasts_only_a_bounded_set_of_keys(spark):
@@ -72,7 +72,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain, star, (alone,) = nodes[:200], nodes[200:260], nodes[260:]
     links = [(node, f"link{place + end}") for place, node in enumerate(chain) for end in (0, 1)]
     links += [(node, "hub") for node in star * 2] + [(alone, chain[0])]
-    labels = connected_components(small_frame(spark, links, "node string, via string"), "node", "via")
+    frame = small_frame(spark, links, "node string, via string")
+    labels = connected_components(frame, "node", "via")
     members = {}
     for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)

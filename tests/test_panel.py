@@ -29,7 +29,12 @@ WORKED_RESULTS = {
         ("Zeroland", None, None),
         ("Cruise Ship", None, None),
     ],
-    queries.country_totals: [("Czechia", 246), ("Austria", 201), ("Zeroland", 7), ("Cruise Ship", 7)],
+    queries.country_totals: [
+        ("Czechia", 246),
+        ("Austria", 201),
+        ("Zeroland", 7),
+        ("Cruise Ship", 7),
+    ],
     queries.affected_share_ranking: [
         (1, "Czechia", 246, 10000, 2.46),
         (2, "Austria", 201, 20000, 1.01),
@@ -87,7 +92,8 @@ def test_case_rows_repeat_per_entity_and_religion(spark, worked):
 
 def test_reports_take_parameters(spark, worked):
     assert rows_of(queries.top_countries(spark, worked, k=3))[-1] == (3, "Cruise Ship", 7)
-    assert {row[0] for row in rows_of(queries.daily_change(spark, worked, prefix="AU"))} == {"Austria"}
+    changes = queries.daily_change(spark, worked, prefix="AU").collect()
+    assert {row.country for row in changes} == {"Austria"}
 
 
 def test_sorted_results_arrive_in_order(spark, awkward):

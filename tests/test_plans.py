@@ -26,6 +26,7 @@ from tests.support import (
 # Nothing is small enough to broadcast or to leave to one task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -82,7 +83,9 @@ def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, crowded):
         assert "skew=true" in final_plan(joined)
 
 
-@pytest.mark.parametrize("name", ["affected_share_ranking", "monthly_country_ranks", "world_daily_curve"])
+@pytest.mark.parametrize(
+    "name", ["affected_share_ranking", "monthly_country_ranks", "world_daily_curve"]
+)
 def test_rankings_and_world_totals_pass_through_no_single_task(spark, worked, name):
     assert "SinglePartition" not in final_plan(JOBS[name](spark, worked))
 
@@ -94,8 +97,14 @@ def test_windows_and_population_join_share_one_shuffle_by_country(spark, worked,
     assert len(re.findall(r"Exchange hashpartitioning\(country#\d+, \d+\)", plan)) == 2
 
 
-def test_reports_read_only_their_columns_and_filter_in_the_scan(spark, worked):
-    totals = final_plan(JOBS["country_totals"](spark, worked))
-    assert "ReadSchema: struct<date:date,country:string,confirmed:bigint>" in totals
-    assert "PushedFilters: [IsNotNull(avg_temp)]" in final_plan(JOBS["cases_vs_weather"](spark, worked))
-    assert "TakeOrderedAndProject(limit=10" in final_plan(JOBS["top_countries"](spark, worked))
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("country_totals", "ReadSchema: struct<date:date,country:string,confirmed:bigint>"),
+        ("cases_vs_weather", "PushedFilters: [IsNotNull(avg_temp)]"),
+        ("daily_change", "StringStartsWith(country,CZE)"),
+        ("top_countries", "TakeOrderedAndProject(limit=10"),
+    ],
+)
+def test_reports_prune_filter_and_limit_early(spark, worked, name, expected):
+    assert expected in final_plan(JOBS[name](spark, worked))

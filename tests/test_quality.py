@@ -8,7 +8,8 @@ from tests.support import day, write_sources
 
 
 def test_offending_rows_are_stored_with_their_rules(spark, tmp_path):
-    cases = [("Fine", 1), ("Twice", 2), ("Twice", 2), ("Split", 3), ("Split", 4), ("Split", 4), (None, 5)]
+    cases = [("Fine", 1), ("Twice", 2), ("Twice", 2), (None, 5)]
+    cases += [("Split", 3), ("Split", 4), ("Split", 4)]
     rows = {
         CASES.name: [(day(0), *row) for row in cases],
         LOOKUP.name: [("National", "NAT", None, 10)],

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.models import curves, effects, factors, forecasts, queries, rates, trends
+from epipanel.models import curves, effects, factors, forecasts, queries, rates
+from epipanel.models.waves import fit_wave_curves
 from epipanel.plans.cases import country_days
 from epipanel.session import small_frame
 from epipanel.sources.catalog import Sources
@@ -58,7 +59,9 @@ def test_rate_model_solves_the_likelihood_equations(spark, medium):
     np.testing.assert_allclose(design.T @ expected, design.T @ days.cases, rtol=1e-9)
 
 
-@pytest.mark.parametrize("fault", ["no rows", "missing season", "silent season", "silent base season"])
+@pytest.mark.parametrize(
+    "fault", ["no rows", "missing season", "silent season", "silent base season"]
+)
 def test_rate_model_without_a_finite_fit_is_null(spark, fault):
     draw = np.random.default_rng(8)
     rows = []
@@ -74,11 +77,14 @@ def test_rate_model_without_a_finite_fit_is_null(spark, fault):
 def test_overlapping_waves_are_recovered(spark):
     planted = [(80, 20.0, 500.0), (150, 25.0, 1200.0)]
     offsets = np.arange(280)
-    series = sum(height * np.exp(-(((offsets - peak) / width) ** 2) / 2) for peak, width, height in planted)
+    series = sum(
+        height * np.exp(-(((offsets - peak) / width) ** 2) / 2) for peak, width, height in planted
+    )
     counts = np.random.default_rng(6).poisson(series)
     rows = [("Two", day(int(n)), counts[n]) for n in offsets if n % 11]
+    rows += [("Two", day(110), 20000), ("Two", day(165), -3000)]
     rows += [("None", day(n), -n % 2 - 1) for n in range(90)] + [("Brief", day(0), 50)]
-    waves = trends.fit_wave_curves(small_frame(spark, rows, DAYS)).orderBy("wave").collect()
+    waves = fit_wave_curves(small_frame(spark, rows, DAYS)).orderBy("wave").collect()
     assert [(wave.country, wave.wave) for wave in waves] == [("Two", 1), ("Two", 2)]
     for wave, (peak, width, height) in zip(waves, planted, strict=True):
         assert abs((wave.peak_date - day(peak)).days) <= 1
@@ -87,9 +93,10 @@ def test_overlapping_waves_are_recovered(spark):
 
 
 def test_waves_explain_noisy_series(spark, medium):
-    waves = queries.fit_wave_curves(spark, medium).toPandas().groupby("country")
-    assert set(curves_of(medium, "W").loc[lambda weeks: (weeks > 0).sum(axis=1) > 3].index) <= set(waves.groups)
-    assert waves.explained_share.first().median() > 0.9
+    fitted = queries.fit_wave_curves(spark, medium).toPandas().groupby("country")
+    active_weeks = (curves_of(medium, "W") > 0).sum(axis=1)
+    assert set(active_weeks[active_weeks > 3].index) <= set(fitted.groups)
+    assert fitted.explained_share.first().median() > 0.9
 
 
 def test_forecast_beats_the_last_count_and_ignores_the_future(spark, medium):
@@ -111,7 +118,8 @@ def test_forecast_beats_the_last_count_and_ignores_the_future(spark, medium):
 
 
 def test_forecast_of_a_long_silent_country_is_its_last_count(spark):
-    rows = [("Silent", day(0), 7), ("Silent", day(401), -3), ("Silent", day(415), 1), ("New", day(402), 9)]
+    rows = [("Silent", day(0), 7), ("Silent", day(401), -3), ("Silent", day(415), 1)]
+    rows.append(("New", day(402), 9))
     found = forecasts.forecast_daily_cases(small_frame(spark, rows, DAYS), last_known=day(400))
     assert_same_rows(found, [("Silent", day(401), 0, 7, 7.0)])
 
@@ -120,9 +128,9 @@ def test_surge_scores_rank_later_weeks_and_ignore_the_future(spark, medium):
     result = queries.predict_case_surge(spark, medium)
     following = spec_frame("weekly_growth", medium).query("previous_cases >= 50")
     examples = [
-        (row.country, row.week_start - pd.Timedelta(weeks=1), row.previous_cases, row.cases * 5 > row.previous_cases * 6)
-        for row in following.itertuples()
-        if row.week_start > forecasts.FIRST_SCORED_WEEK
+        (country, monday - pd.Timedelta(weeks=1), before, cases * 5 > before * 6)
+        for country, monday, _, cases, before, *_ in following.itertuples(index=False)
+        if monday > forecasts.FIRST_SCORED_WEEK
     ]
     assert_same_rows(result.drop("score"), examples)
     found = result.toPandas()
@@ -165,12 +173,14 @@ def test_clusters_are_settled_and_tight(spark, request, dataset):
     source_dir = request.getfixturevalue(dataset)
     table = curves_of(source_dir, "M")
     shares = table.div(table.sum(axis=1), axis=0)
-    found = queries.cluster_case_curves(spark, source_dir).toPandas().set_index("country").sort_index()
+    found = queries.cluster_case_curves(spark, source_dir).toPandas()
+    found = found.set_index("country").sort_index()
     centres = shares.groupby(found.cluster).mean()
     distances = np.linalg.norm(shares.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert found.total_cases.to_dict() == table.sum(axis=1).to_dict()
     assert list(centres.index) == list(range(6))
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.cluster], atol=1e-12)
+    to_own_centre = distances[range(len(found)), found.cluster]
+    np.testing.assert_allclose(found.distance, to_own_centre, atol=1e-12)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.99
     assert (found.distance**2).sum() < 0.55 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
@@ -187,7 +197,8 @@ def test_each_of_a_few_curves_gets_its_own_cluster(spark, different):
 
 def test_planted_factors_rank_first(spark):
     columns = [name for names in factors.FACTOR_GROUPS.values() for name in names]
-    table = pd.DataFrame(np.random.default_rng(1).normal(size=(4000, len(columns))), columns=columns)
+    noise = np.random.default_rng(1).normal(size=(4000, len(columns)))
+    table = pd.DataFrame(noise, columns=columns)
     table["label"] = 3 * (table.avg_temp.abs() < 0.7) + 0.7 * table.gini
     table["country"], table["date"] = table.index % 100, table.index // 100
     found = factors.rank_spread_factors(spark.createDataFrame(table)).collect()

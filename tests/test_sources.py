@@ -13,10 +13,11 @@ from tests.support import assert_same_rows, day, stored_files
 
 # Made-up texts that CSV readers tend to damage.
 TRICKY_TEXTS = [
-    *["", " ", "  padded ", "a,b", '"', '""', 'say "x", twice', "back\\slash\\", '\\"', "\\N", "NULL"],
-    *["two\nlines", "\n", "dos\r\nline", "cr\r", "#hash", "\ttab", "nul\0byte", "﻿mark", "𝔯ě"],
-    "long " * 5000,
+    *["", " ", "  padded ", "\\N", "NULL", "#hash", "long " * 5000],
+    *["a,b", '"', '""', 'say "x", twice', "back\\slash\\", '\\"'],
+    *["two\nlines", "\n", "dos\r\nline", "cr\r", "\ttab", "nul\0byte", "﻿mark", "𝔯ě"],
 ]
+EXTREME_NUMBERS = (2**31 - 1, 0.1 + 0.2, 2**63 - 1, 5e-324, 1e308)
 
 
 def write_dumps(folder, rows_by_name, line_end="\n"):
@@ -36,7 +37,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 
 
 def test_column_order_case_and_extras_do_not_matter(spark):
-    frame = spark.sql("SELECT 3L AS CONFIRMED, 1 AS deaths, 'A' AS country, DATE'2020-03-02' AS date")
+    frame = spark.sql("SELECT 3L AS CONFIRMED, 1 AS x, 'A' AS country, DATE'2020-03-02' AS date")
     conformed = CASES.conform(frame)
     assert conformed.columns == CASES.schema.names
     assert_same_rows(conformed, [(day(0), "A", 3)])
@@ -45,7 +46,7 @@ def test_column_order_case_and_extras_do_not_matter(spark):
 def test_dumps_load_without_loss_and_only_once(spark, tmp_path):
     rows = {**datasets.awkward_rows(), "religions": []}
     rows[TESTS.name] += [(dt.date(1500, 1, 1), text, text, -(2**63)) for text in TRICKY_TEXTS]
-    rows[ECONOMIES.name] += [(text, 1, 0.1 + 0.2, 2**63 - 1, 5e-324, 1e308) for text in TRICKY_TEXTS]
+    rows[ECONOMIES.name] += [(text, *EXTREME_NUMBERS) for text in TRICKY_TEXTS]
     dump_dir, output = write_dumps(tmp_path / "dumps", rows), str(tmp_path / "typed")
     load_dumps(spark, dump_dir, output)
     files = stored_files(output)
@@ -58,7 +59,8 @@ def test_dumps_load_without_loss_and_only_once(spark, tmp_path):
         assert sorted(stored, key=repr) == sorted(rows[table.name], key=repr)
         for place, name in enumerate(table.schema.names):
             values = [row[place] for row in stored]
-            counts.append((table.name, name, len(values), values.count(None), len({*values} - {None})))
+            distinct = len({*values} - {None})
+            counts.append((table.name, name, len(values), values.count(None), distinct))
     assert_same_rows(column_counts(loaded), counts)
 
     with pytest.raises(FileExistsError):

@@ -50,7 +50,7 @@ def test_table_follows_any_series_of_writes(spark, tmp_path):
             table.upsert(small_frame(spark, rows, COLUMNS), cleared_keys, label=f"step{step}")
         expected += rows
         assert_same_rows(table.read(), expected)
-    assert table.has("step8") and not table.has("step9")
+    assert table.labels() == [f"step{step}" for step in range(9)]
     assert table.superseded_paths()
 
 

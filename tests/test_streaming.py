@@ -58,9 +58,10 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tmp_path, monkeypatch,
 
     for table in streamed:
         add_file(source_dir, table, rows[table.name][1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         stop_after_the_write(patch)
-        job(spark, source_dir, path)
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            job(spark, source_dir, path)
 
     for table in streamed:
         add_file(source_dir, table, rows[table.name][2::3])
