@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
-from epipanel.plans.panel import PANEL, Enrichment, panel_table
+from epipanel.plans.enrichment import PANEL, Enrichment
+from epipanel.plans.panel import panel_table
 from epipanel.sources.catalog import Sources
 from epipanel.storage.folders import Folder
 from epipanel.storage.versioned import VersionedTable
@@ -71,28 +71,24 @@ class MonthlyPanel:
         Without limits that is every month and the undated rows. One pass over the daily tables
         builds several months, so a stop loses at most ``months_per_pass`` of them.
         """
-        enrichment = Enrichment.of(sources)
         finished = set(self.months())
         # At most one row per calendar month comes back.
         reported = sources.cases.select(month_start("date")).distinct().collect()
         wanted = {month for (month,) in reported}
         wanted = wanted | finished if redo else wanted - finished
         pending = sorted((month for month in wanted if _within(month, first, last)), key=month_name)
-        if len(pending) > months_per_pass:
-            enrichment = enrichment.for_reuse()
+        if not pending:
+            return
+        enrichment = Enrichment.of(sources)
         for start in range(0, len(pending), months_per_pass):
             self._build(sources.cases, enrichment, pending[start : start + months_per_pass])
 
     def _build(self, cases: DataFrame, enrichment: Enrichment, months: Sequence[Month]) -> None:
         log.info("building %s", ", ".join(map(month_name, months)))
         chosen = _dated_in(months)
-        enrichment = replace(
-            enrichment,
-            tests=enrichment.tests.where(chosen),
-            readings=enrichment.readings.where(chosen),
-        )
         piece = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(UNDATED))
-        rows = enrichment.apply_in_order(cases.where(chosen).withColumn("piece", piece), ["piece"])
+        chosen_cases = cases.where(chosen).withColumn("piece", piece)
+        rows = enrichment.on_dates(chosen).apply_in_order(chosen_cases, within=["piece"])
         with self.folder.staging() as staged:
             rows.write.partitionBy("piece").parquet(staged.path)
             for month in months:

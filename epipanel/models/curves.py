@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -94,7 +95,7 @@ def _best_centres(curves: DataFrame, clusters: int) -> list[list[float]]:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3).fit(features)
 
-    models = run_side_by_side(curves.sparkSession, fit, range(_RESTARTS))
+    models = run_side_by_side(curves.sparkSession, [partial(fit, n) for n in range(_RESTARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = sorted(best.clusterCenters(), key=lambda centre: -centre.cumsum().sum())
     return [centre.tolist() for centre in centres]

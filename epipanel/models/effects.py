@@ -20,7 +20,7 @@ from epipanel.functions.arithmetic import per_million
 from epipanel.session import small_frame
 from epipanel.storage.workspace import checkpointed
 
-# Up to this many dates the whole system, at most 18 MB, is summed in one pass. A longer calendar
+# Up to this many dates the whole system, an 18 MB matrix, is summed in one pass. A longer calendar
 # takes one pass per step of the solver instead.
 MAX_DENSE_DATES = 1500
 

@@ -18,6 +18,8 @@ from epipanel.storage.workspace import checkpointed
 _MAX_PASSES = 60
 # Newton's method converges quadratically, so the error after a step this small is about its square.
 _FINAL_STEP = 1e-6
+# Long steps that gain no likelihood are heading for a maximum at infinity.
+_LONG_STEP, _NO_GAIN = 1e-2, 1e-8
 
 
 def daily_case_rate_model(facts: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
     step, best = np.zeros_like(accepted), -math.inf
     for _ in range(_MAX_PASSES):
         likelihood, gradient, curvature = _derivatives(scaled, scaling.columns, accepted + step)
-        if not likelihood >= best - 1e-10 * abs(best):
+        overshot = not math.isfinite(likelihood) or likelihood < best - 1e-10 * abs(best)
+        if overshot:
             step /= 4
             continue
         if is_singular(curvature):
@@ -74,6 +77,8 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
         step = np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _FINAL_STEP:
             return scaling.to_own_units() @ (accepted + step)
+        if np.abs(step).max() > _LONG_STEP and gradient @ step < _NO_GAIN:
+            return None
     return None
 
 

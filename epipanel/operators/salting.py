@@ -1,73 +1,98 @@
-"""Joins in which one key holds a large share of the rows.
+"""Joins in which one key makes a large share of the rows.
 
-Adaptive execution splits skewed joins by shuffled bytes, but copies of a row compress so well that
-it can overlook them. So the crowded keys are found by counting rows. Their rows are dealt out over
-several parts, and only their partners on the other side are repeated for each part.
+Adaptive execution splits skewed joins by shuffled bytes. It overlooks copies of a row, which
+compress to almost nothing, and keys that grow large only by being joined. So crowded keys are found
+here by counting. Their rows are dealt out over several parts, and their partners on the other side
+are repeated for each part. All other keys are joined as usual.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.session import shuffle_tasks, small_frame
 
-# A key with fewer rows than this can't hold up a task for long.
-FEWEST_CROWDED_ROWS = 20_000
+# A part with fewer rows than this wouldn't be worth a task.
+SMALLEST_PART_ROWS = 1000
 
 # Parts smaller than a task even out the chance of several landing in the same one.
 _PARTS_PER_TASK = 4
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The crowded values of a join column, each with the number of parts to split it into.
+    """The crowded values of some join columns, each with the number of parts to split it into.
 
-    Without crowded values ``parts`` is None and the frames are left exactly as they are.
+    Without crowded values ``parts`` is None, and frames are left exactly as they are.
     """
 
-    column: str
+    columns: Sequence[str]
+    salt: str
     parts: DataFrame | None
 
     @classmethod
-    def measure(cls, frame: DataFrame, column: str) -> Salting:
-        """Find the values that have more rows than an average task.
+    def measure(
+        cls,
+        frame: DataFrame,
+        columns: Sequence[str],
+        salt: str = "_salt",
+        partners: DataFrame | None = None,
+    ) -> Salting:
+        """Find the values whose rows, times their ``partners``, are more than an average task's.
 
         There are fewer such values than tasks, which bounds what is collected and broadcast.
         """
-        spark = frame.sparkSession
-        counts = frame.groupBy(F.xxhash64(column).alias("_hash")).count()
-        per_task = counts.agg(F.sum("count")).scalar() / shuffle_tasks(spark)
+        spark, key_hash, work = frame.sparkSession, F.xxhash64(*columns), F.col("work")
+        counts = frame.groupBy(key_hash.alias("_hash")).count().withColumn("work", F.col("count"))
+        if partners is not None:
+            factors = partners.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("factor"))
+            counts = counts.join(factors, "_hash", "left").withColumn(
+                "work", work * F.coalesce("factor", F.lit(1))
+            )
+        per_task = counts.agg(F.sum(work)).scalar() / shuffle_tasks(spark)
+        wanted = F.least(F.col("tasks") * _PARTS_PER_TASK, work / SMALLEST_PART_ROWS, "count")
         crowded = (
-            counts.withColumn("tasks", F.col("count") / per_task)
-            .where((F.col("tasks") > 1) & (F.col("count") >= FEWEST_CROWDED_ROWS))
-            .select("_hash", F.ceil(F.col("tasks") * _PARTS_PER_TASK))
+            counts.withColumn("tasks", work / per_task)
+            .where((F.col("tasks") > 1) & (wanted >= 2))
+            .select("_hash", wanted.cast("int"))
             .collect()
         )
         if not crowded:
-            return cls(column, None)
-        return cls(column, F.broadcast(small_frame(spark, crowded, "_hash bigint, _parts int")))
-
-    def carried_to(self, column: str, links: DataFrame) -> Salting:
-        """Return the salting that scattered rows have on a column that ``links`` gives them."""
+            return cls(columns, salt, None)
+        parts = small_frame(spark, crowded, "_hash bigint, _parts int")
+        return cls(columns, salt, F.broadcast(parts))
+
+    def refined(self, frame: DataFrame, columns: Sequence[str]) -> Salting:
+        """Return the salting for a longer key, which can be crowded only if this one is."""
+        if self.parts is None or columns == self.columns:
+            return replace(self, columns=columns)
+        return self.measure(frame, columns, self.salt)
+
+    def carried_to(self, columns: Sequence[str], links: DataFrame) -> Salting:
+        """Return the salting that scattered rows have on columns that ``links`` gives them."""
         if self.parts is None:
-            return Salting(column, None)
-        linked = links.join(self.parts, F.xxhash64(self.column) == F.col("_hash"))
-        by_value = linked.groupBy(F.xxhash64(column).alias("_hash"))
-        return Salting(column, by_value.agg(F.max("_parts").alias("_parts")))
+            return replace(self, columns=columns)
+        linked = links.join(self.parts, F.xxhash64(*self.columns) == F.col("_hash"))
+        by_value = linked.groupBy(F.xxhash64(*columns).alias("_hash"))
+        return replace(self, columns=columns, parts=by_value.agg(F.max("_parts").alias("_parts")))
 
     @property
     def keys(self) -> list[str]:
-        """The columns to join on in place of ``column``."""
-        return [self.column] if self.parts is None else [self.column, _SALT]
+        """The columns to join on, with the salt if there is one."""
+        return [*self.columns] if self.parts is None else [*self.columns, self.salt]
+
+    @property
+    def in_first_part(self) -> Column:
+        """A condition that holds for exactly one of the repetitions of a replicated row."""
+        return F.lit(True) if self.parts is None else F.col(self.salt) == 0
 
-    def scatter(self, frame: DataFrame, row_id: Column) -> DataFrame:
+    def scatter(self, frame: DataFrame, *row_ids: str) -> DataFrame:
         """Put each row of a crowded value into one of its parts."""
-        return self._salted(frame, F.pmod(F.hash(row_id), F.col("_parts")))
+        return self._salted(frame, F.pmod(F.hash(*row_ids), F.col("_parts")))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat each row of a crowded value for all of its parts."""
@@ -77,18 +102,25 @@ class Salting:
         if self.parts is None:
             return frame
         return (
-            frame.join(self.parts, F.xxhash64(self.column) == F.col("_hash"), "left")
+            frame.join(self.parts, F.xxhash64(*self.columns) == F.col("_hash"), "left")
             .fillna({"_parts": 1})
-            .withColumn(_SALT, salt)
+            .withColumn(self.salt, salt)
             .drop("_hash", "_parts")
         )
 
 
+def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
+    """Number rows in the order they are read, which tells even exact copies apart.
+
+    The frame must come from storage and not from a shuffle, so that a task which is run again after
+    the loss of an executor numbers its rows alike.
+    """
+    return stored.withColumn(name, F.monotonically_increasing_id())
+
+
 def salted_left_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup`` to a stored table, splitting the crowded values of the first key."""
-    salting = Salting.measure(stored, keys[0])
-    numbered = stored.withColumn("_row", F.monotonically_increasing_id())
-    joined = salting.scatter(numbered, F.col("_row")).join(
-        salting.replicate(lookup), [*salting.keys, *keys[1:]], "left"
-    )
-    return joined.drop("_row", _SALT)
+    """Left-join ``lookup`` to a stored table, splitting its crowded keys."""
+    salting = Salting.measure(stored, keys[:1]).refined(stored, keys)
+    scattered = salting.scatter(with_row_ids(stored, "_row"), "_row")
+    joined = scattered.join(salting.replicate(lookup), [*salting.keys, *keys[1:]], "left")
+    return joined.drop("_row", salting.salt)

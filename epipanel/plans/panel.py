@@ -1,170 +1,19 @@
-"""The panel: every case row with its tests, country attributes, religions and capital's weather.
-
-A case row appears once per test entity and religion, and again for every repeat of a key in the
-other sources. A plain sum over the panel therefore overcounts; the reports undo the repetition,
-and ``epipanel.plans.facts`` offers tables without it.
-"""
+"""Storing the panel and reading it back."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from epipanel.functions.arithmetic import MILLION, rounded_ratio
-from epipanel.functions.predicates import all_known
-from epipanel.operators.grouping import stack
-from epipanel.operators.joins import join_null_safe, prefilter
-from epipanel.operators.salting import Salting
-from epipanel.plans import countries
-from epipanel.plans.weather import daily_weather
-from epipanel.session import run_side_by_side
+
+from epipanel.plans.enrichment import PANEL, Enrichment
 from epipanel.sources.catalog import Sources
-from epipanel.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, Table, columns
 from epipanel.storage.versioned import VersionedTable
-from epipanel.storage.workspace import checkpointed, scratch_path, shared_folder
-
-PANEL = Table(
-    "panel",
-    columns(
-        date=DATE,
-        country=TEXT,
-        confirmed=LONG,
-        conf_per_mil=DOUBLE,
-        entity=TEXT,
-        tests_performed=LONG,
-        test_per_mil=DOUBLE,
-        population=LONG,
-        population_density=DOUBLE,
-        median_age_2018=DOUBLE,
-        gdp_per_cap=DOUBLE,
-        gini=DOUBLE,
-        last_gini=INT,
-        mortality_under5=DOUBLE,
-        last_mortality_u5=INT,
-        life_expectancy_1965=DOUBLE,
-        life_expectancy_2015=DOUBLE,
-        life_expectancy_difference=DOUBLE,
-        religion=TEXT,
-        believer_percentage=DOUBLE,
-        avg_temp=DOUBLE,
-        max_gust=DOUBLE,
-        hours_rain=LONG,
-        humidity=DOUBLE,
-    ),
-    key=("date", "country"),
-)
+from epipanel.storage.workspace import scratch_path, shared_folder
 
 _BUILD_LOCKS: dict[str, threading.RLock] = {}
 
 
-@dataclass(frozen=True)
-class Enrichment:
-    """Everything that is joined to case rows to make panel rows.
-
-    Full builds, monthly backfills, refreshes and streams all use it. No side carries a broadcast
-    hint, because every source grows with the number of countries; Spark broadcasts a side only
-    while its measured size allows.
-
-    Case rows are numbered as they are read, to split a crowded country over several tasks. For a
-    repeated task to number them alike, they must come from storage rather than from a shuffle.
-    """
-
-    capitals: DataFrame
-    attributes: DataFrame
-    tests: DataFrame
-    readings: DataFrame
-
-    @classmethod
-    def of(cls, sources: Sources) -> Enrichment:
-        """Check the sources' schemas and prepare the enrichment from them."""
-        sources.check()
-        return cls(
-            capitals=countries.capitals(sources.lookup, sources.countries),
-            attributes=country_attributes(sources),
-            tests=sources.tests,
-            readings=sources.weather,
-        )
-
-    def for_reuse(self) -> Enrichment:
-        """Compute the country-level parts once, ahead of several calls of ``apply``."""
-        return replace(
-            self, capitals=checkpointed(self.capitals), attributes=checkpointed(self.attributes)
-        )
-
-    def narrowed_to(self, cases: DataFrame) -> Enrichment:
-        """Leave out the tests and readings that a small set of case rows can't need."""
-        days = cases.select("country", "date")
-        city_days = days.join(self.capitals, "country").select(
-            F.col("capital_city").alias("city"), "date"
-        )
-        return replace(
-            self, tests=prefilter(self.tests, days), readings=prefilter(self.readings, city_days)
-        )
-
-    def apply(self, cases: DataFrame) -> DataFrame:
-        """Return the panel rows of the given case rows."""
-        return _panel_columns(self._joined(cases))
-
-    def apply_in_order(self, cases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Return the panel rows sorted by date and country, ``within`` extra columns of ``cases``.
-
-        Ties stay in order of arrival, which also lets the sort split a day with very many rows.
-        """
-        return _panel_columns(self._joined(cases).orderBy(*within, *PANEL.key, "arrival"), within)
-
-    def _joined(self, cases: DataFrame) -> DataFrame:
-        """Join the daily tables while rows are narrow, and the wide attributes last."""
-        # Many test rows crowd a country too, but only after they have been joined.
-        by_cases, by_all = run_side_by_side(
-            cases.sparkSession,
-            lambda rows: Salting.measure(rows, "country"),
-            [cases, stack([cases, self.tests])],
-        )
-        # A country without a national row isn't ``known``, and so gets no tests either.
-        links = self.capitals.withColumn("known", F.lit(True))
-        tests = self.tests.withColumn("known", F.lit(True))
-        weather = daily_weather(self.readings).withColumnRenamed("city", "capital_city")
-        by_capital = by_cases.carried_to("capital_city", self.capitals)
-        arrival = F.col("arrival")
-        daily = (
-            by_cases.scatter(cases.withColumn("arrival", F.monotonically_increasing_id()), arrival)
-            .join(by_cases.replicate(links), by_cases.keys, "left")
-            .join(by_cases.replicate(tests), [*by_cases.keys, "date", "known"], "left")
-            .join(by_capital.replicate(weather), [*by_capital.keys, "date"], "left")
-        )
-        return join_null_safe(
-            by_all.scatter(daily, arrival),
-            by_all.replicate(self.attributes),
-            [*by_all.keys, "capital_city"],
-            "left",
-        )
-
-
-def country_attributes(sources: Sources) -> DataFrame:
-    """Return the panel's columns that don't change by day, by case-table name and capital."""
-    names = countries.crosswalk(sources.lookup, sources.countries).where(all_known("country1"))
-    profiles = countries.profiles(sources.countries).drop("country", "life_expectancy")
-    life = countries.life_expectancy_change(sources.life_expectancy).drop("country")
-    gdp = countries.gdp_per_capita(sources.economies)
-    indicators = countries.latest_indicators(sources.economies)
-    populations = countries.national_rows(sources.lookup).drop("iso3")
-    religions = countries.religion_shares(sources.religions, sources.lookup, sources.countries)
-    return (
-        names.withColumnRenamed("country1", "country")
-        .join(profiles, "iso3", "left")
-        .join(life, "iso3", "left")
-        .join(gdp.withColumnRenamed("country", "country2"), "country2", "left")
-        .join(indicators.withColumnRenamed("country", "country2"), "country2", "left")
-        .join(populations, "country", "left")
-        .join(religions, "country", "left")
-        .drop("iso3", "country2", "rel_pop", "total_pop")
-    )
-
-
 def panel_table(spark: SparkSession, path: str) -> VersionedTable:
     """Return the stored panel at ``path``, whether or not it has been built."""
     return VersionedTable(spark, path, PANEL.key)
@@ -179,7 +28,9 @@ def store_panel(sources: Sources, path: str | None = None) -> str:
     spark = sources.spark
     target = path or default_panel_path(sources)
     with _build_lock(target):
-        if path is None and panel_table(spark, target).exists():
+        if panel_table(spark, target).exists():
+            if path:
+                raise FileExistsError(f"{path} holds a panel already")
             target = scratch_path(spark, "panel")
         panel_table(spark, target).create(Enrichment.of(sources).apply_in_order(sources.cases))
     return target
@@ -207,12 +58,3 @@ def stored_panel(sources: Sources, path: str | None = None) -> DataFrame:
 def _build_lock(path: str) -> threading.RLock:
     """Return the lock that makes jobs started at once in one application share a single build."""
     return _BUILD_LOCKS.setdefault(path, threading.RLock())
-
-
-def _panel_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    population = F.col("population")
-    rates = {
-        "conf_per_mil": rounded_ratio(F.col("confirmed"), population, MILLION),
-        "test_per_mil": rounded_ratio(F.col("tests_performed"), population, MILLION),
-    }
-    return joined.withColumns(rates).select(*PANEL.schema.names, *extra)

@@ -13,8 +13,8 @@ from epipanel.operators.joins import attach
 from epipanel.operators.series import gaps
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY
+from epipanel.plans.enrichment import country_attributes
 from epipanel.plans.feeds import feed_reports
-from epipanel.plans.panel import country_attributes
 from epipanel.sources.catalog import Sources
 
 

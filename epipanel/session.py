@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_CONCURRENT_ACTIONS = 8
+
 # These settings only tune the jobs. Results are the same in any session.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,12 +54,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def run_side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
-) -> list[Result]:
+def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.session import run_side_by_side
@@ -45,7 +47,7 @@ class Sources:
 
     def check(self) -> None:
         """Fail unless all sources of the panel have their declared columns and types."""
-        run_side_by_side(self.spark, self.read, PANEL_SOURCES, threads=len(PANEL_SOURCES))
+        run_side_by_side(self.spark, [partial(self.read, table) for table in PANEL_SOURCES])
 
     def fingerprint(self) -> str:
         """Return a short text that changes when the files of a panel source are replaced."""

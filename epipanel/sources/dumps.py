@@ -8,6 +8,7 @@ Values may hold line breaks, so a file can't be split: dump a large table as man
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def load_dumps(
             (staged / receipt).create()
             staged.move_to(target)
 
-    run_side_by_side(spark, load, PANEL_SOURCES, threads=len(PANEL_SOURCES))
+    run_side_by_side(spark, [partial(load, table) for table in PANEL_SOURCES])
     return loaded
 
 

@@ -10,7 +10,8 @@ from epipanel.functions.arithmetic import count_reaching, per_million, percentag
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
-from epipanel.plans.panel import Enrichment, panel_table
+from epipanel.plans.enrichment import Enrichment
+from epipanel.plans.panel import panel_table
 from epipanel.storage.versioned import VersionedTable
 from epipanel.streaming.repeats import without_repeats
 from epipanel.streaming.runner import Flow
@@ -21,7 +22,6 @@ _REPORT = ["date", "country", "confirmed"]
 def panel_append(cases: DataFrame, enrichment: Enrichment, path: str) -> Flow:
     """Append the panel rows of every arriving case row to the panel at ``path``."""
     table = panel_table(cases.sparkSession, path)
-    enrichment = enrichment.for_reuse()
 
     def write(batch: DataFrame, label: str) -> None:
         table.append(enrichment.narrowed_to(batch).apply(batch), label)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans.countries import populations
-from epipanel.plans.panel import Enrichment
+from epipanel.plans.enrichment import Enrichment
 from epipanel.plans.weather import daily_weather
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, REVISIONS, TESTS, WEATHER

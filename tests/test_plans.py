@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from epipanel.jobs import JOBS
 from epipanel.operators.joins import attach
 from epipanel.plans.countries import populations
-from epipanel.plans.panel import Enrichment
+from epipanel.plans.enrichment import Enrichment, country_attributes
+from epipanel.plans.weather import daily_weather
 from epipanel.sources.catalog import Sources
-from epipanel.sources.schemas import CASES
+from epipanel.sources.schemas import CASES, RELIGIONS, TESTS
 from epipanel.storage.workspace import checkpointed
 from tests import datasets
 from tests.support import (
     add_file,
     assert_matches_spec,
+    day,
     final_plan,
     settings,
     stored_files,
@@ -30,23 +32,34 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# For each table, rows that make a single country the source of most of the panel.
+CROWDS = {
+    CASES.name: [(datasets.MAR_28, "Austria", number) for number in range(4000)],
+    TESTS.name: [(datasets.MAR_28, name, "swabs", 5) for name in ["Austria", "Cruise Ship"] * 4000],
+    RELIGIONS.name: [("Austria", 2020, "Lantern", 5)] * 40,
+}
 
-@pytest.fixture(scope="module")
-def crowded(tmp_path_factory):
-    """Sources in which a single country-day holds most of the case rows."""
-    source_dir = write_sources(tmp_path_factory.mktemp("crowded"), datasets.WORKED_EXAMPLE)
+
+def crowded_sources(folder, table):
+    source_dir = write_sources(folder, datasets.WORKED_EXAMPLE)
+    add_file(source_dir, CASES, [(day(offset), "Austria", 1) for offset in range(40, 140)])
     for _ in range(8):
-        add_file(source_dir, CASES, [(datasets.MAR_28, "Austria", n) for n in range(4000)])
+        add_file(source_dir, table, CROWDS[table.name])
     return source_dir
 
 
-def test_panel_reads_each_daily_table_once_and_stays_in_the_jvm(spark, worked):
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    return crowded_sources(tmp_path_factory.mktemp("crowded"), CASES)
+
+
+def test_panel_stays_in_the_jvm_and_pairs_only_by_keys(spark, worked):
     sources = Sources(spark, worked)
-    plan = final_plan(Enrichment.of(sources).apply_in_order(sources.cases))
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    for column in ("confirmed", "tests_performed", "gust"):
-        assert sum(column in scan for scan in scans) == 1
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    weather = final_plan(daily_weather(sources.weather))
+    assert weather.count("FileScan") == weather.count("Exchange") == 1
+    attributes = final_plan(country_attributes(sources))
+    rows = final_plan(Enrichment.of(sources).apply_in_order(sources.cases))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", weather + attributes + rows)
 
 
 def largest_task_share(frame):
@@ -54,12 +67,14 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def test_panel_splits_a_crowded_day_in_its_joins_and_its_sort(spark, crowded, tmp_path):
+@pytest.mark.parametrize("table", [CASES, TESTS, RELIGIONS], ids=lambda table: table.name)
+def test_panel_splits_a_crowded_country_in_its_joins_and_its_sort(spark, tmp_path, table):
+    crowded, path = crowded_sources(tmp_path / "sources", table), str(tmp_path / "panel")
     sources = Sources(spark, crowded)
     with settings(spark, AS_IF_LARGE):
         assert largest_task_share(Enrichment.of(sources).apply(sources.cases)) < 0.3
-        stored = JOBS["build_panel"](spark, crowded, str(tmp_path))
-    sizes = [pq.read_metadata(file).num_rows for file in stored_files(tmp_path)]
+        stored = JOBS["build_panel"](spark, crowded, path)
+    sizes = [pq.read_metadata(file).num_rows for file in stored_files(path)]
     assert max(sizes) / sum(sizes) < 0.3
     assert_matches_spec(stored, "build_panel", crowded)
 
