@@ -1,15 +1,20 @@
-"""Building the panel in monthly pieces that are finished, read and redone one by one."""
+"""Building the panel in monthly pieces that are finished, read and redone one by one.
+
+A month is named like ``2020-03``. Rows without a date form the piece ``undated``, which sorts after
+all months.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
+from epipanel.operators.grouping import stack
 from epipanel.plans.enrichment import PANEL, Enrichment
 from epipanel.plans.panel import panel_table
 from epipanel.sources.catalog import Sources
@@ -18,85 +23,77 @@ from epipanel.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# A month is its first day; None stands for the rows without a date.
-Month = dt.date | None
-
 UNDATED = "undated"
 MONTHS_PER_PASS = 6
 
-
-def parse_month(name: str) -> Month:
-    """Return the month that ``2020-03`` or ``undated`` names."""
-    return None if name == UNDATED else dt.date.fromisoformat(f"{name}-01")
-
-
-def month_name(month: Month) -> str:
-    """Return the name of a month's folder."""
-    return UNDATED if month is None else f"{month.year:04d}-{month.month:02d}"
+_MONTH_NAME = re.compile(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}")
 
 
 class MonthlyPanel:
-    """A folder with one stored panel per month, such as ``2020-03``, and one named ``undated``."""
+    """A folder with one stored panel per month."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def piece(self, month: Month) -> VersionedTable:
+    def piece(self, month: str) -> VersionedTable:
         """Return one month's panel, which any report can read on its own."""
-        return panel_table(self.spark, f"{self.folder.path}/{month_name(month)}")
+        return panel_table(self.spark, f"{self.folder.path}/{month}")
 
-    def months(self) -> list[Month]:
-        """List the finished months."""
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        return [month for month in map(parse_month, names) if self.piece(month).exists()]
+    def months(self) -> list[str]:
+        """List the finished months in order."""
+        months = filter(_MONTH_NAME.fullmatch, self.folder.names())
+        return [month for month in months if self.piece(month).exists()]
 
     def read(self) -> DataFrame:
         """Return the rows of all finished months."""
-        rows = self.spark.createDataFrame([], PANEL.schema).limit(0)
-        for month in self.months():
-            rows = rows.unionByName(self.piece(month).read(PANEL.schema))
-        return rows
+        pieces = [self.piece(month).read(PANEL.schema) for month in self.months()]
+        return stack(pieces or [self._no_rows()])
 
     def backfill(
         self,
         sources: Sources,
-        first: dt.date | None = None,
-        last: dt.date | None = None,
+        first: str | None = None,
+        last: str | None = None,
         redo: bool = False,
         months_per_pass: int = MONTHS_PER_PASS,
     ) -> None:
         """Build the unfinished months from ``first`` to ``last``, or with ``redo`` all of these.
 
-        Without limits that is every month and the undated rows. One pass over the daily tables
-        builds several months, so a stop loses at most ``months_per_pass`` of them.
+        One pass over the daily tables builds several months, so a stop loses at most
+        ``months_per_pass`` of them.
         """
+        for limit in filter(None, (first, last)):
+            if not _MONTH_NAME.fullmatch(limit):
+                raise ValueError(f"{limit!r} is neither a month like 2020-03 nor {UNDATED!r}")
         finished = set(self.months())
         # At most one row per calendar month comes back.
-        reported = sources.cases.select(month_start("date")).distinct().collect()
-        wanted = {month for (month,) in reported}
+        reported = sources.cases.select("date").distinct().select(_month_name()).distinct()
+        wanted = {month for (month,) in reported.collect()}
         wanted = wanted | finished if redo else wanted - finished
-        pending = sorted((month for month in wanted if _within(month, first, last)), key=month_name)
+        pending = sorted(month for month in wanted if (first or month) <= month <= (last or month))
         if not pending:
             return
         enrichment = Enrichment.of(sources)
         for start in range(0, len(pending), months_per_pass):
             self._build(sources.cases, enrichment, pending[start : start + months_per_pass])
 
-    def _build(self, cases: DataFrame, enrichment: Enrichment, months: Sequence[Month]) -> None:
-        log.info("building %s", ", ".join(map(month_name, months)))
+    def _build(self, cases: DataFrame, enrichment: Enrichment, months: Sequence[str]) -> None:
+        log.info("building %s", ", ".join(months))
         chosen = _dated_in(months)
-        piece = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit(UNDATED))
-        chosen_cases = cases.where(chosen).withColumn("piece", piece)
-        rows = enrichment.on_dates(chosen).apply_in_order(chosen_cases, within=["piece"])
+        chosen_cases = cases.where(chosen).withColumn("month", _month_name())
+        rows = enrichment.on_dates(chosen).apply_in_order(chosen_cases, within=["month"])
         with self.folder.staging() as staged:
-            rows.write.partitionBy("piece").parquet(staged.path)
+            rows.write.partitionBy("month").parquet(staged.path)
             for month in months:
-                written = staged / f"piece={month_name(month)}"
+                written = staged / f"month={month}"
                 if written.exists():
                     self.piece(month).adopt(written)
                 else:
-                    self.piece(month).replace_all(rows.drop("piece").limit(0))
+                    self.piece(month).replace_all(self._no_rows())
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], PANEL.schema)
 
 
 def monthly_summary(panel: DataFrame) -> DataFrame:
@@ -112,15 +109,17 @@ def monthly_summary(panel: DataFrame) -> DataFrame:
     )
 
 
-def _within(month: Month, first: dt.date | None, last: dt.date | None) -> bool:
-    if month is None:
-        return first is None and last is None
-    return (first or month) <= month <= (last or month)
+def _month_name() -> Column:
+    return F.coalesce(F.substring(F.col("date").cast("string"), 1, len("2020-03")), F.lit(UNDATED))
 
 
-def _dated_in(months: Sequence[Month]) -> Column:
+def _dated_in(months: Sequence[str]) -> Column:
     """Select these months by plain date ranges, which reach the Parquet scans."""
     date, chosen = F.col("date"), F.lit(False)
     for month in months:
-        chosen |= date.isNull() if month is None else date.between(month, F.last_day(F.lit(month)))
+        if month == UNDATED:
+            chosen |= date.isNull()
+        else:
+            first_day = F.lit(f"{month}-01").cast("date")
+            chosen |= date.between(first_day, F.last_day(first_day))
     return chosen

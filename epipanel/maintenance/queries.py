@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.maintenance import history, revisions
-from epipanel.maintenance.backfill import MonthlyPanel, monthly_summary, parse_month
+from epipanel.maintenance.backfill import MonthlyPanel, monthly_summary
 from epipanel.plans.cases import country_days
 from epipanel.sources.catalog import Sources
 from epipanel.storage.versioned import VersionedTable
@@ -67,6 +67,5 @@ def backfill_panel_by_month(
 ) -> DataFrame:
     """Store the panel month by month, by default all of it, and count what each month holds."""
     panel = MonthlyPanel(spark, output_dir or scratch_path(spark, "monthly-panel"))
-    first, last = (parse_month(name) if name else None for name in (first_month, last_month))
-    panel.backfill(Sources(spark, source_dir), first, last, redo)
+    panel.backfill(Sources(spark, source_dir), first_month, last_month, redo)
     return monthly_summary(panel.read())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import attach
-from epipanel.storage.workspace import checkpointed
+from epipanel.storage.workspace import materialised
 
 
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
     Neither column may be null.
     """
     hubs = links.groupBy(via).agg(F.min(node).alias("b"))
-    spokes = checkpointed(attach(links, hubs, [via]).select(F.col(node).alias("a"), "b").distinct())
+    spokes = materialised(attach(links, hubs, [via]).select(F.col(node).alias("a"), "b").distinct())
     edges = spokes.where(F.col("a") != F.col("b"))
     renamings = []
     while not edges.isEmpty():
-        renamings.append(checkpointed(_lowest_neighbours(edges, seed=len(renamings))))
+        renamings.append(materialised(_lowest_neighbours(edges, seed=len(renamings))))
         contracted = _renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1])
-        edges = checkpointed(contracted.where(F.col("a") != F.col("b")).distinct())
+        edges = materialised(contracted.where(F.col("a") != F.col("b")).distinct())
 
     labels = spokes.select(F.col("a").alias("old"), F.col("a").alias("new")).distinct()
     # Composing from the last step back joins the small renamings first.

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epipanel.operators.grouping import spread
-from epipanel.storage.workspace import checkpointed
+from epipanel.storage.workspace import checkpointed, materialised
 
 CELL_SIZE = 1024
 
@@ -70,7 +70,7 @@ def _search(points: DataFrame, k: int, reach: float, cell_size: int) -> DataFram
     levels = []
     while not (pivots := _pivots(placed, k, cell_size, seed=len(levels))).isEmpty():
         levels.append(pivots)
-        placed = checkpointed(_by_cell(placed, pivots, partial(_descend, k, 0.0), _PLACED))
+        placed = materialised(_by_cell(placed, pivots, partial(_descend, k, 0.0), _PLACED))
 
     at_home = _by_cell(placed, placed, partial(_closest, k), _FOUND)
     if not levels:
@@ -80,8 +80,8 @@ def _search(points: DataFrame, k: int, reach: float, cell_size: int) -> DataFram
         "id", "vector", F.least("radius", "bound").alias("radius"), root.alias("cell")
     )
     for pivots in levels:
-        visitors = _by_cell(checkpointed(visitors), pivots, partial(_descend, k, reach), _PLACED)
-    return _by_cell(checkpointed(visitors), placed, partial(_closest, k), _FOUND)
+        visitors = _by_cell(materialised(visitors), pivots, partial(_descend, k, reach), _PLACED)
+    return _by_cell(materialised(visitors), placed, partial(_closest, k), _FOUND)
 
 
 def _pivots(placed: DataFrame, k: int, cell_size: int, seed: int) -> DataFrame:

@@ -48,6 +48,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Return how many tasks share a shuffle's rows, at least one for every core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.session import is_single_machine
+from epipanel.storage.folders import create_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="epipanel-"))
     return context.getCheckpointDir()
@@ -34,3 +36,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and return it without its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialised(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins that estimate is raised
+    to a power at each step, until merely computing it stalls the job.
+    """
+    return create_table(frame, scratch_path(frame.sparkSession, "step"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from epipanel.session import set_defaults
+from epipanel.session import is_single_machine, set_defaults
 from epipanel.storage.versioned import VersionedTable
 
 # Rows may be late without bound, so no job has a watermark and state is never dropped. RocksDB
@@ -55,7 +55,7 @@ class Flow:
         # A stream copies the session's settings as it starts, so they needn't stay.
         spark = self.stream.sparkSession
         with _START_LOCK:
-            borrowed = set_defaults(spark, _STATE_SETTINGS)
+            borrowed = set_defaults(spark, _state_settings(spark))
             try:
                 return writer.start()
             finally:
@@ -91,3 +91,11 @@ def run(main: Flow, *others: Flow, poll_seconds: int | None = None) -> DataFrame
         for query in queries:
             query.stop()
     return main.table.read()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return _STATE_SETTINGS
+    # Every shuffle partition opens its own stores, and Spark's default of 200 swamps one machine.
+    cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}

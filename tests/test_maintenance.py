@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.maintenance import revisions
-from epipanel.maintenance.backfill import MonthlyPanel, parse_month
+from epipanel.maintenance.backfill import MonthlyPanel
 from epipanel.maintenance.history import value_history
 from epipanel.maintenance.queries import backfill_panel_by_month, refresh_panel
 from epipanel.plans.queries import build_panel, country_totals
@@ -96,7 +96,7 @@ def test_stopped_backfill_builds_only_the_rest(spark, awkward, tmp_path, monkeyp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before(patch, "adopt", "2020-04")
         panel.backfill(sources)
-    assert panel.months() == [parse_month("2020-02"), parse_month("2020-03")]
+    assert panel.months() == ["2020-02", "2020-03"]
     finished = stored_files(tmp_path)
 
     panel.backfill(sources, months_per_pass=3)
@@ -112,6 +112,11 @@ def test_redone_months_are_replaced_and_others_untouched(spark, tmp_path):
     new = write_sources(tmp_path / "new", {CASES.name: new_rows})
     backfill_panel_by_month(spark, old, str(output))
     summary = backfill_panel_by_month(spark, new, str(output), "2020-04", "2020-05", redo=True)
-    totals = [(parse_month("2020-03"), 1), (APR_1, 20), (None, 4)]
+    totals = [(day(-1), 1), (APR_1, 20), (None, 4)]
     assert_same_rows(summary.select("month", "confirmed_total"), totals)
     assert_same_rows(country_totals(spark, new, str(output / "2020-04")), [("A", 20)])
+
+    summary = backfill_panel_by_month(spark, new, str(output), "undated", redo=True)
+    assert_same_rows(summary.select("month", "confirmed_total"), [*totals[:2], (None, 40)])
+    with pytest.raises(ValueError, match="2020-4"):
+        backfill_panel_by_month(spark, new, str(output), "2020-4")

@@ -81,6 +81,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert all(component in group for component, group in members.items())
 
 
+def test_many_contraction_steps_stay_cheap(spark):
+    half = F.col("id") / 2
+    chain = spark.range(100_000).select(F.floor(half).alias("node"), F.ceil(half).alias("via"))
+    sizes = connected_components(chain, "node", "via").groupBy("component").count()
+    assert [size for _, size in sizes.collect()] == [50_000]
+
+
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for count, letter in enumerate(left, start=1):
