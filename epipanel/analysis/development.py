@@ -105,7 +105,7 @@ def yearly_indicator_history(economies: DataFrame) -> DataFrame:
     year, wealth, before = F.col("year"), F.col("gdp_per_cap"), F.col("year_before")
     carried = years.withColumns(
         {
-            "year_before": value_at(wealth, "year", year - 1, series),
+            "year_before": value_at(wealth, "year", year.cast("bigint") - 1, series),
             "last_gini": latest_known(F.col("year_gini"), year).over(so_far),
             "last_mortality": latest_known(F.col("year_mortality"), year).over(so_far),
         }

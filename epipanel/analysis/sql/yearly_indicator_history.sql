@@ -10,7 +10,7 @@ WITH years AS (
 SELECT
     years.country, years.year, years.gdp_per_cap,
     max(years.gdp_per_cap / past.gdp_per_cap) FILTER (
-        past.year = years.year - 1 AND past.gdp_per_cap > 0 AND years.gdp_per_cap > 0
+        past.year = years.year::BIGINT - 1 AND past.gdp_per_cap > 0 AND years.gdp_per_cap > 0
     ) AS growth_factor,
     arg_max(past.inequality, past.year) AS gini,
     max(past.year) FILTER (past.inequality IS NOT NULL) AS gini_year,

@@ -29,7 +29,7 @@ def case_curves(days: DataFrame, period: Column, fewest_cases: int = FEWEST_CASE
 
     Negative days count as 0. All curves cover the same periods: those in which anyone has cases.
     """
-    sums = days.groupBy("country", period.alias("period")).agg(
+    sums = days.groupBy("country", F.unix_date(period).alias("period")).agg(
         F.sum(at_least_zero(F.col("cases"))).alias("cases")
     )
     countries = checkpointed(
@@ -43,7 +43,7 @@ def case_curves(days: DataFrame, period: Column, fewest_cases: int = FEWEST_CASE
     )
     # At most one row per calendar period comes back.
     periods = countries.select(F.explode(F.map_keys("by_period"))).distinct().collect()
-    axis = F.lit(sorted(start for (start,) in periods)).cast("array<date>")
+    axis = F.lit(sorted(start for (start,) in periods)).cast("array<int>")
     curve = F.transform(axis, lambda start: F.coalesce(F.col("by_period")[start], F.lit(0.0)))
     return countries.select("country", "total_cases", curve.alias("curve"))
 
