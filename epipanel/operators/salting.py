@@ -122,5 +122,5 @@ def salted_left_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str])
     """Left-join ``lookup`` to a stored table, splitting its crowded keys."""
     salting = Salting.measure(stored, keys[:1]).refined(stored, keys)
     scattered = salting.scatter(with_row_ids(stored, "_row"), "_row")
-    joined = scattered.join(salting.replicate(lookup), [*salting.keys, *keys[1:]], "left")
+    joined = scattered.join(salting.replicate(lookup), salting.keys, "left")
     return joined.drop("_row", salting.salt)

@@ -48,6 +48,17 @@ def test_effects_are_least_squares_in_each_connected_set(spark, max_dense_dates)
         assert effect[[str(day(n)) for n in connected]].sum() == pytest.approx(0, abs=1e-9)
 
 
+def test_effects_leave_no_mean_residual_in_any_country_or_date(spark, medium):
+    found = queries.country_and_day_effects(spark, medium).toPandas()
+    effect = np.log(found.set_index(["kind", "label"]).factor)
+    seen = spec_frame("country_day_facts", medium).query("incidence >= 0").astype({"date": str})
+    explained = seen.country.map(effect["country"]) + seen.date.map(effect["date"])
+    residuals = np.log1p(seen.incidence) - explained
+    for kind in ("country", "date"):
+        np.testing.assert_allclose(residuals.groupby(seen[kind]).mean(), 0, atol=1e-9)
+    assert effect["date"].sum() == pytest.approx(0, abs=1e-9)
+
+
 def test_rate_model_solves_the_likelihood_equations(spark, medium):
     days = spec_frame("country_day_facts", medium).query("cases >= 0")
     days = days.dropna(subset=["population", "avg_temp", "max_gust", "humidity"])
