@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,11 +62,11 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
     count, exposure = observations.agg(F.sum("count"), F.sum("exposure")).first()
     if not count:
         return None
-    scaled = scaling.apply(observations)
+    derivatives_at = _derivatives(scaling.apply(observations), scaling.columns)
     accepted = np.array([math.log(count / exposure), *np.zeros(len(scaling.columns))])
     step, best = np.zeros_like(accepted), -math.inf
     for _ in range(_MAX_PASSES):
-        likelihood, gradient, curvature = _derivatives(scaled, scaling.columns, accepted + step)
+        likelihood, gradient, curvature = derivatives_at(accepted + step)
         overshot = not math.isfinite(likelihood) or likelihood < best - 1e-10 * abs(best)
         if overshot:
             step /= 4
@@ -83,19 +83,24 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
 
 
 def _derivatives(
-    observations: DataFrame, columns: Sequence[str], coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Return the log-likelihood up to a constant, its gradient and its negated Hessian."""
+    observations: DataFrame, columns: Sequence[str]
+) -> Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]:
+    """Return a function from coefficients to the log-likelihood, gradient and negated Hessian."""
     features = [F.lit(1.0), *map(F.col, columns)]
     count, log_rate, expected = F.col("count"), F.col("log_rate"), F.col("expected")
-    likelihood, gradient, curvature = (
-        observations.withColumn("log_rate", linear_combination(features, coefficients))
-        .withColumn("expected", F.col("exposure") * F.exp(log_rate))
-        .agg(
-            F.sum(count * log_rate - expected),
-            F.array(*(F.sum((count - expected) * feature) for feature in features)),
-            cross_products(features, weight=expected),
+    sums = [
+        F.sum(count * log_rate - expected),
+        F.array(*(F.sum((count - expected) * feature) for feature in features)),
+        cross_products(features, weight=expected),
+    ]
+
+    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        likelihood, gradient, curvature = (
+            observations.withColumn("log_rate", linear_combination(features, coefficients))
+            .withColumn("expected", F.col("exposure") * F.exp(log_rate))
+            .agg(*sums)
+            .first()
         )
-        .first()
-    )
-    return likelihood, np.array(gradient), np.array(curvature)
+        return likelihood, np.array(gradient), np.array(curvature)
+
+    return evaluate

@@ -1,8 +1,9 @@
-"""Each country's case series as a sum of overlapping bell-shaped waves.
+"""Each country's case series as a steady background plus overlapping bell-shaped waves.
 
 Spark reduces a country to one row per week, which removes the weekday rhythm and bounds a group by
 the calendar. A small least-squares fit then runs per country. Inside the fit a wave is a row of
-three numbers: the logarithm of its height, its peak day and the logarithm of its width.
+three numbers: the logarithm of its height, its peak day and the logarithm of its width. The first
+row is the background, a wave held so wide that it is flat.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from epipanel.operators.grouping import spread
 from epipanel.operators.series import by_day
 
 _WAVE_COLUMNS = """
-    country string, wave int, height double, peak double, width double, explained_share double
+    country string, wave int, height double, peak double, width double,
+    background_cases double, explained_share double
 """
 _PARAMETERS = 3
+_WEEKS_FOR_FIRST_WAVE, _WEEKS_PER_FURTHER_WAVE = 4, 6
 _FIRST_WIDTH_DAYS = 21
+_FLAT_LOG_WIDTH = 30
 _BACKLOG_FACTOR = 5
 # Fitting fourth roots evens out noise that grows with the counts.
 _ROOT = 0.25
@@ -35,9 +39,9 @@ def fit_wave_curves(days: DataFrame) -> DataFrame:
     """Return each country's fitted waves, numbered in time order.
 
     A wave has a ``peak_date``, ``peak_cases`` per day, a standard deviation ``width_days`` and a
-    ``size``, the cases under its whole curve. ``explained_share`` is the share of the variance in
-    the country's weekly means that its waves explain together. To have any, a country needs cases
-    and more than three weeks of reports.
+    ``size``, the cases under its whole curve. ``background_cases`` per day and the
+    ``explained_share`` of the variance in weekly means describe the country's whole fit. A flat
+    series has no waves, nor has one of fewer than four weeks.
     """
     by_country = spread(_weekly_means(days), "country").groupBy("country")
     return by_country.applyInArrow(_fit_country, _WAVE_COLUMNS).select(
@@ -47,6 +51,7 @@ def fit_wave_curves(days: DataFrame) -> DataFrame:
         F.col("height").alias("peak_cases"),
         F.col("width").alias("width_days"),
         (F.col("height") * F.col("width") * math.sqrt(2 * math.pi)).alias("size"),
+        "background_cases",
         "explained_share",
     )
 
@@ -77,15 +82,19 @@ def _fit_country(weeks: pa.Table) -> pa.Table:
     """Add one wave at a time and refit all, while the Bayesian information criterion improves."""
     weeks = weeks.sort_by("day")
     day, cases, weight = (weeks[name].to_numpy() for name in ("day", "cases", "weight"))
-    waves, fitted, loss = np.zeros((0, _PARAMETERS)), np.zeros_like(cases), math.inf
+    quiet_level = max(np.quantile(cases, 0.1), 0.01)
+    waves, loss = np.array([[math.log(quiet_level), day[0], _FLAT_LOG_WIDTH]]), math.inf
+    fitted, _ = _curve(day, waves)
     required_gain = len(day) ** (_PARAMETERS / len(day))
-    while waves.size + _PARAMETERS < len(day) and (seed := _next_wave(day, cases, fitted)):
+    most_waves = 1 + (len(day) - _WEEKS_FOR_FIRST_WAVE) // _WEEKS_PER_FURTHER_WAVE
+    while len(waves[1:]) < most_waves and (seed := _next_wave(day, cases, fitted)):
         trial, trial_loss = _refine(np.vstack([waves, seed]), day, cases, weight)
         if trial_loss * required_gain >= loss:
             break
-        waves, loss = trial[np.argsort(trial[:, 1])], trial_loss
+        waves, loss = trial, trial_loss
         fitted, _ = _curve(day, waves)
-    log_height, peak, log_width = waves.T
+    background, waves = math.exp(waves[0, 0]), waves[1:]
+    log_height, peak, log_width = waves[np.argsort(waves[:, 1])].T
     explained = 1 - np.mean((cases - fitted) ** 2) / cases.var() if np.ptp(cases) else None
     return pa.table(
         {
@@ -94,6 +103,7 @@ def _fit_country(weeks: pa.Table) -> pa.Table:
             "height": np.exp(log_height),
             "peak": peak,
             "width": np.exp(log_width),
+            "background_cases": np.full(len(waves), background),
             "explained_share": pa.array([explained] * len(waves), pa.float64()),
         }
     )
@@ -142,4 +152,5 @@ def _refine(
             curvature, gradient = (jacobian * weight) @ jacobian.T, jacobian @ (weight * errors)
         step = np.linalg.solve(curvature + np.diag(damping * np.diag(curvature) + 1e-9), gradient)
         trial = np.clip(waves + step.reshape(waves.shape), lowest, highest)
+        trial[0, 2] = _FLAT_LOG_WIDTH
     return waves, loss

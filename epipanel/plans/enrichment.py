@@ -91,14 +91,23 @@ class Enrichment:
         return replace(self, tests=self.tests.where(chosen), readings=self.readings.where(chosen))
 
     def narrowed_to(self, cases: DataFrame) -> Enrichment:
-        """Leave out the tests and readings that a small set of case rows can't need."""
-        days = cases.select(COUNTRY_DAY).distinct()
-        city_days = days.join(self.capitals, "country").select(
-            F.col("capital_city").alias("city"), "date"
+        """Leave out the tests and readings that a small set of case rows can't need.
+
+        Their dates, at most one per calendar day, let the scans skip whole blocks of the files.
+        """
+        days = cases.select(COUNTRY_DAY).where(all_known(*COUNTRY_DAY))
+        dates = [f"DATE '{date}'" for (date,) in days.select("date").distinct().collect()]
+        dated = self.on_dates(F.expr(f"date IN ({', '.join(dates) or 'NULL'})"))
+        city_days = (
+            days.distinct()
+            .join(self.capitals, "country")
+            .select(F.col("capital_city").alias("city"), "date")
         )
-        return replace(
-            self, tests=prefilter(self.tests, days), readings=prefilter(self.readings, city_days)
+        tests, readings = run_side_by_side(
+            cases.sparkSession,
+            [lambda: prefilter(dated.tests, days), lambda: prefilter(dated.readings, city_days)],
         )
+        return replace(self, tests=tests, readings=readings)
 
     def apply(self, cases: DataFrame) -> DataFrame:
         """Return the panel rows of the given case rows."""

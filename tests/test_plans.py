@@ -11,6 +11,7 @@ from epipanel.operators.joins import attach
 from epipanel.plans.countries import populations
 from epipanel.plans.enrichment import Enrichment, country_attributes
 from epipanel.plans.weather import daily_weather
+from epipanel.quality.keys import offending_rows
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, RELIGIONS, TESTS
 from epipanel.storage.workspace import checkpointed
@@ -62,6 +63,20 @@ def test_panel_stays_in_the_jvm_and_pairs_only_by_keys(spark, worked):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", weather + attributes + rows)
 
 
+def test_enriching_a_few_days_pushes_their_dates_into_the_scans(spark, worked):
+    sources = Sources(spark, worked)
+    narrowed = Enrichment.of(sources).narrowed_to(sources.cases.where("confirmed = 100"))
+    for daily in (narrowed.tests, narrowed.readings):
+        assert "EqualTo(date,2020-03-28)" in final_plan(daily)
+    assert {row.city for row in narrowed.readings.collect()} == {"Prague"}
+
+
+def test_key_check_reads_its_table_once(spark, awkward):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(offending_rows(Sources(spark, awkward).cases, CASES))
+    assert plan.count("FileScan") == 1
+
+
 def largest_task_share(frame):
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -91,16 +91,18 @@ def test_overlapping_waves_are_recovered(spark):
     series = sum(
         height * np.exp(-(((offsets - peak) / width) ** 2) / 2) for peak, width, height in planted
     )
-    counts = np.random.default_rng(6).poisson(series)
+    counts = np.random.default_rng(6).poisson(series + 20)
     rows = [("Two", day(int(n)), counts[n]) for n in offsets if n % 11]
     rows += [("Two", day(110), 20000), ("Two", day(165), -3000)]
     rows += [("None", day(n), -n % 2 - 1) for n in range(90)] + [("Brief", day(0), 50)]
+    rows += [("Flat", day(n), 40) for n in range(90)]
     waves = fit_wave_curves(small_frame(spark, rows, DAYS)).orderBy("wave").collect()
     assert [(wave.country, wave.wave) for wave in waves] == [("Two", 1), ("Two", 2)]
     for wave, (peak, width, height) in zip(waves, planted, strict=True):
         assert abs((wave.peak_date - day(peak)).days) <= 1
         assert (wave.width_days, wave.peak_cases) == pytest.approx((width, height), rel=0.05)
-    assert sum(wave.size for wave in waves) == pytest.approx(counts.sum(), rel=0.02)
+    assert sum(wave.size for wave in waves) == pytest.approx(series.sum(), rel=0.02)
+    assert waves[0].background_cases == pytest.approx(20, rel=0.1)
 
 
 def test_waves_explain_noisy_series(spark, medium):
