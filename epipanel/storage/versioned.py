@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from epipanel.operators.joins import join_null_safe
+from epipanel.operators.salting import Salting, with_row_ids
 from epipanel.storage.folders import Folder, write_new
 
+# Spark broadcasts the keys of this many rows. With more, reading may have to shuffle the table.
+FEW_CHANGED_ROWS = 200_000
+
 _SNAPSHOT, _APPEND, _CHANGE = "snapshot", "append", "change"
 _VERSION, _DELETED = "v", "_deleted"
 
@@ -82,11 +86,7 @@ class VersionedTable:
             return snapshot
         rows = self._scan(versions, snapshot.schema).where(F.col(_DELETED).isNull())
         if changes := [version for version in versions if version.kind == _CHANGE]:
-            changed_keys = self._scan(changes, snapshot.schema).select(
-                *self.key, F.col(_VERSION).alias("_changed_in")
-            )
-            replaced = F.col(_VERSION) < F.col("_changed_in")
-            rows = join_null_safe(rows, changed_keys.distinct(), self.key, "left_anti", replaced)
+            rows = self._without_replaced(rows, self._scan(changes, snapshot.schema))
         return rows.select(snapshot.columns)
 
     def create(self, rows: DataFrame) -> None:
@@ -130,6 +130,17 @@ class VersionedTable:
         current = self._current_versions()
         return [self._path_of(version) for version in self._versions() if version not in current]
 
+    def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Drop the rows whose key occurs in a later change."""
+        keys = self.key
+        changed = changes.select(*keys, F.col(_VERSION).alias("_changed_in")).distinct()
+        if changes.count() > FEW_CHANGED_ROWS:
+            salting = Salting.measure(rows, keys)
+            rows = salting.scatter(with_row_ids(rows, "_row"), "_row")
+            changed, keys = salting.replicate(changed), salting.keys
+        is_older = F.col(_VERSION) < F.col("_changed_in")
+        return join_null_safe(rows, changed, keys, "left_anti", is_older)
+
     def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
         bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, StringType())]
         reader = self.spark.read.schema(StructType([*schema, *bookkeeping]))

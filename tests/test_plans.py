@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.jobs import JOBS
+from epipanel.operators.grouping import stack
 from epipanel.operators.joins import attach
 from epipanel.plans.countries import populations
 from epipanel.plans.enrichment import Enrichment, country_attributes
@@ -14,11 +15,13 @@ from epipanel.plans.weather import daily_weather
 from epipanel.quality.keys import offending_rows
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, RELIGIONS, TESTS
+from epipanel.storage.versioned import FEW_CHANGED_ROWS, VersionedTable
 from epipanel.storage.workspace import checkpointed
 from tests import datasets
 from tests.support import (
     add_file,
     assert_matches_spec,
+    assert_same_rows,
     day,
     final_plan,
     settings,
@@ -102,6 +105,18 @@ def test_salted_join_spreads_a_crowded_day_and_keeps_its_rows(spark, crowded, na
     assert_matches_spec(joined, name, crowded)
 
 
+def test_reading_many_changes_spreads_a_crowded_key(spark, crowded, tmp_path):
+    cases = Sources(spark, crowded).cases
+    table = VersionedTable(spark, str(tmp_path), CASES.key)
+    table.create(cases)
+    others = spark.range(FEW_CHANGED_ROWS).select(F.col("id").cast("string").alias("country"))
+    table.upsert(cases.limit(0), cleared=stack([cases.where("country = 'Czechia'"), others]))
+    with settings(spark, AS_IF_LARGE):
+        current = checkpointed(table.read())
+    assert largest_task_share(current) < 0.3
+    assert_same_rows(current, cases.where("country != 'Czechia'"))
+
+
 def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, crowded):
     sources = Sources(spark, crowded)
     few_bytes_are_skewed = {
