@@ -1,4 +1,4 @@
-"""Joins in which one key makes a large share of the rows.
+"""Finding and splitting keys that make a large share of the rows.
 
 Adaptive execution splits skewed joins by shuffled bytes. It overlooks copies of a row, which
 compress to almost nothing, and keys that grow large only by being joined. So crowded keys are found
@@ -109,6 +109,15 @@ class Salting:
         )
 
 
+def partitioned_unless_crowded(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` once, for all later aggregates, windows and joins that include it.
+
+    If some value would overload a task, the frame is returned as it is. Each later step then has a
+    shuffle of its own, before which it combines rows.
+    """
+    return frame.repartition(key) if Salting.measure(frame, [key]).parts is None else frame
+
+
 def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
     """Number rows in the order they are read, which tells even exact copies apart.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import month_start, season_code, week_start, weekend_flag
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import largest_per
+from epipanel.operators.salting import partitioned_unless_crowded
 
 COUNTRY_DAY = ["country", "date"]
 
@@ -25,7 +26,8 @@ def country_days(cases: DataFrame) -> DataFrame:
     what keeps per-country windows small even if one country holds most of the raw rows.
     """
     reported = cases.where(all_known(*COUNTRY_DAY, "confirmed"))
-    return reported.groupBy(COUNTRY_DAY).agg(F.sum_distinct("confirmed").alias("cases"))
+    by_country = partitioned_unless_crowded(reported, "country")
+    return by_country.groupBy(COUNTRY_DAY).agg(F.sum_distinct("confirmed").alias("cases"))
 
 
 def country_weeks(days: DataFrame) -> DataFrame:

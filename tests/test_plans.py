@@ -140,6 +140,14 @@ def test_windows_and_population_join_share_one_shuffle_by_country(spark, worked,
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(JOBS[name](spark, worked))
     assert len(re.findall(r"Exchange hashpartitioning\(country#\d+, \d+\)", plan)) == 2
+    assert plan.count("Exchange") == 2
+
+
+def test_crowded_country_is_reduced_to_days_before_it_meets_in_one_task(spark, crowded):
+    growth = JOBS["weekly_growth"](spark, crowded)
+    *_, first_shuffle = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(growth))
+    assert "confirmed" in first_shuffle
+    assert_matches_spec(growth, "weekly_growth", crowded)
 
 
 @pytest.mark.parametrize(

@@ -4,10 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epipanel.maintenance.revisions import DAY, quarantine_of
+from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, LOOKUP, REVISIONS, TESTS, WEATHER
 from epipanel.storage.versioned import VersionedTable
 from epipanel.streaming import queries
-from epipanel.streaming.runner import Flow
+from epipanel.streaming.cases import country_totals
+from epipanel.streaming.runner import Flow, run
 from tests import datasets
 from tests.support import (
     add_file,
@@ -71,6 +73,17 @@ def test_shuffled_deliveries_and_a_replayed_batch(spark, tmp_path, monkeypatch,
         assert_same_rows(quarantine.read(), run_sql(INVALID_REVISIONS, source_dir))
 
 
+def test_backlog_is_worked_off_in_batches_and_compacted(spark, tmp_path):
+    source_dir = write_sources(tmp_path / "sources", {CASES.name: [(day(0), "A", 1)]})
+    for offset in range(3):
+        add_file(source_dir, CASES, [(day(offset), "A", 1), (day(offset), None, 2)])
+    feed = Sources(spark, source_dir).stream(CASES, max_batch_bytes=1)
+    flow = country_totals(feed, str(tmp_path / "totals"))
+    flow.table.max_changes = 1
+    assert_matches_spec(run(flow), "stream_country_totals", source_dir)
+    assert len(flow.table.labels()) == 4 and len(flow.table.superseded_paths()) == 3
+
+
 def test_late_rows_move_and_undo_alerts(spark, tmp_path):
     rows = {LOOKUP.name: [("A", "AAA", None, 20000)], CASES.name: [(day(3), "A", 10)]}
     source_dir, path = write_sources(tmp_path / "sources", rows), str(tmp_path / "alerts")
