@@ -6,7 +6,7 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.predicates import all_known
@@ -72,17 +72,23 @@ def trusted_daily_weather(weather: DataFrame) -> DataFrame:
     stations gets more than 24 hours of rain. Here a slot has the mean of its stations, and is wet
     if at least half of those with a rain figure saw rain. ``slots`` counts those with a reading.
     """
-    hour = F.substring("time", 1, 2).cast("int")
+
+    def if_ok(column: str) -> Column:
+        return F.when(F.col("status") == OK, F.col(column))
+
+    hour = F.substring("time", 1, 2).try_cast("int")
+    # A filter on the status would be pushed below the parsing, and repeat it for every rule.
     slots = (
         with_numbers_and_status(weather)
-        .where(F.col("status") == OK)
         .groupBy("date", "city", (hour - hour % HOURS_PER_READING).alias("hour"))
         .agg(
-            F.avg("temp_c").alias("temp"),
-            F.max("gust_kmh").alias("gust"),
-            F.avg((F.col("rain_mm") > 0).cast("int")).alias("wet_share"),
-            F.avg("humidity_pct").alias("humidity"),
+            F.count(if_ok("status")).alias("readings"),
+            F.avg(if_ok("temp_c")).alias("temp"),
+            F.max(if_ok("gust_kmh")).alias("gust"),
+            F.avg((if_ok("rain_mm") > 0).cast("int")).alias("wet_share"),
+            F.avg(if_ok("humidity_pct")).alias("humidity"),
         )
+        .where(F.col("readings") > 0)
     )
     by_day = F.col("hour").between(*(int(time[:2]) for time in DAYTIME))
     return slots.groupBy("date", "city").agg(
