@@ -105,6 +105,29 @@ def test_salted_join_spreads_a_crowded_day_and_keeps_its_rows(spark, crowded, na
     assert_matches_spec(joined, name, crowded)
 
 
+def lose_every_other_map_output(spark):
+    """Make Spark forget half of every shuffle's output, as when an executor is lost."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles, lost = tracker.shuffleStatuses().toList().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for place, output in list(enumerate(shuffle._2().mapStatuses()))[::2]:
+            if output is not None:
+                shuffle._2().removeMapOutput(place, output.location())
+                lost += 1
+    tracker.incrementEpoch()
+    return lost
+
+
+def test_salted_panel_is_the_same_after_tasks_are_run_again(spark, crowded):
+    sources = Sources(spark, crowded)
+    with settings(spark, AS_IF_LARGE):
+        panel = Enrichment.of(sources).apply_in_order(sources.cases)
+        before = panel.collect()
+        assert lose_every_other_map_output(spark)
+        assert panel.collect() == before
+
+
 def test_reading_many_changes_spreads_a_crowded_key(spark, crowded, tmp_path):
     cases = Sources(spark, crowded).cases
     table = VersionedTable(spark, str(tmp_path), CASES.key)

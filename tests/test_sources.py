@@ -84,6 +84,12 @@ def test_misfits_are_set_aside_with_file_and_text(spark, tmp_path, line_end):
     assert all(row.file_name.endswith(f"{CASES.name}.csv") for row in rejected)
 
 
+def test_line_breaks_in_values_survive_dos_line_ends(spark, tmp_path):
+    rows = [(day(0), text, 1) for text in TRICKY_TEXTS]
+    dump_dir = write_dumps(tmp_path / "dumps", {CASES.name: rows}, "\r\n")
+    assert_same_rows(load_dumps(spark, dump_dir, str(tmp_path / "typed"), "\r\n").cases, rows)
+
+
 def test_wrong_header_stops_the_table(spark, tmp_path):
     dump_dir = write_dumps(tmp_path / "dumps", {})
     (tmp_path / "dumps" / f"{CASES.name}.csv").write_text("date,nation,confirmed\n2020-03-02,A,1\n")
