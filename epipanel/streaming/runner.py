@@ -70,9 +70,9 @@ class Flow:
         elif self.write is None:
             self.table.upsert(batch, label=label)
         else:
-            # Reading an uncached batch twice would run its stateful operators twice.
-            batch.persist()
+            # The stateful operators must run once and in full, however ``write`` uses the batch.
             try:
+                batch.persist().count()
                 self.write(batch, label)
             finally:
                 batch.unpersist()
