@@ -14,6 +14,19 @@ from epipanel.session import get_session
 from epipanel.storage.folders import create_table
 
 _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
+_HELP = {
+    "source_dir": "folder with one <table>.parquet per source",
+    "dump_dir": "folder with one <table>.csv per source",
+    "panel_path": "where the panel is stored",
+    "table_path": "where the job's table is stored",
+    "output_dir": "where the job's outputs are stored",
+    "offenders_path": "where the rows that break a rule are stored",
+    "poll_seconds": "keep running, and look for new files this often",
+    "first_month": "such as 2020-03; the piece 'undated' comes after all months",
+    "last_month": "such as 2020-12",
+    "redo": "build finished months again too",
+    "crlf": "the dumps' lines end in CR LF",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -50,10 +63,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., object]
     for parameter in parameters:
         kind, *_optional = typing.get_args(hints[parameter.name]) or [hints[parameter.name]]
         flag = f"--{parameter.name.replace('_', '-')}"
+        note = _HELP.get(parameter.name)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=_PARSERS[kind])
+            command.add_argument(parameter.name, type=_PARSERS[kind], help=note)
         elif kind is bool:
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=note)
         else:
-            note = None if parameter.default is None else "default: %(default)s"
+            note = note or "default: %(default)s"
             command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=note)

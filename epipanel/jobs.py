@@ -16,14 +16,12 @@ from epipanel.quality import queries as quality
 from epipanel.sources import queries as sources
 from epipanel.streaming import queries as streaming
 
-_MODULES = (
-    *(sources, plans, maintenance, streaming, quality, analysis, models),
-    *(rows, values, pairings, totals, rankings),
-)
+_MAIN_MODULES = (sources, plans, maintenance, streaming, quality, analysis, models)
+_EXPLORING_MODULES = (rows, values, pairings, totals, rankings)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in _MODULES
+    for module in _MAIN_MODULES + _EXPLORING_MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
 }

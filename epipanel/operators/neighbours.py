@@ -8,7 +8,8 @@ The method follows the pivot-based join of Lu, Shen, Chen and Ooi (VLDB 2012), a
 3. The point visits the other cells that this radius reaches, which are few.
 
 Spark moves the points between cells. A task only ever compares a bounded chunk of points with the
-pivots or members of one cell.
+pivots or members of one cell. The windows here all keep a fixed number of top rows, a limit that
+Spark applies before their shuffle, so no large cell or group of copies meets in one task either.
 """
 
 from __future__ import annotations
