@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.jobs import JOBS
+from epipanel.operators import neighbours
 from epipanel.operators.grouping import stack
 from epipanel.operators.joins import attach
 from epipanel.plans.countries import populations
@@ -140,6 +141,13 @@ def test_reading_many_changes_spreads_a_crowded_key(spark, crowded, tmp_path):
     assert_same_rows(current, cases.where("country != 'Czechia'"))
 
 
+def test_pivots_of_a_large_cell_are_limited_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "checkpointed", lambda frame: frame)
+    placed = spark.range(5000).selectExpr("id % 2 AS cell", "array(double(id)) AS vector")
+    plan = final_plan(neighbours._pivots(placed, k=5, cell_size=1024, seed=0))
+    assert re.search(r"WindowGroupLimit .*, Partial", plan)
+
+
 def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, crowded):
     sources = Sources(spark, crowded)
     few_bytes_are_skewed = {
