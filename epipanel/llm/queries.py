@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm import arrays
@@ -23,6 +23,7 @@ from epipanel.llm.pivot_search import PivotIndex, quantised
 from epipanel.llm.substrings import remove_repeats
 from epipanel.llm.token_counts import count_tokens
 from epipanel.llm.token_files import read_token_files, write_token_files
+from epipanel.llm.toxicity import REJECTED_FROM, fit_toxicity, score_toxicity
 from epipanel.llm.url_rules import ALLOW, BLOCK, judge_urls
 from epipanel.session import small_frame
 from epipanel.storage.workspace import scratch_path
@@ -49,7 +50,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occurred earlier, and digest the words that stay."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"\s{2,}|[\x09-\x0D]", " "))
     return remove_repeats(docs, min_words=20).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
@@ -74,6 +76,27 @@ def _with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
 
+def is_held_out() -> Column:
+    """Tell whether a document is in the third whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return the labels that models may learn from."""
+    return read_table(spark, source_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's toxicity, and mark those on which the model can be evaluated."""
+    docs = read_table(spark, source_dir, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source_dir))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report how many words of each document lie in ten-word windows of which benchmark items."""
     docs, items = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
