@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.storage.workspace import checkpointed
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 # Two million 64-bit hashes are 16 MB of keys, whatever the length of the names behind them.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join on columns of the same name; the ``Join`` to use when no key is crowded."""
+    return left.join(right, list(keys), "left")
+
+
+def never_broadcast(daily: DataFrame) -> DataFrame:
+    """Make a join with this frame merge both sides. Daily tables are far larger than their files."""
+    return daily.hint("merge")
+
+
 def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join an aggregated ``lookup`` to ``facts`` in which one key may hold many of the rows.
 
@@ -38,7 +50,7 @@ def join_null_safe(
 
 
 def years_side_by_side(
-    yearly: DataFrame, keys: Sequence[str], value: str, start: int, end: int
+    yearly: DataFrame, keys: Sequence[str], value: str, start: int, end: int, join: Join = left_join
 ) -> DataFrame:
     """Return the rows of year ``start`` with ``<value>_<start>`` and ``<value>_<end>``.
 
@@ -47,10 +59,19 @@ def years_side_by_side(
     """
     earlier = yearly.where(F.col("year") == start).drop("year")
     later = yearly.where(F.col("year") == end).select(*keys, F.col(value).alias(f"{value}_{end}"))
-    paired = earlier.join(later, list(keys), "left")
+    paired = join(earlier, later, keys)
     return paired.withColumnRenamed(value, f"{value}_{start}")
 
 
+def within_range_of(wanted: DataFrame) -> Column:
+    """Return a condition that every row of ``wanted`` meets, and by which a scan can skip blocks."""
+    names, condition = wanted.columns, F.lit(True)
+    ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+    for name, (lowest, highest) in zip(names, ranges, strict=True):
+        condition &= F.col(name).isNull() | F.col(name).between(lowest, highest)
+    return condition
+
+
 def prefilter(frame: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows that can't match any row of ``wanted`` on its columns, if that needs no shuffle.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +44,21 @@ class Folder:
     def stamp(self) -> str:
         """Return a text that changes when the content is replaced, from file metadata alone."""
         status = self._files.getFileStatus(self._path)
-        size = self._files.getContentSummary(self._path).getLength()
-        return f"{status.getPath().toString()} {status.getModificationTime()} {size}"
+        return f"{status.getPath().toString()} {status.getModificationTime()} {self.size()}"
+
+    def size(self) -> int:
+        """Return the bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def write_text(self, text: str) -> None:
+        """Make this location a new small text file."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """Return the content of a small text file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step, refusing to replace anything."""

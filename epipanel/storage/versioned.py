@@ -5,30 +5,35 @@ change a few rows. Here every write adds one numbered folder in a single rename
 
     v=00000000-snapshot/        all rows
     v=00000001-append-batch7/   rows added
-    v=00000002-change/          new rows for some keys, and markers for deleted keys
+    v=00000002-change/          new rows for some keys, and the positions of all replaced rows
 
-A write costs as much as the change, a reader never sees half of one, and nothing is ever deleted.
-A table has one writer at a time.
+The writer finds the replaced rows once. It rewrites a file only when much of it is replaced, or
+when the positions would no longer fit a broadcast. So a read never shuffles: untouched files are
+plainly scanned, and the others are filtered by position. A reader never sees half of a write, and
+nothing is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from epipanel.operators.joins import join_null_safe
-from epipanel.operators.salting import Salting, with_row_ids
-from epipanel.storage.folders import Folder, write_new
-
-# Spark broadcasts the keys of this many rows. With more, reading may have to shuffle the table.
-FEW_CHANGED_ROWS = 200_000
+from epipanel.operators.joins import join_null_safe, prefilter, within_range_of
+from epipanel.storage.folders import Folder, fingerprint, write_new
 
 _SNAPSHOT, _APPEND, _CHANGE = "snapshot", "append", "change"
-_VERSION, _DELETED = "v", "_deleted"
+_PREFIX, _STATE, _MASKS = "v=", "_state.json", "_replaced"
+
+# A mask has one bit for each of 64 neighbouring rows of a file, which is known by a hash.
+_MASK_COLUMNS = "_file bigint, _block bigint, _mask bigint"
+_MASK_ROWS = 64
+_REWRITTEN_SHARE = 0.3
 
 
 class _Version(NamedTuple):
@@ -38,33 +43,53 @@ class _Version(NamedTuple):
 
     @classmethod
     def parse(cls, folder_name: str) -> _Version:
-        number, *rest = folder_name.removeprefix(f"{_VERSION}=").split("-", 2)
+        number, *rest = folder_name.removeprefix(_PREFIX).split("-", 2)
         return cls(int(number), *rest)
 
     @property
     def folder_name(self) -> str:
-        return "-".join(filter(None, [f"{_VERSION}={self.number:08d}", self.kind, self.label]))
+        return "-".join(filter(None, [f"{_PREFIX}{self.number:08d}", self.kind, self.label]))
+
+
+class _State(NamedTuple):
+    """The folders that hold the rows, less ``retired`` files and masked rows of ``touched`` ones."""
+
+    folders: Sequence[str]
+    retired: Sequence[str] = ()
+    touched: Sequence[str] = ()
+    masks_in: str | None = None
 
 
 class VersionedTable:
     """A stored table whose rows are replaced by ``key``; a key may have many rows, or nulls.
 
-    Writes take an optional ``label`` by which a retried batch is recognised. More than
-    ``max_changes`` changes are folded into a new snapshot, which keeps reads cheap.
+    Writes take an optional ``label`` by which a retried batch is recognised. Beyond ``max_changes``
+    appends and changes, the smaller ones are folded together. A read broadcasts at most
+    ``max_masks`` rows of three numbers.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 24,
+        max_masks: int = 1_000_000,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
         self.max_changes = max_changes
+        self.max_masks = max_masks
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
         return bool(self._versions())
 
+    def stamp(self) -> str:
+        """Return a short text that changes with every write."""
+        return fingerprint([self.folder / self._versions()[-1].folder_name])
+
     def labels(self) -> list[str]:
         """List the labels of the finished writes, oldest first."""
         return list(dict.fromkeys(version.label for version in self._versions() if version.label))
@@ -78,90 +103,170 @@ class VersionedTable:
 
         A caller who knows the ``schema`` spares Spark the job of looking it up.
         """
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        snapshot = self.spark.read.load(self._path_of(versions[0]), "parquet", schema)
-        if len(versions) == 1:
-            return snapshot
-        rows = self._scan(versions, snapshot.schema).where(F.col(_DELETED).isNull())
-        if changes := [version for version in versions if version.kind == _CHANGE]:
-            rows = self._without_replaced(rows, self._scan(changes, snapshot.schema))
-        return rows.select(snapshot.columns)
+        state = self._state()
+        rows = self._scan(state, schema)
+        if not state.touched:
+            return rows
+        masks = F.broadcast(self._masks(self.folder / state.masks_in))
+        touched = _unmasked(rows.where(_in_files(state.touched)), masks)
+        return rows.where(~_in_files(state.touched)).unionByName(touched.select(rows.columns))
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, refusing a location that already holds a table or other data."""
         if any(not name.startswith(("_", ".")) for name in self.folder.names()):
             raise FileExistsError(f"{self.folder.path} holds a table already")
-        self._add(rows, _SNAPSHOT)
+        self.replace_all(rows)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._add(rows, _SNAPSHOT)
+        write_new(rows, self.folder / self._next_name(_SNAPSHOT, label))
 
     def adopt(self, staged: Folder) -> None:
         """Make a Parquet folder that the caller has just written the whole content of the table."""
-        staged.move_to(self._next_folder(_SNAPSHOT))
+        staged.move_to(self.folder / self._next_name(_SNAPSHOT))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows without looking at their keys."""
-        self._add(rows, _APPEND if self.exists() else _SNAPSHOT, label)
+        self._add(rows, _APPEND, label)
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, label: str | None = None
     ) -> None:
-        """Drop the stored rows of every key in ``rows`` or ``cleared``, then add ``rows``."""
-        if not self.exists():
-            self._add(rows, _SNAPSHOT, label)
-            return
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._add(rows, _CHANGE, label)
-        if sum(version.kind == _CHANGE for version in self._current_versions()) > self.max_changes:
-            self.compact()
+        """Drop the stored rows of every key in ``rows`` or ``cleared``, then add ``rows``.
 
-    def compact(self) -> None:
-        """Fold all appends and changes into a new snapshot, which keeps the latest label."""
-        self._add(self.read(), _SNAPSHOT, next(reversed(self.labels()), None))
+        A cleared key that has no rows costs no storage.
+        """
+        self._add(rows, _CHANGE, label, cleared)
 
     def superseded_paths(self) -> list[str]:
-        """List the folders that new readers no longer need, for a retention policy to remove."""
-        current = self._current_versions()
-        return [self._path_of(version) for version in self._versions() if version not in current]
-
-    def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Drop the rows whose key occurs in a later change."""
-        keys = self.key
-        changed = changes.select(*keys, F.col(_VERSION).alias("_changed_in")).distinct()
-        if changes.count() > FEW_CHANGED_ROWS:
-            salting = Salting.measure(rows, keys)
-            rows = salting.scatter(with_row_ids(rows, "_row"), "_row")
-            changed, keys = salting.replicate(changed), salting.keys
-        is_older = F.col(_VERSION) < F.col("_changed_in")
-        return join_null_safe(rows, changed, keys, "left_anti", is_older)
-
-    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
-        bookkeeping = [StructField(_DELETED, BooleanType()), StructField(_VERSION, StringType())]
-        reader = self.spark.read.schema(StructType([*schema, *bookkeeping]))
-        return reader.option("basePath", self.folder.path).parquet(*map(self._path_of, versions))
-
-    def _add(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
-        write_new(rows, self._next_folder(kind, label))
-
-    def _next_folder(self, kind: str, label: str | None = None) -> Folder:
-        number = max((version.number for version in self._versions()), default=-1) + 1
-        return self.folder / _Version(number, kind, label).folder_name
+        """List the folders and files that new readers don't need, for a retention policy."""
+        state, names = self._state(), [version.folder_name for version in self._versions()]
+        unused = [name for name in names if name not in [*state.folders, state.masks_in]]
+        return [f"{self.folder.path}/{name}" for name in [*unused, *state.retired]]
 
-    def _path_of(self, version: _Version) -> str:
-        return f"{self.folder.path}/{version.folder_name}"
+    def _add(
+        self, rows: DataFrame, kind: str, label: str | None, cleared: DataFrame | None = None
+    ) -> None:
+        if not self.exists():
+            self.replace_all(rows, label)
+            return
+        state, name = self._state(), self._next_name(kind, label)
+        stored = self._scan(state, rows.schema)
+        masks = self._masks(self.folder / state.masks_in) if state.touched else None
+        with self.folder.staging() as staged, self.folder.staging() as scratch:
+            rows.write.parquet(staged.path)
+            worn = []
+            if kind == _CHANGE:
+                keys = self.spark.read.schema(rows.schema).parquet(staged.path).select(self.key)
+                keys = keys if cleared is None else keys.unionByName(cleared.select(self.key))
+                _masks_with(masks, stored, keys).write.parquet((scratch / _MASKS).path)
+                masks = self._masks(scratch)
+                touched, worn = self._touched_and_worn(stored, masks)
+                state = state._replace(touched=touched, masks_in=name if touched else None)
+                if touched:
+                    masks.where(_of_files(touched)).write.parquet((staged / _MASKS).path)
+
+            folded = self._smaller_folders(state)
+            rewritten = worn + [file for file in _files_of(stored) if _folder_of(file) in folded]
+            if rewritten:
+                left = _unmasked(stored.where(_in_files(rewritten)), masks)
+                in_order = left.orderBy(*self.key, "_file", "_row").select(stored.columns)
+                in_order.write.mode("append").parquet(staged.path)
+            state = state._replace(
+                folders=[folder for folder in [*state.folders, name] if folder not in folded],
+                retired=[file for file in [*state.retired, *worn] if _folder_of(file) not in folded],
+                touched=[file for file in state.touched if _folder_of(file) not in folded],
+            )
+            (staged / _STATE).write_text(json.dumps(state._asdict()))
+            staged.move_to(self.folder / name)
+
+    def _touched_and_worn(self, stored: DataFrame, masks: DataFrame) -> tuple[list[str], list[str]]:
+        """Split the files with masked rows into those that stay and those to be rewritten."""
+        sizes = stored.groupBy(F.col("_metadata.file_name")).agg(F.count("*").alias("rows"))
+        masked = masks.groupBy("_file").agg(
+            F.sum(F.bit_count("_mask")).alias("replaced"), F.count("*").alias("masks")
+        )
+        files = sizes.join(masked, F.xxhash64("file_name") == F.col("_file"))
+        share = F.col("replaced") / F.col("rows")
+        paths = {file.partition("/")[2]: file for file in _files_of(stored)}
+        touched, worn, room = [], [], self.max_masks
+        for replaced, count, name in sorted(files.select(share, "masks", "file_name").collect()):
+            room -= count
+            (touched if replaced < _REWRITTEN_SHARE and room >= 0 else worn).append(paths[name])
+        return touched, worn
+
+    def _smaller_folders(self, state: _State) -> list[str]:
+        """Return the smaller half of the appends and changes, once there are too many."""
+        later = state.folders[1:]
+        if len(later) < self.max_changes:
+            return []
+        return sorted(later, key=lambda name: (self.folder / name).size())[: (len(later) + 1) // 2]
+
+    def _scan(self, state: _State, schema: StructType | None) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in state.folders]
+        rows = self.spark.read.load(paths, "parquet", schema)
+        return rows.where(~_in_files(state.retired)) if state.retired else rows
+
+    def _masks(self, version: Folder) -> DataFrame:
+        return self.spark.read.schema(_MASK_COLUMNS).parquet((version / _MASKS).path)
+
+    def _next_name(self, kind: str, label: str | None = None) -> str:
+        number = max((version.number for version in self._versions()), default=-1) + 1
+        return _Version(number, kind, label).folder_name
 
     def _versions(self) -> list[_Version]:
-        names = self.folder.names()
-        return [_Version.parse(name) for name in names if name.startswith(f"{_VERSION}=")]
-
-    def _current_versions(self) -> list[_Version]:
-        """Return the latest snapshot and everything written after it."""
-        versions = self._versions()
-        snapshots = [place for place, version in enumerate(versions) if version.kind == _SNAPSHOT]
-        return versions[snapshots[-1] :] if snapshots else []
+        return [_Version.parse(name) for name in self.folder.names() if name.startswith(_PREFIX)]
+
+    def _state(self) -> _State:
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        if versions[-1].kind == _SNAPSHOT:
+            return _State([versions[-1].folder_name])
+        return _State(**json.loads((self.folder / versions[-1].folder_name / _STATE).read_text()))
+
+
+def _files_of(stored: DataFrame) -> list[str]:
+    """List a scan's files as ``folder/name``."""
+    return [unquote("/".join(path.split("/")[-2:])) for path in stored.inputFiles()]
+
+
+def _folder_of(file: str) -> str:
+    return file.partition("/")[0]
+
+
+def _names(files: Iterable[str], template: str) -> str:
+    """Spell a list out as SQL, since thousands of separate literals are slow to hand to the JVM."""
+    return ", ".join(template.format(file.partition("/")[2]) for file in files)
+
+
+def _in_files(files: Iterable[str]) -> Column:
+    """Select rows by the names of their files, which Spark applies before it opens any."""
+    return F.expr(f"_metadata.file_name IN ({_names(files, "'{}'")})")
+
+
+def _of_files(files: Iterable[str]) -> Column:
+    return F.expr(f"_file IN ({_names(files, "xxhash64('{}')")})")
+
+
+def _positioned(stored: DataFrame) -> DataFrame:
+    row = F.col("_metadata.row_index")
+    place = {"_file": F.xxhash64("_metadata.file_name"), "_block": F.floor(row / _MASK_ROWS)}
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (row % _MASK_ROWS).cast("int"))
+    return stored.withColumns(place | {"_row": row, "_bit": bit})
+
+
+def _masks_with(earlier: DataFrame | None, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Mask the rows of some keys too. Only key columns are read, and of few rows if they allow."""
+    near = prefilter(_positioned(stored).where(within_range_of(keys)), keys)
+    # Neighbouring rows of a key become one, so a crowded key weighs little in the join.
+    runs = near.groupBy(*keys.columns, "_file", "_block").agg(F.bit_or("_bit").alias("_mask"))
+    masks = join_null_safe(runs, keys.distinct(), keys.columns, "left_semi").drop(*keys.columns)
+    masks = masks if earlier is None else masks.unionByName(earlier)
+    return masks.groupBy("_file", "_block").agg(F.bit_or("_mask").alias("_mask"))
+
+
+def _unmasked(stored: DataFrame, masks: DataFrame | None) -> DataFrame:
+    if masks is None:
+        return _positioned(stored)
+    rows = _positioned(stored).join(masks, ["_file", "_block"], "left")
+    return rows.where(F.coalesce(F.col("_mask").bitwiseAND(F.col("_bit")), F.lit(0)) == 0)

@@ -3,6 +3,7 @@
 import random
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from epipanel.session import small_frame
 from epipanel.storage.folders import create_table
 from epipanel.storage.versioned import VersionedTable
 from epipanel.storage.workspace import shared_folder
-from tests.support import assert_same_rows, stored_files
+from tests.support import assert_same_rows, final_plan, jobs_run_by, settings, stored_files
 
 COLUMNS = "key string, value int"
 
@@ -54,6 +55,48 @@ def test_table_follows_any_series_of_writes(spark, tmp_path):
     assert table.superseded_paths()
 
 
+def four_files(spark, path, **options):
+    table = VersionedTable(spark, str(path), ["id"], **options)
+    table.create(spark.range(0, 4000, numPartitions=4).withColumn("value", F.lit(0)))
+    return table
+
+
+def changed(spark, ids):
+    return small_frame(spark, [(n, 1) for n in ids], "id long, value int")
+
+
+def test_a_changed_table_is_read_without_a_shuffle_or_an_eager_scan(spark, tmp_path):
+    table = four_files(spark, tmp_path)
+    table.upsert(changed(spark, [5, 63, 64, 9000]), cleared=changed(spark, [7, 8000]))
+    assert jobs_run_by(spark, lambda: table.read(changed(spark, []).schema)) == 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "ShuffleQueryStage" not in final_plan(table.read())
+    ids = [n for n in [*range(4000), 9000] if n != 7]
+    assert_same_rows(table.read(), [(n, int(n in (5, 63, 64, 9000))) for n in ids])
+    assert not table.superseded_paths()
+
+
+@pytest.mark.parametrize(
+    ("ids", "options"), [(range(1000, 1900, 2), {}), (range(1000, 2000, 50), {"max_masks": 10})]
+)
+def test_only_a_worn_file_is_rewritten_and_in_order(spark, tmp_path, ids, options):
+    table = four_files(spark, tmp_path, **options)
+    table.upsert(changed(spark, [3]), cleared=changed(spark, ids))
+    (worn,) = table.superseded_paths()
+    written = [pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.glob("*change/part*")]
+    assert "part-00001" in worn and [n for n in range(1000, 2000) if n not in ids] in written
+    table.upsert(changed(spark, [1001]))
+    assert_same_rows(table.read(), [(n, int(n in (3, 1001))) for n in range(4000) if n not in ids])
+
+
+def test_many_appends_are_folded_together(spark, tmp_path):
+    table = four_files(spark, tmp_path, max_changes=2)
+    for step in range(6):
+        table.append(changed(spark, [step]))
+    assert table.read().count() == 4006
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+
+
 def test_reader_keeps_its_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.create(small_frame(spark, [("a", 1)], COLUMNS))
