@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.arithmetic import percentage
 from epipanel.functions.dates import week_start
 from epipanel.operators.grouping import largest_per
+from epipanel.operators.joins import never_broadcast
 from epipanel.operators.series import as_of_join
 from epipanel.plans.cases import COUNTRY_DAY, largest_daily_tests
 
@@ -21,7 +22,7 @@ def weekly_test_positivity(days: DataFrame, tests: DataFrame) -> DataFrame:
     positive = tests.where(F.col("tests_performed") > 0)
     test_days = largest_per(positive, [*COUNTRY_DAY, "entity"], ["tests_performed"])
     weeks = (
-        test_days.join(days, COUNTRY_DAY)
+        test_days.join(never_broadcast(days), COUNTRY_DAY)
         .groupBy("country", "entity", week_start("date").alias("week_start"))
         .agg(
             F.count("*").cast("int").alias("days"),

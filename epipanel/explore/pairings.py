@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.grouping import in_one_row
-from epipanel.operators.joins import years_side_by_side
+from epipanel.operators.joins import never_broadcast, years_side_by_side
 from epipanel.operators.salting import salted_left_join
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY, country_days, largest_daily_tests
@@ -22,13 +22,14 @@ def cases_with_population(spark: SparkSession, source_dir: str) -> DataFrame:
 def cases_with_daily_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the largest test figure of the same country and date to every case row."""
     sources = Sources(spark, source_dir)
-    return salted_left_join(sources.cases, largest_daily_tests(sources.tests), COUNTRY_DAY)
+    tests = never_broadcast(largest_daily_tests(sources.tests))
+    return salted_left_join(sources.cases, tests, COUNTRY_DAY)
 
 
 def cases_by_test_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat every case row for each test row of its country and date, as the panel does."""
     sources = Sources(spark, source_dir)
-    return salted_left_join(sources.cases, sources.tests, COUNTRY_DAY)
+    return salted_left_join(sources.cases, never_broadcast(sources.tests), COUNTRY_DAY)
 
 
 def differing_spellings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.predicates import all_known
 from epipanel.maintenance.revisions import DAY, PRECEDENCE, valid_revisions, winning_revisions
 from epipanel.operators.ordering import MAX_WINDOW_ROWS, has_large_group, with_place_and_neighbour
+from epipanel.plans.cases import COUNTRY_DAY, country_days
 
 
 def value_history(feed: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
@@ -42,14 +43,14 @@ def value_history(feed: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> Da
     )
 
 
-def days_as_known_on(days: DataFrame, feed: DataFrame, date: dt.date) -> DataFrame:
+def days_as_known_on(cases: DataFrame, feed: DataFrame, date: dt.date) -> DataFrame:
     """Return the country-days up to ``date`` with only the revisions issued by the end of it."""
-    in_force = winning_revisions(feed.where(F.to_date("revised_at") <= date))
+    by_then = F.col("date") <= date
+    in_force = winning_revisions(feed.where(by_then & (F.to_date("revised_at") <= date)))
     figure = F.when(all_known("revision_id"), F.col("confirmed")).otherwise(F.col("cases"))
-    revised = days.join(in_force, ["country", "date"], "full").select(
-        "country", "date", figure.alias("cases"), "revision_id"
-    )
-    return revised.where((F.col("date") <= date) & all_known("cases"))
+    revised = country_days(cases.where(by_then)).join(in_force, COUNTRY_DAY, "full")
+    days = revised.select(*COUNTRY_DAY, figure.alias("cases"), "revision_id")
+    return days.where(all_known("cases"))
 
 
 def revision_impact(days: DataFrame, feed: DataFrame) -> DataFrame:

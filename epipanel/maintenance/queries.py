@@ -48,7 +48,7 @@ def cases_as_known_on(
 ) -> DataFrame:
     """Reproduce the daily case figures as they stood at the end of an earlier date."""
     sources = Sources(spark, source_dir)
-    return history.days_as_known_on(country_days(sources.cases), sources.revisions, date)
+    return history.days_as_known_on(sources.cases, sources.revisions, date)
 
 
 def revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:

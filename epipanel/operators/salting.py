@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.session import shuffle_tasks, small_frame
+from epipanel.storage.workspace import materialised
 
 # A part with fewer rows than this wouldn't be worth a task.
 SMALLEST_PART_ROWS = 1000
@@ -22,6 +23,8 @@ SMALLEST_PART_ROWS = 1000
 # Parts smaller than a task even out the chance of several landing in the same one.
 _PARTS_PER_TASK = 4
 
+_IS_CROWDED: dict[tuple, bool] = {}
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -46,25 +49,14 @@ class Salting:
 
         There are fewer such values than tasks, which bounds what is collected and broadcast.
         """
-        spark, key_hash, work = frame.sparkSession, F.xxhash64(*columns), F.col("work")
-        counts = frame.groupBy(key_hash.alias("_hash")).count().withColumn("work", F.col("count"))
+        key_hash, work = F.xxhash64(*columns), F.col("count")
+        counts = frame.groupBy(key_hash.alias("_hash")).count()
         if partners is not None:
             factors = partners.groupBy(key_hash.alias("_hash")).agg(F.count("*").alias("factor"))
-            counts = counts.join(factors, "_hash", "left").withColumn(
-                "work", work * F.coalesce("factor", F.lit(1))
-            )
-        per_task = counts.agg(F.sum(work)).scalar() / shuffle_tasks(spark)
-        wanted = F.least(F.col("tasks") * _PARTS_PER_TASK, work / SMALLEST_PART_ROWS, "count")
-        crowded = (
-            counts.withColumn("tasks", work / per_task)
-            .where((F.col("tasks") > 1) & (wanted >= 2))
-            .select("_hash", wanted.cast("int"))
-            .collect()
-        )
-        if not crowded:
-            return cls(columns, salt, None)
-        parts = small_frame(spark, crowded, "_hash bigint, _parts int")
-        return cls(columns, salt, F.broadcast(parts))
+            counts = counts.join(factors, "_hash", "left")
+            work *= F.coalesce("factor", F.lit(1))
+        (parts,) = crowded_parts(counts, [(F.col("count"), work)])
+        return cls(columns, salt, parts)
 
     def refined(self, frame: DataFrame, columns: Sequence[str]) -> Salting:
         """Return the salting for a longer key, which can be crowded only if this one is."""
@@ -109,13 +101,44 @@ class Salting:
         )
 
 
+def crowded_parts(
+    counts: DataFrame, loads: Sequence[tuple[Column, Column]]
+) -> list[DataFrame | None]:
+    """Return the ``parts`` of several saltings from one table of counts per ``_hash`` of a key.
+
+    Each load is the number of rows that a key has to deal out and the work that they cause.
+    """
+    spark = counts.sparkSession
+    totals = counts.agg(F.array(*(F.sum(work) for _, work in loads))).scalar()
+
+    def wanted(place: int, rows: Column, work: Column) -> Column:
+        tasks = F.try_divide(work * shuffle_tasks(spark), F.col("totals")[place])
+        parts = F.least(tasks * _PARTS_PER_TASK, work / SMALLEST_PART_ROWS, rows)
+        return F.when(tasks > 1, parts.cast("int")).otherwise(1)
+
+    crowded = (
+        counts.withColumn("totals", totals)
+        .select("_hash", F.array(*(wanted(n, *load) for n, load in enumerate(loads))).alias("parts"))
+        .where(F.array_max("parts") > 1)
+        .collect()
+    )
+    found = [[(key, parts[n]) for key, parts in crowded if parts[n] > 1] for n in range(len(loads))]
+    columns = "_hash bigint, _parts int"
+    return [F.broadcast(small_frame(spark, rows, columns)) if rows else None for rows in found]
+
+
 def partitioned_unless_crowded(frame: DataFrame, key: str) -> DataFrame:
     """Shuffle by ``key`` once, for all later aggregates, windows and joins that include it.
 
     If some value would overload a task, the frame is returned as it is. Each later step then has a
-    shuffle of its own, before which it combines rows.
+    shuffle of its own, before which it combines rows. The same rows of the same files are measured
+    only once, however many jobs start from them.
     """
-    return frame.repartition(key) if Salting.measure(frame, [key]).parts is None else frame
+    source = frame.semanticHash(), hash(frozenset(frame.inputFiles()))
+    question = source, key, shuffle_tasks(frame.sparkSession)
+    if question not in _IS_CROWDED:
+        _IS_CROWDED[question] = Salting.measure(frame, [key]).parts is not None
+    return frame if _IS_CROWDED[question] else frame.repartition(key)
 
 
 def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
@@ -133,3 +156,13 @@ def salted_left_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str])
     scattered = salting.scatter(with_row_ids(stored, "_row"), "_row")
     joined = scattered.join(salting.replicate(lookup), salting.keys, "left")
     return joined.drop("_row", salting.salt)
+
+
+def multiplying_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join two frames that both repeat keys, splitting the keys that make the most rows."""
+    left, right = materialised(left), materialised(right)
+    salting = Salting.measure(left, keys, partners=right)
+    scattered = salting.scatter(with_row_ids(left, "_row"), "_row")
+    # The inputs are small and the output isn't, so Spark mustn't size the tasks by the inputs.
+    dealt = scattered.repartition(shuffle_tasks(left.sparkSession), *salting.keys)
+    return dealt.join(salting.replicate(right), salting.keys, "left").drop("_row", salting.salt)

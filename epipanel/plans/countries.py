@@ -19,7 +19,7 @@ from epipanel.functions.arithmetic import (
 from epipanel.functions.predicates import all_known
 from epipanel.functions.text import recode
 from epipanel.operators.grouping import largest_per
-from epipanel.operators.joins import years_side_by_side
+from epipanel.operators.joins import Join, left_join, years_side_by_side
 
 SNAPSHOT_YEAR = 2020
 LIFE_START_YEAR = 1965
@@ -57,11 +57,11 @@ def populations(lookup: DataFrame) -> DataFrame:
     return largest_per(usable, ["country"], ["population"])
 
 
-def crosswalk(lookup: DataFrame, countries: DataFrame) -> DataFrame:
+def crosswalk(lookup: DataFrame, countries: DataFrame, join: Join = left_join) -> DataFrame:
     """Pair the case table's name, ``country1``, with the indicator tables' name, ``country2``."""
     case_names = national_rows(lookup).select(F.col("country").alias("country1"), "iso3")
     indicator_names = countries.select("iso3", F.col("country").alias("country2"))
-    return case_names.join(indicator_names, "iso3", "left").select("country1", "iso3", "country2")
+    return join(case_names, indicator_names, ["iso3"]).select("country1", "iso3", "country2")
 
 
 def profiles(countries: DataFrame) -> DataFrame:
@@ -102,35 +102,40 @@ def gdp_per_capita(economies: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame
 
 
 def life_expectancy_change(
-    life: DataFrame, start: int = LIFE_START_YEAR, end: int = LIFE_END_YEAR
+    life: DataFrame, start: int = LIFE_START_YEAR, end: int = LIFE_END_YEAR, join: Join = left_join
 ) -> DataFrame:
     """Set two years' life expectancy side by side, with the gain to 2 places.
 
     The years are matched by country name. A country without a row for ``start`` is absent.
     """
-    years = years_side_by_side(life, ["country"], "life_expectancy", start, end)
+    years = years_side_by_side(life, ["country"], "life_expectancy", start, end, join)
     gain = rounded_difference(F.col(f"life_expectancy_{end}"), F.col(f"life_expectancy_{start}"))
     return years.withColumn("life_expectancy_difference", gain)
 
 
-def under_case_names(indicators: DataFrame, names: DataFrame) -> DataFrame:
+def under_case_names(indicators: DataFrame, names: DataFrame, join: Join = left_join) -> DataFrame:
     """Translate ``country`` to the case table's spelling by a crosswalk; unknown becomes null."""
     translation = names.select("country2", F.col("country1").alias("country"))
     renamed = indicators.withColumnRenamed("country", "country2")
-    return renamed.join(translation, "country2", "left").select(indicators.columns)
+    return join(renamed, translation, ["country2"]).select(indicators.columns)
 
 
 def religion_shares(
-    religions: DataFrame, lookup: DataFrame, countries: DataFrame, year: int = SNAPSHOT_YEAR
+    religions: DataFrame,
+    lookup: DataFrame,
+    names: DataFrame,
+    year: int = SNAPSHOT_YEAR,
+    join: Join = left_join,
 ) -> DataFrame:
-    """Return one year's adherents as a percentage of the national population, to 2 places."""
+    """Return one year's adherents as a percentage of the national population, to 2 places.
+
+    ``names`` is the crosswalk that leads from the religion table's names to those of ``lookup``.
+    """
     adherents = religions.where(F.col("year") == year).select(
         "country", "religion", F.col("population").alias("rel_pop")
     )
     totals = national_rows(lookup).select("country", F.col("population").alias("total_pop"))
     share = rounded_ratio(F.col("rel_pop"), F.col("total_pop"), PERCENT)
-    return (
-        under_case_names(adherents, crosswalk(lookup, countries))
-        .join(totals, "country", "left")
-        .select("country", "religion", share.alias("believer_percentage"), "rel_pop", "total_pop")
+    return join(under_case_names(adherents, names, join), totals, ["country"]).select(
+        "country", "religion", share.alias("believer_percentage"), "rel_pop", "total_pop"
     )

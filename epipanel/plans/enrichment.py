@@ -7,8 +7,9 @@ and ``epipanel.plans.facts`` offers tables without it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from epipanel.functions.arithmetic import MILLION, rounded_ratio
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
 from epipanel.operators.joins import join_null_safe, prefilter
-from epipanel.operators.salting import Salting, with_row_ids
+from epipanel.operators.salting import Salting, crowded_parts, with_row_ids
 from epipanel.plans import countries
+from epipanel.plans.attributes import country_attributes
 from epipanel.plans.cases import COUNTRY_DAY
 from epipanel.plans.weather import daily_weather
 from epipanel.session import run_side_by_side
@@ -67,24 +69,24 @@ class Enrichment:
     while its measured size allows.
     """
 
-    capitals: DataFrame
-    attributes: DataFrame
+    capitals: Callable[[], DataFrame]
+    attributes: Callable[[], DataFrame]
     tests: DataFrame
     readings: DataFrame
 
     @classmethod
-    def of(cls, sources: Sources) -> Enrichment:
-        """Check the sources' schemas, and compute the parts that don't change by day."""
+    def of(cls, sources: Sources, names: DataFrame | None = None) -> Enrichment:
+        """Check the sources' schemas; ``names`` stands in for their own crosswalk.
+
+        The parts that don't change by day are computed once, when they are first needed.
+        """
         sources.check()
-        capitals, attributes = run_side_by_side(
-            sources.spark,
-            [
-                lambda: checkpointed(countries.capitals(sources.lookup, sources.countries)),
-                lambda: checkpointed(country_attributes(sources)),
-            ],
+        return cls(
+            cache(lambda: checkpointed(countries.capitals(sources.lookup, sources.countries))),
+            cache(lambda: checkpointed(country_attributes(sources, names))),
+            sources.tests.where(all_known(*COUNTRY_DAY)),
+            sources.weather,
         )
-        tests = sources.tests.where(all_known(*COUNTRY_DAY))
-        return cls(capitals, attributes, tests, sources.weather)
 
     def on_dates(self, chosen: Column) -> Enrichment:
         """Keep only the tests and readings that meet a condition on ``date``."""
@@ -100,7 +102,7 @@ class Enrichment:
         dated = self.on_dates(F.expr(f"date IN ({', '.join(dates) or 'NULL'})"))
         city_days = (
             days.distinct()
-            .join(self.capitals, "country")
+            .join(self.capitals(), "country")
             .select(F.col("capital_city").alias("city"), "date")
         )
         tests, readings = run_side_by_side(
@@ -117,39 +119,42 @@ class Enrichment:
         """Return the panel rows sorted by date and country, ``within`` extra columns of ``cases``.
 
         Ties stay in order of arrival, which also lets the sort split a day with very many rows.
+        Rows are repeated for their religions only after the sort's shuffle.
         """
-        ordered = self._joined(cases).orderBy(*within, *PANEL.key, "case_row", "test_row")
-        return _panel_columns(ordered, within)
+        order = [*within, *PANEL.key, "case_row", "test_row"]
+        if not within:
+            return _panel_columns(self._joined(cases).orderBy(order))
+        # A writer that splits by the extra columns sorts again unless the sort is the last step.
+        ranged = _panel_columns(self._joined(cases).repartitionByRange(*order), within)
+        return ranged.sortWithinPartitions(*within, *PANEL.key)
 
     def _joined(self, cases: DataFrame) -> DataFrame:
-        """Join the daily tables while rows are narrow, and the wide attributes last.
-
-        A country can be crowded by its case rows, by the test rows of one day, or only once its
-        attributes have multiplied these. Each is measured, and salted where it arises.
-        """
-        daily_rows = stack([cases, self.tests])
-        weather, by_cases, by_tests, by_output = run_side_by_side(
+        """Join the daily tables while rows are narrow, and the wide attributes last."""
+        weather, counts, attributes, _ = run_side_by_side(
             cases.sparkSession,
             [
                 lambda: checkpointed(daily_weather(self.readings)),
-                lambda: Salting.measure(cases, ["country"]),
-                lambda: Salting.measure(self.tests, COUNTRY_DAY, salt="_test_salt"),
-                lambda: Salting.measure(daily_rows, ["country"], partners=self.attributes),
+                lambda: checkpointed(_rows_per_country(cases=cases, tests=self.tests)),
+                self.attributes,
+                self.capitals,
             ],
         )
+        by_cases, by_tests, by_output = _saltings(counts, attributes)
         rows = self._with_weather(with_row_ids(cases, "case_row"), weather, by_cases)
-        rows = self._with_tests(rows, by_cases.refined(cases, COUNTRY_DAY), by_tests)
+        rows = self._with_tests(
+            rows, by_cases.refined(cases, COUNTRY_DAY), by_tests.refined(self.tests, COUNTRY_DAY)
+        )
         return join_null_safe(
             by_output.scatter(rows, "case_row", "test_row"),
-            by_output.replicate(self.attributes),
+            by_output.replicate(attributes),
             [*by_output.keys, "capital_city"],
             "left",
         )
 
     def _with_weather(self, rows: DataFrame, weather: DataFrame, by_cases: Salting) -> DataFrame:
         """Add the capital and its weather, and mark countries with a national row as ``known``."""
-        links = self.capitals.withColumn("known", F.lit(True))
-        by_capital = by_cases.carried_to(["capital_city"], self.capitals)
+        links = self.capitals().withColumn("known", F.lit(True))
+        by_capital = by_cases.carried_to(["capital_city"], self.capitals())
         weather = by_capital.replicate(weather.withColumnRenamed("city", "capital_city"))
         return (
             by_cases.scatter(rows, "case_row")
@@ -169,25 +174,21 @@ class Enrichment:
         return tested.where(all_known("test_row") | by_tests.in_first_part)
 
 
-def country_attributes(sources: Sources) -> DataFrame:
-    """Return the panel's columns that don't change by day, by case-table name and capital."""
-    names = countries.crosswalk(sources.lookup, sources.countries).where(all_known("country1"))
-    profiles = countries.profiles(sources.countries).drop("country", "life_expectancy")
-    life = countries.life_expectancy_change(sources.life_expectancy).drop("country")
-    gdp = countries.gdp_per_capita(sources.economies)
-    indicators = countries.latest_indicators(sources.economies)
-    populations = countries.national_rows(sources.lookup).drop("iso3")
-    religions = countries.religion_shares(sources.religions, sources.lookup, sources.countries)
-    return (
-        names.withColumnRenamed("country1", "country")
-        .join(profiles, "iso3", "left")
-        .join(life, "iso3", "left")
-        .join(gdp.withColumnRenamed("country", "country2"), "country2", "left")
-        .join(indicators.withColumnRenamed("country", "country2"), "country2", "left")
-        .join(populations, "country", "left")
-        .join(religions, "country", "left")
-        .drop("iso3", "country2", "rel_pop", "total_pop")
+def _rows_per_country(**tables: DataFrame) -> DataFrame:
+    """Count each table's rows per country, in a column of its name, with one shuffle for all."""
+    rows = stack(
+        table.select(F.xxhash64("country").alias("_hash"), F.lit(1).alias(name))
+        for name, table in tables.items()
     )
+    return rows.groupBy("_hash").agg(*(F.count(name).alias(name) for name in tables))
+
+
+def _saltings(counts: DataFrame, attributes: DataFrame) -> list[Salting]:
+    """Find the countries crowded by case rows, by test rows, and once attributes multiply these."""
+    cases, tests, factor = F.col("cases"), F.col("tests"), F.coalesce("factor", F.lit(1))
+    loads = [(cases, cases), (tests, tests), (cases + tests, (cases + tests) * factor)]
+    parts = crowded_parts(counts.join(_rows_per_country(factor=attributes), "_hash", "left"), loads)
+    return [Salting(["country"], *pair) for pair in zip(["_salt", "_test_salt", "_salt"], parts)]
 
 
 def _panel_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -196,4 +197,5 @@ def _panel_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         "conf_per_mil": rounded_ratio(F.col("confirmed"), population, MILLION),
         "test_per_mil": rounded_ratio(F.col("tests_performed"), population, MILLION),
     }
-    return joined.withColumns(rates).select(*PANEL.schema.names, *extra)
+    unpacked = joined.withColumns(rates).select("*", F.inline_outer("religions"))
+    return unpacked.select(*PANEL.schema.names, *extra)

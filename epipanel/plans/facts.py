@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import per_million, rounded_difference
 from epipanel.operators.grouping import largest_per, stack
-from epipanel.operators.joins import attach
+from epipanel.operators.joins import attach, never_broadcast
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY, country_days, largest_daily_tests, with_calendar
 from epipanel.plans.reports import country_totals
@@ -32,8 +32,8 @@ def country_day_facts(sources: Sources) -> DataFrame:
     weather = country_weather(sources).select(*COUNTRY_DAY, *DAILY_MEASURES)
     days = (
         country_days(sources.cases)
-        .join(largest_daily_tests(sources.tests), COUNTRY_DAY, "left")
-        .join(weather, COUNTRY_DAY, "left")
+        .join(never_broadcast(largest_daily_tests(sources.tests)), COUNTRY_DAY, "left")
+        .join(never_broadcast(weather), COUNTRY_DAY, "left")
     )
     return _with_rate_and_calendar(attach(days, _places(sources), ["country"])).select(
         *COUNTRY_DAY,
@@ -56,8 +56,7 @@ def country_weather(sources: Sources) -> DataFrame:
 
 def days_with_weather(sources: Sources) -> DataFrame:
     """Return the rows of ``country_day_facts`` that have weather, without reading the tests."""
-    # Both sides have a row per day, so neither should be broadcast however small its files are.
-    days = country_days(sources.cases).hint("merge").join(country_weather(sources), COUNTRY_DAY)
+    days = never_broadcast(country_days(sources.cases)).join(country_weather(sources), COUNTRY_DAY)
     return _with_rate_and_calendar(days)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import threading
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans.enrichment import PANEL, Enrichment
 from epipanel.sources.catalog import Sources
 from epipanel.storage.versioned import VersionedTable
-from epipanel.storage.workspace import scratch_path, shared_folder
+from epipanel.storage.workspace import shared_folder
 
 _BUILD_LOCKS: dict[str, threading.RLock] = {}
 
@@ -22,17 +23,16 @@ def panel_table(spark: SparkSession, path: str) -> VersionedTable:
 def store_panel(sources: Sources, path: str | None = None) -> str:
     """Build the panel as a new table and return its path.
 
-    An existing table is refused, and a stopped run leaves none. Without a path the panel goes where
-    the reports look for it, or to a new folder if one is there already.
+    An existing table is refused, and a stopped run leaves none. Without a path the panel becomes
+    the newest version of this application's own, which the reports read.
     """
-    spark = sources.spark
     target = path or default_panel_path(sources)
+    table = panel_table(sources.spark, target)
     with _build_lock(target):
-        if panel_table(spark, target).exists():
-            if path:
-                raise FileExistsError(f"{path} holds a panel already")
-            target = scratch_path(spark, "panel")
-        panel_table(spark, target).create(Enrichment.of(sources).apply_in_order(sources.cases))
+        if path and table.exists():
+            raise FileExistsError(f"{path} holds a panel already")
+        store = table.create if path else table.replace_all
+        store(Enrichment.of(sources).apply_in_order(sources.cases))
     return target
 
 
@@ -42,8 +42,8 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def default_panel_path(sources: Sources) -> str:
-    """Return where this application keeps the panel of these sources, as they are now."""
-    return f"{shared_folder(sources.spark)}/panel-{sources.fingerprint()}"
+    """Return where this application keeps the panel of a source folder, without opening it."""
+    return f"{shared_folder(sources.spark)}/panel-{sha256(sources.folder.encode()).hexdigest()}"
 
 
 def stored_panel(sources: Sources, path: str | None = None) -> DataFrame:

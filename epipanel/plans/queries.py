@@ -1,7 +1,7 @@
 """Entry points for the panel, its stages and its reports.
 
 The reports run on the panel stored at ``panel_path``, which is built first if there is none.
-Without a path they share one panel per application and set of source files.
+Without a path they share one panel per application and source folder, which ``build_panel`` renews.
 """
 
 from __future__ import annotations
@@ -178,7 +178,8 @@ def religion_share(
 ) -> DataFrame:
     """Give each religion's share of the national population in one year."""
     sources = Sources(spark, source_dir)
-    return countries.religion_shares(sources.religions, sources.lookup, sources.countries, year)
+    names = countries.crosswalk(sources.lookup, sources.countries)
+    return countries.religion_shares(sources.religions, sources.lookup, names, year)
 
 
 def daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ HOURS_PER_READING = 3
 DAYTIME = ("06:00", "18:00")
 DAILY_MEASURES = ["avg_temp", "max_gust", "hours_rain", "humidity"]
 
-_EXACT_READING = "decimal(27,18)"
+# Means are exact while readings and their sums have up to 19 whole digits and 18 decimals.
+_EXACT_READING = "decimal(37,18)"
 
 # Nearly all readings are a small whole number followed by exactly this text.
 _USUAL_SUFFIXES = {"temp": " °c", "gust": " km/h", "rain": ".0 mm", "humidity": "%"}
@@ -57,11 +58,9 @@ def daily_weather(
         "rain",
         reading("humidity").alias("humidity"),
     )
-    # Only a day with a number too long for the decimal type is averaged in doubles.
-    avg_temp = F.when(
-        F.count("exact_temp") == F.count("temp"),
-        rounded_quotient(F.sum("exact_temp"), F.count("temp")),
-    ).otherwise(F.round(F.avg("temp"), 2))
+    all_fit = F.count("exact_temp") == F.count("temp")
+    total = F.when(all_fit, F.try_sum("exact_temp").try_cast(_EXACT_READING))
+    avg_temp = F.coalesce(rounded_quotient(total, F.count("temp")), F.round(F.avg("temp"), 2))
     return readings.groupBy("date", "city").agg(
         avg_temp.alias("avg_temp"),
         F.max("gust").alias("max_gust"),

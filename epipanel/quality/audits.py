@@ -12,8 +12,8 @@ from epipanel.operators.grouping import largest_per, stack
 from epipanel.operators.joins import attach
 from epipanel.operators.series import gaps
 from epipanel.plans import countries
+from epipanel.plans.attributes import attribute_counts
 from epipanel.plans.cases import COUNTRY_DAY
-from epipanel.plans.enrichment import country_attributes
 from epipanel.plans.feeds import feed_reports
 from epipanel.sources.catalog import Sources
 
@@ -46,12 +46,7 @@ def panel_fanout(sources: Sources) -> DataFrame:
         .groupBy("country")
         .agg(F.count_distinct("entity").alias("entities"))
     )
-    enriched = (
-        country_attributes(sources)
-        .groupBy("country")
-        .agg(F.count("*").alias("factor"), F.count_distinct("religion").alias("religions"))
-        .join(entities, "country", "left")
-    )
+    enriched = attribute_counts(sources).join(entities, "country", "left")
     # A country without a national row has no factor, and keeps its case rows as they are.
     return counts.join(enriched, "country", "left").select(
         "country",

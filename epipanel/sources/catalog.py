@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from epipanel.session import run_side_by_side
 from epipanel.sources import schemas
 from epipanel.sources.schemas import PANEL_SOURCES, Table
-from epipanel.storage.folders import Folder, fingerprint
 
 # A stream works off a backlog in batches of about this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -49,10 +48,6 @@ class Sources:
         """Fail unless all sources of the panel have their declared columns and types."""
         run_side_by_side(self.spark, [partial(self.read, table) for table in PANEL_SOURCES])
 
-    def fingerprint(self) -> str:
-        """Return a short text that changes when the files of a panel source are replaced."""
-        return fingerprint(Folder(self.spark, self.path(table)) for table in PANEL_SOURCES)
-
     @property
     def cases(self) -> DataFrame:
         """New confirmed cases by date and country."""

@@ -1,5 +1,6 @@
 """The panel and its reports: a worked example, storage guarantees, and publishing."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 
 from epipanel.explore.rankings import totals_largest_first
 from epipanel.explore.rows import cases_in_date_order
+from epipanel.maintenance.queries import refresh_panel
 from epipanel.plans import publish, queries
 from epipanel.plans.panel import panel_table
+from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, WEATHER, SchemaError
 from tests.datasets import APR_1, MAR_28, MAR_30, WORKED_EXAMPLE
 from tests.support import (
@@ -129,10 +132,14 @@ def test_another_table_is_not_taken_for_a_panel(spark, worked, tmp_path):
         queries.country_totals(spark, worked, str(tmp_path))
 
 
-def test_default_panel_follows_its_sources(spark, tmp_path):
+def test_default_panel_needs_no_sources_until_a_build_renews_it(spark, tmp_path, monkeypatch):
     source_dir = write_sources(tmp_path, {CASES.name: [(MAR_28, "A", 1)]})
     assert_same_rows(queries.country_totals(spark, source_dir), [("A", 1)])
     add_file(source_dir, CASES, [(MAR_30, "A", 2)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Sources, "path", lambda *_: pytest.fail("a source was touched"))
+        assert queries.panel_all(spark, source_dir).count() == 1
+    queries.build_panel(spark, source_dir)
     assert_same_rows(queries.country_totals(spark, source_dir), [("A", 3)])
 
 
@@ -154,6 +161,29 @@ def test_publishing_carries_on_after_a_stop(spark, worked, tmp_path, monkeypatch
         assert_matches_spec(spark.read.parquet(str(tmp_path / name)), name, worked)
 
 
+def test_publishing_after_a_refresh_redoes_the_reports(spark, tmp_path):
+    revision = (1, dt.datetime(2020, 5, 1), MAR_28, "Austria", "set", 10200)
+    source_dir = write_sources(tmp_path / "in", WORKED_EXAMPLE | {"case_revisions": [revision]})
+    output = tmp_path / "out"
+
+    def published_world_cases():
+        queries.publish_reports(spark, source_dir, str(output))
+        return spark.read.parquet(str(output / "world_share")).first().world_confirmed
+
+    assert published_world_cases() == 461
+    refresh_panel(spark, source_dir, str(output / "panel_all"))
+    assert published_world_cases() == 10460
+    assert len(list(output.glob("_superseded/*"))) == len(publish.REPORTS)
+
+
+def test_mean_temperature_is_exact_for_long_readings(spark, tmp_path):
+    # The absurd readings are made up.
+    temps = ["1000000000000000000.01 °c", "-1000000000000000000 °c"]
+    readings = [(MAR_28, "Port", "12:00", temp, None, None, None) for temp in temps]
+    source_dir = write_sources(tmp_path, {WEATHER.name: readings})
+    assert queries.daily_weather(spark, source_dir).first().avg_temp == 0.01
+
+
 def test_publishing_writes_nothing_from_a_mistyped_source(spark, tmp_path):
     source_dir = write_sources(tmp_path / "sources", WORKED_EXAMPLE)
     (file,) = Path(source_dir, f"{WEATHER.name}.parquet").iterdir()

@@ -10,13 +10,14 @@ from epipanel.jobs import JOBS
 from epipanel.operators import neighbours
 from epipanel.operators.grouping import stack
 from epipanel.operators.joins import attach
+from epipanel.plans.attributes import country_attributes
 from epipanel.plans.countries import populations
-from epipanel.plans.enrichment import Enrichment, country_attributes
+from epipanel.plans.enrichment import Enrichment
 from epipanel.plans.weather import daily_weather
 from epipanel.quality.keys import offending_rows
 from epipanel.sources.catalog import Sources
-from epipanel.sources.schemas import CASES, RELIGIONS, TESTS
-from epipanel.storage.versioned import FEW_CHANGED_ROWS, VersionedTable
+from epipanel.sources.schemas import CASES, COUNTRIES, LOOKUP, RELIGIONS, TESTS
+from epipanel.storage.versioned import VersionedTable
 from epipanel.storage.workspace import checkpointed
 from tests import datasets
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     assert_same_rows,
     day,
     final_plan,
+    jobs_run_by,
     settings,
     stored_files,
     write_sources,
@@ -133,7 +135,7 @@ def test_reading_many_changes_spreads_a_crowded_key(spark, crowded, tmp_path):
     cases = Sources(spark, crowded).cases
     table = VersionedTable(spark, str(tmp_path), CASES.key)
     table.create(cases)
-    others = spark.range(FEW_CHANGED_ROWS).select(F.col("id").cast("string").alias("country"))
+    others = spark.range(200_000).select(F.col("id").cast("string").alias("country"))
     table.upsert(cases.limit(0), cleared=stack([cases.where("country = 'Czechia'"), others]))
     with settings(spark, AS_IF_LARGE):
         current = checkpointed(table.read())
@@ -141,6 +143,61 @@ def test_reading_many_changes_spreads_a_crowded_key(spark, crowded, tmp_path):
     assert_same_rows(current, cases.where("country != 'Czechia'"))
 
 
+def repeated_country(folder, copies):
+    """Return the worked example with that many copies of one national row and of its profile."""
+    source_dir = write_sources(folder, datasets.WORKED_EXAMPLE)
+    for table in (LOOKUP, COUNTRIES):
+        add_file(source_dir, table, datasets.WORKED_EXAMPLE[table.name][:1] * (copies - 1))
+    return source_dir
+
+
+def test_fanout_audit_multiplies_counts_and_not_rows(spark, tmp_path):
+    audit = JOBS["panel_fanout_audit"](spark, repeated_country(tmp_path, 100))
+    # Crosswalk 100², profile 100, population 100, and two religions by crosswalk and population.
+    factor = 100**2 * 100 * 100 * (2 * 100**2 * 100)
+    expected = ("Czechia", 3, 4 * factor, 2, 2, (2 * 100 + 150 - 4) * factor, 246)
+    assert_same_rows(audit.where("country = 'Czechia'"), [expected])
+
+
+def test_a_repeated_country_is_multiplied_by_many_tasks(spark, tmp_path):
+    sources = Sources(spark, repeated_country(tmp_path, 6))
+    with settings(spark, AS_IF_LARGE):
+        split = checkpointed(country_attributes(sources, max_unsplit_rows=10_000))
+    assert largest_task_share(split) < 0.3
+
+    def counted(attributes):
+        rows = attributes.select("*", F.inline_outer("religions")).drop("religions")
+        return rows.groupBy(sorted(rows.columns)).count()
+
+    assert_same_rows(counted(split), counted(country_attributes(sources)))
+
+
+def test_a_date_limit_reaches_both_scans(spark, worked):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = JOBS["cases_as_known_on"](spark, worked, day(27))._jdf.queryExecution().toString()
+    assert plan.count("LessThanOrEqual(date,2020-03-29)") == 2
+
+
+def test_cases_are_measured_once_for_all_jobs(spark, worked):
+    JOBS["weekly_growth"](spark, worked)
+    reading_the_schema = jobs_run_by(spark, lambda: Sources(spark, worked).cases)
+    assert jobs_run_by(spark, lambda: JOBS["case_spikes"](spark, worked)) == reading_the_schema
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["country_day_facts", "weekly_test_positivity", "cases_by_test_entity", "cases_with_daily_tests"],
+)
+def test_daily_tables_are_never_broadcast(spark, worked, name):
+    assert not re.search(r"BroadcastHashJoin \[[^]]*date", final_plan(JOBS[name](spark, worked)))
+
+
+def test_panel_is_sorted_before_religions_repeat_its_rows(spark, worked):
+    sources = Sources(spark, worked)
+    plan = final_plan(Enrichment.of(sources).apply_in_order(sources.cases))
+    assert plan.index("Generate inline(religions") < plan.index("Exchange rangepartitioning")
+
+
 def test_pivots_of_a_large_cell_are_limited_before_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "checkpointed", lambda frame: frame)
     placed = spark.range(5000).selectExpr("id % 2 AS cell", "array(double(id)) AS vector")
