@@ -42,10 +42,16 @@ class Flow:
     write: Callable[[DataFrame, str], None] | None = None
 
     def start(self, poll_seconds: int | None = None) -> StreamingQuery:
-        """Start or resume the stream: until its files are used up, or polling for new ones."""
+        """Start or resume the stream: until its files are used up, or polling for new ones.
+
+        A new stream begins with the first file, so it refuses a table that has rows already.
+        """
+        checkpoint = self.table.folder / "_checkpoint"
+        if self.table.exists() and not checkpoint.exists():
+            raise FileExistsError(f"{self.table.folder.path} holds a table that no stream started")
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.table.folder / "_checkpoint").path)
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._write_once)
         )
         if poll_seconds is None:

@@ -1,9 +1,11 @@
 """Streams end with the same tables whatever the arrival order, batch boundaries and restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from epipanel.maintenance.revisions import DAY, quarantine_of
+from epipanel.plans.queries import build_panel, panel_all
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, LOOKUP, REVISIONS, TESTS, WEATHER
 from epipanel.storage.versioned import VersionedTable
@@ -98,6 +100,22 @@ def test_late_rows_move_and_undo_alerts(spark, tmp_path):
     assert_same_rows(alerts(), [])
 
 
+def test_a_batch_without_alerts_stores_no_rows(spark, tmp_path):
+    rows = {LOOKUP.name: [("A", "AAA", None, 20000)], CASES.name: [(day(3), "A", 10)]}
+    source_dir, path = write_sources(tmp_path / "sources", rows), str(tmp_path / "alerts")
+    queries.stream_incidence_alerts(spark, source_dir, path)
+    add_file(source_dir, CASES, [(day(30), name, 1) for name in "ABCDEF"])
+    assert queries.stream_incidence_alerts(spark, source_dir, path).count() == 1
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files(path)) == 1
+
+
+def test_stream_refuses_a_panel_that_it_did_not_start(spark, worked, tmp_path):
+    built = build_panel(spark, worked, str(tmp_path)).count()
+    with pytest.raises(FileExistsError, match="no stream started"):
+        queries.stream_panel_append(spark, worked, str(tmp_path))
+    assert panel_all(spark, worked, str(tmp_path)).count() == built
+
+
 def test_stream_leaves_the_session_as_it_was(spark, small):
     before = spark.conf.getAll
     assert_matches_spec(queries.stream_country_totals(spark, small), "stream_country_totals", small)
