@@ -24,7 +24,6 @@ LAST_KNOWN_DAY = dt.date(2021, 5, 9)
 HORIZON_DAYS = 14
 FIRST_SCORED_WEEK = dt.date(2021, 2, 1)
 
-_BACKTESTS = 4
 _RHYTHM_WEEKS = 8
 _TREND_WEEKS = 4
 _RIDGE_PENALTY = 10.0
@@ -36,16 +35,18 @@ def forecast(days: DataFrame, last_known: dt.date, horizon: int = HORIZON_DAYS)
     """Predict each country's cases on the ``horizon`` days after ``last_known``, from no later day.
 
     The logarithm of a day's cases is the latest week's level plus the country's weekday rhythm,
-    corrected for recent growth. ``baseline`` is the last count: the forecast to beat, and the one
-    given to a country that has been silent for two months.
+    corrected for recent growth. The correction is learned from forecasts made every ``horizon``
+    days through the whole history. ``baseline`` is the last count: the forecast to beat, and the
+    one given to a country that has been silent for two months.
     """
     history = days.where(F.col("date") <= last_known)
-    history = history.withColumn("cases", at_least_zero(F.col("cases")))
-    origins = [last_known - dt.timedelta(days=horizon * back) for back in range(_BACKTESTS + 1)]
-    first_needed = min(origins) - dt.timedelta(weeks=_RHYTHM_WEEKS)
+    history = checkpointed(history.withColumn("cases", at_least_zero(F.col("cases"))))
+    # A day is the outcome of one origin and in the recent past of a few, however long the history.
+    age = F.datediff(F.lit(last_known), "date")
+    latest = at_least_zero(F.floor((age - _RHYTHM_WEEKS * DAYS_PER_WEEK) / horizon) + 1)
     around_origins = (
-        checkpointed(history.where(F.col("date") > first_needed))
-        .withColumn("origin", F.explode(F.lit(origins)))
+        history.withColumn("back", F.explode(F.sequence(latest, F.floor(age / horizon) + 1)))
+        .withColumn("origin", F.date_sub(F.lit(last_known), (F.col("back") * horizon).cast("int")))
         .withColumns({"ahead": F.datediff("date", "origin"), "y": F.log1p("cases")})
     )
     states = checkpointed(_states_at_origins(around_origins))

@@ -22,11 +22,11 @@ _FINAL_STEP = 1e-6
 _LONG_STEP, _NO_GAIN = 1e-2, 1e-8
 
 
-def daily_case_rate_model(facts: DataFrame) -> DataFrame:
+def daily_case_rate_model(facts: DataFrame, max_passes: int = _MAX_PASSES) -> DataFrame:
     """Return the factor by which one unit of each term multiplies cases per million.
 
     ``facts`` is the result of ``epipanel.plans.facts.days_with_weather``. The factors are null if
-    the likelihood has no unique finite maximum.
+    the likelihood has no unique finite maximum. Running out of passes is an error.
     """
     weather = ["avg_temp", "max_gust", "humidity"]
     terms = {
@@ -43,7 +43,7 @@ def daily_case_rate_model(facts: DataFrame) -> DataFrame:
         )
     )
     scaling = Scaling.fit(observations, list(terms))
-    coefficients = fit_poisson(observations, scaling)
+    coefficients = fit_poisson(observations, scaling, max_passes)
     names = ["intercept", *terms]
     ratios = [None] * len(names) if coefficients is None else np.exp(coefficients)
     return small_frame(
@@ -53,7 +53,7 @@ def daily_case_rate_model(facts: DataFrame) -> DataFrame:
     )
 
 
-def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
+def fit_poisson(observations: DataFrame, scaling: Scaling, max_passes: int) -> np.ndarray | None:
     """Fit ``count`` per ``exposure`` on the scaled columns, with one aggregate per Newton step.
 
     Returns the intercept and slopes, or None if the terms are dependent or a coefficient runs off
@@ -65,7 +65,7 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
     derivatives_at = _derivatives(scaling.apply(observations), scaling.columns)
     accepted = np.array([math.log(count / exposure), *np.zeros(len(scaling.columns))])
     step, best = np.zeros_like(accepted), -math.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         likelihood, gradient, curvature = derivatives_at(accepted + step)
         overshot = not math.isfinite(likelihood) or likelihood < best - 1e-10 * abs(best)
         if overshot:
@@ -79,7 +79,7 @@ def fit_poisson(observations: DataFrame, scaling: Scaling) -> np.ndarray | None:
             return scaling.to_own_units() @ (accepted + step)
         if np.abs(step).max() > _LONG_STEP and gradient @ step < _NO_GAIN:
             return None
-    return None
+    raise RuntimeError(f"the rate model didn't converge in {max_passes} passes")
 
 
 def _derivatives(

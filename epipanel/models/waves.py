@@ -15,24 +15,28 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epipanel.functions.arithmetic import at_least_zero
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.operators.grouping import spread
 from epipanel.operators.series import by_day
 
-_WAVE_COLUMNS = """
-    country string, wave int, height double, peak double, width double,
-    background_cases double, explained_share double
-"""
+_WAVE_SCHEMA = pa.schema(
+    {"country": pa.string(), "status": pa.string(), "wave": pa.int32()}
+    | dict.fromkeys(["height", "peak", "width", "background_cases", "explained_share"], pa.float64())
+)
 _PARAMETERS = 3
 _WEEKS_FOR_FIRST_WAVE, _WEEKS_PER_FURTHER_WAVE = 4, 6
+_WAVES_TRIED_TOGETHER = 3
 _FIRST_WIDTH_DAYS = 21
 _FLAT_LOG_WIDTH = 30
 _BACKLOG_FACTOR = 5
 # Fitting fourth roots evens out noise that grows with the counts.
 _ROOT = 0.25
-_MAX_STEPS = 60
+_MAX_STEPS = 200
+# If even steps this strongly damped gain nothing, the fit is at a minimum.
+_HOPELESS_DAMPING = 1e8
 
 
 def fit_wave_curves(days: DataFrame) -> DataFrame:
@@ -40,12 +44,16 @@ def fit_wave_curves(days: DataFrame) -> DataFrame:
 
     A wave has a ``peak_date``, ``peak_cases`` per day, a standard deviation ``width_days`` and a
     ``size``, the cases under its whole curve. ``background_cases`` per day and the
-    ``explained_share`` of the variance in weekly means describe the country's whole fit. A flat
-    series has no waves, nor has one of fewer than four weeks.
+    ``explained_share`` of the variance in weekly means describe the country's whole fit.
+
+    Every country has a ``status``: ``fitted``, ``unconverged`` if the fit was still improving when
+    it ran out of steps, ``flat`` if no wave stands out from the noise, or ``too short`` below four
+    weeks. The last two have one row, with null in the columns of a wave.
     """
     by_country = spread(_weekly_means(days), "country").groupBy("country")
-    return by_country.applyInArrow(_fit_country, _WAVE_COLUMNS).select(
+    return by_country.applyInArrow(_fit_country, from_arrow_schema(_WAVE_SCHEMA)).select(
         "country",
+        "status",
         "wave",
         F.date_from_unix_date(F.round("peak").cast("int")).alias("peak_date"),
         F.col("height").alias("peak_cases"),
@@ -79,34 +87,58 @@ def _weekly_means(days: DataFrame) -> DataFrame:
 
 
 def _fit_country(weeks: pa.Table) -> pa.Table:
-    """Add one wave at a time and refit all, while the Bayesian information criterion improves."""
     weeks = weeks.sort_by("day")
     day, cases, weight = (weeks[name].to_numpy() for name in ("day", "cases", "weight"))
-    quiet_level = max(np.quantile(cases, 0.1), 0.01)
-    waves, loss = np.array([[math.log(quiet_level), day[0], _FLAT_LOG_WIDTH]]), math.inf
-    fitted, _ = _curve(day, waves)
-    required_gain = len(day) ** (_PARAMETERS / len(day))
+    waves, converged = _best_waves(day, cases, weight)
+    errors = cases - _curve(day, waves)[0]
+    if len(waves) > 1:
+        status = "fitted" if converged else "unconverged"
+    else:
+        status = "flat" if len(day) >= _WEEKS_FOR_FIRST_WAVE else "too short"
+    fit = {
+        "country": weeks["country"][0].as_py(),
+        "status": status,
+        "background_cases": math.exp(waves[0, 0]) if cases.any() else 0.0,
+        "explained_share": 1 - np.mean(errors**2) / cases.var() if np.ptp(cases) else None,
+    }
+    in_order = sorted(waves[1:], key=lambda wave: wave[1])
+    rows = [
+        {"wave": number, "height": math.exp(height), "peak": peak, "width": math.exp(width), **fit}
+        for number, (height, peak, width) in enumerate(in_order, start=1)
+    ]
+    return pa.Table.from_pylist(rows or [fit], _WAVE_SCHEMA)
+
+
+def _best_waves(day: np.ndarray, cases: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Start from the best background alone, and add waves while each is worth its parameters."""
+    roots = (cases + 1) ** _ROOT
+    level = np.average(roots, weights=weight)
+    loss, converged = weight @ (roots - level) ** 2, True
+    waves = _background(level ** (1 / _ROOT) - 1, day)
+    start = _background(np.quantile(cases, 0.1), day)
     most_waves = 1 + (len(day) - _WEEKS_FOR_FIRST_WAVE) // _WEEKS_PER_FURTHER_WAVE
-    while len(waves[1:]) < most_waves and (seed := _next_wave(day, cases, fitted)):
-        trial, trial_loss = _refine(np.vstack([waves, seed]), day, cases, weight)
-        if trial_loss * required_gain >= loss:
+    while len(start) <= most_waves and (seed := _next_wave(day, cases, _curve(day, start)[0])):
+        start, new_loss, settled = _refine(np.vstack([start, seed]), day, cases, weight)
+        if new_loss * _required_gain(len(day), len(waves) - 1, len(start) - 1) < loss:
+            waves, loss, converged = start, new_loss, settled
+        # One of several like waves explains little, so the first few may count only together.
+        elif len(start) > _WAVES_TRIED_TOGETHER:
             break
-        waves, loss = trial, trial_loss
-        fitted, _ = _curve(day, waves)
-    background, waves = math.exp(waves[0, 0]), waves[1:]
-    log_height, peak, log_width = waves[np.argsort(waves[:, 1])].T
-    explained = 1 - np.mean((cases - fitted) ** 2) / cases.var() if np.ptp(cases) else None
-    return pa.table(
-        {
-            "country": weeks["country"].slice(0, len(waves)),
-            "wave": np.arange(1, len(waves) + 1, dtype=np.int32),
-            "height": np.exp(log_height),
-            "peak": peak,
-            "width": np.exp(log_width),
-            "background_cases": np.full(len(waves), background),
-            "explained_share": pa.array([explained] * len(waves), pa.float64()),
-        }
-    )
+    return waves, converged
+
+
+def _background(level: float, day: np.ndarray) -> np.ndarray:
+    return np.array([[math.log(max(level, 1e-3)), day[0], _FLAT_LOG_WIDTH]])
+
+
+def _required_gain(weeks: int, waves_before: int, waves_after: int) -> float:
+    """Return the factor by which further waves must lower the loss.
+
+    This is the Bayesian information criterion, counting the free choice of a wave's place as one
+    more parameter, and with the weeks left over in place of all weeks, which matters if few are.
+    """
+    left_over = max(weeks - _PARAMETERS * waves_after - 1, 0.5)
+    return weeks ** ((_PARAMETERS + 1) * (waves_after - waves_before) / left_over)
 
 
 def _next_wave(day: np.ndarray, cases: np.ndarray, fitted: np.ndarray) -> list[float] | None:
@@ -132,8 +164,11 @@ def _curve(day: np.ndarray, waves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _refine(
     waves: np.ndarray, day: np.ndarray, cases: np.ndarray, weight: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Improve all waves by Levenberg-Marquardt steps, keeping peaks within the reported weeks."""
+) -> tuple[np.ndarray, float, bool]:
+    """Improve all waves by Levenberg-Marquardt steps, keeping peaks within the reported weeks.
+
+    Returns the waves, their loss, and whether the steps converged.
+    """
     top = math.log(cases.max())
     lowest = [top - 20, day[0], math.log(DAYS_PER_WEEK)]
     highest = [top + 1, day[-1], math.log(day[-1] - day[0])]
@@ -144,8 +179,10 @@ def _refine(
         trial_loss = weight @ errors**2
         if trial_loss >= loss:
             damping *= 5
+            if damping > _HOPELESS_DAMPING:
+                return waves, loss, True
         elif trial_loss > 0.999 * loss:
-            return trial, trial_loss
+            return trial, trial_loss, True
         else:
             waves, loss, damping = trial, trial_loss, damping / 3
             jacobian = slopes * _ROOT * (fitted + 1) ** (_ROOT - 1)
@@ -153,4 +190,4 @@ def _refine(
         step = np.linalg.solve(curvature + np.diag(damping * np.diag(curvature) + 1e-9), gradient)
         trial = np.clip(waves + step.reshape(waves.shape), lowest, highest)
         trial[0, 2] = _FLAT_LOG_WIDTH
-    return waves, loss
+    return waves, loss, False

@@ -16,7 +16,8 @@ Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 
-# These settings only tune the jobs. Results are the same in any session.
+# These settings only tune the jobs. Only approximations and the last digits of
+# floating-point sums can differ between sessions.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

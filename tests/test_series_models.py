@@ -1,5 +1,7 @@
 """Models of daily series against brute force, planted truths and held-out accuracy."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from epipanel.models import curves, effects, factors, forecasts, queries, rates
 from epipanel.models.waves import fit_wave_curves
 from epipanel.plans.cases import country_days
+from epipanel.plans.facts import days_with_weather
 from epipanel.session import small_frame
 from epipanel.sources.catalog import Sources
-from tests.support import assert_same_rows, day, spec_frame
+from tests.support import assert_same_rows, day, settings, spec_frame, write_sources
 
 DAYS = "country string, date date, cases bigint"
 RATE_FACTS = (
@@ -85,6 +88,11 @@ def test_rate_model_without_a_finite_fit_is_null(spark, fault):
     assert [row[1:] for row in found] == [(None, len(rows))] * 9
 
 
+def test_rate_model_that_runs_out_of_passes_fails(spark, small):
+    with pytest.raises(RuntimeError, match="didn't converge"):
+        rates.daily_case_rate_model(days_with_weather(Sources(spark, small)), max_passes=2)
+
+
 def test_overlapping_waves_are_recovered(spark):
     planted = [(80, 20.0, 500.0), (150, 25.0, 1200.0)]
     offsets = np.arange(280)
@@ -96,7 +104,10 @@ def test_overlapping_waves_are_recovered(spark):
     rows += [("Two", day(110), 20000), ("Two", day(165), -3000)]
     rows += [("None", day(n), -n % 2 - 1) for n in range(90)] + [("Brief", day(0), 50)]
     rows += [("Flat", day(n), 40) for n in range(90)]
-    waves = fit_wave_curves(small_frame(spark, rows, DAYS)).orderBy("wave").collect()
+    fits = fit_wave_curves(small_frame(spark, rows, DAYS)).orderBy("wave").collect()
+    statuses = {"Two": "fitted", "None": "flat", "Flat": "flat", "Brief": "too short"}
+    assert {fit.country: fit.status for fit in fits} == statuses
+    waves = [fit for fit in fits if fit.wave]
     assert [(wave.country, wave.wave) for wave in waves] == [("Two", 1), ("Two", 2)]
     for wave, (peak, width, height) in zip(waves, planted, strict=True):
         assert abs((wave.peak_date - day(peak)).days) <= 1
@@ -105,10 +116,19 @@ def test_overlapping_waves_are_recovered(spark):
     assert waves[0].background_cases == pytest.approx(20, rel=0.1)
 
 
+@pytest.mark.parametrize("length", [35, 91, 480])
+def test_noise_around_a_flat_level_is_no_wave(spark, length):
+    counts = np.random.default_rng(7).poisson([[3], [40], [5000]] * 40, (120, length))
+    rows = [(f"C{place}", day(n), count) for (place, n), count in np.ndenumerate(counts)]
+    fits = fit_wave_curves(small_frame(spark, rows, DAYS)).toPandas()
+    assert (fits.status == "flat").sum() >= 0.95 * len(counts)
+
+
 def test_waves_explain_noisy_series(spark, medium):
     fitted = queries.fit_wave_curves(spark, medium).toPandas().groupby("country")
     active_weeks = (curves_of(medium, "W") > 0).sum(axis=1)
     assert set(active_weeks[active_weeks > 3].index) <= set(fitted.groups)
+    assert set(spec_frame("country_days", medium).country) == set(fitted.groups)
     assert fitted.explained_share.first().median() > 0.9
 
 
@@ -130,6 +150,13 @@ def test_forecast_beats_the_last_count_and_ignores_the_future(spark, medium):
     assert_same_rows(forecasts.forecast_daily_cases(altered).drop("actual"), result.drop("actual"))
 
 
+def test_forecast_learns_from_the_whole_history(spark, small):
+    days, summer = country_days(Sources(spark, small).cases), F.col("date").between(day(90), day(150))
+    altered = days.withColumn("cases", F.when(summer, F.dayofmonth("date")).otherwise(F.col("cases")))
+    totals = [forecasts.forecast_daily_cases(d).agg(F.sum("predicted")).first()[0] for d in (days, altered)]
+    assert totals[0] != pytest.approx(totals[1], rel=1e-3)
+
+
 def test_forecast_of_a_long_silent_country_is_its_last_count(spark):
     rows = [("Silent", day(0), 7), ("Silent", day(401), -3), ("Silent", day(415), 1)]
     rows.append(("New", day(402), 9))
@@ -214,12 +241,32 @@ def test_planted_factors_rank_first(spark):
     table = pd.DataFrame(noise, columns=columns)
     table["label"] = 3 * (table.avg_temp.abs() < 0.7) + 0.7 * table.gini
     table["country"], table["date"] = table.index % 100, table.index // 100
-    found = factors.rank_spread_factors(spark.createDataFrame(table)).collect()
+    ranking = factors.rank_spread_factors(spark.createDataFrame(table))
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        assert_same_rows(factors.rank_spread_factors(spark.createDataFrame(table)), ranking)
+    found = ranking.collect()
     assert [row.factor_group for row in found[:2]] == ["weather", "economy"]
     assert found[2].importance < 0.1 * found[1].importance
     assert found[0].held_out_r_squared > 0.7
 
 
+def test_the_rarest_religion_and_a_test_entity_are_found(spark, tmp_path):
+    rows = defaultdict(list)
+    for place in range(120):
+        name, has_rarest = f"C{place}", place % 2
+        rows["lookup_table"].append((name, name, None, 10**6))
+        rows["countries"].append((name, name, None, None, None, None))
+        rows["religions"] += [(name, 2020, f"Faith {n}", 900 - n) for n in range(11 + has_rarest)]
+        for offset in range(30):
+            swabbed = (offset + place // 2) % 2
+            rows["covid19_tests"].append((day(offset), name, ["people", "swabs"][swabbed], 100))
+            rows["covid19_basic_differences"].append((day(offset), name, 20**has_rarest * 5**swabbed))
+    found = queries.rank_spread_factors(spark, write_sources(tmp_path, rows)).collect()
+    assert [row.factor_group for row in found[:2]] == ["religion", "testing"]
+    assert found[1].importance > 3 * found[1].importance_error
+    assert found[0].held_out_r_squared > 0.95
+
+
 def test_factors_are_ranked_from_dirty_sources(spark, awkward):
     found = queries.rank_spread_factors(spark, awkward).toPandas()
     days = spec_frame("country_day_facts", awkward).query("incidence >= 0")
