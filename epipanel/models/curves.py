@@ -18,6 +18,7 @@ from epipanel.session import run_side_by_side
 from epipanel.storage.workspace import checkpointed
 
 FEWEST_CASES = 1000
+REACH = 0.35
 
 _RESTARTS = 3
 _MISPLACED_SHARE = 0.01
@@ -48,7 +49,7 @@ def case_curves(days: DataFrame, period: Column, fewest_cases: int = FEWEST_CASE
     return countries.select("country", "total_cases", curve.alias("curve"))
 
 
-def similar_case_curves(days: DataFrame, neighbours: int = 3, reach: float = 0.5) -> DataFrame:
+def similar_case_curves(days: DataFrame, neighbours: int = 3, reach: float = REACH) -> DataFrame:
     """Return for each country the others whose weekly curves have the highest cosine with its own.
 
     The default ``reach`` finds nearly all true neighbours; 1 finds all. Similarities are exact.

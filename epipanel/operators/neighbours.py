@@ -2,8 +2,8 @@
 
 The method follows the pivot-based join of Lu, Shen, Chen and Ooi (VLDB 2012), applied recursively:
 
-1. A cell with too many points picks some as pivots and hands every point to the nearest one, until
-   all cells are small. Cells so follow the density of the data.
+1. A cell with too many points finds pivots by k-means and hands every point to the nearest one,
+   until all cells are small. Cells so follow the density of the data and have short borders.
 2. A search in a point's own cell gives a radius that holds its k nearest neighbours.
 3. The point visits the other cells that this radius reaches, which are few.
 
@@ -28,13 +28,16 @@ from pyspark.sql.types import StructType
 from epipanel.operators.grouping import spread
 from epipanel.storage.workspace import checkpointed, materialised
 
-CELL_SIZE = 1024
+CELL_SIZE = 4096
 
 _MAX_PIVOTS = 256
+# Pivots are fitted to this many points of a cell; all points are then assigned to them.
+_SAMPLE_SIZE, _K_MEANS_STEPS = 4096, 5
 _CHUNK = ("cell", "chunk")
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS, _MATRIX_ROWS = 16_384, 1024
 _ROUNDING_ERROR = 1e-12
-_PLACED = "id string, vector array<double>, radius double, cell bigint"
+_PLACED = "id string, vector array<double>, home bigint, radius double, cell bigint"
+_PIVOTS = "cell bigint, child bigint, vector array<double>, offset double"
 _FOUND = "id string, neighbour string, distance double"
 
 _Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -46,8 +49,9 @@ def nearest_neighbours(
     """Return ``id``, ``neighbour``, Euclidean ``distance`` and ``rank`` for each point's nearest k.
 
     ``points`` has a unique text ``id`` and a ``vector``. With a ``reach`` of 1 the result is exact.
-    A smaller one visits only the cells within that share of the radius, which in many dimensions
-    saves most visits and misses few neighbours; reported distances are true either way.
+    A smaller one allows only that share of the radius for all borders crossed together, which in
+    many dimensions saves most visits and misses few neighbours. Up to ``cell_size`` points there
+    are no borders, so nothing is missed. Reported distances are always true.
     """
     # No split can part equal vectors, so k + 1 of them stand in the search for all their copies.
     points = checkpointed(points)
@@ -67,7 +71,7 @@ def nearest_neighbours(
 def _search(points: DataFrame, k: int, reach: float, cell_size: int) -> DataFrame:
     """Return for each point the k nearest members of every cell that it has to visit."""
     root = F.lit(0).cast("bigint")
-    placed = points.withColumns({"radius": F.lit(np.inf), "cell": root})
+    placed = points.withColumns({"home": root, "radius": F.lit(np.inf), "cell": root})
     levels = []
     while not (pivots := _pivots(placed, k, cell_size, seed=len(levels))).isEmpty():
         levels.append(pivots)
@@ -76,28 +80,50 @@ def _search(points: DataFrame, k: int, reach: float, cell_size: int) -> DataFram
     at_home = _by_cell(placed, placed, partial(_closest, k), _FOUND)
     if not levels:
         return at_home
+    at_home = materialised(at_home)
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
-    visitors = placed.join(bounds, "id", "left").select(
-        "id", "vector", F.least("radius", "bound").alias("radius"), root.alias("cell")
-    )
+    start = {"home": F.col("cell"), "radius": F.least("radius", "bound"), "cell": root}
+    visitors = placed.join(bounds, "id", "left").withColumns(start).drop("bound")
     for pivots in levels:
         visitors = _by_cell(materialised(visitors), pivots, partial(_descend, k, reach), _PLACED)
-    return _by_cell(materialised(visitors), placed, partial(_closest, k), _FOUND)
+    abroad = visitors.where(F.col("cell") != F.col("home"))
+    return at_home.unionByName(_by_cell(abroad, placed, partial(_closest, k), _FOUND))
 
 
 def _pivots(placed: DataFrame, k: int, cell_size: int, seed: int) -> DataFrame:
-    """Draw different vectors from each oversized cell; each heads a new ``child`` cell."""
+    """Fit pivots to different vectors of each oversized cell; each heads a new ``child`` cell."""
     crowded = placed.groupBy("cell").count().where(F.col("count") > cell_size)
-    # Random cells differ in size. Aiming at a sixth of the limit leaves few to be split again.
-    wanted = F.greatest(F.col("count") * 6 / cell_size, F.lit(k + 1))
     draw = F.dense_rank().over(Window.partitionBy("cell").orderBy("child"))
     drawn = (
         placed.join(crowded, "cell")
         .withColumn("child", F.xxhash64("vector", F.lit(seed)))
         .withColumn("draw", draw)
-        .where((F.col("draw") <= max(_MAX_PIVOTS, k + 1)) & (F.col("draw") <= wanted))
+        .where(F.col("draw") <= max(_SAMPLE_SIZE, k + 1))
     )
-    return checkpointed(drawn.select("cell", "child", "vector").distinct())
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.take(np.unique(sample["child"], return_index=True)[1])
+        # Cells differ in size. Aiming at a third of the limit leaves few to be split again.
+        wanted = max(min(sample["count"][0].as_py() * 3 // cell_size, _MAX_PIVOTS), k + 1)
+        centres, offsets = _k_means(_vectors(sample), wanted, fewest=k + 1)
+        named = sample.select(["cell", "child"]).slice(0, len(centres))
+        return named.append_column("vector", [centres.tolist()]).append_column("offset", [offsets])
+
+    return checkpointed(drawn.groupBy("cell").applyInArrow(fit, _PIVOTS))
+
+
+def _k_means(points: np.ndarray, wanted: int, fewest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return centres that each have points of their own, and the distance to the nearest such."""
+    centres = trial = points[:wanted]
+    offsets = np.zeros(len(centres))
+    for _ in range(_K_MEANS_STEPS + 1):
+        used, labels = np.unique(_squared_distances(points, trial).argmin(axis=1), return_inverse=True)
+        if len(used) < fewest:
+            break
+        centres, offsets = trial[used], np.full(len(used), np.inf)
+        np.minimum.at(offsets, labels, np.linalg.norm(points - centres[labels], axis=1))
+        trial = np.array([points[labels == label].mean(axis=0) for label in range(len(used))])
+    return centres, offsets
 
 
 def _by_cell(rows: DataFrame, members: DataFrame, kernel: _Kernel, schema: str) -> DataFrame:
@@ -114,7 +140,9 @@ def _by_cell(rows: DataFrame, members: DataFrame, kernel: _Kernel, schema: str)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(chunk: pa.Table, cell_members: pa.Table) -> pa.Table:
-        return kernel(chunk.drop_columns("chunk"), cell_members).cast(arrow_schema)
+        slices = (chunk.slice(at, _MATRIX_ROWS) for at in range(0, len(chunk) + 1, _MATRIX_ROWS))
+        results = (kernel(rows.drop_columns("chunk"), cell_members) for rows in slices)
+        return pa.concat_tables(result.cast(arrow_schema) for result in results)
 
     return left.cogroup(right).applyInArrow(apply, schema)
 
@@ -126,8 +154,9 @@ def _descend(k: int, reach: float, rows: pa.Table, pivots: pa.Table) -> pa.Table
     centres = _vectors(pivots)
     squared = _squared_distances(_vectors(rows), centres)
     nearest = squared.argmin(axis=1)
-    # Pivots are points too, and at most one of the k + 1 nearest is the row itself.
-    radius = np.minimum(rows["radius"].to_numpy(), np.sqrt(np.partition(squared, k, axis=1)[:, k]))
+    # Each pivot has a point within its offset, and at most one of these is the row itself.
+    to_points = np.sqrt(squared) + pivots["offset"].to_numpy()
+    radius = np.minimum(rows["radius"].to_numpy(), np.partition(to_points, k, axis=1)[:, k])
     # A cell lies wholly beyond the plane halfway between its pivot and the nearest one.
     spacing = np.sqrt(_squared_distances(centres, centres))[nearest]
     excess = squared - squared.min(axis=1, keepdims=True)
@@ -135,7 +164,11 @@ def _descend(k: int, reach: float, rows: pa.Table, pivots: pa.Table) -> pa.Table
     visits = excess < reach * (2 * radius[:, None] * spacing + rounding)
     visits[np.arange(len(rows)), nearest] = True
     row, pivot = np.nonzero(visits)
-    sent = rows.select(["id", "vector"]).take(row).append_column("radius", pa.array(radius[row]))
+    left = radius[row]
+    if 0 < reach < 1:
+        crossed = excess[row, pivot] / np.maximum(2 * spacing[row, pivot], np.finfo(float).tiny)
+        left = np.maximum(left - crossed / reach, 0)
+    sent = rows.select(["id", "vector", "home"]).take(row).append_column("radius", pa.array(left))
     return sent.append_column("cell", pivots["child"].take(pivot))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epipanel.models.curves import REACH
 from epipanel.operators.components import connected_components
 from epipanel.operators.edit_distance import close_pairs
 from epipanel.operators.joins import prefilter
@@ -132,6 +133,16 @@ def test_neighbours_are_exact_through_several_levels_of_cells(spark):
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, :3].ravel(), atol=1e-9)
 
 
+def test_a_short_reach_misses_few_neighbours_of_many_curves(spark):
+    draw = np.random.default_rng(5)
+    peaks, widths, heights = draw.uniform([0, 2, 0], [70, 8, 1], (12_000, 3, 1, 3)).T
+    curves = (heights * np.exp(-(((np.arange(70)[:, None, None] - peaks) / widths) ** 2))).sum(1).T
+    curves /= np.linalg.norm(curves, axis=1, keepdims=True)
+    found = neighbours_of(spark, curves, k=3, reach=REACH).query("id < 500")
+    third = np.sqrt(2 - 2 * np.sort(curves[:500] @ curves.T)[:, -4])
+    assert (found.distance <= third[found.id] + 1e-9).mean() > 0.98
+
+
 @pytest.mark.parametrize(("points", "pairs"), [(0, 0), (1, 0), (3, 6)])
 def test_few_points_get_all_the_others(spark, points, pairs):
     assert len(neighbours_of(spark, np.eye(3)[:points], k=5)) == pairs
