@@ -12,7 +12,9 @@ from epipanel.models import (
     effects,
     factors,
     forecasts,
+    phases,
     rates,
+    reproduction,
     smoothing,
     waves,
 )
@@ -32,6 +34,16 @@ def fit_wave_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     return waves.fit_wave_curves(_days(spark, source_dir))
 
 
+def growth_phases(spark: SparkSession, source_dir: str, phase_cost: float = 1.0) -> DataFrame:
+    """Find each country's turning points, between phases of steady growth or decline."""
+    return phases.growth_phases(_days(spark, source_dir), phase_cost)
+
+
+def reproduction_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate day by day how many people each case infects, with a 95% credible interval."""
+    return reproduction.reproduction_number(_days(spark, source_dir))
+
+
 def country_and_day_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split daily case rates into a factor per country and a factor per date."""
     sources = Sources(spark, source_dir)
@@ -65,9 +77,11 @@ def predict_case_surge(
     return forecasts.predict_case_surge(_days(spark, source_dir), first_scored)
 
 
-def similar_case_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+def similar_case_curves(
+    spark: SparkSession, source_dir: str, reach: float = curves.REACH
+) -> DataFrame:
     """Find the three countries whose epidemic ran most like each country's."""
-    return curves.similar_case_curves(_days(spark, source_dir))
+    return curves.similar_case_curves(_days(spark, source_dir), reach=reach)
 
 
 def cluster_case_curves(spark: SparkSession, source_dir: str) -> DataFrame:
