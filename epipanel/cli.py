@@ -18,6 +18,9 @@ _HELP = {
     "source_dir": "folder with one <table>.parquet per source",
     "dump_dir": "folder with one <table>.csv per source",
     "panel_path": "where the panel is stored",
+    "old_path": "where the earlier panel is stored",
+    "new_path": "where the later panel is stored",
+    "reach": "share of the search radius that is visited; 1 is exact",
     "table_path": "where the job's table is stored",
     "output_dir": "where the job's outputs are stored",
     "offenders_path": "where the rows that break a rule are stored",

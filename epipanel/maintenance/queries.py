@@ -10,10 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.maintenance import history, revisions
+from epipanel.maintenance import history, refresh, revisions
 from epipanel.maintenance.backfill import MonthlyPanel, monthly_summary
+from epipanel.maintenance.releases import release_differences
 from epipanel.plans.cases import country_days
+from epipanel.plans.panel import default_panel_path, read_panel, stored_panel
 from epipanel.sources.catalog import Sources
+from epipanel.sources.schemas import CASES, CHANGE_FEEDS
+from epipanel.storage.folders import create_table
 from epipanel.storage.versioned import VersionedTable
 from epipanel.storage.workspace import scratch_path
 
@@ -31,7 +35,33 @@ def refresh_panel(spark: SparkSession, source_dir: str, panel_path: str | None =
     """Replace the revised days of a stored panel and leave the rest alone."""
     sources = Sources(spark, source_dir)
     panel_path = panel_path or scratch_path(spark, "panel")
-    return revisions.refresh_panel(sources, sources.revisions, panel_path)
+    return refresh.refresh_panel(sources, {CASES: sources.revisions}, panel_path)
+
+
+def refresh_panel_sources(
+    spark: SparkSession, source_dir: str, panel_path: str | None = None
+) -> DataFrame:
+    """Apply the corrections of cases, tests, weather and populations to a stored panel."""
+    sources = Sources(spark, source_dir)
+    feeds = {source: sources.read(feed) for source, feed in CHANGE_FEEDS.items()}
+    return refresh.refresh_panel(sources, feeds, panel_path or scratch_path(spark, "panel"))
+
+
+def compare_panel_releases(
+    spark: SparkSession,
+    source_dir: str,
+    old_path: str | None = None,
+    new_path: str | None = None,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Store the days that differ between two panels, by default before and after all corrections."""
+    sources = Sources(spark, source_dir)
+    old = read_panel(spark, old_path) if old_path else stored_panel(sources)
+    if new_path is None:
+        new_path = f"{default_panel_path(sources)}-corrected"
+        refresh_panel_sources(spark, source_dir, new_path)
+    new = read_panel(spark, new_path)
+    return create_table(release_differences(old, new), table_path or scratch_path(spark, "changes"))
 
 
 def case_value_history(

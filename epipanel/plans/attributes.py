@@ -25,16 +25,21 @@ _LIST_LENGTH = 32
 
 
 def country_attributes(
-    sources: Sources, names: DataFrame | None = None, max_unsplit_rows: int = MAX_UNSPLIT_ROWS
+    sources: Sources,
+    names: DataFrame | None = None,
+    profiles: DataFrame | None = None,
+    max_unsplit_rows: int = MAX_UNSPLIT_ROWS,
 ) -> DataFrame:
     """Return the attributes by case-table name and capital, with short lists of ``religions``.
 
-    ``names`` stands in for the sources' own crosswalk. If a country could get more than
-    ``max_unsplit_rows``, every join is measured and its crowded keys are split over tasks.
+    ``names`` and ``profiles`` stand in for the sources' own crosswalk and profiles. If a country
+    could get more than ``max_unsplit_rows``, every join is measured and its crowded keys are split.
     """
     join = multiplying_left_join if _most_rows(sources) > max_unsplit_rows else left_join
     if names is None:
         names = countries.crosswalk(sources.lookup, sources.countries, join)
+    if profiles is None:
+        profiles = countries.profiles(sources.countries)
     life = countries.life_expectancy_change(sources.life_expectancy, join=join)
     by_other_name = [
         table.withColumnRenamed("country", "country2")
@@ -45,7 +50,7 @@ def country_attributes(
     ]
     religions = countries.religion_shares(sources.religions, sources.lookup, names, join=join)
     partners = [
-        (countries.profiles(sources.countries).drop("country", "life_expectancy"), "iso3"),
+        (profiles.drop("country", "life_expectancy"), "iso3"),
         (life.drop("country"), "iso3"),
         *((table, "country2") for table in by_other_name),
         (countries.national_rows(sources.lookup).drop("iso3"), "country"),

@@ -76,9 +76,9 @@ def profiles(countries: DataFrame) -> DataFrame:
     )
 
 
-def capitals(lookup: DataFrame, countries: DataFrame) -> DataFrame:
+def capitals(lookup: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return the distinct capitals of each country with a national row; null for an unknown one."""
-    by_code = profiles(countries).select("iso3", "capital_city").distinct()
+    by_code = profiles.select("iso3", "capital_city").distinct()
     return national_codes(lookup).join(by_code, "iso3", "left").drop("iso3").distinct()
 
 

@@ -75,15 +75,19 @@ class Enrichment:
     readings: DataFrame
 
     @classmethod
-    def of(cls, sources: Sources, names: DataFrame | None = None) -> Enrichment:
-        """Check the sources' schemas; ``names`` stands in for their own crosswalk.
+    def of(
+        cls, sources: Sources, names: DataFrame | None = None, profiles: DataFrame | None = None
+    ) -> Enrichment:
+        """Check the sources' schemas; a given crosswalk or profiles stand in for their own.
 
         The parts that don't change by day are computed once, when they are first needed.
         """
         sources.check()
+        if profiles is None:
+            profiles = countries.profiles(sources.countries)
         return cls(
-            cache(lambda: checkpointed(countries.capitals(sources.lookup, sources.countries))),
-            cache(lambda: checkpointed(country_attributes(sources, names))),
+            cache(lambda: checkpointed(countries.capitals(sources.lookup, profiles))),
+            cache(lambda: checkpointed(country_attributes(sources, names, profiles))),
             sources.tests.where(all_known(*COUNTRY_DAY)),
             sources.weather,
         )
@@ -112,8 +116,8 @@ class Enrichment:
         return replace(self, tests=tests, readings=readings)
 
     def apply(self, cases: DataFrame) -> DataFrame:
-        """Return the panel rows of the given case rows."""
-        return _panel_columns(self._joined(cases))
+        """Return the panel rows of the given case rows, with any extra columns that those have."""
+        return _panel_columns(self._joined(cases), cases)
 
     def apply_in_order(self, cases: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Return the panel rows sorted by date and country, ``within`` extra columns of ``cases``.
@@ -123,9 +127,9 @@ class Enrichment:
         """
         order = [*within, *PANEL.key, "case_row", "test_row"]
         if not within:
-            return _panel_columns(self._joined(cases).orderBy(order))
+            return _panel_columns(self._joined(cases).orderBy(order), cases)
         # A writer that splits by the extra columns sorts again unless the sort is the last step.
-        ranged = _panel_columns(self._joined(cases).repartitionByRange(*order), within)
+        ranged = _panel_columns(self._joined(cases).repartitionByRange(*order), cases)
         return ranged.sortWithinPartitions(*within, *PANEL.key)
 
     def _joined(self, cases: DataFrame) -> DataFrame:
@@ -191,7 +195,8 @@ def _saltings(counts: DataFrame, attributes: DataFrame) -> list[Salting]:
     return [Salting(["country"], *pair) for pair in zip(["_salt", "_test_salt", "_salt"], parts)]
 
 
-def _panel_columns(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def _panel_columns(joined: DataFrame, cases: DataFrame) -> DataFrame:
+    extra = [name for name in cases.columns if name not in PANEL.schema.names]
     population = F.col("population")
     rates = {
         "conf_per_mil": rounded_ratio(F.col("confirmed"), population, MILLION),

@@ -124,7 +124,7 @@ def country_believers(sources: Sources, year: int = countries.SNAPSHOT_YEAR) ->
 def _places(sources: Sources) -> DataFrame:
     """Return each country's population and capital; of several capitals, the first by name."""
     capitals = (
-        countries.capitals(sources.lookup, sources.countries)
+        countries.capitals(sources.lookup, countries.profiles(sources.countries))
         .groupBy("country")
         .agg(F.min("capital_city").alias("capital_city"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans.panel import stored_panel
-from epipanel.quality import audits, keys, names, readings
+from epipanel.quality import audits, keys, names, readings, repairs
 from epipanel.sources.catalog import Sources
 from epipanel.storage.workspace import scratch_path
 
@@ -74,3 +74,11 @@ def suggest_name_matches(
 def resolve_country_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every spelling and former name of a country one canonical name."""
     return names.resolve_aliases(Sources(spark, source_dir))
+
+
+def panel_with_resolved_names(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a panel with safe name repairs applied, marking the rows that gain by them."""
+    output_dir = output_dir or scratch_path(spark, "repaired")
+    return repairs.store_repaired_panel(Sources(spark, source_dir), output_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,12 @@ class Sources:
             self._opened[table.name] = table.conform(self.spark.read.parquet(self.path(table)))
         return self._opened[table.name]
 
+    def replacing(self, tables: Mapping[Table, DataFrame]) -> Sources:
+        """Return these sources with other rows standing in for some of the tables."""
+        changed = Sources(self.spark, self.folder)
+        changed._opened = self._opened | {table.name: rows for table, rows in tables.items()}
+        return changed
+
     def stream(self, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """Return a table as a stream of its files, oldest first, with its declared schema."""
         self.read(table)

@@ -105,13 +105,23 @@ WEATHER = Table(
     columns(date=DATE, city=TEXT, time=TEXT, temp=TEXT, gust=TEXT, rain=TEXT, humidity=TEXT),
     key=("date", "city", "time"),
 )
-REVISIONS = Table(
-    "case_revisions",
-    columns(
-        revision_id=LONG, revised_at=TIMESTAMP, date=DATE, country=TEXT, kind=TEXT, confirmed=LONG
-    ),
-    key=("revision_id",),
-)
+
+
+def _change_feed(name: str, source: Table) -> Table:
+    """Declare a feed whose revisions each set or withdraw one key of a source."""
+    types = {field.name: field.dataType for field in source.schema}
+    key = {column: types.pop(column) for column in source.key}
+    schema = columns(revision_id=LONG, revised_at=TIMESTAMP, **key, kind=TEXT, **types)
+    return Table(name, schema, key=("revision_id",))
+
+
+REVISIONS = _change_feed("case_revisions", CASES)
+CHANGE_FEEDS = {
+    CASES: REVISIONS,
+    TESTS: _change_feed("test_revisions", TESTS),
+    WEATHER: _change_feed("weather_revisions", WEATHER),
+    LOOKUP: _change_feed("lookup_revisions", LOOKUP),
+}
 
 PANEL_SOURCES = (CASES, TESTS, LOOKUP, COUNTRIES, ECONOMIES, LIFE_EXPECTANCY, RELIGIONS, WEATHER)
-TABLES = {table.name: table for table in (*PANEL_SOURCES, REVISIONS)}
+TABLES = {table.name: table for table in (*PANEL_SOURCES, *CHANGE_FEEDS.values())}
