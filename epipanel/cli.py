@@ -7,7 +7,7 @@ import datetime as dt
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from epipanel.jobs import JOBS
 from epipanel.session import get_session
@@ -32,11 +32,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Return the parser of all subcommands."""
     parser = argparse.ArgumentParser("epipanel", description="Epidemic panel jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -46,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and store or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_path, shown_rows = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("epipanel").setLevel(logging.INFO)

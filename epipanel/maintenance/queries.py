@@ -54,7 +54,7 @@ def compare_panel_releases(
     new_path: str | None = None,
     table_path: str | None = None,
 ) -> DataFrame:
-    """Store the days that differ between two panels, by default before and after all corrections."""
+    """Store the days that differ between two panels, by default without and with corrections."""
     sources = Sources(spark, source_dir)
     old = read_panel(spark, old_path) if old_path else stored_panel(sources)
     if new_path is None:

@@ -1,8 +1,8 @@
 """Splitting each country's history into phases of steady growth or decline.
 
 A phase is a straight line through the logarithms of weekly mean cases. The best split is found
-exactly, by optimal partitioning (Jackson et al., 2005). Spark first reduces a country to one row per
-week, so the calendar bounds each group.
+exactly, by optimal partitioning (Jackson et al., 2005). Spark first reduces a country to one row
+per week, so the calendar bounds each group.
 """
 
 from __future__ import annotations

@@ -22,9 +22,10 @@ from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.operators.grouping import spread
 from epipanel.operators.series import by_day
 
+_FIGURES = ["height", "peak", "width", "background_cases", "explained_share"]
 _WAVE_SCHEMA = pa.schema(
     {"country": pa.string(), "status": pa.string(), "wave": pa.int32()}
-    | dict.fromkeys(["height", "peak", "width", "background_cases", "explained_share"], pa.float64())
+    | dict.fromkeys(_FIGURES, pa.float64())
 )
 _PARAMETERS = 3
 _WEEKS_FOR_FIRST_WAVE, _WEEKS_PER_FURTHER_WAVE = 4, 6

@@ -21,7 +21,7 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def never_broadcast(daily: DataFrame) -> DataFrame:
-    """Make a join with this frame merge both sides. Daily tables are far larger than their files."""
+    """Make a join with this frame merge both sides; daily tables far outweigh their files."""
     return daily.hint("merge")
 
 
@@ -64,7 +64,7 @@ def years_side_by_side(
 
 
 def within_range_of(wanted: DataFrame) -> Column:
-    """Return a condition that every row of ``wanted`` meets, and by which a scan can skip blocks."""
+    """Return a condition that all rows of ``wanted`` meet, by which a scan can skip blocks."""
     names, condition = wanted.columns, F.lit(True)
     ranges = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
     for name, (lowest, highest) in zip(names, ranges, strict=True):

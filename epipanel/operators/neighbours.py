@@ -117,7 +117,8 @@ def _k_means(points: np.ndarray, wanted: int, fewest: int) -> tuple[np.ndarray,
     centres = trial = points[:wanted]
     offsets = np.zeros(len(centres))
     for _ in range(_K_MEANS_STEPS + 1):
-        used, labels = np.unique(_squared_distances(points, trial).argmin(axis=1), return_inverse=True)
+        nearest = _squared_distances(points, trial).argmin(axis=1)
+        used, labels = np.unique(nearest, return_inverse=True)
         if len(used) < fewest:
             break
         centres, offsets = trial[used], np.full(len(used), np.inf)

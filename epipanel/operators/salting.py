@@ -116,9 +116,10 @@ def crowded_parts(
         parts = F.least(tasks * _PARTS_PER_TASK, work / SMALLEST_PART_ROWS, rows)
         return F.when(tasks > 1, parts.cast("int")).otherwise(1)
 
+    splits = [wanted(place, *load) for place, load in enumerate(loads)]
     crowded = (
         counts.withColumn("totals", totals)
-        .select("_hash", F.array(*(wanted(n, *load) for n, load in enumerate(loads))).alias("parts"))
+        .select("_hash", F.array(*splits).alias("parts"))
         .where(F.array_max("parts") > 1)
         .collect()
     )

@@ -78,8 +78,9 @@ def attribute_counts(sources: Sources) -> DataFrame:
         return _of_year(table, countries.SNAPSHOT_YEAR).withColumnRenamed("country", "country2")
 
     starts, ends = _life_years(sources)
+    ends = counted(ends, "ends", "country")
     life = (
-        attach(counted(starts, "n", "country", "iso3"), counted(ends, "ends", "country"), ["country"])
+        attach(counted(starts, "n", "country", "iso3"), ends, ["country"])
         .groupBy("iso3")
         .agg(F.sum(F.col("n") * matches("ends")).alias("life_rows"))
     )
@@ -110,7 +111,7 @@ def attribute_counts(sources: Sources) -> DataFrame:
 
 
 def _most_rows(sources: Sources) -> int:
-    """Bound any country's attribute rows by the most frequent value of each join key, in one job."""
+    """Bound any country's attribute rows by the most frequent value of each join key."""
     national = countries.national_rows(sources.lookup)
     starts, ends = _life_years(sources)
     # Each table and key, with the number of joins in which its repeats multiply.
@@ -132,7 +133,8 @@ def _most_rows(sources: Sources) -> int:
 
 def _in_lists(religions: DataFrame) -> DataFrame:
     """Gather each country's religions into lists of bounded length, to be unpacked after a sort."""
-    entries = religions.select("country", F.struct("religion", "believer_percentage").alias("entry"))
+    entry = F.struct("religion", "believer_percentage")
+    entries = religions.select("country", entry.alias("entry"))
     # Sorting puts a country's rows side by side, and makes a retried task number them alike.
     ordered = entries.sortWithinPartitions("country", "entry")
     lists = with_row_ids(ordered, "row").groupBy("country", F.floor(F.col("row") / _LIST_LENGTH))

@@ -52,7 +52,7 @@ class _Version(NamedTuple):
 
 
 class _State(NamedTuple):
-    """The folders that hold the rows, less ``retired`` files and masked rows of ``touched`` ones."""
+    """The folders with the rows, less ``retired`` files and the masked rows of ``touched`` ones."""
 
     folders: Sequence[str]
     retired: Sequence[str] = ()
@@ -172,9 +172,10 @@ class VersionedTable:
                 left = _unmasked(stored.where(_in_files(rewritten)), masks)
                 in_order = left.orderBy(*self.key, "_file", "_row").select(stored.columns)
                 in_order.write.mode("append").parquet(staged.path)
+            retired = [*state.retired, *worn]
             state = state._replace(
                 folders=[folder for folder in [*state.folders, name] if folder not in folded],
-                retired=[file for file in [*state.retired, *worn] if _folder_of(file) not in folded],
+                retired=[file for file in retired if _folder_of(file) not in folded],
                 touched=[file for file in state.touched if _folder_of(file) not in folded],
             )
             (staged / _STATE).write_text(json.dumps(state._asdict()))

@@ -47,10 +47,9 @@ def write_sources(folder: Path, rows_by_name: Mapping[str, Rows]) -> str:
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for table in TABLES.values():
-            path = Path(source_dir) / f"{table.name}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

@@ -25,7 +25,8 @@ def test_phases_are_the_cheapest_of_all_splits(spark):
     def cheapest(start):
         splits = [(0 if start == len(weeks) else math.inf, [])]
         for end in range(start + 3, len(weeks) + 1):
-            line, (cost,), *_ = np.polyfit(weeks[start:end], np.log1p(counts[start:end]), 1, full=True)
+            points = weeks[start:end], np.log1p(counts[start:end])
+            line, (cost,), *_ = np.polyfit(*points, 1, full=True)
             mondays = day(7 * int(weeks[start])), day(7 * int(weeks[end - 1]))
             phase = (*mondays, end - start, 2 * counts[start:end].sum(), math.exp(line[0]))
             splits.append((cost + 1 + cheapest(end)[0], [phase, *cheapest(end)[1]]))
@@ -43,9 +44,10 @@ def test_reproduction_number_follows_the_daily_sums(spark):
     for today in (n for n in cases if n >= 26):
         week = range(today - 6, today + 1)
         count = sum(max(cases.get(n, 0), 0) for n in week)
-        pressure = sum(max(cases.get(n - lag, 0), 0) * weights[lag] for n in week for lag in weights)
+        pressure = sum(max(cases.get(n - s, 0), 0) * weights[s] for n in week for s in weights)
         pressure /= sum(weights.values())
-        expected.append((day(today), count, pressure, (1 + count) / (0.2 + pressure) if pressure else None))
+        mean = (1 + count) / (0.2 + pressure) if pressure else None
+        expected.append((day(today), count, pressure, mean))
     found = reproduction_number(small_frame(spark, [("A", day(n), cases[n]) for n in cases], DAYS))
     assert_same_rows(found.select("date", "cases_7", "pressure_7", "r_mean"), expected)
     assert found.where("r_low < r_mean AND r_mean < r_high").count() == len(expected) - 1

@@ -186,7 +186,7 @@ def test_cases_are_measured_once_for_all_jobs(spark, worked):
 
 @pytest.mark.parametrize(
     "name",
-    ["country_day_facts", "weekly_test_positivity", "cases_by_test_entity", "cases_with_daily_tests"],
+    "country_day_facts weekly_test_positivity cases_by_test_entity cases_with_daily_tests".split(),
 )
 def test_daily_tables_are_never_broadcast(spark, worked, name):
     assert not re.search(r"BroadcastHashJoin \[[^]]*date", final_plan(JOBS[name](spark, worked)))

@@ -151,9 +151,13 @@ def test_forecast_beats_the_last_count_and_ignores_the_future(spark, medium):
 
 
 def test_forecast_learns_from_the_whole_history(spark, small):
-    days, summer = country_days(Sources(spark, small).cases), F.col("date").between(day(90), day(150))
-    altered = days.withColumn("cases", F.when(summer, F.dayofmonth("date")).otherwise(F.col("cases")))
-    totals = [forecasts.forecast_daily_cases(d).agg(F.sum("predicted")).first()[0] for d in (days, altered)]
+    def total(days):
+        return forecasts.forecast_daily_cases(days).agg(F.sum("predicted")).first()[0]
+
+    days = country_days(Sources(spark, small).cases)
+    in_summer = F.col("date").between(day(90), day(150))
+    altered = F.when(in_summer, F.dayofmonth("date")).otherwise(F.col("cases"))
+    totals = [total(days), total(days.withColumn("cases", altered))]
     assert totals[0] != pytest.approx(totals[1], rel=1e-3)
 
 
@@ -260,7 +264,8 @@ def test_the_rarest_religion_and_a_test_entity_are_found(spark, tmp_path):
         for offset in range(30):
             swabbed = (offset + place // 2) % 2
             rows["covid19_tests"].append((day(offset), name, ["people", "swabs"][swabbed], 100))
-            rows["covid19_basic_differences"].append((day(offset), name, 20**has_rarest * 5**swabbed))
+            cases = 20**has_rarest * 5**swabbed
+            rows["covid19_basic_differences"].append((day(offset), name, cases))
     found = queries.rank_spread_factors(spark, write_sources(tmp_path, rows)).collect()
     assert [row.factor_group for row in found[:2]] == ["religion", "testing"]
     assert found[1].importance > 3 * found[1].importance_error

@@ -83,7 +83,8 @@ def test_only_a_worn_file_is_rewritten_and_in_order(spark, tmp_path, ids, option
     table = four_files(spark, tmp_path, **options)
     table.upsert(changed(spark, [3]), cleared=changed(spark, ids))
     (worn,) = table.superseded_paths()
-    written = [pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.glob("*change/part*")]
+    files = tmp_path.glob("*change/part*")
+    written = [pq.ParquetFile(file).read()["id"].to_pylist() for file in files]
     assert "part-00001" in worn and [n for n in range(1000, 2000) if n not in ids] in written
     table.upsert(changed(spark, [1001]))
     assert_same_rows(table.read(), [(n, int(n in (3, 1001))) for n in range(4000) if n not in ids])

@@ -53,7 +53,7 @@ REVISED = series(A={0: 10, 1: 20, 2: 30, 6: 40}) | {
 }
 RICH_AND_POOR = series(A={0: 10}, B={0: 20}, C={0: 60}) | {
     "economies": [(n, 2020, gdp, 1, None, None) for n, gdp in zip("ABC", [1.0, 1.0, 4.0])],
-    "religions": [("A", 2020, "Tide", 500_000), ("C", 2020, "Tide", 750_000), ("B", 2020, "Tide", 0)],
+    "religions": [(n, 2020, "Tide", count) for n, count in zip("ABC", [500_000, 0, 750_000])],
 }
 
 # For each job: its sources, its result, and a condition if only some rows are worked out.
@@ -147,7 +147,7 @@ EXAMPLES = {
     "incidence_by_weather_band": (
         series(A={0: 1, 1: 4, 2: 8, 3: 16})
         | {"weather": [reading(0, -0.5), reading(1, -5), reading(2, 0), reading(3, 0, rain=None)]},
-        [(-5, False, 2, 1, 5, 2.5, 2.5), (0, False, 1, 1, 8, 8.0, 8.0), (0, True, 1, 1, 16, 16, 16)],
+        [(-5, False, 2, 1, 5, 2.5, 2.5), (0, False, 1, 1, 8, 8, 8), (0, True, 1, 1, 16, 16, 16)],
     ),
     "lagged_weather_correlation": (
         series(A={n: 100 - 2 * n for n in range(37)}, B={n: n for n in range(29)})
@@ -160,7 +160,7 @@ EXAMPLES = {
     ),
     "monthly_city_climate": (
         {"weather": [reading(n, t, rain="1 mm") for n, t in {26: 8, 28: 8, 29: 2, 30: 1}.items()]},
-        [("A City", MARCH, 3, 6.0, day(26), 5.0, 3, 2), ("A City", APRIL, 1, 1.0, APRIL, 5.0, 1, 1)],
+        [("A City", MARCH, 3, 6, day(26), 5, 3, 2), ("A City", APRIL, 1, 1, APRIL, 5, 1, 1)],
     ),
     "fill_temperature_slots": (
         {"weather": [reading(0, 0, "21:00"), reading(1, 8, "21:00"), reading(3, 5, "00:00")]},
@@ -210,11 +210,12 @@ EXAMPLES = {
         ],
     ),
     "province_population_check": (
-        {"lookup_table": [("A", None, *row) for row in [(None, 20000), ("", 201), ("", 7), ("E", None)]]},
+        {"lookup_table": list(zip("AAAA", "AAAA", [None, "", "", "E"], [20000, 201, 7, None]))},
         [("A", 2, 1, 201, 20000, -19799, 1.01)],
     ),
     "reporting_gaps": (
-        series(A={0: 1, 1: 0, 2: None, 4: 1, 5: None}) | {"weather": [reading(0, 1), reading(2, 1)]},
+        series(A={0: 1, 1: 0, 2: None, 4: 1, 5: None})
+        | {"weather": [reading(0, 1), reading(2, 1)]},
         [("cases", "A", day(2), day(3), 2), ("weather", "A City", day(1), day(1), 1)],
     ),
     "panel_completeness": (
