@@ -74,18 +74,21 @@ def scan_licences(
 
 def _notices() -> Column:
     text, none = F.col("text"), F.array().cast("array<string>")
-    passages = F.concat(F.split(text, r"\r?\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
+    blocks = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    passages = F.concat(F.split(text, r"\r?\n"), blocks)
     headers = F.when(text.rlike(_CUE), F.filter(passages, lambda passage: passage.rlike(_CUE)))
-    whole = F.when(F.col("path").rlike(_LICENCE_FILE), F.array_append(F.split(text, r"\n\s*\n"), text))
+    paragraphs = F.split(text, r"\n\s*\n")
+    whole = F.when(F.col("path").rlike(_LICENCE_FILE), F.array_append(paragraphs, text))
     return F.array_union(F.coalesce(headers, none), F.coalesce(whole, none))
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the logarithmic frequency ``tf`` of each word and word pair of each text."""
+    words = F.array_remove(F.split(F.lower("text"), _TERM_BREAK), "")
     word, next_word = F.get("words", "place"), F.get("words", F.col("place") + 1)
     terms = F.array_compact(F.array(word, F.concat(word, F.lit(" "), next_word)))
     return (
-        texts.select(*keys, F.array_remove(F.split(F.lower("text"), _TERM_BREAK), "").alias("words"))
+        texts.select(*keys, words.alias("words"))
         .select("*", F.posexplode("words").alias("place", "word"))
         .select(*keys, F.explode(terms).alias("term"))
         .groupBy(*keys, "term")
@@ -94,7 +97,7 @@ def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Return each template term with its ``idf`` and its ``uses`` in unit-length template vectors."""
+    """Return each template term with its ``idf`` and its ``uses`` in unit-length vectors."""
     rows = [(number, *template) for number, template in enumerate(templates)]
     texts = small_frame(spark, rows, "template int, licence string, text string")
     weight = F.col("tf") * F.col("idf")
@@ -141,7 +144,7 @@ def _best_matches(
 
 
 def _nearest_licence_files(own: DataFrame) -> DataFrame:
-    """Return for each ``folder`` the match and path of the ``nearest`` licence file, if it has one."""
+    """Return for each ``folder`` below a licence file the ``nearest`` one's match and path."""
     recognised = own.where(F.col("path").rlike(_LICENCE_FILE) & F.col("match").isNotNull())
     declared = recognised.groupBy(F.col("folder").alias("ancestor")).agg(
         F.min(F.struct("match", "path")).alias("file")

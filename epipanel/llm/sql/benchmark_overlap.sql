@@ -13,7 +13,8 @@ WITH texts AS (
                 FOR n IN range(1, len(words) - width + 2)]) AS content
     FROM texts, widths
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.width)) AS word
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+        unnest(range(doc.place, doc.place + doc.width)) AS word
     FROM windows doc JOIN windows item USING (content)
     WHERE item.is_item AND NOT doc.is_item AND item.width = least(item.n_words, 10)
 ), totals AS (

@@ -20,4 +20,5 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)

@@ -56,7 +56,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """Return the probability that a text is toxic, from all its windows; 0 if it has no words."""
+        """Return the probability that a text is toxic, from all its windows; 0 without words."""
         return F.arrow_udf(self.score_texts, "double")(text.cast("string"))
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
@@ -74,7 +74,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train and calibrate on ``labels`` (``doc_id`` and ``toxic``, 0 or 1).
 
-    The sample is bounded: at most ``sample_rows`` documents of each label, picked by a hash of their
+    The sample is bounded: at most ``sample_rows`` documents per label, picked by a hash of their
     id, of which those with up to ``sample_bytes`` bytes are used. Calibration sees each of them
     through dictionaries that were trained without it. Null labels and ids are ignored, and a
     document with conflicting labels is toxic. Without examples of both kinds every score is 0.
@@ -164,7 +164,7 @@ class _WordCounts:
         )
 
     def dictionaries(self, least_evidence: float) -> tuple[bytes, bytes]:
-        """Return the ordinary and the toxic dictionary; frequent words come last, at short range."""
+        """Return the ordinary and the toxic dictionary, with the frequent words at the end."""
         counts, sizes = self._counts, self._counts.sum(axis=1, keepdims=True) + 1
         rates, expected = counts / sizes, counts.sum(axis=0) * sizes / sizes.sum()
         evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
@@ -192,7 +192,8 @@ class _Savings:
 
     def features(self, least_saving: int) -> np.ndarray:
         """Return per text a constant, and the logarithmic number and the share of toxic windows."""
-        hits = np.diff(arrays.bounds_of(self._saved >= least_saving)[arrays.bounds_of(self.windows)])
+        hits_before = arrays.bounds_of(self._saved >= least_saving)
+        hits = np.diff(hits_before[arrays.bounds_of(self.windows)])
         share = hits / np.maximum(self.windows, 1)
         return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.sqrt(share)])
 
@@ -219,7 +220,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _fit_logistic(
     features: np.ndarray, outcomes: np.ndarray, penalty: float = 0.01
 ) -> tuple[float, np.ndarray]:
-    """Return the penalised loss and the weights of a logistic regression, by damped Newton steps."""
+    """Return the penalised loss and weights of a logistic regression, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         against = np.where(outcomes, -1, 1) * (features @ weights)

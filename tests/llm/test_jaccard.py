@@ -48,7 +48,9 @@ def related_rows():
     return numbered([" ".join(words) for words in texts] + ODD_TEXTS * 2)
 
 
-@pytest.mark.parametrize("width, similarity, tile", [(4, 0.85, 10**6), (4, 0.85, 400), (5, 0.5, 900)])
+@pytest.mark.parametrize(
+    "width, similarity, tile", [(4, 0.85, 10**6), (4, 0.85, 400), (5, 0.5, 900)]
+)
 def test_components_are_those_of_all_pairs(spark, width, similarity, tile):
     rows = related_rows()
     found = similar_components(corpus(spark, rows), width, similarity, tile)
@@ -84,6 +86,6 @@ def test_the_tree_passes_over_most_pairs(monkeypatch, families):
 
     sets = [(n, 95 + n % families, tokens(n % families)) for n in range(1000)]
     tree, comparisons, may_link = SignatureTree(sets, Fraction(4, 5)), [], SignatureTree._may_link
-    monkeypatch.setattr(tree, "_may_link", lambda a, b: comparisons.append(1) or may_link(tree, a, b))
+    monkeypatch.setattr(tree, "_may_link", lambda *ab: comparisons.append(1) or may_link(tree, *ab))
     assert sorted(tree.components()) == [(n, n % families) for n in range(families, 1000)]
     assert len(comparisons) < 10 * len(sets)

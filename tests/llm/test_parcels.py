@@ -16,7 +16,8 @@ def test_every_record_arrives_once_in_its_bucket(spark, fan_out):
     def send(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            parcels = buckets.pack(records_of(layout, number=numbers, odd=numbers % 2), numbers % 37)
+            records = records_of(layout, number=numbers, odd=numbers % 2)
+            parcels = buckets.pack(records, numbers % 37)
             assert len(parcels) <= fan_out
             yield parcels
 

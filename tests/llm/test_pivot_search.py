@@ -43,7 +43,7 @@ def test_bounds_spare_most_rows_of_clustered_data(spark):
 
 def test_unusable_and_repeated_rows(spark):
     rows = [(1, [0.5, -0.0001]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [2.0, 0.0]), (None, [1.0])]
-    rows += [(3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (7, [1e30]), (8, [1e9])]
+    rows += enumerate([None, [None, 1.0], [math.nan], [-math.inf], [1e30], [1e9]], start=3)
     floats = small_frame(spark, rows, "vec_id long, embedding array<float>")
     frame = floats.withColumn("vector", quantised(F.col("embedding")))
     score = 512 * 1024 - 1024

@@ -19,7 +19,8 @@ def text(rng, size, insults=0):
 
 
 def labelled_rows(rng, count=300):
-    return [(n, text(rng, rng.randrange(40, 200), 4 * (n % 5 == 0)), n % 5 == 0) for n in range(count)]
+    kinds = enumerate(n % 5 == 0 for n in range(count))
+    return [(n, text(rng, rng.randrange(40, 200), 4 * toxic), toxic) for n, toxic in kinds]
 
 
 def labels(spark, rows):

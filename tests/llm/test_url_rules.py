@@ -20,11 +20,12 @@ RULES = [
     ("org", "/fr/open-to-all", "allow"),
     *((f"host{n}.test", "/", "block") for n in range(300)),
 ]
-HOSTS = ["net", "A.Example.NET", "b.example.net", "badexample.net", "example.org", "É.org", "x.net:80"]
+HOSTS = "net A.Example.NET b.example.net badexample.net example.org É.org x.net:80".split()
 HOSTS += ["planet", "", ".net", "example.net.", "a." * 500 + "example.net"]
 TAILS = ["", "/", "/en", "/en/", "/EN/x", "/en/a?b=/c#d", "?q=/en/", "#/en/", "/fr/open-to-all\nb"]
 URLS = [f"https://{host}{tail}" for host, tail in product(HOSTS, TAILS)]
-URLS += [None, "", "example.net/en/", "://net/", "a?b=http://c.net/d://e", "http://a.net" + "/b" * 9000]
+URLS += [None, "", "example.net/en/", "://net/", "a?b=http://c.net/d://e"]
+URLS.append("http://a.net" + "/b" * 9000)
 
 
 def judgement(url):
@@ -64,7 +65,8 @@ def test_blocked_pages_go_whatever_their_ids(spark):
 
 def test_empty_tables_and_an_unknown_verdict(spark):
     one = pages(spark, [(1, "http://a.net/")] * 2)
-    assert [row.verdict for row in judge_urls(one, rules(spark, []), "block").collect()] == ["block"]
+    (judged,) = judge_urls(one, rules(spark, []), default="block").collect()
+    assert judged.verdict == "block"
     assert judge_urls(pages(spark, []), rules(spark, RULES)).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(one, rules(spark, [("net", "/", "maybe")]))
