@@ -27,7 +27,8 @@ from epipanel.llm.signature_trees import SignatureTree
 from epipanel.llm.texts import chunks
 from epipanel.operators.components import connected_components
 from epipanel.operators.grouping import spread
-from epipanel.operators.joins import attach
+from epipanel.operators.joins import Join, attach, left_join
+from epipanel.operators.salting import salted_left_join
 from epipanel.storage.workspace import materialised
 
 TILE_SHINGLES = 300_000
@@ -59,7 +60,7 @@ def similar_components(
     sets = materialised(shingle_sets(docs, shingle_words, threshold))
     members = _block_members(sets, tile_shingles)
     tiles = materialised(members.groupBy("block").agg(_tiles()))
-    members = members.join(tiles, "block")
+    members = salted_left_join(members, tiles, ["block"])
 
     # Every document visits two tiles of its block, which ties together even a huge group of near
     # copies in linear time. Only pairs that this leaves unconnected need all pairs of tiles.
@@ -70,7 +71,8 @@ def similar_components(
     if not tiles.where(F.col("tiles") > 1).isEmpty():
         crowded = members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id"))
         crowded = _with_parts(_relabelled(crowded.drop("tiles"), labels))
-        result = _relabelled(result, _components(_tile_pairs(crowded, threshold), threshold))
+        merged = _components(_tile_pairs(crowded, threshold), threshold)
+        result = _relabelled(materialised(result), merged, salted_left_join)
     return result.select("doc_id", "size", "label").toDF("doc_id", "n_shingles", "component_id")
 
 
@@ -190,9 +192,9 @@ def _components(cells: DataFrame, threshold: Fraction) -> DataFrame:
     links = stars.select(F.explode(F.array("leaf", "hub")).alias("label"), "hub")
     named = materialised(connected_components(links, "label", "hub"))
     lowest = named.groupBy("component").agg(F.min("label").alias("lowest"))
-    return materialised(attach(named, lowest, ["component"]).drop("component"))
+    return materialised(salted_left_join(named, lowest, ["component"]).drop("component"))
 
 
-def _relabelled(frame: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = frame.join(labels, "label", "left")
+def _relabelled(frame: DataFrame, labels: DataFrame, join: Join = left_join) -> DataFrame:
+    joined = join(frame, labels, ["label"])
     return joined.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")
