@@ -12,7 +12,6 @@ if it is clustered or has few effective dimensions, and next to nothing if it is
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +29,7 @@ _MAX_SQUARED_LENGTH = 9e18
 # Distances are stored in single precision; bounds give way by more than its rounding error.
 _SLACK = 1e-6
 _FIRST_STEP = 64
+_SMALLEST_BLOCK = 1024
 
 
 def quantised(embedding: Column, scale: int = 1024) -> Column:
@@ -73,9 +73,9 @@ class PivotIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = materialised(_with_distances(_usable(queries), self.pivots))
-        row_blocks = max(1, math.ceil(self.table.count() / block_rows))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        query_blocks = math.ceil(max(asked.count() / block_queries, 2 * cores / row_blocks))
+        size, cores = self.table.count(), queries.sparkSession.sparkContext.defaultParallelism
+        row_blocks = max(size // block_rows + 1, min(cores, size // _SMALLEST_BLOCK))
+        query_blocks = asked.count() // block_queries + 1
 
         def dealt(frame: DataFrame, own: str, blocks: int, other: str, others: int):
             placed = frame.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks)))
