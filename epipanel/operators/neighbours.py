@@ -31,8 +31,9 @@ from epipanel.storage.workspace import checkpointed, materialised
 CELL_SIZE = 4096
 
 _MAX_PIVOTS = 256
-# Pivots are fitted to this many points of a cell; all points are then assigned to them.
-_SAMPLE_SIZE, _K_MEANS_STEPS = 4096, 5
+# Pivots are fitted to a few samples of a cell, each of the largest size that Spark limits before a
+# shuffle. All points are then assigned to them.
+_SAMPLES, _SAMPLE_SIZE, _K_MEANS_STEPS = 4, 1000, 5
 _CHUNK = ("cell", "chunk")
 _CHUNK_ROWS, _MATRIX_ROWS = 16_384, 1024
 _ROUNDING_ERROR = 1e-12
@@ -93,10 +94,11 @@ def _search(points: DataFrame, k: int, reach: float, cell_size: int) -> DataFram
 def _pivots(placed: DataFrame, k: int, cell_size: int, seed: int) -> DataFrame:
     """Fit pivots to different vectors of each oversized cell; each heads a new ``child`` cell."""
     crowded = placed.groupBy("cell").count().where(F.col("count") > cell_size)
-    draw = F.dense_rank().over(Window.partitionBy("cell").orderBy("child"))
+    draw = F.dense_rank().over(Window.partitionBy("cell", "sample").orderBy("child"))
     drawn = (
         placed.join(crowded, "cell")
         .withColumn("child", F.xxhash64("vector", F.lit(seed)))
+        .withColumn("sample", F.pmod("child", F.lit(_SAMPLES)))
         .withColumn("draw", draw)
         .where(F.col("draw") <= max(_SAMPLE_SIZE, k + 1))
     )

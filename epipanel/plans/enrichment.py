@@ -191,7 +191,8 @@ def _saltings(counts: DataFrame, attributes: DataFrame) -> list[Salting]:
     """Find the countries crowded by case rows, by test rows, and once attributes multiply these."""
     cases, tests, factor = F.col("cases"), F.col("tests"), F.coalesce("factor", F.lit(1))
     loads = [(cases, cases), (tests, tests), (cases + tests, (cases + tests) * factor)]
-    parts = crowded_parts(counts.join(_rows_per_country(factor=attributes), "_hash", "left"), loads)
+    factors = _rows_per_country(factor=attributes.select("country", F.explode_outer("religions")))
+    parts = crowded_parts(counts.join(factors, "_hash", "left"), loads)
     return [Salting(["country"], *pair) for pair in zip(["_salt", "_test_salt", "_salt"], parts)]
 
 
