@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import islice
 from pathlib import Path
 from typing import TypeVar
 
@@ -47,13 +48,15 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Mark the bytes before which splitting into words, numbers and punctuation always breaks.
 
     These are ASCII white space after a character that is no white space, and a full stop or comma
-    after an ASCII letter. The marks include one for the end of the data.
+    after a Latin-1 letter. The marks include one for the end of the data.
     """
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     space = is_space(padded)
     # In UTF-8, all other white space starts with C2 (two bytes) or E1 to E3 (three bytes).
     after_space = space[2:-1] | (padded[1:-2] == 0xC2) | (padded[:-3] - np.uint8(0xE1) <= 2)
-    after_letter = (padded[2:-1] | 0x20) - np.uint8(ord("a")) < 26
+    # The accented letters of Latin-1 start with C3, as do only the signs × (C3 97) and ÷ (C3 B7).
+    before = padded[2:-1] | 0x20
+    after_letter = (before - np.uint8(ord("a")) < 26) | ((padded[1:-2] == 0xC3) & (before != 0xB7))
     stops = (data == ord(".")) | (data == ord(","))
     return np.append((space[3:] & ~after_space) | (stops & after_letter), True)
 
@@ -92,7 +95,8 @@ class PieceMemo:
         unknown = [place for place, result in enumerate(results) if result is None]
         unknown.sort(key=pieces.__getitem__)
         if len(self._known) + len(unknown) > _MAX_REMEMBERED:
-            self._known.clear()
+            # The pieces that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED * 2 // 3))
         found = self._work_out([pieces[place] for place in unknown])
         for place, result in zip(unknown, found, strict=True):
             results[place] = result

@@ -10,22 +10,18 @@ global offsets need neither a second pass over the tokens nor a window over all
 
 from __future__ import annotations
 
-import os
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import batched
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from epipanel.llm import arrays
 from epipanel.llm.columns import id_and_text
-from epipanel.llm.pieces import PieceMemo, per_worker
+from epipanel.llm.pieces import per_worker
 from epipanel.llm.texts import chunks
+from epipanel.llm.word_encoding import TextEncoder
 from epipanel.session import shuffle_tasks, small_frame
 from epipanel.storage.folders import Folder
 
@@ -34,7 +30,6 @@ _SHARDS = "shard int, shard_start long, n_tokens long, first_doc_id long, last_d
 
 # The fewest rows per index entry that ORC allows; a row holds a whole document.
 _INDEX_STRIDE = 1000
-_TEXTS_PER_CALL = 2000
 
 
 def write_token_files(
@@ -59,12 +54,12 @@ def write_token_files(
     target = Folder(spark, path)
     if target.exists():
         raise FileExistsError(f"{target.path} exists already")
-    encoder = per_worker(spark, tokenizer_path, partial(_encoder, by_word=by_word))
+    encoder = per_worker(spark, tokenizer_path, TextEncoder)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        written, ids_of = 0, encoder().by_word if by_word else encoder().whole
         for chunk in chunks(batches):
-            ids, counts = arrays.list_values(encoder()(chunk["text"]))
+            ids, counts = arrays.list_values(ids_of(chunk["text"]))
             ended = np.insert(ids.to_numpy(), np.cumsum(counts), end_id)
             bounds = arrays.bounds_of(counts + 1)
             yield pa.record_batch(
@@ -118,24 +113,3 @@ def _shard_table(rows: DataFrame) -> DataFrame:
         shards.append((shard, start, n_tokens, first_id, last_id))
         start += n_tokens
     return small_frame(rows.sparkSession, shards, _SHARDS).coalesce(1)
-
-
-def _encoder(content: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(texts: list[bytes]) -> Iterator[list[int]]:
-        for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
-                yield encoding.ids
-
-    def encode_whole(texts: pa.Array) -> pa.ListArray:
-        filled = texts.cast(pa.binary()).fill_null(b"")
-        return pa.array(ids_of(filled.to_pylist()), pa.list_(pa.int32()))
-
-    if by_word:
-        return PieceMemo(lambda words: (array("i", ids).tobytes() for ids in ids_of(words))).encode
-    return encode_whole

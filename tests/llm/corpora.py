@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "Ünïcödé ΣΊΣΥΦΟΣ İstanbul 漢字かな 🙂🙂 e\u0301 \u0301x",
     "no\u00a0break\u2003em \u3000 wide\u0085\nnext\u2028 line\x1c\x1f end",
     "nul\x00byte, stop.Comma,dot... it's we'll 'S 12,345.67",
-    "<|endoftext|> inside<|startoftext|>.",
+    "<|endoftext|> inside<|startoftext|>. <|ENDOFTEXT|> J\u030c",
     "a" * 3000,
 ]
 

@@ -5,7 +5,6 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +27,7 @@ RANKS = {base64.b64decode(a): int(b) for a, b in map(bytes.split, RANK_FILE.spli
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 CODEC = Codec(RANK_FILE)
 
-TEXTS = st.text(" \n\t\u00a0\u0085\u2003\u3000\x1c.,'stlheTé漢1🙂", max_size=40) | st.text()
+TEXTS = st.text(" \n\t\u00a0\u0085\u2003\u3000\x1c.,'stlheT×é漢1🙂", max_size=40) | st.text()
 many_examples = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
 

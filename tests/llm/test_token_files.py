@@ -29,7 +29,7 @@ def scanned_rows(frame):
 )
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, by_word):
     rng = random.Random(5)
-    characters = " \n\u00a0\u0085\u2003\u0301.,'stlTΣé漢1🙂"
+    characters = " \n\u00a0\u0085\u2003\u0301\u030c.,'stlTJΣ×é漢1🙂"
     jumble = ["".join(rng.choices(characters, k=60)) for _ in range(300)]
     rows = sorted(numbered([*ODD_TEXTS, *jumble, "A very long text. " * 20_000]))
     rows = [(None, "no id"), *rows, rows[-1]]
