@@ -6,6 +6,7 @@ work out only the pieces that the worker hasn't seen lately, and gather the resu
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterable
 from itertools import islice
@@ -38,6 +39,8 @@ def per_worker(spark: SparkSession, path: str, load: Callable[[bytes], Tool]) ->
     def loaded() -> Tool:
         state = shared.value
         if "tool" not in state:
+            # A reused worker may still hold an earlier job's tool, which its memo refers back to.
+            gc.collect()
             state["tool"] = load(state["content"])
         return state["tool"]
 
