@@ -86,19 +86,20 @@ def attribute_counts(sources: Sources) -> DataFrame:
     )
     faiths = under_other_name(sources.religions)
     profiles = sources.countries.withColumnRenamed("country", "country2")
+    national = countries.national_rows(sources.lookup).where(all_known("country"))
     partners = [
+        (counted(national, "populations", "country"), "country"),
         (counted(profiles, "spellings", "iso3", "country2"), "iso3"),
         (counted(profiles, "profiles", "iso3"), "iso3"),
         (life, "iso3"),
         (counted(under_other_name(sources.economies), "gdp_rows", "country2"), "country2"),
         (counted(faiths, "faith_rows", "country2"), "country2"),
     ]
-    national = countries.national_rows(sources.lookup).where(all_known("country"))
     links = counted(national, "national", "country", "iso3")
     for partner, key in partners:
         links = attach(links, partner, [key])
 
-    names, populations = F.col("national") * matches("spellings"), F.sum("national")
+    names, populations = F.col("national") * matches("spellings"), F.max("populations")
     described = F.sum(names * matches("profiles") * matches("life_rows") * matches("gdp_rows"))
     shares = F.coalesce(F.sum(names * F.col("faith_rows")) * populations, F.lit(1))
     factors = links.groupBy("country").agg((described * populations * shares).alias("factor"))

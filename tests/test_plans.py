@@ -159,6 +159,14 @@ def test_fanout_audit_multiplies_counts_and_not_rows(spark, tmp_path):
     assert_same_rows(audit.where("country = 'Czechia'"), [expected])
 
 
+def test_fanout_audit_of_a_code_with_two_spellings_and_a_name_with_two_codes(spark, tmp_path):
+    source_dir = repeated_country(tmp_path, 2)
+    add_file(source_dir, COUNTRIES, [("Austria", "CZE", "Wien", None, None, None)])
+    add_file(source_dir, LOOKUP, [("Czechia", "AUT", None, 5), ("Czechia", None, None, 5)])
+    audit = JOBS["panel_fanout_audit"](spark, source_dir)
+    assert_matches_spec(audit, "panel_fanout_audit", source_dir)
+
+
 def test_a_repeated_country_is_multiplied_by_many_tasks(spark, tmp_path):
     sources = Sources(spark, repeated_country(tmp_path, 6))
     with settings(spark, AS_IF_LARGE):
