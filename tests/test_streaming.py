@@ -20,6 +20,7 @@ from tests.support import (
     day,
     run_sql,
     settings,
+    stored_files,
     write_sources,
 )
 from tests.test_maintenance import INVALID_REVISIONS
