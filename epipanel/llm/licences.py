@@ -2,29 +2,34 @@
 
 A notice is any line or block of comment lines, anywhere in a text, that has a word like "licence"
 or "permission". A licence file is also compared as a whole and paragraph by paragraph. Notices and
-templates are sparse TF-IDF vectors of words and word pairs, and their cosines come from a join on
-the terms. Inheritance joins the ancestors of each folder to the folders with a licence file.
-
-Joins on a notice or a folder split the crowded ones, since one header or one repository may account
-for a large share of all files.
+templates are sparse TF-IDF vectors of words and word pairs, compared while the files are scanned,
+so no text is shuffled. Inheritance joins the ancestors of each folder to the folders with a licence
+file. These joins split crowded folders, since one repository may hold a large share of all files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from epipanel.llm.licence_templates import RESERVATION, TEMPLATES
+from epipanel.llm.tfidf import TemplateIndex
 from epipanel.operators.salting import salted_left_join
-from epipanel.session import small_frame
 from epipanel.storage.workspace import materialised
 
 _CUE = r"(?i)licen[cs]|rights reserved|permission|redistribut|warrant|public domain"
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-\w+)?(\.(txt|md|rst))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?){2,}+"
-_TERM_BREAK = r"[^\p{L}\p{N}]+"
+# Better matches sort first.
+_MATCH = pa.struct(
+    {"yields": pa.bool_(), "distance": pa.float64(), "licence": pa.string(), "cosine": pa.float64()}
+)
 
 
 def scan_licences(
@@ -45,21 +50,13 @@ def scan_licences(
         raise ValueError("at least one template is needed")
     located = files.select("doc_id", F.col("path").cast("string"), F.col("text").cast("string"))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    scanned = materialised(
+    own = materialised(
         located.select(
             "doc_id",
             "path",
             F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
-            _notices().alias("notices"),
-        ).withColumn("digest", F.unhex(F.sha2(F.to_json("notices"), 256)))
-    )
-    wordings = scanned.select("digest", F.explode("notices").alias("text")).distinct()
-    matches = materialised(_best_matches(wordings, templates, min_cosine))
-    with_notices = F.size("notices") > 0
-    own = materialised(
-        salted_left_join(scanned.where(with_notices).drop("notices"), matches, ["digest"])
-        .unionByName(scanned.where(~with_notices), allowMissingColumns=True)
-        .select("doc_id", "path", "folder", "match")
+            _best_match(_notices(), templates, min_cosine).alias("match"),
+        )
     )
     judged = salted_left_join(own, _nearest_licence_files(own), ["folder"])
     match = F.coalesce("match", "nearest.match")
@@ -82,65 +79,22 @@ def _notices() -> Column:
     return F.array_union(F.coalesce(headers, none), F.coalesce(whole, none))
 
 
-def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the logarithmic frequency ``tf`` of each word and word pair of each text."""
-    words = F.array_remove(F.split(F.lower("text"), _TERM_BREAK), "")
-    word, next_word = F.get("words", "place"), F.get("words", F.col("place") + 1)
-    terms = F.array_compact(F.array(word, F.concat(word, F.lit(" "), next_word)))
-    return (
-        texts.select(*keys, words.alias("words"))
-        .select("*", F.posexplode("words").alias("place", "word"))
-        .select(*keys, F.explode(terms).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.ln(F.count("*"))).alias("tf"))
-    )
-
-
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Return each template term with its ``idf`` and its ``uses`` in unit-length vectors."""
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    texts = small_frame(spark, rows, "template int, licence string, text string")
-    weight = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    return (
-        _term_frequencies(texts, ["template", "licence"])
-        .withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
-        .withColumn("unit", weight / length)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "licence", "unit")).alias("uses"))
-    )
-
+def _best_match(notices: Column, templates: Sequence[tuple[str, str]], min_cosine: float) -> Column:
+    licences, wordings = zip(*templates, strict=True)
+    index = TemplateIndex(wordings)
 
-def _idf(holders: Column, templates: int) -> Column:
-    """Weigh a term by how well it tells the templates apart; a term of none weighs most."""
-    return 1 + F.ln((1 + templates) / (1 + holders))
+    def matches(notice: bytes) -> list[tuple]:
+        # Rounding makes ties independent of the order in which terms are summed.
+        cosines = index.cosines(notice.decode(errors="replace"))
+        scored = [(licences[template], round(cosine, 6)) for template, cosine in cosines.items()]
+        return [(name == RESERVATION, 1 - x, name, x) for name, x in scored if x >= min_cosine]
 
+    def best(rows: pa.Array) -> pa.Array:
+        matches_once = cache(matches)
+        found = (chain.from_iterable(map(matches_once, row)) for row in rows.to_pylist())
+        return pa.array([min(own, default=None) for own in found], _MATCH)
 
-def _best_matches(
-    wordings: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
-) -> DataFrame:
-    """Return for each ``digest`` the best ``match`` of its notices; better matches sort first."""
-    notice = ["digest", "notice"]
-    terms = _term_frequencies(wordings.withColumn("notice", F.xxhash64("text")), notice)
-    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy(*notice)))
-    # Rounding makes ties independent of the order in which terms are summed.
-    cosine = F.round(F.sum(F.col("own_unit") * F.col("unit")), 6)
-    cosines = (
-        terms.join(F.broadcast(_template_index(wordings.sparkSession, templates)), "term", "left")
-        .withColumn("own_unit", weight / length)
-        .select(*notice, "own_unit", F.inline("uses"))
-        .groupBy(*notice, "template", "licence")
-        .agg(cosine.alias("cosine"))
-    )
-    match = F.struct(
-        (F.col("licence") == RESERVATION).alias("yields"),
-        (1 - F.col("cosine")).alias("distance"),
-        "licence",
-        "cosine",
-    )
-    close = cosines.where(F.col("cosine") >= min_cosine)
-    return close.groupBy("digest").agg(F.min(match).alias("match"))
+    return F.arrow_udf(best, from_arrow_type(_MATCH))(notices.cast("array<binary>"))
 
 
 def _nearest_licence_files(own: DataFrame) -> DataFrame:

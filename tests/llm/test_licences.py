@@ -69,6 +69,7 @@ def test_a_file_has_its_own_licence_or_the_nearest_one_above(spark):
         ("a/vendor/Licence-2", LONGEST["Apache-2.0"], "Apache-2.0", None),
         ("a/vendor/lib/y.c", "", "Apache-2.0", "a/vendor/Licence-2"),
         ("a/unclear/LICENSE", "Ask us.", "MIT", "a/LICENSE"),
+        ("a/wordy/LICENSE", "so on " * 100_000 + f"\n\n{LONGEST['ISC']}", "ISC", None),
         ("a/licensed.py", "All rights reserved.", RESERVATION, None),
         ("ab/other.c", "int y;", None, None),
         (None, "Released under the MIT License.", "MIT", None),
