@@ -38,7 +38,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs.items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="store the result as a new table")
