@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.shingle_sets import shingle_sets
 from epipanel.llm.signature_trees import SignatureTree
+from epipanel.llm.stars import merge_stars
 from epipanel.llm.texts import chunks
-from epipanel.operators.components import connected_components
 from epipanel.operators.grouping import spread
 from epipanel.operators.joins import Join, attach, left_join
 from epipanel.operators.salting import salted_left_join
@@ -188,11 +188,7 @@ def _traversed(
 
 def _components(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Return each ``label`` that has a link with the ``lowest`` one that links lead to."""
-    stars = materialised(_traversed(cells, threshold, SignatureTree.components, ["leaf", "hub"]))
-    links = stars.select(F.explode(F.array("leaf", "hub")).alias("label"), "hub")
-    named = materialised(connected_components(links, "label", "hub"))
-    lowest = named.groupBy("component").agg(F.min("label").alias("lowest"))
-    return materialised(salted_left_join(named, lowest, ["component"]).drop("component"))
+    return merge_stars(_traversed(cells, threshold, SignatureTree.components, ["leaf", "hub"]))
 
 
 def _relabelled(frame: DataFrame, labels: DataFrame, join: Join = left_join) -> DataFrame:

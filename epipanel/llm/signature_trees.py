@@ -15,6 +15,7 @@ from fractions import Fraction
 import numpy as np
 
 from epipanel.llm.shingle_sets import TOKEN
+from epipanel.llm.stars import DisjointSets
 
 
 @dataclass
@@ -41,7 +42,7 @@ class SignatureTree:
         in_order = sorted(sets, key=lambda one: (size_of[one[0]], *one[:2]))
         labels, sizes, tokens = zip(*in_order, strict=True)
         self._least, self._whole = similarity.as_integer_ratio()
-        self._parents = {label: label for label in labels}
+        self._groups = DisjointSets()
         self._root = _merged(
             [
                 _Node(bitmap, size, size, size - bitmap.bit_count(), label)
@@ -55,17 +56,14 @@ class SignatureTree:
             overlap = (a.bitmap & b.bitmap).bit_count()
             yield *sorted([a.label, b.label]), overlap, a.largest + b.largest - overlap
 
-    def components(self) -> Iterator[tuple[int, int]]:
-        """Yield each label that is connected to a smaller one, with the smallest such label.
+    def components(self) -> list[tuple[int, int]]:
+        """List each label that is connected to a smaller one, with the smallest such label.
 
         Nodes that are connected already aren't compared, so near copies take about linear time.
         """
         for a, b in self._within(self._root, skip_connected=True):
-            low, high = sorted([self._find(a.label), self._find(b.label)])
-            self._parents[high] = low
-        for label in self._parents:
-            if (root := self._find(label)) != label:
-                yield label, root
+            self._groups.unite(a.label, b.label)
+        return self._groups.stars()
 
     def _within(self, node: _Node, skip_connected: bool) -> Iterator[tuple[_Node, _Node]]:
         if not node.connected and self._may_link(node, node):
@@ -95,14 +93,8 @@ class SignatureTree:
         return overlap * self._whole >= (overlap + only_a + only_b) * self._least
 
     def _connected(self, a: _Node, b: _Node) -> bool:
-        return a.connected and b.connected and self._find(a.label) == self._find(b.label)
-
-    def _find(self, label: int) -> int:
-        parents = self._parents
-        while parents[label] != label:
-            parents[label] = parents[parents[label]]
-            label = parents[label]
-        return label
+        find = self._groups.find
+        return a.connected and b.connected and find(a.label) == find(b.label)
 
 
 def _bitmaps(packed: Sequence[bytes]) -> Iterator[int]:

@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -10,6 +10,8 @@ import pytest
 from epipanel.llm.jaccard import drop_near_copies, similar_components, similar_pairs
 from epipanel.llm.shingle_sets import TOKEN
 from epipanel.llm.signature_trees import SignatureTree
+from epipanel.llm.stars import merge_stars
+from epipanel.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, edited, numbered, prose, words_of
 from tests.support import assert_same_rows
 
@@ -79,6 +81,15 @@ def test_empty_table(spark):
     assert similar_components(corpus(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("max_task_links", [0, 1000])
+def test_long_chains_of_stars_are_merged(spark, max_task_links):
+    rng = random.Random(4)
+    chains = [rng.sample(range(start, 300, 3), 100) for start in range(3)]
+    stars = [sorted(pair, reverse=True) for chain in chains for pair in pairwise(chain)]
+    merged = merge_stars(small_frame(spark, stars, "leaf long, hub long"), max_task_links)
+    assert_same_rows(merged, [(n, n % 3) for n in range(300)])
+
+
 @pytest.mark.parametrize("families", [1, 100])
 def test_the_tree_passes_over_most_pairs(monkeypatch, families):
     def tokens(family):
