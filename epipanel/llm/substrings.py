@@ -111,11 +111,6 @@ class _Search:
     def anchor_choices(self) -> int:
         return self.min_words - self.anchor_words + 1
 
-    @property
-    def anchor_buckets(self) -> Buckets:
-        """Anchors are rarer than suffixes, so fewer buckets hold them, in fuller parcels."""
-        return Buckets(max(1, 2 * self.buckets.count // (self.anchor_choices + 1)))
-
     def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
@@ -129,7 +124,7 @@ class _Search:
             repeated = found.duplicated(keep=False).to_numpy()
             anchors = arrays.records_of(_ANCHOR, hash=found.to_numpy(), repeated=repeated, **places)
             anchors = anchors.compress(~found.duplicated().to_numpy())
-            yield self.buckets.pack(anchors, self.anchor_buckets.of(anchors["hash"]))
+            yield self.buckets.pack(anchors, self.buckets.of(anchors["hash"]))
             yield self._to_texts(arrays.records_of(_MARK, **places).compress(repeated))
 
     def repeated_anchors(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
