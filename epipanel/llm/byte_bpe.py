@@ -33,7 +33,7 @@ from epipanel.llm.texts import chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _START = -1
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 _DECODED_ROWS = 256
 
 

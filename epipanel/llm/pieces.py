@@ -22,8 +22,6 @@ from epipanel.llm.texts import is_space
 
 Tool = TypeVar("Tool")
 
-# About 100 MB of remembered pieces per worker.
-_MAX_REMEMBERED = 690_000
 _MAX_REMEMBERED_BYTES = 32
 
 
@@ -65,11 +63,18 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class PieceMemo:
-    """Remembers what ``work_out`` gives for pieces of text: for each, some packed numbers."""
+    """Remembers what ``work_out`` gives for pieces of text: for each, some packed numbers.
+
+    It holds up to ``capacity`` short pieces, at about 150 bytes each.
+    """
 
     def __init__(
-        self, work_out: Callable[[list[bytes]], Iterable[bytes]], number_type: type = np.int32
+        self,
+        work_out: Callable[[list[bytes]], Iterable[bytes]],
+        number_type: type = np.int32,
+        capacity: int = 340_000,
     ) -> None:
+        self._capacity = capacity
         self._work_out = work_out
         self._number_type = np.dtype(number_type)
         self._known: dict[bytes, bytes] = {}
@@ -97,9 +102,9 @@ class PieceMemo:
         results = list(map(self._known.get, pieces))
         unknown = [place for place, result in enumerate(results) if result is None]
         unknown.sort(key=pieces.__getitem__)
-        if len(self._known) + len(unknown) > _MAX_REMEMBERED:
+        if len(self._known) + len(unknown) > self._capacity:
             # The pieces that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED * 2 // 3))
+            self._known = dict(islice(self._known.items(), self._capacity * 2 // 3))
         found = self._work_out([pieces[place] for place in unknown])
         for place, result in zip(unknown, found, strict=True):
             results[place] = result

@@ -15,6 +15,7 @@ from epipanel.llm.pieces import PieceMemo
 from epipanel.llm.texts import is_space
 
 _TEXTS_PER_CALL = 256
+_REMEMBERED_WORDS = 690_000
 
 
 class TextEncoder:
@@ -26,7 +27,7 @@ class TextEncoder:
         tokenizer = self._tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._memo = PieceMemo(self._encode_pieces)
+        self._memo = PieceMemo(self._encode_pieces, capacity=_REMEMBERED_WORDS)
 
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
