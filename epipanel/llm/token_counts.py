@@ -37,6 +37,7 @@ _FALLBACK_PENALTY = 10 * _COST_UNITS
 # Later merges use up most of what the first ones make, so the head of Zipf's law is flattened.
 _FIRST_RANK = 100
 _MAX_NODES = 340_000
+_REMEMBERED_WORDS = 690_000
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
@@ -141,4 +142,4 @@ def _terminals(model: bytes) -> PieceMemo:
     def insert_all(words: Iterable[bytes]) -> Iterator[bytes]:
         return (array("q", trie.insert(b" " + word)).tobytes() for word in words)
 
-    return PieceMemo(insert_all, np.int64)
+    return PieceMemo(insert_all, np.int64, _REMEMBERED_WORDS)
