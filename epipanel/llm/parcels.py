@@ -4,6 +4,9 @@ As Spark rows such records would take several times the size of the text. Instea
 records that are bound for one bucket into one binary value, and Spark groups the parcels by bucket.
 With very many buckets a parcel would hold a single record. So a sender addresses at most
 ``fan_out`` ranges of buckets, and each further shuffle narrows the ranges, as in a radix sort.
+
+The buckets that relay parcels in this way can also combine records of one key. A key that every
+sender has then reaches its bucket from at most ``fan_out`` relays, however many senders there are.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from epipanel.llm.arrays import run_bounds
 from epipanel.operators.grouping import spread
 
 PARCELS = "bucket int, kind string, records int, payload binary"
+FAN_OUT = 256
 
+_ASIDE = "aside:"
 _SCHEMA = pa.schema(
     {"bucket": pa.int32(), "kind": pa.string(), "records": pa.int32(), "payload": pa.binary()}
 )
@@ -35,14 +40,15 @@ class Delivery:
 
     def __init__(self, parcels: pa.Table) -> None:
         self._parcels = parcels
+        self.bucket: int = parcels["bucket"][0].as_py()
 
     def kinds(self) -> list[str]:
         """Return the kinds of record that arrived."""
         return self._parcels["kind"].unique().to_pylist()
 
-    def records(self, layout: np.dtype) -> np.ndarray:
-        """Return the records of one kind."""
-        return self.raw(_kind(layout), layout.itemsize).reshape(-1).view(layout)
+    def records(self, layout: np.dtype, aside: bool = False) -> np.ndarray:
+        """Return the records of one kind, or with ``aside`` those that were set aside here."""
+        return self.raw(_kind(layout, aside), layout.itemsize).reshape(-1).view(layout)
 
     def raw(self, kind: str, width: int | None = None) -> np.ndarray:
         """Return the records' first bytes, in an order that doesn't depend on their arrival."""
@@ -57,20 +63,37 @@ class Delivery:
         shape = sum(parcels["records"]), parts[0].shape[1]
         return np.concatenate(parts, out=np.empty(shape, np.uint8))
 
-    def unopened(self, layout: np.dtype) -> list[pa.RecordBatch]:
+    def unopened(self, layout: np.dtype, aside: bool = False) -> list[pa.RecordBatch]:
         """Return the parcels of one kind, to hand them on to the same bucket of the next step."""
-        return self._of(_kind(layout)).cast(_SCHEMA).to_batches()
+        return self.parcels_of(_kind(layout, aside))
+
+    def parcels_of(self, kind: str) -> list[pa.RecordBatch]:
+        """Like ``unopened``, for a kind that is known only by name."""
+        return self._of(kind).cast(_SCHEMA).to_batches()
 
     def _of(self, kind: str) -> pa.Table:
         return self._parcels.filter(pc.equal(self._parcels["kind"], kind))
 
 
+@dataclass(frozen=True)
+class Combiner:
+    """How relays thin out one kind of record.
+
+    ``merge`` takes a relay's delivery and returns the records that travel on, to the buckets that
+    ``buckets_of`` names, and records of any kind to set aside in the relay's own bucket.
+    """
+
+    layout: np.dtype
+    merge: Callable[[Delivery], tuple[np.ndarray, np.ndarray]]
+    buckets_of: Callable[[np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Buckets:
     """A number of buckets, chosen so that the records of each fit in a task's memory."""
 
     count: int
-    fan_out: int = 256
+    fan_out: int = FAN_OUT
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Return the bucket of each 64-bit hash."""
@@ -78,35 +101,55 @@ class Buckets:
 
     def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         """Pack a structured array into parcels, given each record's bucket."""
-        rows = np.empty((len(records), records.itemsize + 4), np.uint8)
-        rows[:, :-4] = records.view(np.uint8).reshape(-1, records.itemsize)
-        rows[:, -4:] = buckets.astype("<i4").view(np.uint8).reshape(-1, 4)
-        return self._pack(_kind(records.dtype), rows, self._range_widths()[0])
+        return self._pack(_kind(records.dtype), _rows(records, buckets), self._range_widths()[0])
+
+    def set_aside(self, records: np.ndarray, buckets: np.ndarray | int) -> pa.RecordBatch:
+        """Pack records to reach their buckets in one shuffle, apart from others of their kind."""
+        return self._pack(_kind(records.dtype, aside=True), _rows(records, buckets), 1)
 
     def deliver(
         self,
         parcels: DataFrame,
         handle: Callable[[Delivery], Iterable[pa.RecordBatch]],
         schema: str = PARCELS,
+        combiner: Combiner | None = None,
     ) -> DataFrame:
         """Call ``handle``, which yields at least one batch, on the parcels of each bucket."""
         for width in self._range_widths()[1:]:
-            parcels = _per_bucket(parcels, partial(self._relay, width=width), PARCELS)
+            parcels = _per_bucket(parcels, partial(self._relay, width, combiner), PARCELS)
         return _per_bucket(parcels, handle, schema)
 
+    def retrace(
+        self, parcels: DataFrame, handle: Callable[[Delivery], Iterable[pa.RecordBatch]]
+    ) -> DataFrame:
+        """Call ``handle`` once per level of relays, to pass answers back to what they set aside."""
+        for _ in self._range_widths()[1:]:
+            parcels = _per_bucket(parcels, handle, PARCELS)
+        return parcels
+
     def _range_widths(self) -> list[int]:
         widths = [1]
         while widths[0] * self.fan_out < self.count:
             widths.insert(0, widths[0] * self.fan_out)
         return widths
 
-    def _relay(self, delivery: Delivery, width: int) -> list[pa.RecordBatch]:
-        return [self._pack(kind, delivery.raw(kind), width) for kind in delivery.kinds()]
+    def _relay(
+        self, width: int, combiner: Combiner | None, delivery: Delivery
+    ) -> Iterator[pa.RecordBatch]:
+        for kind in delivery.kinds():
+            if kind.startswith(_ASIDE):
+                yield from delivery.parcels_of(kind)
+            elif combiner and kind == _kind(combiner.layout):
+                onward, aside = combiner.merge(delivery)
+                yield self._pack(kind, _rows(onward, combiner.buckets_of(onward)), width)
+                yield self.set_aside(aside, delivery.bucket)
+            else:
+                yield self._pack(kind, delivery.raw(kind), width)
 
     def _pack(self, kind: str, rows: np.ndarray, width: int) -> pa.RecordBatch:
         """Pack rows that end in their bucket; a parcel goes to any one bucket of its range."""
         targets = rows[:, -4:].view("<i4")[:, 0] // width
-        order = np.argsort((targets % self.fan_out).astype(np.uint16), kind="stable")
+        order = np.argsort(targets.astype(np.uint16), kind="stable")
         rows, targets = rows.take(order, axis=0), targets[order]
         compress = zstandard.ZstdCompressor(level=1).compress
         parcels = []
@@ -119,8 +162,16 @@ class Buckets:
         return pa.RecordBatch.from_pylist(parcels, _SCHEMA)
 
 
-def _kind(layout: np.dtype) -> str:
-    return ",".join(layout.names)
+def _kind(layout: np.dtype, aside: bool = False) -> str:
+    return (_ASIDE if aside else "") + ",".join(layout.names)
+
+
+def _rows(records: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+    """Return the bytes of each record, followed by those of its bucket."""
+    rows = np.empty((len(records), records.itemsize + 4), np.uint8)
+    rows[:, :-4] = records.view(np.uint8).reshape(-1, records.itemsize)
+    rows[:, -4:] = np.array(buckets, "<i4", ndmin=1).view(np.uint8).reshape(-1, 4)
+    return rows
 
 
 def _per_bucket(

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from epipanel.llm.arrays import records_of
-from epipanel.llm.parcels import PARCELS, Buckets
+from epipanel.llm.parcels import PARCELS, Buckets, Combiner
 from tests.support import assert_same_rows
 
 
@@ -30,3 +30,25 @@ def test_every_record_arrives_once_in_its_bucket(spark, fan_out):
     assert_same_rows(
         arrived.selectExpr("string(numbers)"), [(str(list(range(n, 5000, 37))),) for n in range(37)]
     )
+
+
+def test_relays_keep_a_key_of_every_sender_from_crowding_its_bucket(spark):
+    buckets, layout, senders = Buckets(64, fan_out=4), np.dtype([("sender", "<i8")]), 2000
+
+    def first_goes_on(delivery):
+        return np.split(delivery.records(layout), [1])
+
+    def send(batches):
+        for batch in batches:
+            for sender in batch["id"].to_pylist():
+                yield buckets.pack(records_of(layout, sender=[sender]), np.array([21]))
+
+    def receive(delivery):
+        counts = [[len(delivery.records(layout, aside))] for aside in (False, True)]
+        return [pa.record_batch(counts, ["arrived", "aside"])]
+
+    combiner = Combiner(layout, first_goes_on, lambda records: np.full(len(records), 21))
+    parcels = spark.range(0, senders, numPartitions=3).mapInArrow(send, PARCELS)
+    loads = buckets.deliver(parcels, receive, "arrived long, aside long", combiner).toPandas()
+    assert loads.arrived.sum() <= 4 and loads.aside.max() < senders / 10
+    assert loads.arrived.sum() + loads.aside.sum() == senders
