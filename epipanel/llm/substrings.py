@@ -8,8 +8,8 @@
 4. Windows that continue each other here and at their source are chained into maximal repeats.
 
 Every chunk of text settles its own repeats first and sends one record per distinct anchor or
-window, so a passage that a third of the corpus shares doesn't crowd a group. The texts are shuffled
-once, for both joins.
+window, and so does every relay on the way. A passage that a third of the corpus shares therefore
+doesn't crowd a group. The texts are shuffled once, for both joins.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from epipanel.llm import arrays
 from epipanel.llm.columns import named
-from epipanel.llm.parcels import PARCELS, Buckets, Delivery
+from epipanel.llm.parcels import FAN_OUT, PARCELS, Buckets, Combiner, Delivery
 from epipanel.llm.suffix_trees import (
     LEAF,
     PLACE,
@@ -49,7 +49,7 @@ _LAST_ID = 2**63 - 1
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 20, group_suffixes: int = 1_500_000
+    docs: DataFrame, min_words: int = 20, group_suffixes: int = 1_500_000, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut every word that lies in a window of ``min_words`` words which also starts earlier.
 
@@ -63,7 +63,8 @@ def remove_repeats(
     are one document and get the same result. Different texts under one id are ordered by their
     hash, and a null id counts as the largest. An empty table gives an empty result.
 
-    ``group_suffixes`` bounds the leaves of a subtree, and so the memory of a task.
+    ``group_suffixes`` bounds the leaves of a subtree, and so the memory of a task. ``fan_out``
+    bounds the groups that a task addresses in one shuffle. Neither changes what is cut.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -75,16 +76,18 @@ def remove_repeats(
         F.struct(*(named(name) for name in kept if name != "text")).alias("other"),
     )
     groups = plan_groups(keyed, min_words, group_suffixes)
-    search = _Search(min_words, groups, Buckets(len(groups)))
+    search = _Search(min_words, groups, Buckets(len(groups), fan_out))
 
     # What a chunk settles itself depends on its rows, so a retried task must see the same order.
     anchors = keyed.drop("other").sortWithinPartitions(_KEY).mapInArrow(search.anchors, PARCELS)
-    marks = search.buckets.deliver(anchors, search.repeated_anchors)
-    marked = search.buckets.deliver(marks, _marks_by_text, "id long, variant int, marks array<int>")
+    deliver = search.buckets.deliver
+    marks = deliver(anchors, search.repeated_anchors, combiner=search.equal_anchors)
+    marked = deliver(marks, _marks_by_text, "id long, variant int, marks array<int>")
     candidates = keyed.join(marked.hint("merge"), _KEY).sortWithinPartitions(_KEY)
-    windows = search.buckets.deliver(candidates.mapInArrow(search.leaves, PARCELS), search.repeats)
+    leaves = candidates.mapInArrow(search.leaves, PARCELS)
+    windows = deliver(leaves, search.repeats, combiner=search.equal_leaves)
     chain = partial(_maximal_repeats, min_words=min_words)
-    repeats = search.buckets.deliver(windows, chain, f"id long, variant int, {_REPEATS}")
+    repeats = deliver(windows, chain, f"id long, variant int, {_REPEATS}")
 
     results = StructType.fromDDL(f"text binary, n_words long, n_removed long, {_REPEATS}")
     joined = keyed.join(repeats.hint("merge"), _KEY, "left")
@@ -111,6 +114,22 @@ class _Search:
     def anchor_choices(self) -> int:
         return self.min_words - self.anchor_words + 1
 
+    @property
+    def equal_anchors(self) -> Combiner:
+        return Combiner(
+            _ANCHOR,
+            merge=lambda delivery: _settle_anchors(delivery.records(_ANCHOR)),
+            buckets_of=lambda anchors: self.buckets.of(anchors["hash"]),
+        )
+
+    @property
+    def equal_leaves(self) -> Combiner:
+        return Combiner(
+            LEAF,
+            merge=lambda delivery: _settle_leaves(delivery.records(LEAF)),
+            buckets_of=lambda leaves: self.groups.of(leaves["path"]),
+        )
+
     def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
@@ -120,18 +139,14 @@ class _Search:
             chosen = lowest[words.window_starts(self.min_words)].astype(np.uint32)
             chosen = chosen[arrays.run_bounds(chosen)[:-1]]
             places = _places(chunk, words, chosen)
-            found = pd.Series(hashes[chosen])
-            repeated = found.duplicated(keep=False).to_numpy()
-            anchors = arrays.records_of(_ANCHOR, hash=found.to_numpy(), repeated=repeated, **places)
-            anchors = anchors.compress(~found.duplicated().to_numpy())
+            found = arrays.records_of(_ANCHOR, hash=hashes[chosen], **places)
+            anchors, marks = _settle_anchors(found)
             yield self.buckets.pack(anchors, self.buckets.of(anchors["hash"]))
-            yield self._to_texts(arrays.records_of(_MARK, **places).compress(repeated))
+            yield self._to_texts(marks)
 
     def repeated_anchors(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
-        anchors = delivery.records(_ANCHOR)
-        repeated = pd.Series(anchors["hash"]).duplicated(keep=False).to_numpy()
-        unmarked = anchors.compress(repeated & (anchors["repeated"] == 0))
-        yield self._to_texts(unmarked[list(_MARK.names)].astype(_MARK))
+        _, marks = _settle_anchors(delivery.records(_ANCHOR))
+        yield self._to_texts(np.concatenate([marks, delivery.records(_MARK, aside=True)]))
         yield from delivery.unopened(_MARK)
 
     def leaves(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +164,13 @@ class _Search:
                 fingerprint=words.window_hashes(hashes, self.min_words)[starts],
                 **_places(chunk, words, starts),
             )
-            shared = pd.Series(leaves["fingerprint"]).duplicated(keep=False).to_numpy()
-            earliest, repeats = Subtree(leaves.compress(shared)).split_at_deep_nodes()
-            distinct = np.concatenate([leaves.compress(~shared), earliest])
+            distinct, repeats = _settle_leaves(leaves)
             yield self.buckets.pack(distinct, self.groups.of(distinct["path"]))
             yield self._to_texts(repeats)
 
     def repeats(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
         _, repeats = Subtree(delivery.records(LEAF)).split_at_deep_nodes()
-        yield self._to_texts(repeats)
+        yield self._to_texts(np.concatenate([repeats, delivery.records(REPEAT, aside=True)]))
         yield from delivery.unopened(REPEAT)
 
     def _to_texts(self, records: np.ndarray) -> pa.RecordBatch:
@@ -166,6 +179,23 @@ class _Search:
         return self.buckets.pack(records, self.buckets.of(texts))
 
 
+def _settle_anchors(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return one anchor per hash, and a mark for each anchor that is first seen to repeat here."""
+    hashes = pd.Series(anchors["hash"].copy())
+    shared, first = hashes.duplicated(keep=False).to_numpy(), ~hashes.duplicated().to_numpy()
+    unmarked = anchors.compress(shared & (anchors["repeated"] == 0))
+    distinct = anchors.compress(first)
+    distinct["repeated"] |= shared[first]
+    return distinct, unmarked[list(_MARK.names)].astype(_MARK)
+
+
+def _settle_leaves(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the earliest leaf of each window, and the other leaves as its repeats."""
+    shared = pd.Series(leaves["fingerprint"]).duplicated(keep=False).to_numpy()
+    earliest, repeats = Subtree(leaves.compress(shared)).split_at_deep_nodes()
+    return np.concatenate([leaves.compress(~shared), earliest]), repeats
+
+
 def _places(chunk: pa.RecordBatch, words: Words, chosen: np.ndarray) -> dict[str, np.ndarray]:
     rows = words.rows[chosen]
     return {name: chunk[name].to_numpy()[rows] for name in _KEY} | {"start": words.places[chosen]}

@@ -37,6 +37,14 @@ def repetitive_rows():
     return numbered(spaced + ODD_TEXTS * 2)
 
 
+def test_repeats_that_relays_settle_are_cut_too(spark):
+    rows = repetitive_rows()
+    result = remove_repeats(corpus(spark, rows * 2, partitions=24), 20, 4000, fan_out=3).collect()
+    expected = kept_words(rows, 20)
+    assert len(result) == 2 * len(rows)
+    assert all(words_of(row.text) == expected[row.doc_id] for row in result)
+
+
 @pytest.mark.parametrize("width, capacity", [(20, 1_000_000), (20, 250), (1, 9000), (33, 9000)])
 def test_removes_what_a_scan_of_all_windows_removes(spark, width, capacity):
     rows = repetitive_rows()
