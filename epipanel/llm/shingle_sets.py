@@ -9,8 +9,9 @@ of Chaudhuri, Ganti and Kaushik, ICDE 2006). A shingle's block is named after it
 a document belongs to the blocks of those rarest shingles. Similar documents therefore share a
 block, and each is in only a few, because its rare shingles mostly come from the same relatives.
 
-A chunk of text sends one record per distinct shingle and applies the reply to all of its holders,
-so a shingle in a third of the corpus doesn't crowd a bucket. Shingles are compared by 64-bit hash.
+A chunk of text sends one record per distinct shingle and applies the reply to all of its holders. A
+relay does the same for the shingles that many chunks send it, so one that is in a third of the
+corpus doesn't crowd a bucket. Shingles are compared by 64-bit hash.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ from pyspark.sql import functions as F
 
 from epipanel.llm import arrays
 from epipanel.llm.columns import id_and_text
-from epipanel.llm.parcels import PARCELS, Buckets, Delivery
+from epipanel.llm.parcels import FAN_OUT, PARCELS, Buckets, Combiner, Delivery
 from epipanel.llm.texts import MAX_CHUNK_ROWS, Words, chunks
 from epipanel.session import shuffle_tasks
 
 TOKEN = np.dtype([("token", "<u8"), ("weight", "<i4")])
 
-_POSTING = np.dtype([("shingle", "<u8"), ("row", "<i8"), ("others", "<u2"), ("other_rows", "<u8")])
+# ``relay`` counts buckets from 1, and is 0 in a posting that comes straight from a chunk.
+_POSTING = np.dtype(
+    [("shingle", "<u8"), ("row", "<i8"), ("others", "<i8"), ("other_rows", "<u8"), ("relay", "<i4")]
+)
 _OTHER_HOLDER = np.dtype([("shingle", "<u8"), ("row", "<i8")])
 _DOCUMENT = np.dtype([("row", "<i8"), ("doc_id", "<i8"), ("size", "<i8"), ("has_id", "?")])
 _REPLY = np.dtype(
@@ -43,10 +47,18 @@ _REPLY = np.dtype(
 _SETS = "doc_id long, size long, unshared long, tokens binary, blocks array<long>"
 _CHUNKS_PER_TASK = 2**24
 _BYTES_PER_WORD = 6
+# How the postings of a shingle add up to the fields of its reply.
+_TOTALS = {"token": "sum", "holders": "sum", "block": "min"}
+# A relay combines a shingle's postings from this many on; fewer don't pay for the way back.
+_CROWD = 8
 
 
 def shingle_sets(
-    docs: DataFrame, shingle_words: int, similarity: Fraction, bucket_shingles: int = 1_000_000
+    docs: DataFrame,
+    shingle_words: int,
+    similarity: Fraction,
+    bucket_shingles: int = 1_000_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Return per row ``doc_id``, the set's ``size``, and how many shingles are ``unshared``.
 
@@ -55,13 +67,16 @@ def shingle_sets(
     """
     texts = id_and_text(docs)
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    buckets = Buckets(max(expected // bucket_shingles + 1, shuffle_tasks(docs.sparkSession)))
+    count = max(expected // bucket_shingles + 1, shuffle_tasks(docs.sparkSession))
+    buckets = Buckets(count, fan_out)
     census = _Census(shingle_words, similarity, buckets)
     # Rows are known by their position, so a retried task must see them in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     placed = ordered.withColumn("task", F.spark_partition_id())
-    replies = buckets.deliver(placed.mapInArrow(census.postings, PARCELS), census.replies)
-    return buckets.deliver(replies, census.sets, _SETS)
+    postings = placed.mapInArrow(census.postings, PARCELS)
+    combiner = Combiner(_POSTING, _combined, lambda onward: buckets.of(onward["shingle"]))
+    replies = buckets.deliver(postings, census.replies, combiner=combiner)
+    return buckets.deliver(buckets.retrace(replies, census.passed_back), census.sets, _SETS)
 
 
 @dataclass(frozen=True)
@@ -104,26 +119,24 @@ class _Census:
         postings = delivery.records(_POSTING)
         in_other_chunks = pd.Series(postings["shingle"].copy()).duplicated(keep=False).to_numpy()
         postings = postings.compress(in_other_chunks | (postings["others"] > 0))
-        rows = postings["row"].copy()
-        by_shingle = pd.DataFrame(
-            {
-                "token": _row_hashes(rows) + postings["other_rows"],
-                "holders": postings["others"].astype(np.int64) + 1,
-                "block": rows,
-            }
-        ).groupby(postings["shingle"].copy(), sort=False)
-        replies = arrays.records_of(
-            _REPLY,
-            row=rows,
-            # The shingle is most of a reply's size, and serves only to find its other holders.
-            shingle=np.where(postings["others"] > 0, postings["shingle"], 0),
-            token=by_shingle["token"].transform("sum").to_numpy(),
-            holders=by_shingle["holders"].transform("sum").to_numpy(),
-            block=by_shingle["block"].transform("min").to_numpy(),
-        )
-        yield self._to_chunks(replies.take(np.lexsort([replies["token"], rows])))
-        yield from delivery.unopened(_OTHER_HOLDER)
-        yield from delivery.unopened(_DOCUMENT)
+        by_shingle = _by_shingle(postings)
+        totals = {name: by_shingle[name].transform(how).to_numpy() for name, how in _TOTALS.items()}
+        yield from self._answers(postings, totals)
+        yield from delivery.unopened(_POSTING, aside=True)
+        for layout in (_OTHER_HOLDER, _DOCUMENT):
+            yield from delivery.unopened(layout)
+
+    def passed_back(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
+        """Copy the replies that a relay gets to the postings that it had combined."""
+        waiting, replies = (delivery.records(layout, aside=True) for layout in (_POSTING, _REPLY))
+        replies = replies.take(np.argsort(replies["shingle"]))
+        has_reply = np.isin(waiting["shingle"], replies["shingle"])
+        ready = waiting.compress(has_reply)
+        found = replies.take(np.searchsorted(replies["shingle"], ready["shingle"]))
+        yield from self._answers(ready, {name: found[name] for name in _TOTALS})
+        yield self.buckets.set_aside(waiting.compress(~has_reply), delivery.bucket)
+        for layout in (_REPLY, _OTHER_HOLDER, _DOCUMENT):
+            yield from delivery.unopened(layout)
 
     def sets(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
         documents = delivery.records(_DOCUMENT)
@@ -155,11 +168,51 @@ class _Census:
             }
         )
 
+    def _answers(self, postings: np.ndarray, totals: dict) -> Iterator[pa.RecordBatch]:
+        """Send each posting's reply to the chunk or the relay that it came from."""
+        # The shingle is most of a reply's size, and serves only to find its other holders.
+        shingles = np.where(postings["others"] > 0, postings["shingle"], 0)
+        replies = arrays.records_of(_REPLY, row=postings["row"], shingle=shingles, **totals)
+        relayed = postings["relay"] > 0
+        yield self.buckets.set_aside(replies.compress(relayed), postings["relay"][relayed] - 1)
+        replies = replies.compress(~relayed)
+        yield self._to_chunks(replies.take(np.lexsort([replies["token"], replies["row"]])))
+
     def _to_chunks(self, records: np.ndarray) -> pa.RecordBatch:
         origins = arrays.mix(records["row"] // MAX_CHUNK_ROWS)
         return self.buckets.pack(records, self.buckets.of(origins))
 
 
+def _by_shingle(postings: np.ndarray) -> pd.api.typing.DataFrameGroupBy:
+    """Group what each posting contributes to the fields of its shingle's reply."""
+    rows = postings["row"].copy()
+    shares = {
+        "token": _row_hashes(rows) + postings["other_rows"],
+        "holders": postings["others"] + 1,
+        "block": rows,
+    }
+    return pd.DataFrame(shares).groupby(postings["shingle"].copy(), sort=False)
+
+
+def _combined(delivery: Delivery) -> tuple[np.ndarray, np.ndarray]:
+    """Return the postings with one for each crowd, and the crowds, which wait for its reply."""
+    postings = delivery.records(_POSTING)
+    codes, _ = pd.factorize(postings["shingle"].copy())
+    crowded = np.bincount(codes)[codes] >= _CROWD
+    waiting = postings.compress(crowded)
+    totals = _by_shingle(waiting).agg(_TOTALS)
+    token, holders, first_row = (totals[name].to_numpy() for name in _TOTALS)
+    stand_ins = arrays.records_of(
+        _POSTING,
+        shingle=totals.index.to_numpy(),
+        row=first_row,
+        others=holders - 1,
+        other_rows=token - _row_hashes(first_row),
+        relay=delivery.bucket + 1,
+    )
+    return np.concatenate([postings.compress(~crowded), stand_ins]), waiting
+
+
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
     """Return nonzero hashes, whose sum stands for a set of rows."""
     return arrays.mix(rows + 1)

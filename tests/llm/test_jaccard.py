@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from epipanel.llm.jaccard import drop_near_copies, similar_components, similar_pairs
-from epipanel.llm.shingle_sets import TOKEN
+from epipanel.llm.shingle_sets import TOKEN, shingle_sets
 from epipanel.llm.signature_trees import SignatureTree
 from epipanel.llm.stars import merge_stars
 from epipanel.session import small_frame
@@ -59,6 +59,22 @@ def test_components_are_those_of_all_pairs(spark, width, similarity, tile):
     assert_same_rows(found, components(rows, width, similarity))
 
 
+@pytest.mark.parametrize("bucket_shingles, fan_out", [(10_000, 2), (400, 10)])
+def test_relays_that_combine_frequent_shingles_change_no_set(spark, bucket_shingles, fan_out):
+    rng = random.Random(5)
+    banner = prose(rng, 30)
+    rows = numbered(" ".join(edited(rng, banner * 2, 2)) for _ in range(1500))
+    docs, setting = corpus(spark, rows), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    # Every document is then a chunk of its own.
+    spark.conf.set(setting, 1)
+    try:
+        direct = shingle_sets(docs, 4, Fraction(4, 5)).collect()
+        relayed = shingle_sets(docs, 4, Fraction(4, 5), bucket_shingles, fan_out).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(relayed) == sorted(direct) and sum(bool(row.blocks) for row in direct) > 1000
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows = related_rows()
     sets = {doc_id: shingles(text, 5) for doc_id, text in sorted(rows, reverse=True)}
