@@ -23,6 +23,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from epipanel.llm import arrays
 from epipanel.llm.columns import id_and_text
@@ -173,7 +175,8 @@ class Codec:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_usual = regex.compile(SPLIT_PATTERN).findall
+        self._split_rare = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._table = PrefixTable(self._ranks)
         self._memo = PieceMemo(partial(map, self._encode_piece))
 
@@ -202,6 +205,17 @@ class Codec:
         first, last = np.searchsorted(bounds, [low, high])
         return ids[:first] + self.encode(pa.array([changed]))[0].as_py() + ids[last:]
 
+    def _split(self, text: str) -> list[str]:
+        """Return the matches of the split pattern, with tiktoken's idea of letters and numbers.
+
+        ``regex`` is faster, but its Unicode tables are newer than tiktoken's, which ``tokenizers``
+        shares. They differ only in characters that Python doesn't know, and so finds unprintable.
+        """
+        if text.isascii() or text.lstrip().isprintable():
+            return self._split_usual(text)
+        without_surrogates = text.encode(errors="replace").decode()
+        return [text[start:end] for _, (start, end) in self._split_rare(without_surrogates)]
+
     def _encode_piece(self, piece: bytes) -> bytes:
         """Pieces come in sorted order, so each one reuses the table of the one before."""
         ids = []

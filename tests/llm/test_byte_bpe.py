@@ -2,9 +2,11 @@
 
 import base64
 import random
+import sys
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +49,19 @@ def test_an_edit_gives_the_encoding_of_the_edited_text(before, old, new, after):
     assert changed == LIBRARY.encode_ordinary(before + new + after)
 
 
+def test_every_letter_and_number_splits_as_in_the_library():
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # Only after a letter, a number or white space does the apostrophe start a contraction.
+    texts = [f"{character}'s" for character in characters]
+    found = CODEC.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != LIBRARY.encode_ordinary(text)] == []
+
+
+def test_bytes_that_are_no_utf8_make_the_round_trip():
+    data = [b"caf\xe9's \xff\xfe x\xf0\x9f", b"\xed\xa0\x80"]
+    assert CODEC.decode(CODEC.encode(pa.array(data))).to_pylist() == data
+
+
 def test_appending_byte_by_byte_encodes_every_prefix():
     word = "".join(random.Random(4).choices("theinaor", k=400))
     table = PrefixTable(RANKS)
