@@ -1,8 +1,31 @@
 """Wordings by which common licences are recognised."""
 
+# Many headers reserve all rights and then grant a licence, so this one yields to any other.
+RESERVATION = "LicenseRef-All-Rights-Reserved"
+
+# The parts of the BSD licences, which headers quote in full and without a name.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+
 # For each SPDX identifier: the usual one-line notice, and for some the key sentences of the
 # standard header. Pass full licence texts to the scan instead to recognise more.
-TEMPLATES = (
+_WORDINGS = (
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -13,7 +36,9 @@ TEMPLATES = (
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -44,7 +69,7 @@ TEMPLATES = (
     ),
     ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RESERVATION, "All rights reserved."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
     (
@@ -60,6 +85,10 @@ TEMPLATES = (
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+_TAGS = tuple(
+    (licence, f"SPDX-License-Identifier: {licence}")
+    for licence in dict(_WORDINGS)
+    if licence != RESERVATION
+)
 
-# Many headers reserve all rights and then grant a licence, so this one yields to any other.
-RESERVATION = "LicenseRef-All-Rights-Reserved"
+TEMPLATES = _WORDINGS + _TAGS

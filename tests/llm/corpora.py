@@ -62,7 +62,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     """Return a copy with some words replaced, inserted or deleted."""
     copy = list(words)
     for _ in range(edits):
-        place = rng.randrange(len(copy))
+        place = rng.randrange(max(len(copy), 1))
         copy[place : place + rng.randrange(2)] = prose(rng, rng.randrange(2))
     return copy
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -84,6 +85,20 @@ def test_a_file_has_its_own_licence_or_the_nearest_one_above(spark):
     )
 
 
+def test_spdx_tags_and_unnamed_bsd_headers_are_recognised(spark):
+    def header(licence):
+        text = LONGEST[licence].replace("the copyright holder", "Nobody Ltd")
+        lines = ["Copyright 2001 Nobody Ltd", "All rights reserved.", *textwrap.wrap(text)]
+        return "".join(f" * {line}\n" for line in lines)
+
+    cases = [(header(name), name) for name in ("BSD-2-Clause", "BSD-3-Clause")]
+    tags = {name: name for name in LONGEST if name != RESERVATION}
+    tags |= {"GPL-2.0-only": "GPL-2.0", "LGPL-3.0-or-later": "LGPL-3.0", "Zlib": None}
+    cases += [(f"// SPDX-License-Identifier: {tag}\nint x;", name) for tag, name in tags.items()]
+    scanned = scan_licences(files(spark, [(n, "x.c", text) for n, (text, _) in enumerate(cases)]))
+    assert [row.licence for row in sorted(scanned.collect())] == [name for _, name in cases]
+
+
 def test_a_licence_at_the_root_reaches_a_crowded_folder(spark):
     rows = [(0, "LICENSE", MIT_FILE), *((n, f"x/{n}", None) for n in range(1, 9000))]
     assert_same_rows(scan_licences(files(spark, rows)).groupBy("licence").count(), [("MIT", 9000)])
