@@ -14,6 +14,7 @@ from epipanel.functions.arithmetic import per_million, whole_quotient
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
 from epipanel.operators.ordering import value_ranks, with_row_number
+from epipanel.operators.salting import salted_join
 from epipanel.operators.series import value_at
 from epipanel.plans.cases import country_months
 from epipanel.plans.facts import INDICATORS
@@ -37,7 +38,7 @@ def development_correlations(facts: DataFrame) -> DataFrame:
         side_ranks = ranks.where(F.col("side") == side).select(
             "indicator", F.col("value").alias(side), mean_rank.alias(f"{side}_rank")
         )
-        pairs = pairs.join(side_ranks, ["indicator", side])
+        pairs = checkpointed(salted_join(pairs, side_ranks, [side, "indicator"]))
     names = facts.sparkSession.tvf.explode(F.lit(INDICATORS)).toDF("indicator")
     return (
         stack([pairs, names])

@@ -15,6 +15,11 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on columns of the same name, keeping only the rows that match."""
+    return left.join(right, list(keys))
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join on columns of the same name; the ``Join`` to use when no key is crowded."""
     return left.join(right, list(keys), "left")

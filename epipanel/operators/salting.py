@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import Join, inner_join, left_join
 from epipanel.session import shuffle_tasks, small_frame
 from epipanel.storage.workspace import materialised
 
@@ -151,12 +152,21 @@ def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
     return stored.withColumn(name, F.monotonically_increasing_id())
 
 
-def salted_left_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup`` to a stored table, splitting its crowded keys."""
+def salted_join(
+    stored: DataFrame, lookup: DataFrame, keys: Sequence[str], join: Join = inner_join
+) -> DataFrame:
+    """Join ``lookup`` to a stored table, splitting its crowded keys.
+
+    ``join`` must not keep rows of ``lookup`` that match nothing, as some of them are repeated.
+    """
     salting = Salting.measure(stored, keys[:1]).refined(stored, keys)
     scattered = salting.scatter(with_row_ids(stored, "_row"), "_row")
-    joined = scattered.join(salting.replicate(lookup), salting.keys, "left")
-    return joined.drop("_row", salting.salt)
+    return join(scattered, salting.replicate(lookup), salting.keys).drop("_row", salting.salt)
+
+
+def salted_left_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``salted_join``, but keep the stored rows that match nothing."""
+    return salted_join(stored, lookup, keys, left_join)
 
 
 def multiplying_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from epipanel.functions.arithmetic import per_million, rounded_difference
 from epipanel.operators.grouping import largest_per, stack
 from epipanel.operators.joins import attach, never_broadcast
+from epipanel.operators.salting import salted_join
 from epipanel.plans import countries
 from epipanel.plans.cases import COUNTRY_DAY, country_days, largest_daily_tests, with_calendar
 from epipanel.plans.reports import country_totals
 from epipanel.plans.weather import DAILY_MEASURES, daily_weather
 from epipanel.sources.catalog import Sources
+from epipanel.storage.workspace import materialised
 
 _PROFILE_INDICATORS = ["population_density", "median_age_2018"]
 _ECONOMY_INDICATORS = ["gdp_per_cap", "gini", "mortality_under5"]
@@ -49,9 +51,13 @@ def country_day_facts(sources: Sources) -> DataFrame:
 
 
 def country_weather(sources: Sources) -> DataFrame:
-    """Return the capital's daily weather by country and date, with the country's population."""
+    """Return the capital's daily weather by country and date, with the country's population.
+
+    The countries of a capital that very many of them name are split over several tasks.
+    """
     weather = daily_weather(sources.weather).withColumnRenamed("city", "capital_city")
-    return weather.join(_places(sources), "capital_city")
+    places = materialised(_places(sources).dropna(subset="capital_city"))
+    return salted_join(places, weather, ["capital_city"])
 
 
 def days_with_weather(sources: Sources) -> DataFrame:

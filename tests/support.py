@@ -122,6 +122,20 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def lose_every_other_map_output(spark: SparkSession) -> int:
+    """Make Spark forget half of every shuffle's output, as when an executor is lost."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles, lost = tracker.shuffleStatuses().toList().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for place, output in list(enumerate(shuffle._2().mapStatuses()))[::2]:
+            if output is not None:
+                shuffle._2().removeMapOutput(place, output.location())
+                lost += 1
+    tracker.incrementEpoch()
+    return lost
+
+
 def _as_table(result: Result) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

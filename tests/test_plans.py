@@ -10,6 +10,8 @@ from epipanel.jobs import JOBS
 from epipanel.operators import neighbours
 from epipanel.operators.grouping import stack
 from epipanel.operators.joins import attach
+from epipanel.operators.ordering import with_rank
+from epipanel.plans import facts
 from epipanel.plans.attributes import country_attributes
 from epipanel.plans.countries import populations
 from epipanel.plans.enrichment import Enrichment
@@ -27,6 +29,7 @@ from tests.support import (
     day,
     final_plan,
     jobs_run_by,
+    lose_every_other_map_output,
     settings,
     stored_files,
     write_sources,
@@ -108,18 +111,31 @@ def test_salted_join_spreads_a_crowded_day_and_keeps_its_rows(spark, crowded, na
     assert_matches_spec(joined, name, crowded)
 
 
-def lose_every_other_map_output(spark):
-    """Make Spark forget half of every shuffle's output, as when an executor is lost."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    shuffles, lost = tracker.shuffleStatuses().toList().iterator(), 0
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        for place, output in list(enumerate(shuffle._2().mapStatuses()))[::2]:
-            if output is not None:
-                shuffle._2().removeMapOutput(place, output.location())
-                lost += 1
-    tracker.incrementEpoch()
-    return lost
+@pytest.mark.parametrize("tied", [None, 7])
+def test_ranking_spreads_a_value_on_which_most_rows_tie(spark, tied):
+    value = F.when(F.col("id") < 100, F.col("id") + 10).otherwise(F.lit(tied))
+    with settings(spark, AS_IF_LARGE):
+        ranked = with_rank(spark.range(40_000).select(value.alias("value")), "rank", "value")
+        ranked = checkpointed(ranked)
+    assert largest_task_share(ranked) < 0.3
+    tied_rank, first_other = (101, 1) if tied is None else (1, 39_901)
+    assert_same_rows(
+        ranked.groupBy("value", "rank").count(),
+        [(tied, tied_rank, 39_900), *((n + 10, n + first_other, 1) for n in range(100))],
+    )
+
+
+def test_weather_of_a_capital_that_all_countries_name_is_joined_by_many_tasks(
+    spark, worked, monkeypatch
+):
+    places = spark.range(40_000).selectExpr("string(id) country", "'Prague' capital_city")
+    monkeypatch.setattr(facts, "_places", lambda _: places)
+    sources = Sources(spark, worked)
+    with settings(spark, AS_IF_LARGE):
+        joined = checkpointed(facts.country_weather(sources))
+    assert largest_task_share(joined) < 0.3
+    days = daily_weather(sources.weather).where("city = 'Prague'").count()
+    assert joined.count() == joined.select("country", "date").distinct().count() == 40_000 * days
 
 
 def test_salted_panel_is_the_same_after_tasks_are_run_again(spark, crowded):
