@@ -13,7 +13,7 @@ from epipanel.llm.signature_trees import SignatureTree
 from epipanel.llm.stars import merge_stars
 from epipanel.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, edited, numbered, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_every_other_map_output, settings
 
 
 def shingles(text, width):
@@ -64,17 +64,21 @@ def test_relays_that_combine_frequent_shingles_change_no_set(spark, bucket_shing
     rng = random.Random(5)
     banner = prose(rng, 30)
     rows = numbered(" ".join(edited(rng, banner * 2, 2)) for _ in range(1500))
-    docs, setting = corpus(spark, rows), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = corpus(spark, rows)
     # Every document is then a chunk of its own.
-    spark.conf.set(setting, 1)
-    try:
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         direct = shingle_sets(docs, 4, Fraction(4, 5)).collect()
         relayed = shingle_sets(docs, 4, Fraction(4, 5), bucket_shingles, fan_out).collect()
-    finally:
-        spark.conf.unset(setting)
     assert sorted(relayed) == sorted(direct) and sum(bool(row.blocks) for row in direct) > 1000
 
 
+def test_sets_are_the_same_after_tasks_are_run_again(spark):
+    sets = shingle_sets(corpus(spark, related_rows()), 4, Fraction(4, 5), fan_out=3)
+    before = sorted(sets.collect())
+    assert lose_every_other_map_output(spark)
+    assert sorted(sets.collect()) == before
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows = related_rows()
     sets = {doc_id: shingles(text, 5) for doc_id, text in sorted(rows, reverse=True)}

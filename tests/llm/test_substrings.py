@@ -10,7 +10,7 @@ from epipanel.llm.substrings import remove_repeats
 from epipanel.llm.suffix_trees import plan_groups, suffix_paths
 from epipanel.llm.texts import Words
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, words_of
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, lose_every_other_map_output
 
 
 def kept_words(rows, width):
@@ -77,6 +77,13 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     )
 
 
+def test_the_result_is_the_same_after_tasks_are_run_again(spark):
+    result = remove_repeats(corpus(spark, repetitive_rows()), fan_out=4)
+    before = sorted(result.collect())
+    assert lose_every_other_map_output(spark)
+    assert sorted(result.collect()) == before
+
+
 def test_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
