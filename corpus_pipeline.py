@@ -19,7 +19,7 @@ from epipanel.llm.pieces import tokenizer_file
 from epipanel.llm.queries import BYTE_RANKS, read_table, training_labels
 from epipanel.llm.substrings import remove_repeats
 from epipanel.llm.toxicity import drop_toxic, fit_toxicity
-from epipanel.storage.folders import Folder, write_new
+from epipanel.storage.folders import Folder, fingerprint, write_new
 from epipanel.storage.workspace import scratch_path
 
 
@@ -73,12 +73,24 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, storing each result as Parquet for the next.
 
     A stage's folder appears only when it is complete, so a stopped run resumes if it is given the
-    same ``output_dir``. That folder belongs to one run: take a new one for other input.
+    same ``output_dir``. That folder belongs to one input. If the tables have been replaced since,
+    or it holds anything else, the run is refused and nothing is changed.
     """
     output = Folder(spark, output_dir or scratch_path(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
+    _claim(output, Folder(spark, sf_dir))
     for name, stage in STAGES:
         if not (output / name).exists():
             write_new(stage(spark, docs, sf_dir), output / name)
         docs = spark.read.parquet((output / name).path)
     return docs
+
+
+def _claim(output: Folder, source: Folder) -> None:
+    """Leave a receipt of the input in an empty output folder, or find it in a used one."""
+    tables = (source / f"{name}.parquet" for name in ("documents", "labels", "benchmark"))
+    receipt, present = f"_input-{fingerprint(tables)}", output.names()
+    if not present:
+        (output / receipt).write_text("")
+    elif receipt not in present:
+        raise FileExistsError(f"{output.path} wasn't made from the tables now in {source.path}")

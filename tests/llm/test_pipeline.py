@@ -59,3 +59,16 @@ def test_empty_tables(spark, tmp_path, stage):
     source_dir = write_tables(spark, tmp_path, corpus(spark, []), [], [])
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     assert stage[1](spark, docs, source_dir).collect() == []
+
+
+def test_a_run_refuses_the_output_of_other_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    docs, output = corpus(spark, [(1, "first")]), str(tmp_path / "out")
+    source_dir = write_tables(spark, tmp_path / "in", docs, [], [])
+    assert corpus_pipeline.run(spark, source_dir, output).count() == 1
+    files = stored_files(output)
+
+    corpus(spark, [(2, "second")]).write.parquet(f"{source_dir}/documents.parquet", mode="append")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, source_dir, output)
+    assert stored_files(output) == files
