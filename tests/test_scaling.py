@@ -115,3 +115,16 @@ def test_overlapping_blocks_give_a_setting_back(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(INITIAL_TASKS) == "20"
     assert spark.conf.get(INITIAL_TASKS, None) is None
+
+
+def test_days_of_a_country_with_one_set_of_attributes_are_shuffled_without_them(spark, shrunk):
+    report = reports.cases_vs_development(JOBS["panel_all"](spark, shrunk))
+    assert re.search(r"hashpartitioning\(country#\d+, date#\d+, confirmed#", final_plan(report))
+    assert_matches_spec(JOBS["cases_vs_development"](spark, shrunk), "cases_vs_development", shrunk)
+
+
+def test_a_full_key_filter_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 10)
+    near, far = joins.split_by_keys(spark.range(5000), spark.range(100))
+    assert 100 < near.count() < 1000 and far.where("id < 100").isEmpty()
+    assert_same_rows(near.union(far), spark.range(5000))
