@@ -128,3 +128,10 @@ def test_a_full_key_filter_loses_no_row(spark, monkeypatch):
     near, far = joins.split_by_keys(spark.range(5000), spark.range(100))
     assert 100 < near.count() < 1000 and far.where("id < 100").isEmpty()
     assert_same_rows(near.union(far), spark.range(5000))
+
+
+def test_changed_days_are_compared_with_one_shuffle_of_their_rows(spark, worked):
+    rows = releases._comparable(JOBS["panel_all"](spark, worked), is_new=True)
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(releases._changed_columns(rows, rows.select("day")))
+    assert plan.count("Exchange hashpartitioning") == 2
