@@ -135,3 +135,12 @@ def test_changed_days_are_compared_with_one_shuffle_of_their_rows(spark, worked)
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(releases._changed_columns(rows, rows.select("day")))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_task_reads_files_of_one_band(spark, shrunk):
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        panel = JOBS["panel_all"](spark, shrunk)
+        tasks = panel.select("country", F.spark_partition_id()).distinct()
+        assert tasks.count() == panel.select("country").distinct().count()
+    assert final_plan(panel).count("FileScan") > 1
+    assert_matches_spec(panel, "panel_all", shrunk)
