@@ -144,3 +144,10 @@ def test_a_task_reads_files_of_one_band(spark, shrunk):
         assert tasks.count() == panel.select("country").distinct().count()
     assert final_plan(panel).count("FileScan") > 1
     assert_matches_spec(panel, "panel_all", shrunk)
+
+
+def test_repaired_panel_is_built_in_tiles(spark, shrunk, tmp_path):
+    repaired = JOBS["panel_with_resolved_names"](spark, shrunk, str(tmp_path / "out"))
+    assert all("-band" in file for file in repaired.inputFiles())
+    assert not repaired.where("gained OR NOT country <=> source_country").count()
+    assert_matches_spec(repaired.drop("gained", "source_country"), "build_panel", shrunk)
