@@ -151,3 +151,12 @@ def test_repaired_panel_is_built_in_tiles(spark, shrunk, tmp_path):
     assert all("-band" in file for file in repaired.inputFiles())
     assert not repaired.where("gained OR NOT country <=> source_country").count()
     assert_matches_spec(repaired.drop("gained", "source_country"), "build_panel", shrunk)
+
+
+def test_masks_of_many_blocks_are_read_as_a_few_pages(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(0, 10_000, numPartitions=1))
+    table.upsert(spark.range(0), cleared=spark.range(0, 10_000, 91))
+    assert_same_rows(table.read(), spark.range(10_000).where("id % 91 != 0"))
+    pages = tmp_path.glob("*change/_replaced_pages/part*")
+    assert sum(pq.read_metadata(file).num_rows for file in pages) == 3
