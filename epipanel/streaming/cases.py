@@ -10,13 +10,17 @@ from epipanel.functions.arithmetic import count_reaching, per_million, percentag
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
+from epipanel.operators.joins import never_broadcast, prefilter, within_range_of
+from epipanel.operators.sizing import sized_shuffles
 from epipanel.plans.enrichment import Enrichment
 from epipanel.plans.panel import panel_table
 from epipanel.storage.versioned import VersionedTable
 from epipanel.streaming.repeats import without_repeats
 from epipanel.streaming.runner import Flow
 
-_REPORT = ["date", "country", "confirmed"]
+_DAY = ["date", "country"]
+_REPORT = [*_DAY, "confirmed"]
+_FIGURE = [*_DAY, "entity", "tests_performed"]
 
 
 def panel_append(cases: DataFrame, enrichment: Enrichment, path: str) -> Flow:
@@ -46,25 +50,33 @@ def country_totals(cases: DataFrame, path: str) -> Flow:
 def cases_with_tests(cases: DataFrame, tests: DataFrame, path: str) -> Flow:
     """Keep every pair of a case and a test report of one country and day, and the unpaired cases.
 
-    An outer join of two streams needs a deadline for partners, and these have none. So the inner
-    join's pairs travel with the new case reports: a report is stored unpaired at once, and that row
-    is cleared when its first partner arrives.
+    Partners have no deadline, so every report must be kept. A stream join would do that row by row
+    in its state stores. Here each batch is appended to a table of arrivals inside the result's
+    folder, and the days that it names are paired anew from all of their arrivals.
     """
-    table = VersionedTable(cases.sparkSession, path, [*_REPORT, "entity", "tests_performed"])
-    reports = without_repeats(cases.where(all_known(*_REPORT)))
-    figures = without_repeats(tests.where(all_known("date", "country", "tests_performed")))
-    events = stack([reports.join(figures, ["date", "country"]), reports]).withColumn(
-        "positivity_perc", percentage(F.col("confirmed"), F.col("tests_performed"))
-    )
+    table = VersionedTable(cases.sparkSession, path, _DAY)
+    arrivals = table.companion("arrivals", _DAY)
+    if table.exists() and not arrivals.exists():
+        raise FileExistsError(f"{table.folder.path} holds a table without its stream's arrivals")
+    is_report, is_figure = all_known("confirmed"), all_known("tests_performed")
+    events = stack([cases, tests]).where(all_known(*_DAY) & (is_report | is_figure))
 
     def write(batch: DataFrame, label: str) -> None:
-        pairs = batch.where(all_known("tests_performed"))
-        paired = pairs.select(_REPORT).distinct()
-        unpaired = batch.where(~all_known("tests_performed")).join(paired, _REPORT, "left_anti")
-        no_partner = {"entity": F.lit(None), "tests_performed": F.lit(None)}
-        table.upsert(pairs.unionByName(unpaired), paired.withColumns(no_partner), label)
-
-    return Flow(events, table, "append", write)
+        if label not in arrivals.labels():
+            arrivals.append(batch.withColumn("batch", F.lit(label)), label)
+        rows = arrivals.read()
+        days = rows.where(F.col("batch") == label).select(_DAY)
+        with sized_shuffles(table.spark, days.count()):
+            if table.exists():
+                near = prefilter(rows.where(within_range_of(days)), days).drop("batch")
+                rows = near.distinct().join(never_broadcast(days.distinct()), _DAY, "left_semi")
+            reports = rows.where(is_report).select(_REPORT).distinct()
+            figures = rows.where(is_figure).select(_FIGURE).distinct()
+            pairs = reports.join(never_broadcast(figures), _DAY, "left")
+            positivity = percentage(F.col("confirmed"), F.col("tests_performed"))
+            table.upsert(pairs.withColumn("positivity_perc", positivity), label=label)
+
+    return Flow(events, table, "append", write, stateful=False)
 
 
 def incidence_alerts(

@@ -160,3 +160,20 @@ def test_masks_of_many_blocks_are_read_as_a_few_pages(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(10_000).where("id % 91 != 0"))
     pages = tmp_path.glob("*change/_replaced_pages/part*")
     assert sum(pq.read_metadata(file).num_rows for file in pages) == 3
+
+
+def test_pairing_needs_no_state_store_and_survives_a_stop_between_its_writes(
+    spark, tmp_path, monkeypatch
+):
+    rows = {CASES.name: [(day(0), "A", 1), (day(1), "A", 2)]}
+    source_dir, path = write_sources(tmp_path / "in", rows), tmp_path / "pairs"
+    JOBS["stream_cases_with_tests"](spark, source_dir, str(path))
+    add_file(source_dir, TESTS, [(day(0), "A", None, 4)] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_before(patch, "upsert", "pairs")
+        JOBS["stream_cases_with_tests"](spark, source_dir, str(path))
+    assert_same_rows(
+        JOBS["stream_cases_with_tests"](spark, source_dir, str(path)),
+        [(day(0), "A", 1, None, 4, 25.0), (day(1), "A", 2, None, None, None)],
+    )
+    assert not (path / "_checkpoint/state").exists()
