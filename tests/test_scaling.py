@@ -177,3 +177,9 @@ def test_pairing_needs_no_state_store_and_survives_a_stop_between_its_writes(
         [(day(0), "A", 1, None, 4, 25.0), (day(1), "A", 2, None, None, None)],
     )
     assert not (path / "_checkpoint/state").exists()
+
+
+def test_a_countrys_training_rows_go_to_a_few_of_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id AS draw", "int(id % 4) AS home")
+    dealt = factors._dealt(rows, 8_000_000).select("home", F.spark_partition_id()).distinct()
+    assert sorted(rows_of(dealt)) == [(task // 8, task) for task in range(32)]
