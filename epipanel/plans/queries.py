@@ -98,7 +98,7 @@ def daily_change(
 
 def world_share(spark: SparkSession, source_dir: str, panel_path: str | None = None) -> DataFrame:
     """Report the world's cases, population and infected share."""
-    return reports.world_share(panel_all(spark, source_dir, panel_path))
+    return summarised(panel_all(spark, source_dir, panel_path), reports.world_share)
 
 
 def share_vs_density(

@@ -183,3 +183,7 @@ def test_a_countrys_training_rows_go_to_a_few_of_many_tasks(spark):
     rows = spark.range(4000).selectExpr("id AS draw", "int(id % 4) AS home")
     dealt = factors._dealt(rows, 8_000_000).select("home", F.spark_partition_id()).distinct()
     assert sorted(rows_of(dealt)) == [(task // 8, task) for task in range(32)]
+
+
+def test_world_share_in_sized_tasks(spark, shrunk, monkeypatch):
+    assert_sized_and_right(spark, monkeypatch, "world_share", shrunk)
