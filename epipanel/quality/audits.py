@@ -100,11 +100,13 @@ def country_links(sources: Sources) -> DataFrame:
 def panel_completeness(panel: DataFrame) -> DataFrame:
     """Return per month and panel column the share of country-days that have a value in it."""
     columns = [name for name in panel.columns if name not in COUNTRY_DAY]
-    days = panel.groupBy(COUNTRY_DAY).agg(
-        *(F.bool_or(all_known(name)).alias(name) for name in columns)
-    )
+    # One bit per column keeps a day's row narrow in the shuffle.
+    bits = {name: 2**place for place, name in enumerate(columns)}
+    known = sum(all_known(name).cast("long") * bit for name, bit in bits.items())
+    days = panel.groupBy(COUNTRY_DAY).agg(F.bit_or(known).alias("known"))
     months = days.groupBy(month_start("date").alias("month")).agg(
-        F.count("*").alias("country_days"), *(F.count_if(name).alias(name) for name in columns)
+        F.count("*").alias("country_days"),
+        *(F.count_if(F.col("known").bitwiseAND(bit) > 0).alias(name) for name, bit in bits.items()),
     )
     filled = months.unpivot(["month", "country_days"], columns, "column_name", "filled_days")
     return filled.withColumn("filled_perc", percentage(F.col("filled_days"), F.col("country_days")))

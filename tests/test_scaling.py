@@ -195,3 +195,7 @@ def test_country_totals_in_sized_tasks(spark, shrunk, monkeypatch):
 
 def test_totals_per_million_in_sized_tasks(spark, shrunk, monkeypatch):
     assert_sized_and_right(spark, monkeypatch, "totals_per_million", shrunk)
+
+
+def test_completeness_in_sized_tasks(spark, shrunk, monkeypatch):
+    assert_sized_and_right(spark, monkeypatch, "panel_completeness", shrunk)
