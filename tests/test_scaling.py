@@ -199,3 +199,13 @@ def test_totals_per_million_in_sized_tasks(spark, shrunk, monkeypatch):
 
 def test_completeness_in_sized_tasks(spark, shrunk, monkeypatch):
     assert_sized_and_right(spark, monkeypatch, "panel_completeness", shrunk)
+
+
+def test_worn_files_are_copied_one_by_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_masks=20)
+    table.create(spark.range(0, 3000, numPartitions=3))
+    table.upsert(spark.range(0), cleared=spark.range(0, 3000, 2))
+    files = tmp_path.glob("*change/part*")
+    written = filter(None, (pq.ParquetFile(file).read()["id"].to_pylist() for file in files))
+    assert sorted(written) == [list(range(first, first + 1000, 2)) for first in (1, 1001, 2001)]
+    assert_same_rows(table.read(), spark.range(1, 3000, 2))
