@@ -209,3 +209,7 @@ def test_worn_files_are_copied_one_by_one(spark, tmp_path):
     written = filter(None, (pq.ParquetFile(file).read()["id"].to_pylist() for file in files))
     assert sorted(written) == [list(range(first, first + 1000, 2)) for first in (1, 1001, 2001)]
     assert_same_rows(table.read(), spark.range(1, 3000, 2))
+
+
+def test_publishing_in_sized_tasks(spark, shrunk, monkeypatch):
+    assert_sized_and_right(spark, monkeypatch, "publish_reports", shrunk)
