@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
 from epipanel.operators.grouping import stack
-from epipanel.plans.enrichment import PANEL, Enrichment
+from epipanel.operators.sizing import sized_shuffles
+from epipanel.plans.enrichment import PANEL, UNDATED, Enrichment, month_name
 from epipanel.plans.panel import panel_table
 from epipanel.sources.catalog import Sources
 from epipanel.storage.folders import Folder
@@ -23,7 +24,6 @@ from epipanel.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-UNDATED = "undated"
 MONTHS_PER_PASS = 6
 
 _MONTH_NAME = re.compile(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED}")
@@ -68,23 +68,22 @@ class MonthlyPanel:
                 raise ValueError(f"{limit!r} is neither a month like 2020-03 nor {UNDATED!r}")
         finished = set(self.months())
         # At most one row per calendar month comes back.
-        reported = sources.cases.select("date").distinct().select(_month_name()).distinct()
+        reported = sources.cases.select("date").distinct().select(month_name()).distinct()
         wanted = {month for (month,) in reported.collect()}
         wanted = wanted | finished if redo else wanted - finished
         pending = sorted(month for month in wanted if (first or month) <= month <= (last or month))
         if not pending:
             return
         enrichment = Enrichment.of(sources)
-        for start in range(0, len(pending), months_per_pass):
-            self._build(sources.cases, enrichment, pending[start : start + months_per_pass])
+        with sized_shuffles(self.spark, sources.daily_rows()):
+            for start in range(0, len(pending), months_per_pass):
+                self._build(sources.cases, enrichment, pending[start : start + months_per_pass])
 
     def _build(self, cases: DataFrame, enrichment: Enrichment, months: Sequence[str]) -> None:
         log.info("building %s", ", ".join(months))
         chosen = _dated_in(months)
-        chosen_cases = cases.where(chosen).withColumn("month", _month_name())
-        rows = enrichment.on_dates(chosen).apply_in_order(chosen_cases, within=["month"])
         with self.folder.staging() as staged:
-            rows.write.partitionBy("month").parquet(staged.path)
+            enrichment.on_dates(chosen).write_in_order(cases.where(chosen), staged, by_month=True)
             for month in months:
                 written = staged / f"month={month}"
                 if written.exists():
@@ -109,10 +108,6 @@ def monthly_summary(panel: DataFrame) -> DataFrame:
     )
 
 
-def _month_name() -> Column:
-    return F.coalesce(F.substring(F.col("date").cast("string"), 1, len("2020-03")), F.lit(UNDATED))
-
-
 def _dated_in(months: Sequence[str]) -> Column:
     """Select these months by plain date ranges, which reach the Parquet scans."""
     date, chosen = F.col("date"), F.lit(False)

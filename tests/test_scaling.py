@@ -213,3 +213,12 @@ def test_worn_files_are_copied_one_by_one(spark, tmp_path):
 
 def test_publishing_in_sized_tasks(spark, shrunk, monkeypatch):
     assert_sized_and_right(spark, monkeypatch, "publish_reports", shrunk)
+
+
+def test_months_are_built_in_tiles(spark, shrunk, tmp_path):
+    summary = JOBS["backfill_panel_by_month"](spark, shrunk, str(tmp_path))
+    assert_matches_spec(summary, "backfill_panel_by_month", shrunk)
+    assert any("-band1-" in file.name for file in stored_files(tmp_path))
+    for file in stored_files(tmp_path):
+        dates = pq.ParquetFile(file).read(["date"])["date"].to_pylist()
+        assert {f"{date:%Y-%m}" if date else "undated" for date in dates} == {file.parts[-3]}
