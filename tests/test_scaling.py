@@ -222,3 +222,7 @@ def test_months_are_built_in_tiles(spark, shrunk, tmp_path):
     for file in stored_files(tmp_path):
         dates = pq.ParquetFile(file).read(["date"])["date"].to_pylist()
         assert {f"{date:%Y-%m}" if date else "undated" for date in dates} == {file.parts[-3]}
+
+
+def test_share_vs_density_in_sized_tasks(spark, shrunk, monkeypatch):
+    assert_sized_and_right(spark, monkeypatch, "share_vs_density", shrunk)
