@@ -73,7 +73,9 @@ def affected_share_ranking(
     spark: SparkSession, source_dir: str, panel_path: str | None = None
 ) -> DataFrame:
     """Rank all countries by the infected share of their population."""
-    return reports.affected_share_ranking(panel_all(spark, source_dir, panel_path))
+    rows = panel_all(spark, source_dir, panel_path)
+    with sized_shuffles(spark, rows.count()):
+        return reports.affected_share_ranking(rows)
 
 
 def top_countries(

@@ -226,3 +226,8 @@ def test_months_are_built_in_tiles(spark, shrunk, tmp_path):
 
 def test_share_vs_density_in_sized_tasks(spark, shrunk, monkeypatch):
     assert_sized_and_right(spark, monkeypatch, "share_vs_density", shrunk)
+
+
+def test_share_ranking_in_sized_tasks(spark, shrunk, monkeypatch):
+    ranking = assert_sized_and_right(spark, monkeypatch, "affected_share_ranking", shrunk).collect()
+    assert [row.affected_rank for row in ranking] == list(range(1, len(ranking) + 1))
