@@ -231,3 +231,8 @@ def test_share_vs_density_in_sized_tasks(spark, shrunk, monkeypatch):
 def test_share_ranking_in_sized_tasks(spark, shrunk, monkeypatch):
     ranking = assert_sized_and_right(spark, monkeypatch, "affected_share_ranking", shrunk).collect()
     assert [row.affected_rank for row in ranking] == list(range(1, len(ranking) + 1))
+
+
+def test_revisions_are_merged_in_sized_tasks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", Sources(spark, awkward).revisions.count() // 12)
+    assert_sized_and_right(spark, monkeypatch, "merge_case_revisions", awkward)
