@@ -85,7 +85,8 @@ def top_countries(
     k: int = reports.DEFAULT_TOP,
 ) -> DataFrame:
     """Report the countries with the most cases."""
-    return reports.top_countries(panel_all(spark, source_dir, panel_path), k)
+    top = summarised(panel_all(spark, source_dir, panel_path), partial(reports.top_countries, k=k))
+    return top.orderBy("conf_rank")
 
 
 def daily_change(

@@ -236,3 +236,8 @@ def test_share_ranking_in_sized_tasks(spark, shrunk, monkeypatch):
 def test_revisions_are_merged_in_sized_tasks(spark, awkward, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", Sources(spark, awkward).revisions.count() // 12)
     assert_sized_and_right(spark, monkeypatch, "merge_case_revisions", awkward)
+
+
+def test_top_countries_in_sized_tasks(spark, shrunk, monkeypatch):
+    top = assert_sized_and_right(spark, monkeypatch, "top_countries", shrunk).collect()
+    assert [row.conf_rank for row in top] == list(range(1, len(top) + 1))
