@@ -241,3 +241,7 @@ def test_revisions_are_merged_in_sized_tasks(spark, awkward, monkeypatch):
 def test_top_countries_in_sized_tasks(spark, shrunk, monkeypatch):
     top = assert_sized_and_right(spark, monkeypatch, "top_countries", shrunk).collect()
     assert [row.conf_rank for row in top] == list(range(1, len(top) + 1))
+
+
+def test_running_totals_are_dealt_by_size(spark, long_series):
+    assert_series_are_dealt_by_size(spark, "cumulative_cases", long_series)
