@@ -245,3 +245,10 @@ def test_top_countries_in_sized_tasks(spark, shrunk, monkeypatch):
 
 def test_running_totals_are_dealt_by_size(spark, long_series):
     assert_series_are_dealt_by_size(spark, "cumulative_cases", long_series)
+
+
+def test_a_name_prefix_reaches_the_scan_of_every_band(spark, shrunk):
+    changes = JOBS["daily_change"](spark, shrunk)
+    plan = final_plan(changes)
+    assert plan.count("StringStartsWith(country,CZE)") == plan.count("FileScan") > 1
+    assert_matches_spec(changes, "daily_change", shrunk)
