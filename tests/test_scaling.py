@@ -252,3 +252,7 @@ def test_a_name_prefix_reaches_the_scan_of_every_band(spark, shrunk):
     plan = final_plan(changes)
     assert plan.count("StringStartsWith(country,CZE)") == plan.count("FileScan") > 1
     assert_matches_spec(changes, "daily_change", shrunk)
+
+
+def test_waves_are_dealt_by_size(spark, long_series):
+    assert_series_are_dealt_by_size(spark, "case_waves", long_series)
