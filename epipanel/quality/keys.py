@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import stack
-from epipanel.operators.joins import join_null_safe
+from epipanel.operators.joins import join_null_safe, prefilter
+from epipanel.operators.sizing import sized_shuffles
+from epipanel.session import run_side_by_side
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import PANEL_SOURCES, Table
 from epipanel.storage.folders import create_table
@@ -18,12 +22,23 @@ NULL_KEY, REPEATED_ROW, CONFLICTING_KEY = "null_key", "repeated_row", "conflicti
 _OPTIONAL_KEY_COLUMNS = {"province"}
 
 
+def suspect_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Return all rows of every key that repeats or holds a null, and of a few other keys.
+
+    Only a hash of each key is shuffled, so the wide rows of sound keys stay where they are.
+    """
+    keyed = rows.where(~_has_null_key(table)).withColumn("_key_hash", F.xxhash64(*table.key))
+    repeated = keyed.groupBy("_key_hash").count().where(F.col("count") > 1)
+    near = prefilter(keyed, repeated.select("_key_hash")).drop("_key_hash")
+    return stack([near, rows.where(_has_null_key(table))])
+
+
 def offending_rows(rows: DataFrame, table: Table) -> DataFrame:
     """Return each distinct row that breaks a rule, as JSON, with its ``copies`` and ``rules``.
 
     Copies are combined before anything is shuffled. Nulls count as equal.
     """
-    null_key = ~all_known(*(name for name in table.key if name not in _OPTIONAL_KEY_COLUMNS))
+    null_key = _has_null_key(table)
     variants = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     suspect_keys = (
         variants.groupBy(*table.key)
@@ -48,8 +63,10 @@ def offending_rows(rows: DataFrame, table: Table) -> DataFrame:
 def validate_keys(sources: Sources, offenders_path: str) -> DataFrame:
     """Store the offending rows of all panel sources, and return one row of counts per source."""
     sources.check()
-    offenders = stack(offending_rows(sources.read(table), table) for table in PANEL_SOURCES)
-    stored = create_table(offenders, offenders_path)
+    spark, tables = sources.spark, [(sources.read(table), table) for table in PANEL_SOURCES]
+    with sized_shuffles(spark, sources.daily_rows() + sources.weather.count()):
+        suspects = run_side_by_side(spark, [partial(suspect_rows, *pair) for pair in tables])
+        stored = create_table(stack(map(offending_rows, suspects, PANEL_SOURCES)), offenders_path)
     sizes = [
         sources.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("size"))
         for table in PANEL_SOURCES
@@ -68,3 +85,7 @@ def validate_keys(sources: Sources, offenders_path: str) -> DataFrame:
             F.coalesce(F.max("key_rows"), F.least(row_count, F.lit(1))).alias("largest_key_rows"),
         )
     )
+
+
+def _has_null_key(table: Table) -> Column:
+    return ~all_known(*(name for name in table.key if name not in _OPTIONAL_KEY_COLUMNS))

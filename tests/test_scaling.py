@@ -15,6 +15,7 @@ from epipanel.models import factors
 from epipanel.operators import joins, sizing
 from epipanel.plans import reports, tiles
 from epipanel.plans.enrichment import Enrichment
+from epipanel.quality.keys import suspect_rows
 from epipanel.session import borrowed_settings
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, LOOKUP, TESTS
@@ -256,3 +257,10 @@ def test_a_name_prefix_reaches_the_scan_of_every_band(spark, shrunk):
 
 def test_waves_are_dealt_by_size(spark, long_series):
     assert_series_are_dealt_by_size(spark, "case_waves", long_series)
+
+
+def test_only_rows_of_suspect_keys_are_checked_in_full(spark, tmp_path):
+    suspects = [(day(0), "A", 1), (day(0), "A", 2), (None, "A", 1), *[(day(1), "A", 1)] * 2]
+    sound = [(day(offset), "B", 1) for offset in range(50)]
+    sources = Sources(spark, write_sources(tmp_path, {CASES.name: suspects + sound}))
+    assert_same_rows(suspect_rows(sources.cases, CASES), suspects)
