@@ -28,9 +28,10 @@ def panel_append(cases: DataFrame, enrichment: Enrichment, path: str) -> Flow:
     table = panel_table(cases.sparkSession, path)
 
     def write(batch: DataFrame, label: str) -> None:
-        table.append(enrichment.narrowed_to(batch).apply(batch), label)
+        with sized_shuffles(batch.sparkSession, batch.count()):
+            table.append(enrichment.narrowed_to(batch).apply(batch), label)
 
-    return Flow(cases, table, "append", write)
+    return Flow(cases, table, "append", write, stateful=False)
 
 
 def country_totals(cases: DataFrame, path: str) -> Flow:

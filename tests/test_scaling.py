@@ -264,3 +264,13 @@ def test_only_rows_of_suspect_keys_are_checked_in_full(spark, tmp_path):
     sound = [(day(offset), "B", 1) for offset in range(50)]
     sources = Sources(spark, write_sources(tmp_path, {CASES.name: suspects + sound}))
     assert_same_rows(suspect_rows(sources.cases, CASES), suspects)
+
+
+def test_a_backlog_is_appended_without_caching_it_or_listing_its_keys(spark, shrunk, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a backlog must only be scanned")
+
+    monkeypatch.setattr("epipanel.plans.enrichment.MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr("epipanel.plans.enrichment.prefilter", refuse)
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    assert_matches_spec(JOBS["stream_panel_append"](spark, shrunk), "stream_panel_append", shrunk)
