@@ -274,3 +274,10 @@ def test_a_backlog_is_appended_without_caching_it_or_listing_its_keys(spark, shr
     monkeypatch.setattr("epipanel.plans.enrichment.prefilter", refuse)
     monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
     assert_matches_spec(JOBS["stream_panel_append"](spark, shrunk), "stream_panel_append", shrunk)
+
+
+def test_reproduction_numbers_are_dealt_by_size(spark, awkward, request):
+    expected = JOBS["reproduction_number"](spark, awkward).toArrow()
+    found = JOBS["reproduction_number"](spark, request.getfixturevalue("long_series"))
+    assert tasks_by_country(found) > 8
+    assert_same_rows(found, expected)
