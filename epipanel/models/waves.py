@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epipanel.functions.arithmetic import at_least_zero
 from epipanel.functions.dates import DAYS_PER_WEEK, week_start
-from epipanel.operators.grouping import spread
 from epipanel.operators.series import by_day
+from epipanel.operators.sizing import tasks_for
+from epipanel.storage.workspace import materialised
 
 _FIGURES = ["height", "peak", "width", "background_cases", "explained_share"]
 _WAVE_SCHEMA = pa.schema(
@@ -51,7 +52,9 @@ def fit_wave_curves(days: DataFrame) -> DataFrame:
     it ran out of steps, ``flat`` if no wave stands out from the noise, or ``too short`` below four
     weeks. The last two have one row, with null in the columns of a wave.
     """
-    by_country = spread(_weekly_means(days), "country").groupBy("country")
+    weeks = materialised(_weekly_means(days))
+    tasks = tasks_for(days.sparkSession, weeks.count())
+    by_country = weeks.repartition(tasks, "country").groupBy("country")
     return by_country.applyInArrow(_fit_country, from_arrow_schema(_WAVE_SCHEMA)).select(
         "country",
         "status",

@@ -281,3 +281,11 @@ def test_reproduction_numbers_are_dealt_by_size(spark, awkward, request):
     found = JOBS["reproduction_number"](spark, request.getfixturevalue("long_series"))
     assert tasks_by_country(found) > 8
     assert_same_rows(found, expected)
+
+
+def test_wave_fits_are_dealt_by_their_weeks(spark, awkward, monkeypatch):
+    expected = JOBS["fit_wave_curves"](spark, awkward).toArrow()
+    monkeypatch.setattr(sizing, "TASK_ROWS", 5)
+    found = JOBS["fit_wave_curves"](spark, awkward)
+    assert tasks_by_country(found) > 8
+    assert_same_rows(found, expected)
