@@ -289,3 +289,10 @@ def test_wave_fits_are_dealt_by_their_weeks(spark, awkward, monkeypatch):
     found = JOBS["fit_wave_curves"](spark, awkward)
     assert tasks_by_country(found) > 8
     assert_same_rows(found, expected)
+
+
+def test_smoothing_is_dealt_by_size(spark, awkward, request):
+    expected = JOBS["smooth_case_trend"](spark, awkward).toArrow()
+    found = JOBS["smooth_case_trend"](spark, request.getfixturevalue("long_series"))
+    assert tasks_by_country(found) > 8
+    assert_same_rows(found, expected)
