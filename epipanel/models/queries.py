@@ -70,7 +70,10 @@ def forecast_daily_cases(
     horizon: int = forecasts.HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast the days after ``last_known`` and set the forecasts beside the reported counts."""
-    return forecasts.forecast_daily_cases(_days(spark, source_dir), last_known, horizon)
+    return summarised(
+        Sources(spark, source_dir).cases,
+        lambda cases: forecasts.forecast_daily_cases(country_days(cases), last_known, horizon),
+    )
 
 
 def predict_case_surge(

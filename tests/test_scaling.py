@@ -296,3 +296,10 @@ def test_smoothing_is_dealt_by_size(spark, awkward, request):
     found = JOBS["smooth_case_trend"](spark, request.getfixturevalue("long_series"))
     assert tasks_by_country(found) > 8
     assert_same_rows(found, expected)
+
+
+def test_forecasts_in_sized_tasks(spark, awkward, request):
+    expected = JOBS["forecast_daily_cases"](spark, awkward, day(20)).toArrow()
+    found = JOBS["forecast_daily_cases"](spark, request.getfixturevalue("long_series"), day(20))
+    assert len(expected) and "Exchange" not in final_plan(found)
+    assert_same_rows(found, expected)
