@@ -25,6 +25,8 @@ BAND_NAMES = 128_000
 
 _FEWEST_ROWS = 50_000
 _SAMPLED_PER_BAND = 1000
+# Every stretch gets a copy of the attributes, which would outweigh fewer daily rows than this.
+_ROWS_PER_NAME = 16
 # Day numbers are 32-bit integers, so adding this makes them positive and leaves 0 for no date.
 _DAY_OFFSET = 2**31 + 1
 
@@ -55,7 +57,9 @@ class Tiling:
 
         counts = sorted(dated.dropna().groupBy(F.unix_date("date")).count().collect())
         rows = sum(count for _, count in counts)
-        fewest = min(shuffle_tasks(dated.sparkSession), rows // SMALLEST_PART_ROWS)
+        spark, worth_a_copy = dated.sparkSession, bands * rows // max(size * _ROWS_PER_NAME, 1)
+        useful = max(worth_a_copy, spark.sparkContext.defaultParallelism)
+        fewest = min(shuffle_tasks(spark), rows // SMALLEST_PART_ROWS, useful)
         stretches = math.ceil(max(rows / TILE_ROWS, fewest, 1) / (len(names) + 1))
         days, earlier = [], 0
         for day, count in counts:

@@ -1,5 +1,7 @@
 """With tasks and tiles shrunk to a few rows, small tables are treated as large ones are."""
 
+import json
+import random
 import re
 from inspect import signature
 from itertools import product
@@ -303,3 +305,34 @@ def test_forecasts_in_sized_tasks(spark, awkward, request):
     found = JOBS["forecast_daily_cases"](spark, request.getfixturevalue("long_series"), day(20))
     assert len(expected) and "Exchange" not in final_plan(found)
     assert_same_rows(found, expected)
+
+
+def test_scattered_replacements_fit_a_broadcast_without_copying_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], max_mask_bytes=240)
+    table.create(spark.range(0, 10_000, numPartitions=2))
+    table.upsert(spark.range(0), cleared=spark.range(0, 10_000, 91))
+    assert not table.superseded_paths()
+    assert_same_rows(table.read(), spark.range(10_000).where("id % 91 != 0"))
+
+
+def test_any_rows_can_be_masked_also_in_a_table_of_the_older_layout(spark, tmp_path):
+    cleared = {0, 4095, 4096, *range(8000, 12_400), *random.Random(5).sample(range(30_000), 2000)}
+    left = [(number,) for number in range(30_000) if number not in cleared]
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(0, 30_000, numPartitions=1))
+    table.upsert(spark.range(0), spark.createDataFrame(list(zip(cleared)), "id bigint"))
+    assert not table.superseded_paths()
+    assert_same_rows(table.read(), left)
+
+    state = json.loads((tmp_path / "v=00000001-change/_state.json").read_text())
+    del state["in_pieces"]
+    (table.folder / "v=00000002-append/_state.json").write_text(json.dumps(state))
+    assert_same_rows(table.read(), left)
+
+
+def test_attributes_are_not_copied_to_every_task_for_a_few_days_of_each_country(spark):
+    cores = spark.sparkContext.defaultParallelism
+    named = spark.range(2000 * cores).selectExpr("string(id) AS country")
+    dated = spark.range(5000 * cores).selectExpr("date_from_unix_date(int(id % 5000)) AS date")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        assert cores <= tiles.Tiling.measure(dated, named).tiles < 2 * cores
