@@ -29,10 +29,12 @@ def cumulative_cases(
     so_far = to_date_so_far("country")
     totals = days.withColumn("cumulative", F.sum("cases").over(so_far))
     outbreak = F.min(F.when(F.col("cumulative") >= outbreak_cases, F.col("date"))).over(so_far)
-    return totals.join(populations, "country", "left").select(
+    # The join loses the order by date, so both windows come before it.
+    aligned = totals.withColumn("outbreak_day", F.datediff("date", outbreak))
+    return aligned.join(populations, "country", "left").select(
         *totals.columns,
         per_million(F.col("cumulative"), F.col("population")).alias("cumulative_per_mil"),
-        F.datediff("date", outbreak).alias("outbreak_day"),
+        "outbreak_day",
     )
 
 

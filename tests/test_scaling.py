@@ -93,6 +93,13 @@ def assert_series_are_dealt_by_size(spark, name, source_dir):
     assert_matches_spec(result, name, source_dir)
 
 
+def copies_held_by_a_task(spark, frame):
+    """Count the sorts and hash tables of country-days, once crowded countries are reduced."""
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(frame).partition("Union")[0]
+    return len(re.findall(r"(?:Sort \[|HashAggregate\(keys=\[)country#[^,\]]*,", plan))
+
+
 def test_tiled_panel_is_stored_whole_and_in_order(spark, shrunk, tmp_path):
     stored = JOBS["build_panel"](spark, shrunk, str(tmp_path))
     assert_matches_spec(stored, "build_panel", shrunk)
@@ -336,3 +343,9 @@ def test_attributes_are_not_copied_to_every_task_for_a_few_days_of_each_country(
     dated = spark.range(5000 * cores).selectExpr("date_from_unix_date(int(id % 5000)) AS date")
     with settings(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
         assert cores <= tiles.Tiling.measure(dated, named).tiles < 2 * cores
+
+
+def test_running_totals_hold_their_rows_once(spark, long_series):
+    totals = JOBS["cumulative_cases"](spark, long_series)
+    assert copies_held_by_a_task(spark, totals) == 1
+    assert_matches_spec(totals, "cumulative_cases", long_series)
