@@ -37,9 +37,18 @@ UNDATED = "undated"
 
 # In a file of one day a country's values come once, on neighbouring rows, so only columns with a
 # few values gain by a dictionary.
+_FEW_VALUES = (
+    "date",
+    "entity",
+    "last_gini",
+    "last_mortality_u5",
+    "religion",
+    "believer_percentage",
+    "hours_rain",
+)
 _DAY_FILE_OPTIONS = {
     "parquet.enable.dictionary": False,
-    **{f"parquet.enable.dictionary#{name}": True for name in ("date", "entity", "religion")},
+    **{f"parquet.enable.dictionary#{name}": True for name in _FEW_VALUES},
     "parquet.page.row.count.limit": 200_000,
     "parquet.compression.codec.zstd.level": 9,
 }
@@ -188,8 +197,11 @@ class Enrichment:
             band = f"{BAND_MARK}{run % tiling.bands}"
             return f"{folder}part-{run:019d}{band}{name.removeprefix('part')}"
 
-        rows = finish(self._tiled(cases, load, tiling)).sortWithinPartitions(RUN, *PANEL.key)
-        with target.parent.staging() as runs:
+        cities = self.capitals().select(F.col("capital_city").alias("city"))
+        of_capitals = replace(self, readings=prefilter(self.readings, cities))
+        tiled = of_capitals._tiled(cases, load, tiling, as_series=True)
+        rows = finish(tiled).sortWithinPartitions(RUN, *PANEL.key)
+        with tiling.sortable_scans(cases.sparkSession), target.parent.staging() as runs:
             writer = rows.write.options(**_DAY_FILE_OPTIONS) if tiling.bands > 1 else rows.write
             writer.parquet(runs.path, partitionBy=RUN, compression=CODEC)
             target.gather_parts(runs, file_name)
@@ -216,7 +228,9 @@ class Enrichment:
         named = stack(table.select("country") for table in (load.counts, self.attributes()))
         return Tiling.measure(dated, named)
 
-    def _tiled(self, cases: DataFrame, load: _Load, tiling: Tiling) -> DataFrame:
+    def _tiled(
+        self, cases: DataFrame, load: _Load, tiling: Tiling, as_series: bool = False
+    ) -> DataFrame:
         """Sort each tile's narrow rows to merge the daily tables, then look the attributes up."""
         reporting = load.counts.where(F.col("cases") > 0)
         capitals = checkpointed(self.capitals().join(reporting, "country", "left_semi"))
@@ -230,11 +244,12 @@ class Enrichment:
         links = tiling.replicate(capitals).withColumn("known", F.lit(True))
         country, day = ["country", TILE], [RUN, *PANEL.key, TILE]
         rows = (
-            tiling.deal(cases)
+            tiling.deal(cases, as_series)
             .join(links.hint("shuffle_hash"), country, "left")
             .join(never_broadcast(tiling.deal(weather)), [*day, "capital_city"], "left")
         )
-        tests = tiling.deal(self.tests).withColumnsRenamed({key: f"_test{key}" for key in day})
+        tests = tiling.deal(self.tests, as_series)
+        tests = tests.withColumnsRenamed({key: f"_test{key}" for key in day})
         same_day = [F.col(key) == F.col(f"_test{key}") for key in day]
         rows = rows.join(never_broadcast(tests), [*same_day, F.col("known")], "left")
         wide = _unpacked(tiling.replicate(attributes)).hint("shuffle_hash")

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
 from epipanel.operators.salting import SMALLEST_PART_ROWS
-from epipanel.session import shuffle_tasks
+from epipanel.session import borrowed_settings, shuffle_tasks
 
 TILE, RUN = "_tile", "_run"
 
@@ -25,6 +26,7 @@ BAND_NAMES = 128_000
 
 _FEWEST_ROWS = 50_000
 _SAMPLED_PER_BAND = 1000
+_TILES_PER_SCAN = 4
 # Every stretch gets a copy of the attributes, which would outweigh fewer daily rows than this.
 _ROWS_PER_NAME = 16
 # Day numbers are 32-bit integers, so adding this makes them positive and leaves 0 for no date.
@@ -78,9 +80,19 @@ class Tiling:
         """The number of tiles, each of which is one task."""
         return (len(self.days) + 1) * self.bands
 
-    def deal(self, daily: DataFrame) -> DataFrame:
-        """Send each row to its tile, and number the runs that no other tile's rows interrupt."""
-        tiled = self._dealt(daily, _place_among(F.unix_date("date"), self.days))
+    def deal(self, daily: DataFrame, as_series: bool = False) -> DataFrame:
+        """Send each row to its tile, and number the runs that no other tile's rows interrupt.
+
+        With ``as_series`` each task sends a country's days in a row, which compresses far better.
+        """
+        stretch = _place_among(F.unix_date("date"), self.days)
+        if as_series:
+            # Spark drops a sort that feeds a join, unless a generator stands between the two.
+            series = daily.sortWithinPartitions("country", "date")
+            placed = series.withColumn("_stretch", F.explode(F.array(stretch)))
+            tiled = self._dealt(placed, F.col("_stretch")).drop("_stretch")
+        else:
+            tiled = self._dealt(daily, stretch)
         start = F.col("date") if self.names else month_start("date")
         day = F.coalesce(F.unix_date(start).cast("long") + _DAY_OFFSET, F.lit(0))
         return tiled.withColumn(RUN, day * self.tiles + F.col(TILE))
@@ -91,6 +103,13 @@ class Tiling:
         repeated = by_country.withColumn("_stretch", stretch)
         return self._dealt(repeated, F.col("_stretch")).drop("_stretch")
 
+    def sortable_scans(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """Split the scans inside a block so that no task has more than a few tiles to sort."""
+        tasks = self.tiles // _TILES_PER_SCAN
+        split = {"spark.sql.files.minPartitionNum": tasks}
+        needed = tasks > spark.sparkContext.defaultParallelism
+        return borrowed_settings(spark, split if needed else {})
+
     def day_of(self, run: int) -> int | None:
         """Return the number of the day, or of the month's first day, that a run's rows have."""
         return run // self.tiles - _DAY_OFFSET if run >= self.tiles else None

@@ -21,6 +21,7 @@ from epipanel.quality.keys import suspect_rows
 from epipanel.session import borrowed_settings
 from epipanel.sources.catalog import Sources
 from epipanel.sources.schemas import CASES, LOOKUP, TESTS
+from epipanel.storage.folders import Folder
 from epipanel.storage.versioned import VersionedTable
 from tests import datasets
 from tests.support import (
@@ -349,3 +350,25 @@ def test_running_totals_hold_their_rows_once(spark, long_series):
     totals = JOBS["cumulative_cases"](spark, long_series)
     assert copies_held_by_a_task(spark, totals) == 1
     assert_matches_spec(totals, "cumulative_cases", long_series)
+
+
+def test_a_build_sends_each_countrys_days_together(spark, shrunk, tmp_path):
+    sources, plans = Sources(spark, shrunk), []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return rows
+
+    with settings(spark, AS_IF_LARGE):
+        target = Folder(spark, tmp_path / "rows")
+        Enrichment.of(sources).write_in_order(sources.cases, target, recorded)
+    assert len(re.findall(r"Sort \[country#\d+ ASC NULLS FIRST, date#", plans[0])) == 2
+    changes = JOBS["daily_change"](spark, shrunk, str(tmp_path / "panel"))
+    assert_matches_spec(changes, "daily_change", shrunk)
+
+
+def test_scans_that_are_sorted_grow_in_number_with_the_tiles(spark):
+    before = spark.conf.getAll
+    with tiles.Tiling(range(3999), []).sortable_scans(spark):
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "1000"
+    assert spark.conf.getAll == before
