@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from epipanel.functions.aggregates import label_of_largest
 from epipanel.functions.arithmetic import count_reaching, per_million
 from epipanel.functions.dates import DAYS_PER_WEEK
-from epipanel.operators.series import by_day, run_id, to_date_so_far, trailing_days, value_at
+from epipanel.operators.series import (
+    by_date,
+    by_day,
+    over_trailing_days,
+    run_id,
+    to_date_so_far,
+    trailing_days,
+    value_at,
+)
 from epipanel.plans.cases import country_weeks
 
 OUTBREAK_CASES = 100
@@ -89,9 +97,8 @@ def case_waves(
         "country", count_reaching(high_incidence, F.col("population")).alias("threshold")
     )
     high_days = (
-        _with_silent_days(days)
-        .withColumn("cases_7", F.sum("cases").over(trailing_days(DAYS_PER_WEEK, "country")))
-        .join(thresholds, "country")
+        _with_silent_days(days, thresholds)
+        .withColumn("cases_7", over_trailing_days("sum(cases)", DAYS_PER_WEEK, "country"))
         .where(F.col("cases_7") >= F.col("threshold"))
     )
     runs = (
@@ -153,15 +160,21 @@ def absorb_negative_corrections(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_silent_days(days: DataFrame) -> DataFrame:
-    """Add zero rows for the unreported days inside a series whose 7-day span holds a report."""
-    until_next = F.datediff(F.lead("date").over(by_day("country")), "date")
+def _with_silent_days(days: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add zero rows for the unreported days inside a series whose 7-day span holds a report.
+
+    Adding rows and joining the ``threshold`` both lose the order, so one sort follows the two.
+    """
+    until_next = F.datediff(F.lead("date").over(by_date("country")), "date")
     covered = F.least(F.coalesce(until_next, F.lit(1)), F.lit(DAYS_PER_WEEK))
-    spread = days.withColumn("covered", covered).withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), F.col("covered") - 1))
+    spread = (
+        days.withColumn("covered", covered)
+        .join(thresholds, "country")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
     )
     return spread.select(
         "country",
+        "threshold",
         F.date_add("date", F.col("offset")).alias("date"),
         F.when(F.col("offset") == 0, F.col("cases")).otherwise(0).alias("cases"),
     )

@@ -372,3 +372,9 @@ def test_scans_that_are_sorted_grow_in_number_with_the_tiles(spark):
     with tiles.Tiling(range(3999), []).sortable_scans(spark):
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "1000"
     assert spark.conf.getAll == before
+
+
+def test_waves_sort_their_reports_their_days_and_their_runs_once_each(spark, long_series):
+    waves = JOBS["case_waves"](spark, long_series)
+    assert copies_held_by_a_task(spark, waves) == 3
+    assert_matches_spec(waves, "case_waves", long_series)
