@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arithmetic import at_least_zero
 from epipanel.functions.dates import DAYS_PER_WEEK
-from epipanel.operators.series import to_date_so_far, trailing_days
+from epipanel.operators.series import over_trailing_days, to_date_so_far
 
 _PRIOR_SHAPE, _PRIOR_RATE = 1, 0.2
 _INTERVAL_DAYS, _INTERVAL_SCALE = 20, 2.5
@@ -37,11 +37,11 @@ def reproduction_number(days: DataFrame, credibility: float = 0.95) -> DataFrame
     def pressed(total: Column, day: Column) -> Column:
         return total + day["cases"] * F.lit(weekly)[F.datediff("date", day["date"])]
 
-    recent = F.collect_list(F.struct("date", "cases")).over(trailing_days(len(weekly), "country"))
+    recent = over_trailing_days("collect_list(struct(date, cases))", len(weekly), "country")
     weeks = days.withColumn("cases", at_least_zero(F.col("cases"))).select(
         "country",
         "date",
-        F.sum("cases").over(trailing_days(DAYS_PER_WEEK, "country")).alias("cases_7"),
+        over_trailing_days("sum(cases)", DAYS_PER_WEEK, "country").alias("cases_7"),
         F.aggregate(recent, F.lit(0.0), pressed).alias("pressure_7"),
         F.datediff("date", F.min("date").over(to_date_so_far("country"))).alias("age"),
     )

@@ -378,3 +378,7 @@ def test_waves_sort_their_reports_their_days_and_their_runs_once_each(spark, lon
     waves = JOBS["case_waves"](spark, long_series)
     assert copies_held_by_a_task(spark, waves) == 3
     assert_matches_spec(waves, "case_waves", long_series)
+
+
+def test_reproduction_numbers_hold_their_rows_once(spark, long_series):
+    assert copies_held_by_a_task(spark, JOBS["reproduction_number"](spark, long_series)) == 1
