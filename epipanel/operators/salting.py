@@ -8,14 +8,14 @@ are repeated for each part. All other keys are joined as usual.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import Join, inner_join, left_join
-from epipanel.operators.sizing import is_large, tasks_for
+from epipanel.operators.sizing import is_large, summarised, tasks_for
 from epipanel.session import shuffle_tasks, small_frame
 from epipanel.storage.workspace import materialised
 
@@ -27,6 +27,9 @@ _PARTS_PER_TASK = 4
 
 # By question: whether a key is crowded, and the number of rows.
 _MEASURED: dict[tuple, tuple[bool, int]] = {}
+# By source: the number of rows, and by source, key and tasks: the hashes of the crowded values.
+_ROWS: dict[tuple, int] = {}
+_CROWDED: dict[tuple, list[int]] = {}
 
 
 @dataclass(frozen=True)
@@ -139,16 +142,35 @@ def partitioned_unless_crowded(frame: DataFrame, key: str, weight: int = 1) -> D
     only once, however many jobs start from them. The number of tasks grows with the rows, each of
     which counts as ``weight`` narrow ones.
     """
-    spark, source = frame.sparkSession, (frame.semanticHash(), hash(frozenset(frame.inputFiles())))
+    spark, source = frame.sparkSession, _source_of(frame)
     question = source, key, shuffle_tasks(spark)
     if question not in _MEASURED:
         _MEASURED[question] = Salting.measure(frame, [key]).parts is not None, frame.count()
     crowded, rows = _MEASURED[question]
-    if crowded:
-        return frame
-    if is_large(spark, rows * weight):
-        return frame.repartition(tasks_for(spark, rows * weight), key)
-    return frame.repartition(key)
+    return frame if crowded else _partitioned(frame, key, rows * weight)
+
+
+def partitioned_after_reducing(
+    frame: DataFrame, key: str, reduced: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Shuffle by ``key`` to as many tasks as the rows need, however unevenly they are spread.
+
+    The rows of values that have more than one such task's share are ``reduced`` first, to a few
+    with the same columns. There are fewer of these values than tasks.
+    """
+    source, key_hash = _source_of(frame), F.xxhash64(key)
+    if source not in _ROWS:
+        _ROWS[source] = frame.count()
+    rows = _ROWS[source]
+    tasks = tasks_for(frame.sparkSession, rows)
+    if (question := (source, key, tasks)) not in _CROWDED:
+        too_many = F.col("count") > max(rows // tasks, SMALLEST_PART_ROWS)
+        counts = frame.groupBy(key_hash).count().where(too_many)
+        _CROWDED[question] = [value for value, _ in counts.collect()]
+    if hashes := _CROWDED[question]:
+        crowded = key_hash.isin(hashes)
+        frame = frame.where(~crowded).unionByName(summarised(frame.where(crowded), reduced))
+    return _partitioned(frame, key, rows)
 
 
 def with_row_ids(stored: DataFrame, name: str) -> DataFrame:
@@ -185,3 +207,13 @@ def multiplying_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]
     # The inputs are small and the output isn't, so Spark mustn't size the tasks by the inputs.
     dealt = scattered.repartition(shuffle_tasks(left.sparkSession), *salting.keys)
     return dealt.join(salting.replicate(right), salting.keys, "left").drop("_row", salting.salt)
+
+
+def _source_of(frame: DataFrame) -> tuple[int, int]:
+    return frame.semanticHash(), hash(frozenset(frame.inputFiles()))
+
+
+def _partitioned(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    if is_large(frame.sparkSession, rows):
+        return frame.repartition(tasks_for(frame.sparkSession, rows), key)
+    return frame.repartition(key)

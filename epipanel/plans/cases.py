@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import month_start, season_code, week_start, weekend_flag
 from epipanel.functions.predicates import all_known
 from epipanel.operators.grouping import largest_per
-from epipanel.operators.salting import partitioned_unless_crowded
+from epipanel.operators.salting import partitioned_after_reducing
 
 COUNTRY_DAY = ["country", "date"]
 
@@ -25,11 +25,8 @@ def country_days(cases: DataFrame) -> DataFrame:
     count are left out. The result has at most one row per calendar day for a country, which is
     what keeps per-country windows small even if one country holds most of the raw rows.
     """
-    reported = cases.where(all_known(*COUNTRY_DAY, "confirmed"))
-    by_country = partitioned_unless_crowded(reported, "country")
-    if by_country is reported:
-        return reported.groupBy(COUNTRY_DAY).agg(F.sum_distinct("confirmed").alias("cases"))
-    return _summed_in_order(by_country)
+    reported = cases.where(all_known(*COUNTRY_DAY, "confirmed")).select(*COUNTRY_DAY, "confirmed")
+    return _summed_in_order(partitioned_after_reducing(reported, "country", _one_report_a_day))
 
 
 def country_weeks(days: DataFrame) -> DataFrame:
@@ -51,6 +48,10 @@ def largest_daily_tests(tests: DataFrame) -> DataFrame:
     return largest_per(reported, COUNTRY_DAY, ["tests_performed"])
 
 
+def _one_report_a_day(reported: DataFrame) -> DataFrame:
+    return reported.groupBy(COUNTRY_DAY).agg(F.sum_distinct("confirmed").alias("confirmed"))
+
+
 def _summed_in_order(reported: DataFrame) -> DataFrame:
     """Sum each day's distinct counts with one sort, whose order later steps can use as well.
 

@@ -382,3 +382,16 @@ def test_waves_sort_their_reports_their_days_and_their_runs_once_each(spark, lon
 
 def test_reproduction_numbers_hold_their_rows_once(spark, long_series):
     assert copies_held_by_a_task(spark, JOBS["reproduction_number"](spark, long_series)) == 1
+
+
+@pytest.mark.parametrize("others", [3000, 40_000])
+def test_smoothing_is_dealt_by_size_beside_a_crowded_country(spark, tmp_path, monkeypatch, others):
+    monkeypatch.setattr(sizing, "TASK_ROWS", others // 16)
+    crowd = [(day(number % 2), "A", number % 4) for number in range(3000)]
+    rest = [(day(number % 500), f"B{number // 500}", 1) for number in range(others)]
+    found = JOBS["smooth_case_trend"](spark, write_sources(tmp_path, {CASES.name: crowd + rest}))
+    assert tasks_by_country(found) > 16 and "Union" in final_plan(found)
+    assert copies_held_by_a_task(spark, found) == 1
+    expected = [("A", day(0), 2, 2.0, 0.0), ("A", day(1), 4, 2.6, 0.06)]
+    assert_same_rows(found.where("country = 'A'"), expected)
+    assert found.count() == others + 2
